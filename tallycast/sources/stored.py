@@ -1,0 +1,105 @@
+"""Parquet tables that grow in numbered batches and can be resumed after a stop.
+
+Every write goes to a new folder and counts only once Spark has marked it as finished. A write that
+was cut short is ignored, and nothing is ever changed or removed. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallycast.functions.text import column_named
+from tallycast.operators.grouping import latest_per_key
+from tallycast.sources import files
+
+BATCH = "table_batch"
+SNAPSHOT_EVERY = 32
+
+_WRITE = "write_id"
+_FINISHED = re.compile(rf"{BATCH}=(\d+)/{_WRITE}=\w+(?=/_SUCCESS$)")
+
+
+class BatchTable:
+    """An append-only table. Appending the same batch number again changes nothing."""
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+        self._spark, self._path, self._partition_by = spark, str(path), partition_by
+        self._schema_file = f"{path}/_schema.json"
+        finished = map(_FINISHED.search, files.find(spark, self._path, f"{BATCH}=*/{_WRITE}=*/_SUCCESS"))
+        self._folders = {int(match[1]): f"{path}/{match[0]}" for match in finished}
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the latest finished batch, or -1."""
+        return max(self._folders, default=-1)
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as number ``batch``, unless the table has already got that far."""
+        if batch <= self.last_batch:
+            return
+        if not self._folders:
+            files.write_text(self._spark, self._schema_file, rows.schema.json())
+        folder = f"{self._path}/{BATCH}={batch}/{_WRITE}={uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.partitionBy(*self._partition_by).parquet(folder)
+        self._folders[batch] = folder
+
+    def read(self, after: int = -1) -> DataFrame:
+        """The rows of the batches numbered above ``after``, with that number in ``table_batch``."""
+        if not self._folders:
+            raise FileNotFoundError(f"No finished batch in {self._path}")
+        schema = StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
+        columns = [*map(column_named, schema.names), BATCH]
+        reader = self._spark.read.schema(schema.add(BATCH, "long").add(_WRITE, "string"))
+        folders = [folder for batch, folder in self._folders.items() if batch > after]
+        return reader.option("basePath", self._path).parquet(*folders).select(*columns)
+
+
+class KeyedTable:
+    """A table with one current row per key.
+
+    An upsert writes only the changed rows, and reading takes each key's latest version. The first
+    upsert in every ``snapshot_every`` batch numbers also carries all other rows forward, so a read
+    never has more than that many versions to look through.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
+        self._batches = BatchTable(spark, path)
+        self.keys, self._snapshot_every = list(keys), snapshot_every
+
+    @property
+    def last_batch(self) -> int:
+        """The number of the latest finished upsert, or -1."""
+        return self._batches.last_batch
+
+    def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Insert or replace the rows of ``changes``, one per key, unless ``batch`` was already applied."""
+        if 0 <= self.last_batch < self._snapshot_start(batch):
+            changes = changes.unionByName(self.read().join(changes, self.keys, "left_anti"))
+        self._batches.append(changes, batch)
+
+    def versions(self, after: int = -1) -> DataFrame:
+        """All row versions since the latest snapshot, and above batch ``after``, with their ``table_batch``."""
+        return self._batches.read(max(after, self._snapshot_start(self.last_batch) - 1))
+
+    def read(self, after: int = -1) -> DataFrame:
+        """The current rows, or just those written after batch ``after``."""
+        return self._latest(self.versions(after))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match a row of ``wanted`` in the key columns that it has."""
+        on = [key for key in self.keys if key in wanted.columns]
+        versions = self.versions()
+        return self._latest(versions.join(wanted.select(*on), on, "left_semi").select(*versions.columns))
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.keys, [BATCH]).drop(BATCH)
+
+    def _snapshot_start(self, batch: int) -> int:
+        return batch // self._snapshot_every * self._snapshot_every

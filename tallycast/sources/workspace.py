@@ -1,0 +1,54 @@
+"""The shared folder in which jobs cut lineage and, unless told otherwise, keep their outputs."""
+
+from __future__ import annotations
+
+import logging
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+logger = logging.getLogger(__name__)
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a single-machine session without that setting falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="tallycast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """Where ``job`` writes: the ``chosen`` folder, or else a new one inside the shared folder."""
+    folder = str(chosen) if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("%s writes to %s", job, folder)
+    return folder
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into the shared folder, where it outlives any executor."""
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``table`` cached for the length of a block. Its lineage stays, so lost blocks are rebuilt."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
