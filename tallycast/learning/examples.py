@@ -1,4 +1,4 @@
-"""Rows in the form that MLlib's trees read."""
+"""Labelled rows, laid out for the hundreds of passes that a tree ensemble makes over them."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,7 @@ from tallycast.operators.matrix import absent_features
 from tallycast.settings import LOCATION
 from tallycast.sources.workspace import materialize
 
-VECTOR = "_features"
+FEATURES = "_features"
 LABEL = "_label"
 PANEL_KEY = (LOCATION, "year")
 
@@ -26,38 +25,45 @@ _TASK_COST_IN_ROWS = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The ``features`` of ``rows`` by name, as one vector; anything absent or not finite is 0."""
+def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The ``features`` of ``rows`` by name, as one array; anything absent or not finite is 0."""
     absent = absent_features(rows, features)
     values = F.array(*(F.lit(0.0) if name in absent else column_named(name).cast("double") for name in features))
-    return array_to_vector(F.transform(values, finite_or_zero))
+    return F.transform(values, finite_or_zero)
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled feature vectors, stored in the shared folder for the hundreds of passes that a fit makes."""
+    """Rows with a ``FEATURES`` array and a ``LABEL``, stored in the shared folder."""
 
     rows: DataFrame
     count: int
     partitions: int
+    label_mean: float
     label_variance: float
 
+    def quantiles(self, shares: Sequence[float]) -> list[list[float]]:
+        """For each feature in order, its approximate quantiles at ``shares``."""
+        values = self.rows.select(F.posexplode(FEATURES).alias("index", "value"))
+        by_feature = values.groupBy("index").agg(F.percentile_approx("value", list(shares), 1000))
+        return [quantiles for _, quantiles in sorted(by_feature.collect())]
+
 
 def prepare_examples(rows: DataFrame, features: Sequence[str], label: Column, row_key: Sequence[str]) -> Examples:
-    """Lay out the labelled ``rows`` for fitting.
+    """Store the labelled ``rows`` for fitting.
 
     MLlib draws its row samples by position, so partition and order are fixed by the unique
-    ``row_key``: the same rows and seed then give the same model, on any cluster and after any retry.
+    ``row_key``: a seed then picks the same rows however the input was laid out, and after any retry.
     A pass costs rows / tasks plus an overhead per task, so tasks grow with the root of the rows.
     """
     if not features:
         raise ValueError("At least one feature is needed")
     require_columns(rows, [*row_key, *features], "training table")
     labelled = rows.where(is_finite(label))
-    count, variance = labelled.agg(F.count("*"), F.var_pop(label)).first()
+    count, mean, variance = labelled.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
     if count == 0:
         raise NotEnoughHistoryError("There is no labelled row to fit on")
     partitions = math.ceil(max(math.sqrt(count / _TASK_COST_IN_ROWS), count / _MAX_ROWS_PER_TASK, 2))
     arranged = labelled.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
-    examples = arranged.select(feature_vector(rows, features).alias(VECTOR), label.alias(LABEL))
-    return Examples(materialize(examples), count, partitions, variance)
+    examples = arranged.select(feature_values(rows, features).alias(FEATURES), label.alias(LABEL))
+    return Examples(materialize(examples), count, partitions, mean, variance)

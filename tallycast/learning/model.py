@@ -1,4 +1,4 @@
-"""The boosted count model: fitting, scoring, importances, saving and loading."""
+"""The count model: fitting, scoring, importances, saving and loading."""
 
 from __future__ import annotations
 
@@ -7,60 +7,49 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.errors import ModelNotFoundError
 from tallycast.functions.numbers import to_count, to_label
 from tallycast.functions.text import column_named
-from tallycast.learning.examples import LABEL, PANEL_KEY, VECTOR, feature_vector, prepare_examples
+from tallycast.learning.boosting import BoostedTrees, boost
+from tallycast.learning.examples import PANEL_KEY, feature_values, prepare_examples
 from tallycast.settings import STANDARD_BOOSTING, TARGET, BoostingSettings
 from tallycast.sources import files
 from tallycast.sources.tables import small_table
 
-_OUTPUT = "_output"
 _TREES_FOLDER = "trees"
 _DESCRIPTION_FILE = "model.json"
 
 
 @dataclass(frozen=True)
 class CountModel:
-    """Boosted trees with all that is needed to use them: their features in order, target and scale.
+    """Boosted trees with all that is needed to use them: their features in order, their target and its scale."""
 
-    ``tree_gains`` holds by how much each tree lowered the mean squared error on the training rows.
-    """
-
-    trees: GBTRegressionModel
+    trees: BoostedTrees
     features: tuple[str, ...]
     target: str
     log_target: bool
     train_rows: int
-    tree_gains: tuple[float, ...]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, on the scale that was fitted, and ``predicted_count``.
 
         Features are matched by name. Absent ones are warned of and, like values that are not finite, count as 0.
         """
-        scored = self.trees.transform(rows.withColumn(VECTOR, feature_vector(rows, self.features)))
-        outputs = {"score": F.col(_OUTPUT), "predicted_count": to_count(F.col(_OUTPUT), self.log_target)}
-        return scored.withColumns(outputs).drop(VECTOR, _OUTPUT)
+        scored = self.trees.with_output(rows, feature_values(rows, self.features), "score")
+        return scored.withColumn("predicted_count", to_count(F.col("score"), self.log_target))
 
     def staged_errors(self, rows: DataFrame) -> list[float]:
-        """The mean squared error on labelled ``rows`` after each tree, from a single pass."""
+        """The mean squared error on labelled ``rows``, on the fitted scale, after each tree."""
         label = to_label(column_named(self.target), self.log_target)
-        examples = rows.select(feature_vector(rows, self.features).alias(VECTOR), label.alias(LABEL))
-        return list(self.trees.evaluateEachIteration(examples, "squared"))
+        return self.trees.staged_errors(rows, feature_values(rows, self.features), label)
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the reduction in training error, ranked; all 0 if no tree splits.
-
-        MLlib's own figure adds up split gains as if every tree had full weight. Its first tree does
-        and the others are shrunk, so here each tree counts by what it really removed from the error.
-        """
-        per_tree = np.array([tree.featureImportances.toArray() for tree in self.trees.trees])
-        shares = as_shares(np.array(self.tree_gains) @ per_tree)
+        """Each feature's share of the squared error that the trees removed, ranked; all 0 if no tree splits."""
+        shares = as_shares(self.trees.gains())
         rows = [
             (self.features[index], shares[index], rank)
             for rank, index in enumerate(best_first(self.features, shares), start=1)
@@ -69,29 +58,26 @@ class CountModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one there."""
-        self.trees.write().overwrite().save(f"{folder}/{_TREES_FOLDER}")
+        self.trees.ensemble.write().overwrite().save(f"{folder}/{_TREES_FOLDER}")
         description = {
-            "trees_id": self.trees.uid,
+            "trees_id": self.trees.ensemble.uid,
             "features": self.features,
             "target": self.target,
             "log_target": self.log_target,
             "train_rows": self.train_rows,
-            "tree_gains": self.tree_gains,
         }
         files.write_text(spark, f"{folder}/{_DESCRIPTION_FILE}", json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> CountModel:
         """Restore a model from ``folder`` alone, or raise ``ModelNotFoundError``."""
-        description_file, trees_folder = f"{folder}/{_DESCRIPTION_FILE}", f"{folder}/{_TREES_FOLDER}"
         if not cls.is_saved(spark, folder):
             raise ModelNotFoundError(f"{folder} holds no saved model")
-        saved = json.loads(files.read_text(spark, description_file))
-        trees = GBTRegressionModel.load(trees_folder)
-        if trees.uid != saved["trees_id"]:
+        saved = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION_FILE}"))
+        trees = BoostedTrees(GBTRegressionModel.load(f"{folder}/{_TREES_FOLDER}"))
+        if trees.ensemble.uid != saved["trees_id"]:
             raise ModelNotFoundError(f"{folder} holds parts of two models, as saving the second did not finish")
-        features, gains = tuple(saved["features"]), tuple(saved["tree_gains"])
-        return cls(trees, features, saved["target"], saved["log_target"], saved["train_rows"], gains)
+        return cls(trees, tuple(saved["features"]), saved["target"], saved["log_target"], saved["train_rows"])
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -109,23 +95,7 @@ def fit_count_model(
 ) -> CountModel:
     """Fit boosted trees to ``target``, or to ``ln(1 + target)``, on all ``train`` rows."""
     examples = prepare_examples(train, features, to_label(column_named(target), log_target), row_key)
-    trees = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=LABEL,
-        predictionCol=_OUTPUT,
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        # MLlib fits each later tree to twice the residual, so half the step moves by learning_rate times it.
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.subsample,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-    ).fit(examples.rows)
-    errors = [examples.label_variance, *trees.evaluateEachIteration(examples.rows, "squared")]
-    gains = np.maximum(-np.diff(errors), 0.0)
-    return CountModel(trees, tuple(features), target, log_target, examples.count, tuple(gains.tolist()))
+    return CountModel(boost(examples, settings), tuple(features), target, log_target, examples.count)
 
 
 def as_shares(amounts: np.ndarray) -> list[float]:

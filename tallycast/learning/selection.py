@@ -2,28 +2,39 @@
 
 The bagged forest varies the rows: every tree gets a bootstrap sample and may split on any feature.
 The randomised forest varies the splits: every tree gets all rows, and each node chooses among a
-random third of the features. That gives features a chance which a slightly better twin would
+few features drawn at random. That gives a chance to features which a slightly better twin would
 always beat in the first forest.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tallycast.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
 from tallycast.functions.text import column_named
-from tallycast.learning.examples import LABEL, PANEL_KEY, VECTOR, Examples, prepare_examples
+from tallycast.learning.binning import bin_numbers
+from tallycast.learning.examples import FEATURES, LABEL, PANEL_KEY, Examples, prepare_examples
 from tallycast.learning.model import as_shares, best_first
 from tallycast.settings import SELECTED_FEATURE_COUNT, STANDARD_FOREST, TARGET, ForestSettings
 from tallycast.sources.tables import small_table
+from tallycast.sources.workspace import materialize
 
 _BAGGED = {"bootstrap": True, "featureSubsetStrategy": "all"}
-_RANDOMISED = {"bootstrap": False, "featureSubsetStrategy": "onethird"}
+_RANDOMISED = {"bootstrap": False, "featureSubsetStrategy": "sqrt"}
+_GROVES = 10
+_SHUFFLED = "_shuffled"
+
+# The features come binned. MLlib looks for their values in a sample of maxBins squared rows, so the
+# largest setting that fits an integer keeps it from overlooking a rare bin. Unused bins cost nothing.
+_KEEP_ALL_BINS = 46_340
 
 _RANKING_SCHEMA = (
     "feature string, rf_importance double, et_importance double, avg_importance double, "
@@ -56,8 +67,10 @@ def select_features(
         raise ValueError(f"At least one feature must be selected, not {count}")
     spark = rows.sparkSession
     examples = prepare_examples(rows, candidates, column_named(target).cast("double"), row_key)
+    vector = array_to_vector(bin_numbers(examples, settings.bulk_bins))
+    binned = replace(examples, rows=materialize(examples.rows.withColumn(FEATURES, vector)))
     bagged, randomised = map_concurrently(
-        spark, lambda kind: _forest_importances(examples, settings, kind), [_BAGGED, _RANDOMISED]
+        spark, lambda kind: _forest_importances(binned, len(candidates), settings, kind), [_BAGGED, _RANDOMISED]
     )
     average = [(first + second) / 2 for first, second in zip(bagged, randomised, strict=True)]
     order = best_first(candidates, average)
@@ -68,25 +81,29 @@ def select_features(
     return Selection(tuple(candidates[index] for index in order[:count]), small_table(spark, ranking, _RANKING_SCHEMA))
 
 
-def _forest_importances(examples: Examples, settings: ForestSettings, kind: dict) -> list[float]:
-    """One forest's importances, which are the mean of its trees'.
+def _forest_importances(examples: Examples, width: int, settings: ForestSettings, kind: dict) -> list[float]:
+    """The importances of one forest on ``width`` features, which are the mean of its trees'.
 
-    With few partitions a single fit would leave cores idle, so the trees are then grown as several
-    groves side by side, each on all rows. From a few hundred thousand rows on there is one grove.
+    The trees are grown in groves, each on all rows but with the features in another order: many
+    features isolate a very busy location equally well, and MLlib would credit the first of them every
+    time. Groves run side by side while there are too few partitions to keep the cores busy.
     """
-    groves = min(max(MAX_CONCURRENT_ACTIONS // examples.partitions, 1), settings.trees)
+    groves = min(_GROVES, settings.trees)
 
     def grow(grove: int) -> np.ndarray:
-        trees = len(range(grove, settings.trees, groves))
+        trees, seed = len(range(grove, settings.trees, groves)), settings.seed + grove
+        order = np.random.default_rng(seed).permutation(width)
+        shuffled = VectorSlicer(inputCol=FEATURES, outputCol=_SHUFFLED, indices=order.tolist()).transform(examples.rows)
         forest = RandomForestRegressor(
-            featuresCol=VECTOR,
+            featuresCol=_SHUFFLED,
             labelCol=LABEL,
             numTrees=trees,
             maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed + grove,
+            maxBins=_KEEP_ALL_BINS,
+            seed=seed,
             **kind,
         )
-        return trees * forest.fit(examples.rows).featureImportances.toArray()
+        return trees * forest.fit(shuffled).featureImportances.toArray()[np.argsort(order)]
 
-    return as_shares(sum(map_concurrently(examples.rows.sparkSession, grow, range(groves))))
+    at_once = math.ceil(MAX_CONCURRENT_ACTIONS / examples.partitions)
+    return as_shares(sum(map_concurrently(examples.rows.sparkSession, grow, range(groves), at_once)))

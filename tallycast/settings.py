@@ -68,12 +68,15 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of each of the two forests that rank features."""
+    """The size of each of the two forests that rank features.
+
+    ``bulk_bins`` is the number of quantile bins per feature; a long tail gets further bins of its own.
+    """
 
     trees: int = 200
     max_depth: int = 10
     seed: int = 42
-    max_bins: int = 32
+    bulk_bins: int = 16
 
 
 INCIDENT_LOG = LogLayout()
