@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_SLASH_DATE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
+def covers(day: Column, first: date, last: date) -> Column:
+    """A filter for skipping stored rows, which keeps at least the days from ``first`` to ``last``.
+
+    Mistyped years can be very early. PySpark's date literals fail for those, so the bounds go as text;
+    and Parquet pushdown moves 5 to 14 October 1582 forward, so the range starts with its month.
+    """
+    start, end = (F.lit(bound.isoformat()).cast("date") for bound in (first.replace(day=1), last))
+    return day.between(start, end)
+
+
 def calendar_parts(day: Column) -> dict[str, Column]:
     """Year, month, day, weekday (Monday is 0), quarter and ISO week, by column name."""
     return {name: part(day) for name, part in _CALENDAR.items()}

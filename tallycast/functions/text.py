@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallycast.settings import UNKNOWN
+# What a missing text cell reads after cleaning.
+UNKNOWN = "Unknown"
 
 # Cell texts that spreadsheets and export tools write for "no value".
 MISSING_MARKERS = (

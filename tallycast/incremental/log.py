@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.dates import covers
 from tallycast.functions.text import column_named
 from tallycast.operators import cleaning
 from tallycast.operators.profiling import date_span
@@ -73,6 +74,7 @@ class IncidentLog:
         spans = [span for span in spans if span.year is not None]
 
         previous, valid = self.last_batch, cleaned.where(is_valid)
+        self._table.require_same_columns(self._as_stored(valid, FROM_FEED))
         self._append(self._unseen(valid, spans) if previous >= 0 and spans else valid.distinct(), FROM_FEED)
         inserted = self.read(after=previous).count()
         counts = MergeCounts(rejected, sum(span.reports for span in spans) - inserted, inserted)
@@ -88,14 +90,17 @@ class IncidentLog:
         """
         columns = [column_named(name) for name in valid.columns]
         first, last = min(span.first_date for span in spans), max(span.last_date for span in spans)
-        in_reach = F.col("year").isin([span.year for span in spans]) & column_named(self.layout.date).between(first, last)
-        stored = self.read().where(in_reach).select(*columns)
+        in_years = F.col("year").isin([span.year for span in spans])
+        stored = self.read().where(in_years & covers(column_named(self.layout.date), first, last)).select(*columns)
         if sum(span.reports for span in spans) <= self._broadcast_reports:
             offered = F.broadcast(valid.select(F.xxhash64(*columns).alias("_hash")))
             stored = stored.join(offered, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
         marked = valid.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
         return marked.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
 
+    def _as_stored(self, incidents: DataFrame, origin: str) -> DataFrame:
+        return cleaning.with_calendar_and_flags(incidents, self.layout).withColumn("origin", F.lit(origin))
+
     def _append(self, incidents: DataFrame, origin: str) -> None:
-        rows = cleaning.with_calendar_and_flags(incidents, self.layout).withColumn("origin", F.lit(origin))
-        self._table.append(rows.sortWithinPartitions("year", column_named(self.layout.date)), self.last_batch + 1)
+        rows = self._as_stored(incidents, origin).sortWithinPartitions("year", column_named(self.layout.date))
+        self._table.append(rows, self.last_batch + 1)

@@ -38,6 +38,7 @@ def bin_edges(quantiles: Sequence[float]) -> list[float]:
 
 
 def _widening_steps(start: float, stop: float, width: float) -> Iterator[float]:
+    width = min(width, stop / 2 - start / 2)
     edge = start + width
     while start < edge <= stop:
         yield edge

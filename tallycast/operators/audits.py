@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.functions.text import column_named
+from tallycast.functions.text import UNKNOWN, column_named
 from tallycast.operators.cleaning import cleaned_values, has_keys, normalize_columns
-from tallycast.settings import INCIDENT_LOG, UNKNOWN, LogLayout
+from tallycast.settings import INCIDENT_LOG, LogLayout
 from tallycast.sources.workspace import materialize
 
 

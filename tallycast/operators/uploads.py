@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.functions.csv_text import count_fields, first_record, split_fields, split_records
-from tallycast.functions.text import normalized_name, or_unknown
-from tallycast.settings import INCIDENT_LOG, UNKNOWN, LogLayout
+from tallycast.functions.text import UNKNOWN, normalized_name, or_unknown
+from tallycast.settings import INCIDENT_LOG, LogLayout
 from tallycast.sources.tables import REPORT_COLUMNS
 
 EXTRA_FIELDS = "extra_fields"

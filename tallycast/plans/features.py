@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.text import normalize_name
 from tallycast.operators import catalogue, feature_checks
 from tallycast.operators.cleaning import valid_reports, with_calendar_and_flags
 from tallycast.operators.features import feature_panel, future_panel, history_stats
@@ -73,7 +72,7 @@ def custom_log_trends(
     spark: SparkSession, data_dir: str, *, table: str = "orders", entity: str = "o_custkey", date: str = "o_orderdate"
 ) -> DataFrame:
     """Yearly counts and trends for any ``table`` of dated events. Every row is an event, so none are merged."""
-    layout = LogLayout(entity=normalize_name(entity), date=normalize_name(date))
+    layout = LogLayout(entity=entity, date=date)
     events = with_calendar_and_flags(valid_reports(read_table(spark, data_dir, table), layout), layout)
     panel = Panel.of(roll_up(events, layout.entity), layout.entity)
     return feature_panel(panel).select(

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from tallycast.functions.text import UNKNOWN, normalize_name
+
 LOCATION = "location_name"
 TARGET = "incident_count"
 
-# What a missing text cell reads after cleaning.
-UNKNOWN = "Unknown"
-
 
 @dataclass(frozen=True)
 class FlagRule:
@@ -23,10 +22,16 @@ class FlagRule:
     negatives: tuple[str, ...] = (UNKNOWN,)
     phrase: str = ""
 
+    def __post_init__(self):
+        object.__setattr__(self, "column", normalize_name(self.column))
+
 
 @dataclass(frozen=True)
 class LogLayout:
-    """Where an event log keeps its entity, its date and the categories behind the three flags."""
+    """Where an event log keeps its entity, its date and the categories behind the three flags.
+
+    Names are normalised like the log's own, so ``Site Name`` and ``site_name`` mean the same column.
+    """
 
     entity: str = LOCATION
     date: str = "g_date"
@@ -34,6 +39,10 @@ class LogLayout:
     damage: FlagRule = FlagRule("vehicle_damage_name", negatives=(UNKNOWN, "No"))
     collision: FlagRule = FlagRule("vehicle_collision_type_name", phrase="Contact with moving vehicle")
 
+    def __post_init__(self):
+        object.__setattr__(self, "entity", normalize_name(self.entity))
+        object.__setattr__(self, "date", normalize_name(self.date))
+
     @property
     def flags(self) -> dict[str, FlagRule]:
         """The rule behind each flag column."""

@@ -35,7 +35,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     texts = spark.read.text(str(folder), wholetext=True)
     contents = texts.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
     # Spark lists files of zero bytes but gives them no row, and they should be reported as empty.
-    listed = small_table(spark, ((path,) for path in texts.inputFiles()), "file_id string")
+    listed = small_table(spark, ((uri.replace(":///", ":/", 1),) for uri in texts.inputFiles()), "file_id string")
     with_bytes = spark.read.format("binaryFile").load(str(folder)).select(F.col("_metadata.file_path").alias("file_id"))
     empty = listed.join(with_bytes, "file_id", "left_anti").withColumn("csv_text", F.lit(""))
     file_name = F.url_decode(F.replace(F.substring_index("file_id", "/", -1), F.lit("+"), F.lit("%2B")))

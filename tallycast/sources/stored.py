@@ -43,6 +43,7 @@ class BatchTable:
         """Store ``rows`` as number ``batch``, unless the table has already got that far."""
         if batch <= self.last_batch:
             return
+        self.require_same_columns(rows)
         if not self._folders:
             files.write_text(self._spark, self._schema_file, rows.schema.json())
         folder = f"{self._path}/{BATCH}={batch}/{_WRITE}={uuid.uuid4().hex}"
@@ -50,16 +51,24 @@ class BatchTable:
         writer.partitionBy(*self._partition_by).parquet(folder)
         self._folders[batch] = folder
 
+    def require_same_columns(self, rows: DataFrame) -> None:
+        """Raise ``ValueError`` if ``rows`` differ in column names or types from those already stored."""
+        if self._folders and (differing := _typed_columns(rows.schema) ^ _typed_columns(self._schema())):
+            raise ValueError(f"The columns differ from those stored in {self._path}: {', '.join(sorted(differing))}")
+
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the batches numbered above ``after``, with that number in ``table_batch``."""
         if not self._folders:
             raise FileNotFoundError(f"No finished batch in {self._path}")
-        schema = StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
+        schema = self._schema()
         columns = [*map(column_named, schema.names), BATCH]
         reader = self._spark.read.schema(schema.add(BATCH, "long").add(_WRITE, "string"))
         folders = [folder for batch, folder in self._folders.items() if batch > after]
         return reader.option("basePath", self._path).parquet(*folders).select(*columns)
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
+
 
 class KeyedTable:
     """A table with one current row per key.
@@ -103,3 +112,7 @@ class KeyedTable:
 
     def _snapshot_start(self, batch: int) -> int:
         return batch // self._snapshot_every * self._snapshot_every
+
+
+def _typed_columns(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema}
