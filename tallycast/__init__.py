@@ -1 +1,50 @@
-"""Yearly event-count forecasts on Spark."""
+"""Yearly event-count forecasts on Spark.
+
+The names here cover the main path: read a log, clean it, build the panel and its features, select,
+train, evaluate and forecast. Ready-made jobs are in ``tallycast.plans``.
+"""
+
+from tallycast.errors import MissingColumnsError, ModelNotFoundError, NotEnoughHistoryError
+from tallycast.learning.forecasting import FeatureTable
+from tallycast.learning.model import CountModel, fit_count_model
+from tallycast.learning.selection import select_features
+from tallycast.operators.cleaning import clean_incidents
+from tallycast.operators.evaluation import error_metrics, usable_pairs
+from tallycast.operators.features import feature_panel, future_panel
+from tallycast.operators.forecasts import count_tiers, rank_forecasts, summarize_forecasts
+from tallycast.operators.matrix import split_by_year
+from tallycast.operators.panel import Panel
+from tallycast.plans.end_to_end import RunSettings, run_forecast
+from tallycast.session import build_session
+from tallycast.settings import BoostingSettings, FlagRule, ForestSettings, LogLayout
+from tallycast.sources.exports import write_ranked_csv
+from tallycast.sources.logs import read_log
+
+__all__ = [
+    "BoostingSettings",
+    "CountModel",
+    "FeatureTable",
+    "FlagRule",
+    "ForestSettings",
+    "LogLayout",
+    "MissingColumnsError",
+    "ModelNotFoundError",
+    "NotEnoughHistoryError",
+    "Panel",
+    "RunSettings",
+    "build_session",
+    "clean_incidents",
+    "count_tiers",
+    "error_metrics",
+    "feature_panel",
+    "fit_count_model",
+    "future_panel",
+    "rank_forecasts",
+    "read_log",
+    "run_forecast",
+    "select_features",
+    "split_by_year",
+    "summarize_forecasts",
+    "usable_pairs",
+    "write_ranked_csv",
+]

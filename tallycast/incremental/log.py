@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.dates import covers
+from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.functions.text import column_named
 from tallycast.operators import cleaning
 from tallycast.operators.profiling import date_span
@@ -20,8 +21,8 @@ logger = logging.getLogger(__name__)
 FROM_LOG = "log"
 FROM_FEED = "feed"
 
-# Up to this many incoming reports, an 8-byte hash of each is broadcast to sift the stored log.
-BROADCAST_REPORTS = 4_000_000
+# Up to this many offered reports, their fingerprints of 16 bytes each are broadcast.
+BROADCAST_REPORTS = 2_000_000
 
 
 class MergeCounts(NamedTuple):
@@ -36,7 +37,7 @@ class IncidentLog:
     """Clean incidents, each stored once with its ``origin``, partitioned by year and sorted by day.
 
     A copy may arrive any time later, so no watermark could bound a streaming state of the incidents
-    seen. The table itself serves as that memory instead.
+    seen. Instead each incident is stored with its fingerprint, and a merge looks only at those.
     """
 
     def __init__(
@@ -56,51 +57,53 @@ class IncidentLog:
 
     def read(self, after: int = -1) -> DataFrame:
         """All incidents, or those stored after batch ``after``."""
-        return self._table.read(after).drop(BATCH)
+        return self._table.read(after).drop(BATCH, *FINGERPRINT)
 
     def seed(self, reports: DataFrame) -> None:
         """Start the table from an existing raw log. Does nothing once the table has been started."""
         if self.last_batch < 0:
-            self._append(cleaning.valid_reports(reports, self.layout).distinct(), FROM_LOG)
+            self._append(self._incidents(cleaning.valid_reports(reports, self.layout), FROM_LOG))
 
     def merge(self, reports: DataFrame) -> MergeCounts:
         """Clean raw ``reports`` and add the incidents that the table lacks, however old they are."""
-        reports = cleaning.normalize_columns(reports, self.layout)
-        cleaned = reports.select(*cleaning.cleaned_values(reports, self.layout))
-        is_valid = cleaning.has_keys(self.layout)
+        cleaned, is_valid = cleaning.cleaned_reports(reports, self.layout), cleaning.has_keys(self.layout)
+        offered = self._incidents(cleaned.where(is_valid), FROM_FEED)
+        self._table.require_same_columns(offered)
+
         year = F.when(is_valid, F.year(column_named(self.layout.date))).alias("year")
-        spans = cleaned.groupBy(year).agg(F.count("*").alias("reports"), *date_span(self.layout)).collect()
-        rejected = sum(span.reports for span in spans if span.year is None)
-        spans = [span for span in spans if span.year is not None]
+        by_year = cleaned.groupBy(year).agg(F.count("*").alias("reports"), *date_span(self.layout)).collect()
+        spans = [span for span in by_year if span.year is not None]
+        valid = sum(span.reports for span in spans)
+
+        previous = self.last_batch
+        if previous >= 0 and spans:
+            known = self._fingerprints_within(spans)
+            if valid <= self._broadcast_reports:
+                known = F.broadcast(_matching(known, cleaned.where(is_valid)))
+            offered = offered.join(known, list(FINGERPRINT), "left_anti")
+        self._append(offered)
 
-        previous, valid = self.last_batch, cleaned.where(is_valid)
-        self._table.require_same_columns(self._as_stored(valid, FROM_FEED))
-        self._append(self._unseen(valid, spans) if previous >= 0 and spans else valid.distinct(), FROM_FEED)
         inserted = self.read(after=previous).count()
-        counts = MergeCounts(rejected, sum(span.reports for span in spans) - inserted, inserted)
+        counts = MergeCounts(sum(span.reports for span in by_year) - valid, valid - inserted, inserted)
         logger.info("Log batch %d: %d rejected, %d already present, %d inserted", self.last_batch, *counts)
         return counts
 
-    def _unseen(self, valid: DataFrame, spans: list[Row]) -> DataFrame:
-        """The distinct ``valid`` reports that are not stored yet; ``spans`` has their number and dates per year.
+    def _incidents(self, valid: DataFrame, origin: str) -> DataFrame:
+        """The distinct ``valid`` reports in the form in which they are stored."""
+        incidents = valid.distinct().withColumns(fingerprint(valid.columns))
+        return cleaning.with_calendar_and_flags(incidents, self.layout).withColumn("origin", F.lit(origin))
 
-        Only those years and dates are read. For an offer of ordinary size, the stored rows are also
-        sifted by hash where they lie, so the shuffle is as large as the offer and not as the log.
-        One aggregation on whole rows then removes repeats and stored incidents alike.
-        """
-        columns = [column_named(name) for name in valid.columns]
+    def _fingerprints_within(self, spans: list[Row]) -> DataFrame:
+        """The stored fingerprints, skipping the years and dates that an offer does not reach."""
         first, last = min(span.first_date for span in spans), max(span.last_date for span in spans)
-        in_years = F.col("year").isin([span.year for span in spans])
-        stored = self.read().where(in_years & covers(column_named(self.layout.date), first, last)).select(*columns)
-        if sum(span.reports for span in spans) <= self._broadcast_reports:
-            offered = F.broadcast(valid.select(F.xxhash64(*columns).alias("_hash")))
-            stored = stored.join(offered, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
-        marked = valid.withColumn("_stored", F.lit(False)).unionByName(stored.withColumn("_stored", F.lit(True)))
-        return marked.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where("NOT _stored").drop("_stored")
-
-    def _as_stored(self, incidents: DataFrame, origin: str) -> DataFrame:
-        return cleaning.with_calendar_and_flags(incidents, self.layout).withColumn("origin", F.lit(origin))
+        stored = self._table.read().where(F.col("year").isin([span.year for span in spans]))
+        return stored.where(covers(column_named(self.layout.date), first, last)).select(*FINGERPRINT)
+
+    def _append(self, incidents: DataFrame) -> None:
+        self._table.append(incidents.sortWithinPartitions("year", column_named(self.layout.date)), self.last_batch + 1)
+
 
-    def _append(self, incidents: DataFrame, origin: str) -> None:
-        rows = self._as_stored(incidents, origin).sortWithinPartitions("year", column_named(self.layout.date))
-        self._table.append(rows, self.last_batch + 1)
+def _matching(fingerprints: DataFrame, valid: DataFrame) -> DataFrame:
+    """The stored ``fingerprints`` of a few ``valid`` reports: at most one each, and found without a shuffle."""
+    wanted = valid.withColumns(fingerprint(valid.columns)).select(*FINGERPRINT)
+    return fingerprints.join(F.broadcast(wanted), list(FINGERPRINT), "left_semi")

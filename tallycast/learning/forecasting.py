@@ -120,8 +120,10 @@ def forecast_targets(
     models = map_concurrently(
         table.split.rows.sparkSession, lambda target: table.fit(None, settings, target=target), targets
     )
-    forecasts = [table.forecast_with_holdout(model).select(F.lit(model.target).alias("target"), "*") for model in models]
-    return reduce(DataFrame.unionByName, forecasts)
+    return reduce(
+        DataFrame.unionByName,
+        (table.forecast_with_holdout(model).select(F.lit(model.target).alias("target"), "*") for model in models),
+    )
 
 
 def fit_on_past(panel: Panel, settings: BoostingSettings = STANDARD_BOOSTING) -> CountModel:

@@ -1,21 +1,24 @@
-"""What cleaning did to a log: rows dropped, reports merged and categories flagged."""
+"""What cleaning does to a raw log, and the faults that it leaves for a person to judge."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.hashing import fingerprint
 from tallycast.functions.text import UNKNOWN, column_named
-from tallycast.operators.cleaning import cleaned_values, has_keys, normalize_columns
+from tallycast.operators.cleaning import cleaned_reports, cleaned_values, has_keys, incident_facts, normalize_columns
+from tallycast.operators.grouping import with_group_figures
+from tallycast.operators.panel import count_incidents
 from tallycast.settings import INCIDENT_LOG, LogLayout
 from tallycast.sources.workspace import materialize
 
 
 def row_accounting(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """One row that splits the loaded reports into rejected, duplicate and kept, from a single scan."""
-    reports = normalize_columns(reports, layout)
-    groups = reports.groupBy(*cleaned_values(reports, layout)).agg(F.count("*").alias("_copies"))
-    copies, valid = F.col("_copies"), has_keys(layout)
+    cleaned = cleaned_reports(reports, layout)
+    groups = cleaned.groupBy(has_keys(layout).alias("valid"), *fingerprint(cleaned.columns).values()).count()
+    copies, valid = F.col("count"), F.col("valid")
     totals = groups.agg(
         F.sum(copies).alias("rows_loaded"),
         F.sum(F.when(~valid, copies)).alias("dropped_missing_key"),
@@ -35,19 +38,42 @@ def merged_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Data
     return incidents.where(has_keys(layout) & (F.col("copies") > 1))
 
 
-def flagged_categories(incidents: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
-    """Every value of the three category columns of clean incidents, with its flag, count and share."""
+def flagged_categories(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """Every cleaned value of the three category columns, with its flag and its count and share of incidents."""
+    reports = normalize_columns(reports, layout)
+    categories = [rule.column for rule in layout.flags.values()]
+    absent = {name: F.lit(UNKNOWN) for name in categories if name not in reports.columns}
+    incidents = incident_facts(reports.withColumns(absent), [*categories, *layout.flags], layout)
     cells = [
         F.struct(
-            F.lit(rule.column).alias("column_name"),
-            (column_named(rule.column) if rule.column in incidents.columns else F.lit(UNKNOWN))
-            .cast("string")
-            .alias("category"),
+            F.lit(name).alias("column_name"),
+            column_named(name).cast("string").alias("category"),
             F.col(flag).alias("flag"),
         )
-        for flag, rule in layout.flags.items()
+        for name, flag in zip(categories, layout.flags, strict=True)
     ]
     values = incidents.select(F.inline(F.array(*cells)))
     counted = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("incident_count")))
     all_incidents = counted.agg(F.sum("incident_count") / len(cells)).scalar()
     return counted.withColumn("share", F.col("incident_count") / all_incidents)
+
+
+def name_variants(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """The names that differ from a busier one only in case or spaces, with that ``main_name`` and both counts."""
+    name, count = column_named(layout.entity), F.col("incident_count")
+    folded = F.lower(F.trim(F.regexp_replace(name, r"\s+", " ")))
+    counts = materialize(count_incidents(reports, [layout.entity], layout).withColumn("_folded", folded))
+    busiest = F.min_by(name, F.struct(-count, name))
+    grouped = with_group_figures(counts, ["_folded"], busiest.alias("main_name"), F.max(count).alias("main_count"))
+    return grouped.where(name != F.col("main_name")).drop("_folded")
+
+
+def year_coverage(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """Every year from the log's first to its last, as ``complete``, ``partial`` (some months) or ``missing``."""
+    months = count_incidents(reports, ["year", "month"], layout)
+    years = materialize(
+        months.groupBy("year").agg(F.sum("incident_count").alias("incident_count"), F.count("*").alias("month_count"))
+    )
+    calendar = years.select(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
+    status = F.when(F.col("month_count") == 12, "complete").when(F.col("month_count") > 0, "partial")
+    return calendar.join(years, "year", "left").fillna(0).withColumn("status", status.otherwise("missing"))

@@ -8,6 +8,7 @@ trimmed or case-folded, and columns that the layout does not name pass through.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StringType
 
 from tallycast.errors import require_columns
 from tallycast.functions.dates import calendar_parts, parse_date
+from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.functions.text import column_named, is_missing, normalize_name, or_unknown
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
 
@@ -43,15 +45,20 @@ def cleaned_values(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> list
     return values
 
 
+def cleaned_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """All reports, usable or not, with normalised column names and ``cleaned_values``."""
+    reports = normalize_columns(reports, layout)
+    return reports.select(*cleaned_values(reports, layout))
+
+
 def has_keys(layout: LogLayout = INCIDENT_LOG) -> Column:
-    """Whether a row of ``cleaned_values`` has both a date and an entity."""
+    """Whether a cleaned report has both a date and an entity."""
     return column_named(layout.date).isNotNull() & column_named(layout.entity).isNotNull()
 
 
 def valid_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """The reports that have a date and an entity, cleaned but with their repeats. Needs no shuffle."""
-    reports = normalize_columns(reports, layout)
-    return reports.select(*cleaned_values(reports, layout)).where(has_keys(layout))
+    return cleaned_reports(reports, layout).where(has_keys(layout))
 
 
 def rejected_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -65,16 +72,10 @@ def rejected_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Da
     return reports.where(reason.isNotNull()).withColumn("reason", reason)
 
 
-def flag_value(rule: FlagRule, category: Column) -> Column:
-    """1 where ``category`` raises the rule's flag, else 0."""
-    text = category.cast("string")
-    return F.when(text.contains(rule.phrase) & ~text.isin(list(rule.negatives)), 1).otherwise(0)
-
-
 def with_calendar_and_flags(incidents: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """Add the six calendar columns and the injury, damage and collision flags to cleaned rows."""
     flags = {
-        name: flag_value(rule, column_named(rule.column)) if rule.column in incidents.columns else F.lit(0)
+        name: _flag_value(rule, column_named(rule.column)) if rule.column in incidents.columns else F.lit(0)
         for name, rule in layout.flags.items()
     }
     return incidents.withColumns(calendar_parts(column_named(layout.date)) | flags)
@@ -83,12 +84,29 @@ def with_calendar_and_flags(incidents: DataFrame, layout: LogLayout = INCIDENT_L
 def clean_incidents(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """One row per incident, with calendar columns and flags.
 
-    This is the only shuffle as large as the log. It is keyed on whole rows, so a busy location
-    spreads evenly, and copies of one report collapse before they are sent.
+    The one shuffle is keyed on whole rows, so a busy location spreads evenly, and copies of one
+    report collapse before they are sent.
     """
     return with_calendar_and_flags(valid_reports(reports, layout).distinct(), layout)
 
 
+def incident_facts(reports: DataFrame, columns: Sequence[str], layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """Just some ``columns`` of ``clean_incidents``, for jobs that count incidents instead of listing them.
+
+    The other columns still tell reports apart, but only their fingerprint is shuffled, so the cost
+    does not grow with the length of the descriptions.
+    """
+    valid = valid_reports(reports, layout)
+    described = with_calendar_and_flags(valid.withColumns(fingerprint(valid.columns)), layout)
+    return described.select(*map(column_named, columns), *FINGERPRINT).distinct().drop(*FINGERPRINT)
+
+
+def _flag_value(rule: FlagRule, category: Column) -> Column:
+    """1 where ``category`` raises the rule's flag, else 0."""
+    text = category.cast("string")
+    return F.when(text.contains(rule.phrase) & ~text.isin(list(rule.negatives)), 1).otherwise(0)
+
+
 def _is_text(reports: DataFrame, name: str) -> bool:
     return isinstance(reports.schema[name].dataType, StringType)
 

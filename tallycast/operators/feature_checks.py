@@ -25,7 +25,7 @@ SKEW_TOLERANCE = 1e-9
 
 
 def value_health(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per feature: how many values are null, NaN, infinite or finite, their range, and whether a model sees just one."""
+    """Per feature: its null, NaN, infinite and finite values, their range, and whether a model sees just one."""
     value = F.col("_value")
     finite = F.when(is_finite(value), value)
     profile = _per_feature(
@@ -46,7 +46,7 @@ def value_health(table: DataFrame, features: Sequence[str]) -> DataFrame:
 def target_correlations(
     rows: DataFrame, features: Sequence[str], target: str = TARGET, threshold: float = LEAKAGE_CORRELATION
 ) -> DataFrame:
-    """Each feature's Pearson correlation with the target, null if either is constant; ``flagged`` from ``threshold``."""
+    """Each feature's Pearson correlation with the target, null if either is constant, and whether it is too high."""
     value, label = finite_or_zero(F.col("_value")), F.col("_label")
     spread = F.sqrt(F.var_pop(value) * F.var_pop(label))
     # Floating-point noise can carry a perfect correlation just past 1.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallycast.errors import NotEnoughHistoryError
-from tallycast.settings import LOCATION
+from tallycast.operators.cleaning import incident_facts
+from tallycast.settings import INCIDENT_LOG, LOCATION, LogLayout
 from tallycast.sources.workspace import materialize
 
 COUNTS = ("incident_count", "injury_count", "damage_count", "collision_count")
@@ -17,6 +18,9 @@ QUARTER_COUNTS = ("q1_count", "q2_count", "q3_count", "q4_count")
 RATES = ("injury_rate", "damage_rate", "collision_rate")
 MEASURES = (*COUNTS, "peak_month", "peak_day", *QUARTER_COUNTS, *RATES)
 
+# The columns of a clean incident that a roll-up reads, besides the entity.
+ROLLED_UP_COLUMNS = ("year", "month", "day_of_week", "has_injury", "has_vehicle_damage", "is_collision")
+
 _BY_MONTH = {f"month_{month}_count": f"count_if(month = {month})" for month in range(1, 13)}
 _BY_WEEKDAY = {f"weekday_{day}_count": f"count_if(day_of_week = {day})" for day in range(7)}
 _TALLIES = {
@@ -59,9 +63,14 @@ def roll_up(incidents: DataFrame, entity: str = LOCATION, extras: Sequence[Colum
     return with_measures(tallied).select(entity, "year", *MEASURES, *extra_names)
 
 
-def yearly_counts(incidents: DataFrame, entity: str = LOCATION) -> DataFrame:
-    """``roll_up`` for jobs that need ``incident_count`` only."""
-    return incidents.groupBy(entity, "year").agg(F.count("*").alias("incident_count"))
+def roll_up_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """Clean a raw log and ``roll_up`` its incidents."""
+    return roll_up(incident_facts(reports, [layout.entity, *ROLLED_UP_COLUMNS], layout), layout.entity)
+
+
+def count_incidents(reports: DataFrame, keys: Sequence[str], layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """Clean a raw log and give just its ``incident_count`` per ``keys``, such as the entity or ``year``."""
+    return incident_facts(reports, keys, layout).groupBy(*keys).agg(F.count("*").alias("incident_count"))
 
 
 def by_year(entity: str = LOCATION) -> WindowSpec:
@@ -77,6 +86,11 @@ class Panel:
     years: tuple[int, ...]
     entity: str = LOCATION
 
+    @classmethod
+    def from_reports(cls, reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Panel:
+        """The panel of a raw log."""
+        return cls.of(roll_up_reports(reports, layout), layout.entity)
+
     @classmethod
     def of(cls, observed: DataFrame, entity: str = LOCATION) -> Panel:
         """Materialise rolled-up rows, so that the log behind them is read once, and look up their years."""

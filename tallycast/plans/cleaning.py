@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import audits
-from tallycast.operators.cleaning import rejected_reports
-from tallycast.plans.inputs import load_incidents, load_reports
+from tallycast.operators.cleaning import clean_incidents, rejected_reports
+from tallycast.plans.inputs import load_reports
 from tallycast.sources.exports import write_tables
 from tallycast.sources.workspace import output_folder
 
 
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per incident of the raw log, with calendar columns and injury, damage and collision flags."""
-    return load_incidents(spark, data_dir)
+    return clean_incidents(load_reports(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,4 +34,14 @@ def duplicate_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category value is flagged, which exposes spellings such as ``Not injured`` that count as a yes."""
-    return audits.flagged_categories(load_incidents(spark, data_dir))
+    return audits.flagged_categories(load_reports(spark, data_dir))
+
+
+def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that are probably another location mistyped. Each splits a history and gets a forecast of its own."""
+    return audits.name_variants(load_reports(spark, data_dir))
+
+
+def year_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which years are missing or partial. Lags step over a missing year, and a partial one looks like a decline."""
+    return audits.year_coverage(load_reports(spark, data_dir))

@@ -73,3 +73,22 @@ FLAGGED_CATEGORIES = f"""
     )
     GROUP BY column_name, category, flag
 """
+
+NAME_VARIANTS = rf"""
+    SELECT location_name, incident_count,
+           first(location_name) OVER busiest_first AS main_name, first(incident_count) OVER busiest_first AS main_count
+    FROM (SELECT location_name, count(*) AS incident_count FROM ({CLEAN_INCIDENTS}) GROUP BY location_name)
+    WINDOW busiest_first AS (
+        PARTITION BY lower(trim(regexp_replace(location_name, '\s+', ' ', 'g')))
+        ORDER BY incident_count DESC, location_name
+    )
+    QUALIFY row_number() OVER busiest_first > 1
+"""
+
+YEAR_COVERAGE = f"""
+    WITH clean AS ({CLEAN_INCIDENTS})
+    SELECT year, count(month) AS incident_count, count(DISTINCT month) AS month_count,
+           CASE month_count WHEN 12 THEN 'complete' WHEN 0 THEN 'missing' ELSE 'partial' END AS status
+    FROM (SELECT unnest(generate_series(min(year), max(year)))::INT AS year FROM clean) LEFT JOIN clean USING (year)
+    GROUP BY year
+"""

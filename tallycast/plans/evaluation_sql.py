@@ -2,7 +2,9 @@
 
 from tallycast.plans.features_sql import DENSE_PANEL
 
-USABLE_PAIRS = "SELECT *, actual - predicted AS residual FROM holdout_scores WHERE isfinite(actual) AND isfinite(predicted)"
+USABLE_PAIRS = """
+    SELECT *, actual - predicted AS residual FROM holdout_scores WHERE isfinite(actual) AND isfinite(predicted)
+"""
 
 _R2 = """
     CASE WHEN count(*) = 1 THEN NULL

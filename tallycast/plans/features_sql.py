@@ -80,7 +80,8 @@ _FEATURES = f"""
                if(earlier > 1, l1 - l2, 0) AS lag_diff_12,
                if(earlier > 2, l2 - l3, 0) AS lag_diff_23,
                incident_trend - lag_diff_12 AS trend_acceleration,
-               CASE WHEN l1 > 0 THEN least(n / l1 - 1, 5) WHEN earlier > 0 AND n > 0 THEN 5 ELSE 0 END AS yoy_pct_change,
+               CASE WHEN l1 > 0 THEN least(n / l1 - 1, 5) WHEN earlier > 0 AND n > 0 THEN 5 ELSE 0 END
+                   AS yoy_pct_change,
                incident_trend * ln(1 + l1) AS weighted_trend,
                abs(incident_trend) * l1::DOUBLE AS trend_magnitude,
                incident_trend * l1::DOUBLE AS trend_x_lag1,

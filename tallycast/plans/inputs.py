@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.learning.forecasting import FeatureTable
-from tallycast.operators.cleaning import clean_incidents
-from tallycast.operators.panel import Panel, roll_up, yearly_counts
+from tallycast.operators.panel import Panel, count_incidents
+from tallycast.settings import LOCATION
 from tallycast.sources.tables import read_table
 
 
@@ -15,19 +15,19 @@ def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incidents")
 
 
-def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean incidents."""
-    return clean_incidents(load_reports(spark, data_dir))
+def load_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of incidents for each location and year that has any."""
+    return count_incidents(load_reports(spark, data_dir), [LOCATION, "year"])
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> Panel:
     """The yearly panel with all its measures."""
-    return Panel.of(roll_up(load_incidents(spark, data_dir)))
+    return Panel.from_reports(load_reports(spark, data_dir))
 
 
 def load_count_panel(spark: SparkSession, data_dir: str) -> Panel:
     """The yearly panel with ``incident_count`` only."""
-    return Panel.of(yearly_counts(load_incidents(spark, data_dir)))
+    return Panel.of(load_yearly_counts(spark, data_dir))
 
 
 def load_features(spark: SparkSession, data_dir: str) -> FeatureTable:

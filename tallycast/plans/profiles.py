@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
-from tallycast.operators.cleaning import valid_reports
-from tallycast.plans.inputs import load_incidents, load_reports
+from tallycast.operators.panel import count_incidents
+from tallycast.plans.inputs import load_reports
 
 
 def incident_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row on the clean log: incidents, date range, locations, years and how large its panel will be."""
-    return profiling.log_profile(load_incidents(spark, data_dir))
+    return profiling.log_profile(load_reports(spark, data_dir))
 
 
 def location_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All locations ranked by their incidents over all years."""
-    return profiling.ranked_locations(load_incidents(spark, data_dir))
+    return profiling.ranked_locations(load_reports(spark, data_dir))
 
 
 def yearly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per calendar year."""
-    return profiling.incidents_per_year(load_incidents(spark, data_dir))
+    return count_incidents(load_reports(spark, data_dir), ["year"]).orderBy("year")
 
 
 def approx_yearly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated incidents and locations per year, to size a run before paying for de-duplication."""
-    return profiling.estimated_yearly_sizes(valid_reports(load_reports(spark, data_dir)))
+    return profiling.estimated_yearly_sizes(load_reports(spark, data_dir))
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
     """The locations that file at least ``min_share`` of all valid reports, repeats included."""
-    return profiling.frequent_locations(valid_reports(load_reports(spark, data_dir)), min_share)
+    return profiling.frequent_locations(load_reports(spark, data_dir), min_share)

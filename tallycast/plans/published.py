@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import forecasts
-from tallycast.operators.panel import yearly_counts
-from tallycast.plans.inputs import load_incidents
+from tallycast.plans.inputs import load_yearly_counts
 from tallycast.settings import LOCATION
 from tallycast.sources import exports
 from tallycast.sources.tables import read_table
@@ -31,7 +30,7 @@ def forecast_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts beside what then happened, including locations that had no forecast or no incident."""
-    return forecasts.reconcile(_load_current(spark, data_dir), yearly_counts(load_incidents(spark, data_dir)))
+    return forecasts.reconcile(_load_current(spark, data_dir), load_yearly_counts(spark, data_dir))
 
 
 def forecast_tier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,14 +26,18 @@ YEARLY_SUMMARY = f"""
 TIER_COUNTS = f"""
     WITH tiered AS (SELECT *, {tier_of("predicted_count")} AS tier FROM ({CURRENT_FORECASTS}))
     SELECT prediction_year, tier, tier_order, count(location_name) AS location_count
-    FROM (SELECT DISTINCT prediction_year, unnest({list(TIERS)}) AS tier, unnest([1, 2, 3, 4, 5]) AS tier_order FROM tiered)
+    FROM (
+        SELECT DISTINCT prediction_year, unnest({list(TIERS)}) AS tier, unnest([1, 2, 3, 4, 5]) AS tier_order
+        FROM tiered
+    )
     LEFT JOIN tiered USING (prediction_year, tier)
     GROUP BY ALL
 """
 
 RANKED_FORECASTS = f"""
     SELECT prediction_year, location_name, predicted_count,
-           row_number() OVER (PARTITION BY prediction_year ORDER BY predicted_count DESC, location_name) AS forecast_rank
+           row_number() OVER (PARTITION BY prediction_year ORDER BY predicted_count DESC, location_name)
+               AS forecast_rank
     FROM ({CURRENT_FORECASTS})
 """
 

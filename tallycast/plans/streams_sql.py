@@ -28,7 +28,10 @@ RUNNING_ERRORS = """
     SELECT model_name, test_year, count(residual) AS pairs, count(*) - count(residual) AS skipped,
            avg(residual) AS mean_residual, avg(abs(residual)) AS mae, sqrt(avg(residual * residual)) AS rmse,
            if(pairs > 0, coalesce(avg(200 * abs(residual) / nullif(abs(actual) + abs(predicted), 0)), 0), NULL) AS smape
-    FROM (SELECT *, if(isfinite(actual) AND isfinite(predicted), actual - predicted, NULL) AS residual FROM holdout_scores)
+    FROM (
+        SELECT *, if(isfinite(actual) AND isfinite(predicted), actual - predicted, NULL) AS residual
+        FROM holdout_scores
+    )
     GROUP BY model_name, test_year
 """
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycast.functions.text import column_named
@@ -39,6 +40,10 @@ class BatchTable:
         """The number of the latest finished batch, or -1."""
         return max(self._folders, default=-1)
 
+    def numbers(self, after: int = -1) -> list[int]:
+        """The numbers of the finished batches above ``after``."""
+        return [batch for batch in self._folders if batch > after]
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as number ``batch``, unless the table has already got that far."""
         if batch <= self.last_batch:
@@ -63,7 +68,7 @@ class BatchTable:
         schema = self._schema()
         columns = [*map(column_named, schema.names), BATCH]
         reader = self._spark.read.schema(schema.add(BATCH, "long").add(_WRITE, "string"))
-        folders = [folder for batch, folder in self._folders.items() if batch > after]
+        folders = [self._folders[batch] for batch in self.numbers(after)]
         return reader.option("basePath", self._path).parquet(*folders).select(*columns)
 
     def _schema(self) -> StructType:
@@ -90,25 +95,30 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace the rows of ``changes``, one per key, unless ``batch`` was already applied."""
         if 0 <= self.last_batch < self._snapshot_start(batch):
-            changes = changes.unionByName(self.read().join(changes, self.keys, "left_anti"))
+            versions = self.versions().unionByName(changes.withColumn(BATCH, F.lit(batch)))
+            changes = latest_per_key(versions, self.keys, [BATCH]).drop(BATCH)
         self._batches.append(changes, batch)
 
     def versions(self, after: int = -1) -> DataFrame:
         """All row versions since the latest snapshot, and above batch ``after``, with their ``table_batch``."""
-        return self._batches.read(max(after, self._snapshot_start(self.last_batch) - 1))
+        return self._batches.read(self._since_snapshot(after))
 
     def read(self, after: int = -1) -> DataFrame:
         """The current rows, or just those written after batch ``after``."""
-        return self._latest(self.versions(after))
+        return self._latest(self.versions(after), after)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted`` in the key columns that it has."""
         on = [key for key in self.keys if key in wanted.columns]
         versions = self.versions()
-        return self._latest(versions.join(wanted.select(*on), on, "left_semi").select(*versions.columns))
+        return self._latest(versions.join(wanted.select(*on).distinct(), on, "left_semi").select(*versions.columns))
+
+    def _latest(self, versions: DataFrame, after: int = -1) -> DataFrame:
+        several_batches = len(self._batches.numbers(self._since_snapshot(after))) > 1
+        return (latest_per_key(versions, self.keys, [BATCH]) if several_batches else versions).drop(BATCH)
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, self.keys, [BATCH]).drop(BATCH)
+    def _since_snapshot(self, after: int) -> int:
+        return max(after, self._snapshot_start(self.last_batch) - 1)
 
     def _snapshot_start(self, batch: int) -> int:
         return batch // self._snapshot_every * self._snapshot_every

@@ -7,8 +7,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycast.sources.workspace import cached
-
 
 class StreamJob(ABC):
     """A stream that maintains stored tables under ``folder``.
@@ -43,7 +41,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._process_cached)
+            .foreachBatch(self.process)
             .start()
         )
 
@@ -55,7 +53,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.result()
-
-    def _process_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.process(batch, batch_id)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions import metrics
+from tallycast.functions.dates import covers
 from tallycast.functions.numbers import is_finite
-from tallycast.operators.cleaning import cleaned_values, has_keys
+from tallycast.operators.cleaning import cleaned_reports, has_keys
 from tallycast.settings import INCIDENT_LOG
 from tallycast.sources.stored import BATCH, BatchTable, KeyedTable
 from tallycast.sources.workspace import cached
@@ -29,7 +30,7 @@ class FeedMonitor(StreamJob):
         self.daily = KeyedTable(spark, f"{folder}/daily", [_DAY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*cleaned_values(stream)).select(
+        return cleaned_reports(stream).select(
             "message_id",
             F.col("received_at").cast("date").alias(_DAY),
             F.when(has_keys(), F.col(INCIDENT_LOG.date)).alias("report_date"),
@@ -53,10 +54,10 @@ class FeedMonitor(StreamJob):
     def _mark_new(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row per message, with its ``deliveries`` in this batch and whether it ``is_new``."""
         messages = batch.groupBy(*batch.columns).agg(F.count("*").alias("deliveries"))
-        if self.messages.last_batch < 0:
+        if self.messages.last_batch < 0 or batch.isEmpty():
             return messages.withColumn("is_new", F.lit(True))
         first, last = batch.agg(F.min(_DAY), F.max(_DAY)).first()
-        known = self.messages.read().where((F.col(BATCH) < batch_id) & F.col(_DAY).between(F.lit(first), F.lit(last)))
+        known = self.messages.read().where((F.col(BATCH) < batch_id) & covers(F.col(_DAY), first, last))
         marked = messages.join(known.select("message_id", BATCH), "message_id", "left")
         return marked.withColumn("is_new", F.col(BATCH).isNull()).drop(BATCH)
 

@@ -5,7 +5,7 @@ import pytest
 
 from tallycast.errors import MissingColumnsError
 from tallycast.operators import audits
-from tallycast.operators.cleaning import clean_incidents, rejected_reports
+from tallycast.operators.cleaning import clean_incidents, incident_facts, rejected_reports
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
 from tallycast.sources.logs import read_log
 from tallycast.sources.tables import small_table
@@ -59,9 +59,9 @@ def test_csv_quoting_line_breaks_and_byte_order_mark(csv_log):
 
 
 def test_absent_and_empty_optional_columns_give_zero_flags(csv_log):
-    incidents = clean_incidents(csv_log("g_date,location_name,injury_type_name\n2024/1/1,A,\n"))
-    assert rows_of(incidents, *FLAGS) == [(0, 0, 0)]
-    assert rows_of(audits.flagged_categories(incidents), "category", "flag", "share") == [("Unknown", 0, 1.0)] * 3
+    reports = csv_log("g_date,location_name,injury_type_name\n2024/1/1,A,\n")
+    assert rows_of(clean_incidents(reports), *FLAGS) == [(0, 0, 0)]
+    assert rows_of(audits.flagged_categories(reports), "category", "flag", "share") == [("Unknown", 0, 1.0)] * 3
 
 
 def test_extra_columns_pass_through_and_tell_reports_apart(csv_log):
@@ -69,6 +69,13 @@ def test_extra_columns_pass_through_and_tell_reports_apart(csv_log):
     assert sorted(row["ref._`no`"] for row in incidents.collect()) == ["1", "2"]
 
 
+def test_counting_tells_apart_the_same_reports_as_cleaning(spark):
+    cells = [("ab", "c", 1, None), ("a", "bc", 1, None), ("a", "bc", None, 1), ("a", "bc", None, 1), ("a", "bc", 1, 1)]
+    schema = "g_date string, location_name string, first string, second string, month int, size int"
+    reports = small_table(spark, [("2024/1/1", "A", *row) for row in cells], schema)
+    assert rows_of(incident_facts(reports, ["month"])) == rows_of(clean_incidents(reports), "month") == [(1,)] * 4
+
+
 def test_a_missing_required_column_is_named(csv_log):
     with pytest.raises(MissingColumnsError, match="lacks location_name"):
         clean_incidents(csv_log("g_date,site\n2024/1/1,A\n"))
@@ -85,6 +92,7 @@ def test_flag_rules_can_be_changed(csv_log):
 
 
 def test_a_log_may_have_its_own_names_and_types(spark):
-    events = small_table(spark, [(7, date(2024, 5, 1)), (None, date(2024, 5, 1)), (8, None)], "`Shop Id` int, Sold date")
+    sales = [(7, date(2024, 5, 1)), (None, date(2024, 5, 1)), (8, None)]
+    events = small_table(spark, sales, "`Shop Id` int, Sold date")
     incidents = clean_incidents(events, LogLayout(entity="Shop Id", date="Sold"))
     assert rows_of(incidents, "shop_id", "year", "quarter") == [(7, 2024, 2)]

@@ -30,7 +30,8 @@ def test_a_csv_log_becomes_a_forecast_with_all_its_outputs(spark, sample_dir, tm
     assert report["location_count"] == len(forecast) == sum(report["forecast_tiers"].values())
     assert report["forecast_summary"]["total_count"] == forecast.predicted_count.sum()
     assert (report["feature_count"], len(report["top_features"])) == (20, 10)
-    assert report["metrics"]["mae"] == pytest.approx((forecast.holdout_actual - forecast.holdout_predicted).abs().mean())
+    residuals = forecast.holdout_actual - forecast.holdout_predicted
+    assert report["metrics"]["mae"] == pytest.approx(residuals.abs().mean())
     assert report["metrics"]["improvement_pct"] > 50
     assert ", ".join(report["zero_filled_features"]) in caplog.text
 
@@ -43,10 +44,11 @@ def test_a_csv_log_becomes_a_forecast_with_all_its_outputs(spark, sample_dir, tm
 
 
 def test_a_rerun_replaces_the_outputs_and_another_year_is_only_a_label(spark, awkward_dir, tmp_path, caplog):
-    settings = replace(QUICK, feature_count=5, save_model=False)
-    first = rows_of(forecast_end_to_end(spark, awkward_dir, settings=settings, output_dir=tmp_path).drop("year"))
-    relabelled = replace(settings, prediction_year=2040)
-    assert rows_of(forecast_end_to_end(spark, awkward_dir, settings=relabelled, output_dir=tmp_path).drop("year")) == first
+    def forecast_for(year):
+        settings = replace(QUICK, prediction_year=year, feature_count=5, save_model=False)
+        return rows_of(forecast_end_to_end(spark, awkward_dir, settings=settings, output_dir=tmp_path).drop("year"))
+
+    assert forecast_for(None) == forecast_for(2040)
     assert set(rows_of(read_ranked_csv(spark, tmp_path), "prediction_year")) == {(2040,)}
     assert "is for 2025 and is only labelled 2040" in caplog.text
     assert not (tmp_path / "model").exists()

@@ -2,19 +2,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.operators import catalogue
-from tallycast.operators.cleaning import clean_incidents
 from tallycast.operators.features import feature_panel, future_panel
-from tallycast.operators.panel import MEASURES, Panel, roll_up
+from tallycast.operators.panel import MEASURES, Panel
 from tallycast.operators.point_in_time import PRIOR_FEATURES, prior_feature_panel
 from tallycast.sources.tables import REPORT_SCHEMA, small_table
 from tests.helpers import assert_same_rows, report, rows_of
 
 # No location has an incident in 2022.
-WITH_GAPS = {("G", 2019): 4, ("G", 2023): 2, ("H", 2019): 1, ("H", 2020): 1, ("H", 2021): 1, ("H", 2023): 8, ("K", 2023): 3}
+WITH_GAPS = {
+    ("G", 2019): 4,
+    ("G", 2023): 2,
+    ("H", 2019): 1,
+    ("H", 2020): 1,
+    ("H", 2021): 1,
+    ("H", 2023): 8,
+    ("K", 2023): 3,
+}
 
 
 def panel_from(spark, reports):
-    return Panel.of(roll_up(clean_incidents(small_table(spark, reports, REPORT_SCHEMA))))
+    return Panel.from_reports(small_table(spark, reports, REPORT_SCHEMA))
 
 
 def panel_with_counts(spark, counts):

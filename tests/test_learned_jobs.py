@@ -12,6 +12,7 @@ from tallycast.learning.model import CountModel
 from tallycast.operators.catalogue import ALL_FEATURES, DEFAULT_FEATURES
 from tallycast.operators.evaluation import METRICS
 from tallycast.plans import features_sql, forecasting, sites, sites_sql, streams, training, updates_sql
+from tallycast.plans.evaluation_sql import BASELINE_METRICS
 from tallycast.plans.features import future_features
 from tallycast.settings import BoostingSettings, ForestSettings
 from tallycast.sources.exports import read_ranked_csv
@@ -128,7 +129,8 @@ def test_the_sweep_uses_one_ranking(spark, sample_dir):
 
 def test_the_search_leaves_the_latest_year_out(spark, sample_dir, counts, years, latest):
     grid = training.hyperparameter_search(spark, sample_dir, boosting=FEW_TREES).toPandas()
-    train, validation = (np.log1p([counts[key] for key in counts if key[1] in own]) for own in (years[1:-2], years[-2:-1]))
+    train = np.log1p([count for (_, year), count in counts.items() if year in years[1:-2]])
+    validation = np.log1p([count for (_, year), count in counts.items() if year == years[-2]])
     assert set(zip(grid.train_rows, grid.validation_rows, strict=True)) == {(len(train), len(latest))}
     assert list(grid.baseline_rmse) == pytest.approx([np.sqrt(((validation - train.mean()) ** 2).mean())] * 4)
     assert (grid.validation_rmse < grid.baseline_rmse).all()
@@ -147,6 +149,15 @@ def test_the_backtest_trains_on_earlier_years_only(spark, sample_dir, tmp_path,
         assert dict(rows_of(metrics, "year", "mae"))[year] == pytest.approx(rows.residual.abs().mean())
 
 
+def test_the_scorecard_sets_the_backtest_beside_the_baselines(spark, sample_dir, tmp_path, years):
+    scorecard = training.backtest_scorecard(spark, sample_dir, test_years=2, boosting=FEW_TREES)
+    baselines = f"SELECT * FROM ({BASELINE_METRICS}) WHERE year >= {years[-2]}"
+    assert_matches_sql(scorecard.where("method != 'boosted_trees'"), baselines, sample_dir)
+    training.rolling_backtest(spark, sample_dir, test_years=2, boosting=FEW_TREES, output_dir=tmp_path)
+    learned = scorecard.where("method = 'boosted_trees'").drop("method")
+    assert_same_rows(learned.collect(), spark.read.parquet(f"{tmp_path}/metrics").collect())
+
+
 def test_each_other_target_gets_a_useful_model(spark, sample_dir, years):
     forecast = forecasting.forecast_other_targets(spark, sample_dir, boosting=FEW_TREES)
     held_out = f"""

@@ -15,7 +15,7 @@ def counts(spark, *rows):
 
 
 def test_candidates_are_the_numeric_columns_that_are_neither_keys_nor_targets(spark):
-    schema = "id long, year int, incident_count long, incident_count_log double, hurt int, `a.b` decimal(5,2), note string"
+    schema = "id long, year int, incident_count long, incident_count_log double, hurt int, `a.b` decimal, note string"
     table = small_table(spark, [], schema)
     assert candidate_features(table) == ["id", "hurt", "a.b"]
     assert candidate_features(table, "hurt", ["id"]) == ["a.b"]
