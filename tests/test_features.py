@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.operators import catalogue
-from tallycast.operators.features import feature_panel, future_panel
+from tallycast.operators.features import feature_panel, future_panel, next_year_rows
+from tallycast.operators.matrix import latest_rows
 from tallycast.operators.panel import MEASURES, Panel
 from tallycast.operators.point_in_time import PRIOR_FEATURES, prior_feature_panel
 from tallycast.sources.tables import REPORT_SCHEMA, small_table
@@ -91,6 +92,12 @@ def test_the_next_year_row_shifts_lags_and_carries_the_rest(spark):
         assert (latest[name], upcoming[name]) == pytest.approx(values, abs=1e-6), name
 
 
+def test_a_table_with_gaps_is_forecast_from_each_locations_own_last_row(spark):
+    with_incidents = feature_panel(panel_with_counts(spark, WITH_GAPS)).where("incident_count > 0 AND year < 2023")
+    upcoming = next_year_rows(latest_rows(with_incidents), 2022)
+    assert rows_of(upcoming, "location_name", "year", "incident_count_lag1") == [("G", 2022, 4), ("H", 2022, 1)]
+
+
 def test_quarters_are_calendar_quarters_and_tied_peaks_go_to_the_earliest(spark):
     panel = panel_from(spark, [report("2024/6/2", "A"), report("2024/4/3", "A")])
     columns = ["q1_count", "q2_count", "q3_count", "q4_count", "peak_month", "peak_day"]
