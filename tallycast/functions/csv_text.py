@@ -11,11 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = r"\x{FEFF}"
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_QUOTED = f'{_OPENED}"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 # A record starts anywhere but at a leading byte-order mark, a line end or the end of the text.
 _RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNFINISHED = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def split_records(text: Column) -> Column:
@@ -39,6 +41,12 @@ def count_fields(record: Column) -> Column:
     return F.regexp_count(_terminated(record), F.lit(f"{_FIELD},"))
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of ``line``, given whether one was open at its start."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), text.rlike(_UNFINISHED)).otherwise(starts_inside)
+
+
 def _terminated(record: Column) -> Column:
     return F.concat(record, F.lit(","))
 

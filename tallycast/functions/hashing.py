@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallycast.functions.text import column_named
+from tallycast.functions.columns import column_named
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 

@@ -1,4 +1,4 @@
-"""Missing-value markers and column names."""
+"""Missing-value markers and header names."""
 
 from __future__ import annotations
 
@@ -30,16 +30,12 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+_LONGEST_MARKER = max(map(len, MISSING_MARKERS))
 
 
 def is_missing(text: Column) -> Column:
-    """True for null and for an exact marker; never null itself."""
-    return text.isNull() | text.isin(*MISSING_MARKERS)
+    """True for null and for an exact marker; never null itself. Its length alone rules out most text."""
+    return text.isNull() | ((F.octet_length(text) <= _LONGEST_MARKER) & text.isin(*MISSING_MARKERS))
 
 
 def or_unknown(text: Column) -> Column:

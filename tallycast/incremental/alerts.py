@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.incremental.panel import StoredPanel
-from tallycast.sources.stored import KeyedTable
+from tallycast.incremental.tables import KeyedTable
 
 
 class OverrunAlerts(KeyedTable):

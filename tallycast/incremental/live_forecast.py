@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.incremental.panel import StoredPanel
+from tallycast.incremental.tables import BATCH, KeyedTable
 from tallycast.learning.forecasting import Scorer
 from tallycast.operators.features import future_panel
 from tallycast.operators.panel import MEASURES, Panel
-from tallycast.sources.stored import BATCH, KeyedTable
 
 
 class LiveForecast(KeyedTable):

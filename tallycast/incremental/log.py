@@ -8,13 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import column_named
 from tallycast.functions.dates import covers
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
-from tallycast.functions.text import column_named
+from tallycast.incremental.tables import BATCH, BatchTable
 from tallycast.operators import cleaning
+from tallycast.operators.panel import ROLLED_UP_COLUMNS
 from tallycast.operators.profiling import date_span
 from tallycast.settings import INCIDENT_LOG, LogLayout
-from tallycast.sources.stored import BATCH, BatchTable
 
 logger = logging.getLogger(__name__)
 
@@ -62,36 +63,43 @@ class IncidentLog:
     def seed(self, reports: DataFrame) -> None:
         """Start the table from an existing raw log. Does nothing once the table has been started."""
         if self.last_batch < 0:
-            self._append(self._incidents(cleaning.valid_reports(reports, self.layout), FROM_LOG))
+            self._append(self._as_stored(reports, FROM_LOG))
 
     def merge(self, reports: DataFrame) -> MergeCounts:
         """Clean raw ``reports`` and add the incidents that the table lacks, however old they are."""
-        cleaned, is_valid = cleaning.cleaned_reports(reports, self.layout), cleaning.has_keys(self.layout)
-        offered = self._incidents(cleaned.where(is_valid), FROM_FEED)
+        offered = self._as_stored(reports, FROM_FEED)
         self._table.require_same_columns(offered)
-
-        year = F.when(is_valid, F.year(column_named(self.layout.date))).alias("year")
-        by_year = cleaned.groupBy(year).agg(F.count("*").alias("reports"), *date_span(self.layout)).collect()
-        spans = [span for span in by_year if span.year is not None]
+        rejected, spans = self._yearly_spans(reports)
         valid = sum(span.reports for span in spans)
 
         previous = self.last_batch
         if previous >= 0 and spans:
             known = self._fingerprints_within(spans)
             if valid <= self._broadcast_reports:
-                known = F.broadcast(_matching(known, cleaned.where(is_valid)))
+                known = F.broadcast(_matching(known, cleaning.valid_reports(reports, self.layout)))
             offered = offered.join(known, list(FINGERPRINT), "left_anti")
         self._append(offered)
 
         inserted = self.read(after=previous).count()
-        counts = MergeCounts(sum(span.reports for span in by_year) - valid, valid - inserted, inserted)
+        counts = MergeCounts(rejected, valid - inserted, inserted)
         logger.info("Log batch %d: %d rejected, %d already present, %d inserted", self.last_batch, *counts)
         return counts
 
-    def _incidents(self, valid: DataFrame, origin: str) -> DataFrame:
-        """The distinct ``valid`` reports in the form in which they are stored."""
-        incidents = valid.distinct().withColumns(fingerprint(valid.columns))
-        return cleaning.with_calendar_and_flags(incidents, self.layout).withColumn("origin", F.lit(origin))
+    def _incidents(self, reports: DataFrame) -> DataFrame:
+        """The incidents among raw ``reports``, each with its fingerprint."""
+        valid = cleaning.valid_reports(reports, self.layout)
+        return cleaning.with_calendar_and_flags(valid.distinct().withColumns(fingerprint(valid.columns)), self.layout)
+
+    def _as_stored(self, reports: DataFrame, origin: str) -> DataFrame:
+        return self._incidents(reports).withColumn("origin", F.lit(origin))
+
+    def _yearly_spans(self, reports: DataFrame) -> tuple[int, list[Row]]:
+        """The number of unusable reports and, per year, the number and the first and last date of the others."""
+        year = F.when(cleaning.has_keys(self.layout), F.year(column_named(self.layout.date))).alias("year")
+        by_year = cleaning.cleaned_reports(reports, self.layout).groupBy(year)
+        spans = by_year.agg(F.count("*").alias("reports"), *date_span(self.layout)).collect()
+        rejected = sum(span.reports for span in spans if span.year is None)
+        return rejected, [span for span in spans if span.year is not None]
 
     def _fingerprints_within(self, spans: list[Row]) -> DataFrame:
         """The stored fingerprints, skipping the years and dates that an offer does not reach."""
@@ -103,6 +111,17 @@ class IncidentLog:
         self._table.append(incidents.sortWithinPartitions("year", column_named(self.layout.date)), self.last_batch + 1)
 
 
+class IncidentLedger(IncidentLog):
+    """An ``IncidentLog`` for jobs that only count: it keeps each incident's entity, date and flags, but no text."""
+
+    def _incidents(self, reports: DataFrame) -> DataFrame:
+        kept = [*self.layout.required_columns, *ROLLED_UP_COLUMNS, *FINGERPRINT]
+        # The comment makes the table refuse reports with other columns, whose fingerprints would never match.
+        covered = sorted(field.simpleString() for field in cleaning.normalize_columns(reports, self.layout).schema)
+        facts = cleaning.incident_facts(reports, kept, self.layout)
+        return facts.withMetadata(FINGERPRINT[0], {"comment": f"of ({' '.join(covered)})"})
+
+
 def _matching(fingerprints: DataFrame, valid: DataFrame) -> DataFrame:
     """The stored ``fingerprints`` of a few ``valid`` reports: at most one each, and found without a shuffle."""
     wanted = valid.withColumns(fingerprint(valid.columns)).select(*FINGERPRINT)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.incremental.log import FROM_LOG, IncidentLog
+from tallycast.incremental.tables import KeyedTable
 from tallycast.operators.panel import tallies, with_measures
-from tallycast.sources.stored import KeyedTable
 
 
 class StoredPanel(KeyedTable):
@@ -26,10 +26,11 @@ class StoredPanel(KeyedTable):
         if self.last_batch >= self._log.last_batch:
             return
         logged = F.count_if(F.col("origin") == FROM_LOG).alias("logged_count")
-        counted = self._log.read(after=self.last_batch).groupBy(*self.keys).agg(*tallies(), logged)
+        arrived = self._log.read(after=self.last_batch)
+        counted = arrived.groupBy(*self.keys).agg(*tallies(), logged)
         if self.last_batch >= 0:
             sums = [F.sum(name).alias(name) for name in counted.columns if name not in self.keys]
-            counted = counted.unionByName(self.lookup(counted).select(*counted.columns)).groupBy(*self.keys).agg(*sums)
+            counted = counted.unionByName(self.lookup(arrived).select(*counted.columns)).groupBy(*self.keys).agg(*sums)
         self.upsert(with_measures(counted), self._log.last_batch)
 
 

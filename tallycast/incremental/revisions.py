@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.incremental.tables import KeyedTable
 from tallycast.operators.forecasts import FORECAST_KEY, REVISION_ORDER, current_forecasts
-from tallycast.sources.stored import KeyedTable
 
 
 class CurrentForecasts(KeyedTable):

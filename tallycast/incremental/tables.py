@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycast.functions.text import column_named
-from tallycast.operators.grouping import latest_per_key
+from tallycast.functions.columns import column_named
+from tallycast.operators.grouping import broadcast_if_small, latest_per_key
 from tallycast.sources import files
 
 BATCH = "table_batch"
@@ -57,7 +57,7 @@ class BatchTable:
         self._folders[batch] = folder
 
     def require_same_columns(self, rows: DataFrame) -> None:
-        """Raise ``ValueError`` if ``rows`` differ in column names or types from those already stored."""
+        """Raise ``ValueError`` if the columns of ``rows`` differ in name, type or comment from those stored."""
         if self._folders and (differing := _typed_columns(rows.schema) ^ _typed_columns(self._schema())):
             raise ValueError(f"The columns differ from those stored in {self._path}: {', '.join(sorted(differing))}")
 
@@ -108,10 +108,13 @@ class KeyedTable:
         return self._latest(self.versions(after), after)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of ``wanted`` in the key columns that it has."""
+        """The current rows that match a row of ``wanted`` in the key columns that it has.
+
+        Unless very many keys are wanted, the table is scanned but not shuffled.
+        """
         on = [key for key in self.keys if key in wanted.columns]
-        versions = self.versions()
-        return self._latest(versions.join(wanted.select(*on).distinct(), on, "left_semi").select(*versions.columns))
+        versions, wanted_keys = self.versions(), broadcast_if_small(wanted.select(*on).distinct())
+        return self._latest(versions.join(wanted_keys, on, "left_semi").select(*versions.columns))
 
     def _latest(self, versions: DataFrame, after: int = -1) -> DataFrame:
         several_batches = len(self._batches.numbers(self._since_snapshot(after))) > 1
@@ -125,4 +128,4 @@ class KeyedTable:
 
 
 def _typed_columns(schema: StructType) -> set[str]:
-    return {field.simpleString() for field in schema}
+    return {f"{field.simpleString()} {field.metadata.get('comment', '')}".strip() for field in schema}

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.errors import NotEnoughHistoryError, require_columns
+from tallycast.functions.columns import column_named
 from tallycast.functions.numbers import finite_or_zero, is_finite
-from tallycast.functions.text import column_named
 from tallycast.operators.matrix import absent_features
 from tallycast.settings import LOCATION
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 FEATURES = "_features"
 LABEL = "_label"

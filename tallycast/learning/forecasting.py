@@ -27,7 +27,7 @@ from tallycast.settings import (
     BoostingSettings,
     ForestSettings,
 )
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.errors import ModelNotFoundError
+from tallycast.functions.columns import column_named
 from tallycast.functions.numbers import to_count, to_label
-from tallycast.functions.text import column_named
 from tallycast.learning.boosting import BoostedTrees, boost
 from tallycast.learning.examples import PANEL_KEY, feature_values, prepare_examples
+from tallycast.schemas import small_table
 from tallycast.settings import STANDARD_BOOSTING, TARGET, BoostingSettings
 from tallycast.sources import files
-from tallycast.sources.tables import small_table
 
 _TREES_FOLDER = "trees"
 _DESCRIPTION_FILE = "model.json"

@@ -19,13 +19,13 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from tallycast.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
-from tallycast.functions.text import column_named
+from tallycast.functions.columns import column_named
 from tallycast.learning.binning import bin_numbers
 from tallycast.learning.examples import FEATURES, LABEL, PANEL_KEY, Examples, prepare_examples
 from tallycast.learning.model import as_shares, best_first
+from tallycast.schemas import small_table
 from tallycast.settings import SELECTED_FEATURE_COUNT, STANDARD_FOREST, TARGET, ForestSettings
-from tallycast.sources.tables import small_table
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 _BAGGED = {"bootstrap": True, "featureSubsetStrategy": "all"}
 _RANDOMISED = {"bootstrap": False, "featureSubsetStrategy": "sqrt"}

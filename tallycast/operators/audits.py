@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import column_named
 from tallycast.functions.hashing import fingerprint
-from tallycast.functions.text import UNKNOWN, column_named
+from tallycast.functions.text import UNKNOWN
 from tallycast.operators.cleaning import cleaned_reports, cleaned_values, has_keys, incident_facts, normalize_columns
 from tallycast.operators.grouping import with_group_figures
 from tallycast.operators.panel import count_incidents
 from tallycast.settings import INCIDENT_LOG, LogLayout
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 
 def row_accounting(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:

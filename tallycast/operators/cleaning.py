@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallycast.errors import require_columns
+from tallycast.functions.columns import column_named, computed_once
 from tallycast.functions.dates import calendar_parts, parse_date
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
-from tallycast.functions.text import column_named, is_missing, normalize_name, or_unknown
+from tallycast.functions.text import is_missing, normalize_name, or_unknown
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
 
 
@@ -48,6 +49,8 @@ def cleaned_values(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> list
 def cleaned_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """All reports, usable or not, with normalised column names and ``cleaned_values``."""
     reports = normalize_columns(reports, layout)
+    if _is_text(reports, layout.date):
+        reports = reports.withColumn(layout.date, computed_once(_event_date(reports, layout)))
     return reports.select(*cleaned_values(reports, layout))
 
 
@@ -74,11 +77,7 @@ def rejected_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Da
 
 def with_calendar_and_flags(incidents: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """Add the six calendar columns and the injury, damage and collision flags to cleaned rows."""
-    flags = {
-        name: _flag_value(rule, column_named(rule.column)) if rule.column in incidents.columns else F.lit(0)
-        for name, rule in layout.flags.items()
-    }
-    return incidents.withColumns(calendar_parts(column_named(layout.date)) | flags)
+    return incidents.withColumns(calendar_parts(column_named(layout.date)) | _flags(incidents, layout))
 
 
 def clean_incidents(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -94,11 +93,21 @@ def incident_facts(reports: DataFrame, columns: Sequence[str], layout: LogLayout
     """Just some ``columns`` of ``clean_incidents``, for jobs that count incidents instead of listing them.
 
     The other columns still tell reports apart, but only their fingerprint is shuffled, so the cost
-    does not grow with the length of the descriptions.
+    does not grow with the length of the descriptions. ``columns`` may include the ``FINGERPRINT``.
     """
     valid = valid_reports(reports, layout)
-    described = with_calendar_and_flags(valid.withColumns(fingerprint(valid.columns)), layout)
-    return described.select(*map(column_named, columns), *FINGERPRINT).distinct().drop(*FINGERPRINT)
+    calendar = calendar_parts(column_named(layout.date))
+    carried = dict.fromkeys([*FINGERPRINT, layout.date, *(name for name in columns if name not in calendar)])
+    facts = valid.withColumns(fingerprint(valid.columns) | _flags(valid, layout))
+    incidents = facts.select(*map(column_named, carried)).distinct()
+    return incidents.withColumns(calendar).select(*map(column_named, columns))
+
+
+def _flags(cleaned: DataFrame, layout: LogLayout) -> dict[str, Column]:
+    return {
+        name: _flag_value(rule, column_named(rule.column)) if rule.column in cleaned.columns else F.lit(0)
+        for name, rule in layout.flags.items()
+    }
 
 
 def _flag_value(rule: FlagRule, category: Column) -> Column:

@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import column_named
 from tallycast.functions.metrics import is_constant
 from tallycast.functions.numbers import finite_or_zero, is_finite
-from tallycast.functions.text import column_named
 from tallycast.operators.catalogue import ALL_FEATURES, ZERO_FILLED_FEATURES
 from tallycast.operators.features import feature_panel, future_panel
 from tallycast.operators.panel import Panel
+from tallycast.schemas import small_table
 from tallycast.settings import TARGET
-from tallycast.sources.tables import small_table
 
 LEAKAGE_CORRELATION = 0.99
 SKEW_TOLERANCE = 1e-9

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 BROADCAST_BYTES = 32 << 20
 
@@ -16,6 +16,14 @@ _MAX_HOT_GROUPS = 10_000
 _SALTS = 1024
 
 
+def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure ``table``, and mark it for broadcast if it is small enough.
+
+    Left to itself, Spark learns the size only after it has begun to shuffle the other side of the join.
+    """
+    return F.broadcast(table) if table.agg(_total_bytes()).first()[0] <= broadcast_bytes else table
+
+
 def join_on_keys(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the result of a ``groupBy(*keys)`` to ``rows``. As there, null is a key and no keys make one group."""
     if not keys:
@@ -35,9 +43,8 @@ def with_group_figures(
     with the rows of the largest groups salted across many tasks.
     """
     figures = materialize(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size, total_rows = figures.agg(F.sum(row_bytes), F.sum("_rows")).first()
-    if not keys or size is None or size <= broadcast_bytes:
+    size, total_rows = figures.agg(_total_bytes(), F.sum("_rows")).first()
+    if not keys or size <= broadcast_bytes:
         return join_on_keys(rows, F.broadcast(figures.drop("_rows")), keys)
 
     # Fewer than _MAX_HOT_GROUPS groups can exceed this share, and only their hashes are broadcast.
@@ -64,3 +71,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """Each key's row with the greatest ``order`` columns. Every task sends on one row per key at most."""
     latest = F.max_by(F.struct("*"), F.struct(*order))
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
+
+
+def _total_bytes() -> Column:
+    """An aggregate that overstates the size of a table in memory."""
+    return F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES))

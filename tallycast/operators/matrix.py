@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallycast.errors import NotEnoughHistoryError, require_columns
+from tallycast.functions.columns import column_named
 from tallycast.functions.numbers import finite_or_zero, is_finite, to_label
-from tallycast.functions.text import column_named
 from tallycast.operators.grouping import latest_per_key
 from tallycast.settings import INCIDENT_LOG, LOCATION, TARGET
 

@@ -12,7 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.operators.grouping import join_on_keys
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
+
+# The sketch misplaces a quantile by at most a tenth of the distance from these shares to the middle.
+_AROUND_THE_MIDDLE = [0.499, 0.501]
+_SKETCH_ACCURACY = 10_000
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +47,19 @@ def exact_median(rows: DataFrame, value: Column, name: str, within: Sequence[str
     return middle.groupBy(*within).agg(F.avg("_value").alias(name))
 
 
+def middle_bounds(value: Column) -> Column:
+    """An aggregate for two values of a group that are sure to enclose its middle two, and little else."""
+    return F.percentile_approx(value, _AROUND_THE_MIDDLE, _SKETCH_ACCURACY)
+
+
+def clamped(value: Column, bounds: Column) -> Column:
+    """``value`` moved into its group's ``middle_bounds``.
+
+    That leaves the median as it is, but gives ``exact_median`` only one value in 500 to shuffle and sort.
+    """
+    return F.when(value < bounds[0], bounds[0]).when(value > bounds[1], bounds[1]).otherwise(value)
+
+
 def aggregate_with_median(
     rows: DataFrame, keys: Sequence[str], value: Column, name: str, *aggregates: Column
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallycast.errors import NotEnoughHistoryError
 from tallycast.operators.cleaning import incident_facts
 from tallycast.settings import INCIDENT_LOG, LOCATION, LogLayout
-from tallycast.sources.workspace import materialize
+from tallycast.workspace import materialize
 
 COUNTS = ("incident_count", "injury_count", "damage_count", "collision_count")
 QUARTER_COUNTS = ("q1_count", "q2_count", "q3_count", "q4_count")

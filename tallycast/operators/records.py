@@ -1,0 +1,88 @@
+"""Put the lines of large CSV files back together into records.
+
+Spark reads a file whose quoted fields may hold line breaks in one task, because a task that starts in
+the middle cannot know whether it is inside quotes. Here each block of lines is worked through for
+both cases, and a pass over one summary row per block then settles which case holds (Ge et al.,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", 2019).
+
+A state is 0 outside quotes and 1 inside. What depends on a state not yet known is an array indexed by it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from tallycast.functions.csv_text import ends_inside_quotes
+from tallycast.operators.grouping import broadcast_if_small
+from tallycast.workspace import materialize
+
+_OUTSIDE, _INSIDE = 0, 1
+_BLOCK = ["file", "block"]
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Each ``file``'s records without line ends, as ``record`` with a ``record_number`` from 1.
+
+    ``lines`` holds the ``text`` between line feeds, ordered by ``block`` and within that by ``line``.
+    All of it is shuffled once, by block, and only records of several lines a second time.
+    """
+    lines = materialize(_traced_within_blocks(lines))
+    start = F.col("block_state")
+    settled = lines.join(broadcast_if_small(_block_starts(lines)), _BLOCK).withColumns(
+        {"state": F.col("before")[start], "record_number": F.col("earlier_records") + F.col("records")[start]}
+    )
+    is_piece = (F.col("state") == _INSIDE) | (F.col("leads_to")[_OUTSIDE] == _INSIDE)
+    whole = settled.where(~is_piece & ~_is_empty()).select("file", "record_number", F.col("text").alias("record"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    pieced = settled.where(is_piece).groupBy("file", "record_number").agg(F.array_join(in_order, "\n").alias("record"))
+    return whole.unionByName(pieced).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _traced_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add, by the state at the block's start, the state ``before`` each line and the ``records`` begun up to it."""
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leads_to = _by_state(lambda state: ends_inside_quotes(F.col("text"), state == _INSIDE).cast("int"))
+    records = _by_state(lambda start: F.count_if((F.col("before")[start] == _OUTSIDE) & ~_is_empty()).over(so_far))
+    return _with_state_before(lines.withColumn("leads_to", leads_to), in_block).withColumn("records", records)
+
+
+def _block_starts(traced: DataFrame) -> DataFrame:
+    """For each block, its true ``block_state`` and the ``earlier_records`` of its file."""
+    blocks = traced.groupBy(*_BLOCK).agg(
+        _by_state(lambda start: F.max_by(F.col("leads_to")[F.col("before")[start]], "line")).alias("leads_to"),
+        _by_state(lambda start: F.max(F.col("records")[start])).alias("records"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    start = F.col("before")[_OUTSIDE]
+    own_records = F.col("records")[start]
+    starts = _with_state_before(blocks, in_file).select(
+        *_BLOCK, start.alias("block_state"), (F.sum(own_records).over(in_file) - own_records).alias("earlier_records")
+    )
+    return materialize(starts)
+
+
+def _with_state_before(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the state ``before`` each step, by the state before the first, given what each step ``leads_to``.
+
+    A step keeps the state, flips it or resets it. So only the last reset and the flips since then matter.
+    """
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside, flips = F.col("leads_to")[_OUTSIDE], F.col("leads_to")[_INSIDE], F.col("flips")
+    last_reset = F.last(F.when(from_outside == from_inside, from_outside - flips), ignorenulls=True).over(earlier)
+    return (
+        steps.withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("before", _by_state(lambda start: (F.coalesce(last_reset, F.lit(start)) + flips) % 2))
+        .drop("flips")
+    )
+
+
+def _by_state(value: Callable[[int], Column]) -> Column:
+    return F.array(value(_OUTSIDE), value(_INSIDE))
+
+
+def _is_empty() -> Column:
+    return F.col("text").isin("", "\r")

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import computed_once
 from tallycast.functions.csv_text import count_fields, first_record, split_fields, split_records
 from tallycast.functions.text import UNKNOWN, normalized_name, or_unknown
+from tallycast.schemas import REPORT_COLUMNS
 from tallycast.settings import INCIDENT_LOG, LogLayout
-from tallycast.sources.tables import REPORT_COLUMNS
 
 EXTRA_FIELDS = "extra_fields"
 MAX_EXTRA_COLUMNS = 200
@@ -67,16 +68,17 @@ def uploaded_reports(
     exactly as the union of all headers would, yet the schema does not change when a later file
     brings a new column. Records are dealt out in chunks, so that many tasks share a large file.
     """
-    files = _accepted(uploads, layout).select("file_id", "header", _data_records().alias("_records"))
-    chunks = files.select("file_id", "header", F.posexplode(_chunks(F.col("_records"))).alias("_chunk", "_records"))
-    # Exploding the parsed records keeps later filters from being pushed down and parsing them again.
-    parsed = chunks.repartition("file_id", "_chunk").select(
-        "header", F.explode(F.transform("_records", split_fields)).alias("_fields")
-    )
-    cells = [F.get("_fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
-    named = F.zip_with("header", "_fields", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
-    extras = F.filter(named, lambda field: ~field["name"].isin(*columns) & (or_unknown(field["value"]) != UNKNOWN))
-    return parsed.where(F.size("_fields") <= F.size("header")).select(*cells, F.sort_array(extras).alias(EXTRA_FIELDS))
+    files = _accepted(uploads, layout).select("file_id", *_header_positions(columns), _data_records().alias("_records"))
+    chunks = files.select("*", F.posexplode(_chunks(F.col("_records"))).alias("_number", "_chunk")).drop("_records")
+    records = chunks.repartition("file_id", "_number").withColumn("_record", F.explode("_chunk"))
+    parsed = records.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
+
+    def extra_field(extra: Column) -> Column:
+        return F.struct(extra["name"].alias("name"), or_unknown(F.get("_fields", extra["position"])).alias("value"))
+
+    cells = [F.get("_fields", F.col("_positions")[index]).alias(name) for index, name in enumerate(columns)]
+    extras = F.filter(F.transform("_extras", extra_field), lambda field: field["value"] != UNKNOWN)
+    return parsed.where(F.size("_fields") <= F.col("_width")).select(*cells, extras.alias(EXTRA_FIELDS))
 
 
 def extra_column_names(
@@ -114,15 +116,21 @@ def _with_header(uploads: DataFrame, layout: LogLayout) -> DataFrame:
         .when(F.size(F.array_except(F.lit(list(layout.required_columns)), header)) > 0, "missing_required")
         .otherwise("ok")
     )
-    # A generator is evaluated once, however many filters on its output are pushed towards the scan.
-    once = F.explode(F.array(F.coalesce(names, F.array())))
-    return uploads.withColumn("header", once).withColumn("status", status)
+    return uploads.withColumn("header", computed_once(F.coalesce(names, F.array()))).withColumn("status", status)
 
 
 def _accepted(uploads: DataFrame, layout: LogLayout) -> DataFrame:
     return _with_header(uploads, layout).where(F.col("status") == "ok")
 
 
+def _header_positions(columns: Sequence[str]) -> list[Column]:
+    """A header's ``_width``, the ``_positions`` of ``columns`` in it or -1, and its other names as ``_extras``."""
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
+    numbered = F.transform("header", lambda name, position: F.struct(name.alias("name"), position.alias("position")))
+    extras = F.sort_array(F.filter(numbered, lambda field: ~field["name"].isin(*columns)))
+    return [F.size("header").alias("_width"), positions.alias("_positions"), extras.alias("_extras")]
+
+
 def _data_records() -> Column:
     return F.filter(split_records(F.col("csv_text")), lambda _, index: index > 0)
 

@@ -8,7 +8,7 @@ from tallycast.operators import audits
 from tallycast.operators.cleaning import clean_incidents, rejected_reports
 from tallycast.plans.inputs import load_reports
 from tallycast.sources.exports import write_tables
-from tallycast.sources.workspace import output_folder
+from tallycast.workspace import output_folder
 
 
 def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the cleaning jobs return, stated in DuckDB SQL over views named after the tables."""
 
 from tallycast.functions.text import MISSING_MARKERS
-from tallycast.sources.tables import REPORT_COLUMNS
+from tallycast.schemas import REPORT_COLUMNS
 
 REPORT = ", ".join(REPORT_COLUMNS)
 

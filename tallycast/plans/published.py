@@ -9,7 +9,7 @@ from tallycast.plans.inputs import load_yearly_counts
 from tallycast.settings import LOCATION
 from tallycast.sources import exports
 from tallycast.sources.tables import read_table
-from tallycast.sources.workspace import materialize, output_folder
+from tallycast.workspace import materialize, output_folder
 
 YEAR = "prediction_year"
 

@@ -15,7 +15,7 @@ from tallycast.operators import matrix
 from tallycast.operators.feature_checks import value_health
 from tallycast.settings import LOCATION, STANDARD_BOOSTING, STANDARD_FOREST, TARGET, BoostingSettings, ForestSettings
 from tallycast.sources.tables import read_table
-from tallycast.sources.workspace import output_folder
+from tallycast.workspace import output_folder
 
 ROW_ID = "return_id"
 TEST_YEAR = 2024

@@ -14,10 +14,10 @@ from tallycast.plans.training import train_and_save
 from tallycast.plans.uploads import RETURNED_COLUMNS
 from tallycast.settings import STANDARD_BOOSTING, BoostingSettings
 from tallycast.sources.tables import read_table, stream_table
-from tallycast.sources.workspace import output_folder
 from tallycast.streaming.forecasts import ForecastStream, OverrunStream
 from tallycast.streaming.incidents import PanelStream, ReportStream, UploadStream
 from tallycast.streaming.monitors import ErrorMonitor, FeedMonitor
+from tallycast.workspace import output_folder
 
 
 def stream_clean_incidents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

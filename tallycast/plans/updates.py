@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.incremental.log import IncidentLog
+from tallycast.incremental.log import IncidentLedger, IncidentLog
 from tallycast.incremental.panel import StoredPanel, with_change_since_seed
 from tallycast.incremental.revisions import CurrentForecasts
 from tallycast.operators.panel import MEASURES
 from tallycast.plans.inputs import load_reports
+from tallycast.schemas import DELIVERY_COLUMNS, small_table
 from tallycast.sources.exports import write_tables
-from tallycast.sources.tables import DELIVERY_COLUMNS, read_table, small_table
-from tallycast.sources.workspace import output_folder
+from tallycast.sources.tables import read_table
+from tallycast.workspace import output_folder
 
 
 def merge_feed_into_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the clean log in ``incidents`` and add what the feed has that it lacks. ``last_merge`` has the counts."""
     folder = output_folder(spark, "merge_feed_into_log", output_dir)
-    log = _open_log(spark, data_dir, folder)
+    log = IncidentLog(spark, f"{folder}/incidents")
+    log.seed(load_reports(spark, data_dir))
     counts = log.merge(_load_feed(spark, data_dir))
     write_tables(folder, last_merge=small_table(spark, [counts], "rejected long, already_present long, inserted long"))
     return log.read()
@@ -27,10 +29,11 @@ def merge_feed_into_log(spark: SparkSession, data_dir: str, *, output_dir: str |
 def upsert_location_year_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the log's yearly ``panel``, then rewrite only the location-years that the feed's new incidents touch."""
     folder = output_folder(spark, "upsert_location_year_panel", output_dir)
-    log = _open_log(spark, data_dir, folder)
-    panel = StoredPanel(spark, f"{folder}/panel", log)
+    ledger = IncidentLedger(spark, f"{folder}/ledger")
+    ledger.seed(load_reports(spark, data_dir))
+    panel = StoredPanel(spark, f"{folder}/panel", ledger)
     panel.catch_up()
-    log.merge(_load_feed(spark, data_dir))
+    ledger.merge(_load_feed(spark, data_dir))
     panel.catch_up()
     return with_change_since_seed(panel.read()).select(*panel.keys, *MEASURES, "previous_count", "change")
 
@@ -50,11 +53,5 @@ def upsert_current_forecasts(spark: SparkSession, data_dir: str, *, output_dir:
     return table.read().select(*table.keys, "forecast_id", issued_date, "predicted_count")
 
 
-def _open_log(spark: SparkSession, data_dir: str, folder: str) -> IncidentLog:
-    log = IncidentLog(spark, f"{folder}/incidents")
-    log.seed(load_reports(spark, data_dir))
-    return log
-
-
 def _load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "incident_feed").drop(*DELIVERY_COLUMNS)

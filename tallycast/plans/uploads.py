@@ -13,7 +13,7 @@ from tallycast.settings import INCIDENT_LOG
 from tallycast.sources.exports import write_tables
 from tallycast.sources.logs import read_uploads
 from tallycast.sources.tables import read_table
-from tallycast.sources.workspace import output_folder
+from tallycast.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV logs, exports, reports and tables that grow in batches."""
+"""Reading and writing: input tables, CSV logs, exports and reports."""

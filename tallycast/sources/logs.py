@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.sources.tables import small_table
+from tallycast.functions.csv_text import split_fields
+from tallycast.operators.records import join_lines
+from tallycast.schemas import small_table
+
+# The largest CSV file that is left to a single task. Sharing one out costs a shuffle.
+ONE_TASK_BYTES = 512 << 20
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Compression formats that can be read only from their start.
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -18,15 +25,20 @@ def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     return read_csv_log(spark, path, multi_line)
 
 
-def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_log(
+    spark: SparkSession, path: str, multi_line: bool = True, one_task_bytes: int = ONE_TASK_BYTES
+) -> DataFrame:
     """A headed CSV file, or a folder of files with the same header, with every column as text.
 
-    Quoted line breaks need ``multi_line``, under which a file is read by one task. Turn it off for
-    large files that have none, and Spark splits them. A file with another header fails the read
-    instead of being misaligned; use ``read_uploads`` for those.
+    Large files are shared among many tasks. If no field holds a line break, turn ``multi_line`` off
+    and that needs no shuffle. A file with another header fails the read instead of being misaligned;
+    use ``read_uploads`` for those.
     """
-    reports = spark.read.csv(str(path), header=True, escape='"', multiLine=multi_line, enforceSchema=False)
+    path = str(path)
+    reports = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
     names = [name[1:].strip('"') if name.startswith(_BYTE_ORDER_MARK) else name for name in reports.columns]
+    if multi_line and _has_file_to_share(spark, path, one_task_bytes):
+        reports = _read_in_blocks(spark, path, len(names))
     return reports.toDF(*names)
 
 
@@ -40,3 +52,25 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     empty = listed.join(with_bytes, "file_id", "left_anti").withColumn("csv_text", F.lit(""))
     file_name = F.url_decode(F.replace(F.substring_index("file_id", "/", -1), F.lit("+"), F.lit("%2B")))
     return contents.unionByName(empty).select("file_id", file_name.alias("file_name"), "csv_text")
+
+
+def _has_file_to_share(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    return not listing.where((F.col("length") > one_task_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)).isEmpty()
+
+
+def _read_in_blocks(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first ``width`` fields of the records after each file's header, with one task per block of a file."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+    )
+    records = join_lines(lines)
+    headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files in {path} differ in their header: {headers[0][0]} and {headers[1][0]}")
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    fields = F.from_csv("record", schema, {"escape": '"'})
+    return records.where("record_number > 1").select(fields.alias("fields")).select("fields.*")

@@ -10,8 +10,8 @@ from tallycast.incremental.live_forecast import LiveForecast
 from tallycast.learning.forecasting import Scorer
 from tallycast.operators.forecasts import current_forecasts
 from tallycast.settings import LOCATION
-from tallycast.sources.workspace import materialize
 from tallycast.streaming.incidents import PanelStream
+from tallycast.workspace import materialize
 
 
 class OverrunStream(PanelStream):

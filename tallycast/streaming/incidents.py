@@ -6,21 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.incremental.log import IncidentLog
+from tallycast.concurrency import run_concurrently
+from tallycast.incremental.log import IncidentLedger, IncidentLog
 from tallycast.incremental.panel import StoredPanel
+from tallycast.incremental.tables import BatchTable
 from tallycast.operators.cleaning import rejected_reports
 from tallycast.operators.panel import COUNTS, QUARTER_COUNTS
 from tallycast.operators.uploads import skipped_input, uploaded_reports
+from tallycast.schemas import DELIVERY_COLUMNS
 from tallycast.settings import INCIDENT_LOG, LogLayout
-from tallycast.sources.stored import BatchTable
-from tallycast.sources.tables import DELIVERY_COLUMNS
-from tallycast.sources.workspace import cached
 from tallycast.streaming.job import StreamJob
+from tallycast.workspace import cached
 
 
 class ReportStream(StreamJob):
     """Appends each new incident to ``incidents`` once, and sets unusable reports aside in ``quarantine``."""
 
+    log_type = IncidentLog
+
     def __init__(
         self,
         spark: SparkSession,
@@ -29,20 +32,25 @@ class ReportStream(StreamJob):
         delivery_columns: Sequence[str] = DELIVERY_COLUMNS,
     ):
         super().__init__(folder)
-        self.log = IncidentLog(spark, f"{folder}/incidents", layout)
+        self.log = self.log_type(spark, f"{folder}/incidents", layout)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
         self._delivery_columns = delivery_columns
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(rejected_reports(batch, self.log.layout), batch_id)
-        self.log.merge(batch.drop(*self._delivery_columns))
+        run_concurrently(
+            batch.sparkSession,
+            lambda: self.quarantine.append(rejected_reports(batch, self.log.layout), batch_id),
+            lambda: self.log.merge(batch.drop(*self._delivery_columns)),
+        )
 
     def result(self) -> DataFrame:
         return self.log.read().drop("origin")
 
 
 class PanelStream(ReportStream):
-    """A ``ReportStream`` that also upserts the location-years touched by each batch into ``panel``."""
+    """Upserts the location-years touched by each batch into ``panel``. Of the incidents it keeps just a ledger."""
+
+    log_type = IncidentLedger
 
     def __init__(self, spark: SparkSession, folder: str, layout: LogLayout = INCIDENT_LOG):
         super().__init__(spark, folder, layout)
@@ -65,9 +73,12 @@ class UploadStream(StreamJob):
         self.skipped = BatchTable(spark, f"{folder}/skipped")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.skipped.append(skipped_input(batch), batch_id)
         with cached(uploaded_reports(batch)) as reports:
-            self.log.merge(reports)
+            run_concurrently(
+                batch.sparkSession,
+                lambda: self.skipped.append(skipped_input(batch), batch_id),
+                lambda: self.log.merge(reports),
+            )
 
     def result(self) -> DataFrame:
         return self.log.read().drop("origin")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallycast.functions import metrics
 from tallycast.functions.dates import covers
 from tallycast.functions.numbers import is_finite
+from tallycast.incremental.tables import BATCH, BatchTable, KeyedTable
 from tallycast.operators.cleaning import cleaned_reports, has_keys
 from tallycast.settings import INCIDENT_LOG
-from tallycast.sources.stored import BATCH, BatchTable, KeyedTable
-from tallycast.sources.workspace import cached
 from tallycast.streaming.job import StreamJob
+from tallycast.workspace import cached
 
 _DAY = "received_date"
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallycast.sources.tables import SCHEMAS
+from tallycast.schemas import SCHEMAS
 
 TABLE_SCHEMAS = SCHEMAS | {
     "site_features": (

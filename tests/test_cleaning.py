@@ -6,9 +6,9 @@ import pytest
 from tallycast.errors import MissingColumnsError
 from tallycast.operators import audits
 from tallycast.operators.cleaning import clean_incidents, incident_facts, rejected_reports
+from tallycast.schemas import small_table
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
 from tallycast.sources.logs import read_log
-from tallycast.sources.tables import small_table
 from tests.helpers import rows_of
 
 # Made up for the tests, with deliberate faults.

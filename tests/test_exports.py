@@ -5,8 +5,8 @@ from hypothesis import strategies as st
 
 from tallycast.operators.forecasts import rank_forecasts
 from tallycast.plans.published import export_pseudonymised_forecast
+from tallycast.schemas import small_table
 from tallycast.sources.exports import read_ranked_csv, write_ranked_csv
-from tallycast.sources.tables import small_table
 from tests.helpers import rows_of
 
 

@@ -6,7 +6,7 @@ from tallycast.operators.features import feature_panel, future_panel, next_year_
 from tallycast.operators.matrix import latest_rows
 from tallycast.operators.panel import MEASURES, Panel
 from tallycast.operators.point_in_time import PRIOR_FEATURES, prior_feature_panel
-from tallycast.sources.tables import REPORT_SCHEMA, small_table
+from tallycast.schemas import REPORT_SCHEMA, small_table
 from tests.helpers import assert_same_rows, report, rows_of
 
 # No location has an incident in 2022.

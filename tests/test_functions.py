@@ -11,7 +11,7 @@ from tallycast.functions.dates import parse_date
 from tallycast.functions.numbers import finite_or_zero, one_decimal, to_count
 from tallycast.functions.text import MISSING_MARKERS, normalize_name, normalized_name, or_unknown
 from tallycast.functions.tiers import tier_index, tier_name
-from tallycast.sources.tables import small_table
+from tallycast.schemas import small_table
 from tests import brute_force
 from tests.awkward_tables import BAD_DATES
 

@@ -6,9 +6,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallycast.operators.grouping import with_group_figures
-from tallycast.operators.ordering import exact_median, with_rank
-from tallycast.sources.tables import small_table
+from tallycast.operators.grouping import broadcast_if_small, with_group_figures
+from tallycast.operators.ordering import clamped, exact_median, middle_bounds, with_rank
+from tallycast.schemas import small_table
 from tests.helpers import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -70,3 +70,19 @@ def test_group_figures_reach_every_row_without_gathering_the_hot_group(spark, br
     expected = table.selectExpr("*", "sum(id) OVER (PARTITION BY team)")
     assert rows_of(figured) == rows_of(expected)
     assert largest_partition_share(figured) < 0.25
+
+
+def test_clamping_keeps_the_median_and_leaves_few_values_to_sort(spark):
+    table = spark.range(0, 300_001, numPartitions=40).selectExpr("id % 2 AS team", "exp(hash(id) / 2e8) AS value")
+    bounded = with_group_figures(table, ["team"], middle_bounds(F.col("value")).alias("bounds"))
+    narrowed = bounded.withColumn("value", clamped(F.col("value"), F.col("bounds")))
+    assert narrowed.select("value").distinct().count() < 700
+    medians = exact_median(narrowed, F.col("value"), "median", ["team"])
+    assert_same_rows(medians.collect(), table.groupBy("team").agg(F.median("value")).collect())
+
+
+@pytest.mark.parametrize(("name_length", "join"), [(1, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_a_broadcast_depends_on_bytes_not_rows(spark, capsys, name_length, join):
+    names = spark.range(10).withColumn("name", F.lit("x" * name_length))
+    skewed(spark).join(broadcast_if_small(names, broadcast_bytes=5000), "id").explain()
+    assert join in capsys.readouterr().out

@@ -1,0 +1,78 @@
+"""A CSV log that is read in blocks must give the same rows wherever the blocks happen to end."""
+
+import csv
+import io
+import random
+
+import pyarrow.csv
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
+from tallycast.operators.cleaning import clean_incidents
+from tallycast.sources.logs import read_csv_log
+from tests.helpers import assert_same_rows, rows_of
+
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
+
+@pytest.fixture
+def read_in_blocks(spark, session_settings):
+    def read(path, block_bytes):
+        with session_settings({"spark.sql.files.maxPartitionBytes": block_bytes}):
+            return read_csv_log(spark, path, one_task_bytes=0)
+
+    return read
+
+
+def as_python_reads(text):
+    header, *records = (record for record in csv.reader(io.StringIO(text, newline="")) if record)
+    return [[field or None for field in (record + [""] * len(header))[: len(header)]] for record in records]
+
+
+@pytest.mark.parametrize(
+    ("line_end", "quoting", "block_bytes"),
+    [("\n", csv.QUOTE_MINIMAL, 97), ("\r\n", csv.QUOTE_MINIMAL, 256), ("\r\n", csv.QUOTE_ALL, 150)],
+)
+def test_random_fields_are_read_back_exactly(read_in_blocks, tmp_path, line_end, quoting, block_bytes):
+    chance, expected = random.Random(block_bytes), []
+    for name in ("first.csv", "second.csv"):
+        fields = ["".join(chance.choices('ab ,""\\\r\n\n\N{BUS}', k=chance.randrange(7))) for _ in range(450)]
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(
+            [["a", "b", "c"], *(fields[start : start + 3] for start in range(0, 450, 3))]
+        )
+        (tmp_path / name).write_bytes(text.getvalue().encode())
+        expected += as_python_reads(text.getvalue())
+    assert_same_rows(read_in_blocks(tmp_path, block_bytes).collect(), expected)
+
+
+def test_stray_quotes_ragged_records_and_a_field_longer_than_many_blocks(read_in_blocks, tmp_path):
+    # Made up for the test, with deliberate faults.
+    text = "".join(
+        [
+            '"G Date",Note\n\n',
+            '1,5" nail\n2,plain\n' * 9,
+            '3,"' + "4,looks like a record\n\n" * 20 + '"\n',
+            '5\n6,one,too many\n\n7,"""\n"""\n8,no line end',
+        ]
+    )
+    (tmp_path / "log.csv").write_bytes(text.encode("utf-8-sig"))
+    reports = read_in_blocks(tmp_path / "log.csv", 30)
+    assert reports.columns == ["G Date", "Note"]
+    assert_same_rows(reports.collect(), as_python_reads(text))
+
+
+def test_files_with_different_headers_are_refused(read_in_blocks, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(ValueError, match="differ in their header"):
+        read_in_blocks(tmp_path, 100)
+
+
+def test_the_sample_log_is_shared_out_and_cleans_as_if_read_whole(spark, read_in_blocks, tiny_dir, tmp_path):
+    pyarrow.csv.write_csv(pq.read_table(f"{tiny_dir}/incidents.parquet"), tmp_path / "log.csv")
+    reports = read_in_blocks(tmp_path / "log.csv", 10_000)
+    assert rows_of(clean_incidents(reports)) == rows_of(clean_incidents(read_csv_log(spark, tmp_path / "log.csv")))
+    sizes = [size for _, size in reports.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3

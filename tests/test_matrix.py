@@ -6,7 +6,7 @@ import pytest
 from tallycast.errors import MissingColumnsError, NotEnoughHistoryError
 from tallycast.operators.feature_checks import target_correlations, value_health
 from tallycast.operators.matrix import align_features, candidate_features, split_by_year
-from tallycast.sources.tables import small_table
+from tallycast.schemas import small_table
 from tests.helpers import assert_same_rows, rows_of
 
 

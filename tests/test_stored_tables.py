@@ -3,11 +3,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallycast.incremental.log import IncidentLog
+from tallycast.incremental.log import IncidentLedger, IncidentLog
 from tallycast.incremental.revisions import CurrentForecasts
+from tallycast.incremental.tables import BatchTable, KeyedTable
 from tallycast.plans import published_sql, updates, updates_sql
-from tallycast.sources.stored import BatchTable, KeyedTable
-from tallycast.sources.tables import REPORT_SCHEMA, SCHEMAS, small_table
+from tallycast.schemas import REPORT_SCHEMA, SCHEMAS, small_table
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.helpers import assert_matches_sql, assert_same_rows, report, rows_of, sql_rows
 
@@ -46,9 +46,10 @@ def test_upserts_behave_like_a_dictionary_and_reads_stay_short(spark, tmp_path):
     assert dict(table.lookup(wanted).collect()) == {key: value for key, value in expected.items() if key < 4}
 
 
+@pytest.mark.parametrize("log_type", [IncidentLog, IncidentLedger])
 @pytest.mark.parametrize("broadcast_reports", [0, 100])
-def test_a_merge_adds_only_new_incidents_and_says_what_it_did(spark, tmp_path, broadcast_reports):
-    log = IncidentLog(spark, tmp_path, broadcast_reports=broadcast_reports)
+def test_a_merge_adds_only_new_incidents_and_says_what_it_did(spark, tmp_path, broadcast_reports, log_type):
+    log = log_type(spark, tmp_path, broadcast_reports=broadcast_reports)
     log.seed(small_table(spark, [report("2020/01/05", "A"), report("2024/01/05", "A", vehicle=1)], REPORT_SCHEMA))
     offer = [report("2020/1/5", "A", "N/A"), *[report("2024/1/5", "A")] * 2, report("2016/1/1", "B"), report("", "B")]
     feed = small_table(spark, offer, REPORT_SCHEMA)
@@ -59,8 +60,9 @@ def test_a_merge_adds_only_new_incidents_and_says_what_it_did(spark, tmp_path, b
     assert rows_of(log.read(), "year", "origin") == [(2016, "feed"), (2020, "log"), (2024, "feed"), (2024, "log")]
 
 
-def test_reports_with_other_columns_or_types_are_refused(spark, tmp_path):
-    log, reports = IncidentLog(spark, tmp_path), small_table(spark, [report("2020/1/5", "A")], REPORT_SCHEMA)
+@pytest.mark.parametrize("log_type", [IncidentLog, IncidentLedger])
+def test_reports_with_other_columns_or_types_are_refused(spark, tmp_path, log_type):
+    log, reports = log_type(spark, tmp_path), small_table(spark, [report("2020/1/5", "A")], REPORT_SCHEMA)
     log.seed(reports)
     for changed in (reports.drop("g_time"), reports.withColumn("vehicle_id", F.lit(1))):
         with pytest.raises(ValueError, match="differ from those stored"):

@@ -14,7 +14,8 @@ from tallycast.operators.uploads import skipped_input
 from tallycast.plans import streams_sql
 from tallycast.plans.streams import stream_error_metrics
 from tallycast.plans.uploads import RETURNED_COLUMNS
-from tallycast.sources.tables import REPORT_COLUMNS, read_table, stream_table
+from tallycast.schemas import REPORT_COLUMNS
+from tallycast.sources.tables import read_table, stream_table
 from tallycast.streaming.forecasts import ForecastStream, OverrunStream
 from tallycast.streaming.incidents import PanelStream, ReportStream, UploadStream
 from tallycast.streaming.monitors import ErrorMonitor, FeedMonitor

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallycast.concurrency import map_concurrently
-from tallycast.sources.workspace import output_folder, shared_folder
+from tallycast.workspace import output_folder, shared_folder
 
 
 def session_on(master, checkpoint_setting):
