@@ -58,7 +58,7 @@ class CountModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one there."""
-        self.trees.ensemble.write().overwrite().save(f"{folder}/{_TREES_FOLDER}")
+        self.trees.ensemble.write().overwrite().save(files.claim_output(spark, folder, _TREES_FOLDER))
         description = {
             "trees_id": self.trees.ensemble.uid,
             "features": self.features,

@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycast.errors import require_columns
 from tallycast.functions.columns import column_named
 from tallycast.functions.hashing import fingerprint
 from tallycast.functions.text import UNKNOWN
-from tallycast.operators.cleaning import cleaned_reports, cleaned_values, has_keys, incident_facts, normalize_columns
+from tallycast.operators.cleaning import (
+    cleaned_reports,
+    cleaned_values,
+    has_keys,
+    incident_facts,
+    normalize_columns,
+    valid_reports,
+)
 from tallycast.operators.grouping import with_group_figures
 from tallycast.operators.panel import count_incidents
 from tallycast.settings import INCIDENT_LOG, LogLayout
@@ -39,6 +47,15 @@ def merged_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Data
     return incidents.where(has_keys(layout) & (F.col("copies") > 1))
 
 
+def near_duplicates(reports: DataFrame, varying: str, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
+    """The groups of incidents that differ in nothing but the column ``varying``, with their ``incident_count``."""
+    valid = valid_reports(reports, layout)
+    require_columns(valid, [varying], "event log")
+    shared = [column_named(name) for name in valid.columns if name != varying]
+    groups = valid.distinct().groupBy(*shared).agg(F.count("*").alias("incident_count"))
+    return groups.where(F.col("incident_count") > 1)
+
+
 def flagged_categories(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """Every cleaned value of the three category columns, with its flag and its count and share of incidents."""
     reports = normalize_columns(reports, layout)

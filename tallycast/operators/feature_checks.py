@@ -1,4 +1,4 @@
-"""Checks on features before they reach a model: unusable values, leakage and forecast-time skew.
+"""Checks on features before they reach a model: unusable values, leakage, drift and forecast-time skew.
 
 Each check turns a row into one row per feature and aggregates by feature. That happens inside the
 scanning task, so only one small row per feature and task is shuffled, however wide the table is.
@@ -16,6 +16,7 @@ from tallycast.functions.metrics import is_constant
 from tallycast.functions.numbers import finite_or_zero, is_finite
 from tallycast.operators.catalogue import ALL_FEATURES, ZERO_FILLED_FEATURES
 from tallycast.operators.features import feature_panel, future_panel
+from tallycast.operators.grouping import with_group_figures
 from tallycast.operators.panel import Panel
 from tallycast.schemas import small_table
 from tallycast.settings import TARGET
@@ -64,6 +65,28 @@ def target_correlations(
     return correlations.fillna(0, ["row_count"]).withColumn("flagged", flagged)
 
 
+def feature_drift(rows: DataFrame, features: Sequence[str], is_held_out: Column) -> DataFrame:
+    """Per feature, how the held-out rows differ from the others, on which a model would be trained.
+
+    ``mean_shift`` is in training standard deviations, and null for a feature that is constant in training.
+    Values ``below_range`` or ``above_range`` matter most, as trees treat them like the nearest they have seen.
+    """
+    values = rows.select(is_held_out.alias("_held_out"), F.posexplode(_as_doubles(features)).alias("_index", "_value"))
+    value = finite_or_zero(F.col("_value"))
+    train, held_out = F.when(~F.col("_held_out"), value), F.when(F.col("_held_out"), value)
+    shift = F.when(~is_constant(train), F.try_divide(F.avg(held_out) - F.avg(train), F.stddev_pop(train)))
+    drift = _per_feature(
+        with_group_figures(values, ["_index"], F.min(train).alias("_low"), F.max(train).alias("_high")),
+        features,
+        F.avg(train).alias("train_mean"),
+        F.avg(held_out).alias("held_out_mean"),
+        shift.alias("mean_shift"),
+        F.count_if(held_out < F.col("_low")).alias("below_range"),
+        F.count_if(held_out > F.col("_high")).alias("above_range"),
+    )
+    return drift.fillna(0, ["below_range", "above_range"])
+
+
 def forecast_row_skew(panel: Panel) -> DataFrame:
     """Per feature, compare the latest year's panel rows with the forecast rows built for it a year earlier."""
     forecast = future_panel(panel.before(panel.latest_year))

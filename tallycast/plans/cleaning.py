@@ -32,6 +32,11 @@ def duplicate_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.merged_reports(load_reports(spark, data_dir))
 
 
+def near_duplicate_report(spark: SparkSession, data_dir: str, *, varying: str = "g_time") -> DataFrame:
+    """Incidents that differ only in their time. They count separately, but may be one event entered twice."""
+    return audits.near_duplicates(load_reports(spark, data_dir), varying)
+
+
 def category_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category value is flagged, which exposes spellings such as ``Not injured`` that count as a yes."""
     return audits.flagged_categories(load_reports(spark, data_dir))

@@ -63,6 +63,13 @@ MERGED_REPORTS = f"""
     HAVING count(*) > 1
 """
 
+RETIMED_INCIDENTS = f"""
+    SELECT * EXCLUDE g_time, count(*) AS incident_count
+    FROM (SELECT {REPORT} FROM ({CLEAN_INCIDENTS}))
+    GROUP BY ALL
+    HAVING count(*) > 1
+"""
+
 FLAGGED_CATEGORIES = f"""
     WITH clean AS ({CLEAN_INCIDENTS})
     SELECT column_name, category, flag, count(*) AS incident_count, count(*) / (SELECT count(*) FROM clean) AS share

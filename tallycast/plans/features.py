@@ -13,7 +13,7 @@ from tallycast.operators.cleaning import valid_reports, with_calendar_and_flags
 from tallycast.operators.features import feature_panel, future_panel, history_stats
 from tallycast.operators.panel import Panel, roll_up, roll_up_reports
 from tallycast.operators.point_in_time import prior_feature_panel
-from tallycast.plans.inputs import load_count_panel, load_panel, load_reports
+from tallycast.plans.inputs import load_count_panel, load_features, load_panel, load_reports
 from tallycast.settings import LOCATION, TARGET, LogLayout
 from tallycast.sources.tables import read_table
 
@@ -91,6 +91,14 @@ def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_checks.target_correlations(after_warm_up, catalogue.ALL_FEATURES)
 
 
+def feature_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature, how far the held-out latest year has moved from the years that a model is trained on."""
+    table = load_features(spark, data_dir)
+    after_warm_up = table.rows.where(F.col("year") > table.panel.first_year)
+    is_latest = F.col("year") == table.panel.latest_year
+    return feature_checks.feature_drift(after_warm_up, catalogue.ALL_FEATURES, is_latest)
+
+
 def forecast_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, how far what a model sees when forecasting is from what it sees in training."""
     return feature_checks.forecast_row_skew(load_panel(spark, data_dir))

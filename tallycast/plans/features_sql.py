@@ -216,6 +216,24 @@ TARGET_CORRELATIONS = f"""
     GROUP BY feature
 """
 
+HELD_OUT_DRIFT = f"""
+    WITH cells AS (
+        SELECT *, year = max(year) OVER () AS held_out
+        FROM ({_by_feature(_AFTER_WARM_UP, catalogue.ALL_FEATURES, "year")})
+    ),
+    seen AS (
+        SELECT feature, avg(value) AS mean, stddev_pop(value) AS spread, min(value) AS low, max(value) AS high
+        FROM cells WHERE NOT held_out GROUP BY feature
+    )
+    SELECT feature, mean AS train_mean, avg(value) AS held_out_mean,
+           CASE WHEN low < high THEN (held_out_mean - mean) / spread END AS mean_shift,
+           count(*) FILTER (value < low) AS below_range, count(*) FILTER (value > high) AS above_range
+    FROM ({_FEATURE_NAMES})
+    LEFT JOIN seen USING (feature)
+    LEFT JOIN (SELECT * FROM cells WHERE held_out) USING (feature)
+    GROUP BY feature, mean, spread, low, high
+"""
+
 _LATEST_ROWS = f"SELECT * FROM ({FEATURE_PANEL}) QUALIFY year = max(year) OVER ()"
 _ROWS_A_YEAR_EARLIER = _over_panel(_NEXT_YEAR, f"SELECT * FROM ({YEARLY_PANEL}) QUALIFY year < max(year) OVER ()")
 

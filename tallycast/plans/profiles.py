@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import profiling
 from tallycast.operators.panel import count_incidents
-from tallycast.plans.inputs import load_reports
+from tallycast.plans.inputs import load_count_panel, load_reports
 
 
 def incident_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,11 @@ def yearly_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_incidents(load_reports(spark, data_dir), ["year"]).orderBy("year")
 
 
+def location_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each year's change comes from locations opening, pausing or closing, which no lag foretells."""
+    return profiling.turnover(load_count_panel(spark, data_dir))
+
+
 def approx_yearly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated incidents and locations per year, to size a run before paying for de-duplication."""
     return profiling.estimated_yearly_sizes(load_reports(spark, data_dir))

@@ -1,6 +1,7 @@
 """What the exact profiling jobs return, stated in DuckDB SQL."""
 
 from tallycast.plans.cleaning_sql import CLEAN_INCIDENTS
+from tallycast.plans.features_sql import DENSE_PANEL
 
 LOG_PROFILE = f"""
     SELECT count(*) AS incident_count,
@@ -24,3 +25,19 @@ RANKED_LOCATIONS = f"""
 """
 
 INCIDENTS_PER_YEAR = f"SELECT year, count(*) AS incident_count FROM ({CLEAN_INCIDENTS}) GROUP BY year"
+
+LOCATION_TURNOVER = f"""
+    SELECT year,
+           CASE WHEN year = opened THEN 'new' WHEN year > last_active THEN 'closed' WHEN is_gap THEN 'paused'
+                WHEN previous = 0 THEN 'resumed' ELSE 'continuing' END AS status,
+           count(*) AS location_count, sum(n)::BIGINT AS incident_count, sum(previous)::BIGINT AS previous_count
+    FROM (
+        SELECT year, is_gap, incident_count AS n,
+               lag(incident_count, 1, 0) OVER (PARTITION BY location_name ORDER BY year) AS previous,
+               min(year) FILTER (NOT is_gap) OVER (PARTITION BY location_name) AS opened,
+               max(year) FILTER (NOT is_gap) OVER (PARTITION BY location_name) AS last_active
+        FROM ({DENSE_PANEL})
+    )
+    WHERE year >= opened
+    GROUP BY ALL
+"""

@@ -38,6 +38,17 @@ def forecast_tier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.tier_confusion(issued_forecast_accuracy(spark, data_dir))
 
 
+def forecast_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether revising pays: per year, the error of the figures as first issued beside that of those in force."""
+    issued = read_table(spark, data_dir, "issued_forecasts")
+    return forecasts.revision_outcomes(issued, load_yearly_counts(spark, data_dir))
+
+
+def forecast_ranking_gain(spark: SparkSession, data_dir: str, *, bands: int = 10) -> DataFrame:
+    """What share of a year's incidents prevention reaches by working down the ranked forecast, band by band."""
+    return forecasts.ranking_gain(issued_forecast_accuracy(spark, data_dir), bands)
+
+
 def export_ranked_forecasts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export each year's forecast as CSV, busiest location first, and return what the files hold."""
     folder = output_folder(spark, "export_ranked_forecasts", output_dir)

@@ -72,3 +72,40 @@ TIER_CONFUSION = f"""
     LEFT JOIN tiered USING (year, predicted_tier, actual_tier)
     GROUP BY ALL
 """
+
+REVISION_OUTCOMES = f"""
+    WITH originals AS (
+        SELECT DISTINCT ON (location_name, prediction_year)
+               location_name, prediction_year AS year, predicted_count AS original
+        FROM issued_forecasts
+        WHERE predicted_count >= 0
+        ORDER BY issued_at, forecast_id
+    )
+    SELECT year, count(*) AS location_count,
+           count(*) FILTER (predicted_count > original) AS raised,
+           count(*) FILTER (predicted_count < original) AS lowered,
+           count(*) FILTER (abs(residual) < abs(incident_count - original)) AS improved,
+           count(*) FILTER (abs(residual) > abs(incident_count - original)) AS worsened,
+           avg(abs(incident_count - original)) AS first_mae,
+           avg(abs(residual)) AS current_mae
+    FROM ({FORECASTS_BESIDE_ACTUALS}) JOIN originals USING (location_name, year)
+    GROUP BY year
+"""
+
+INCIDENTS_BY_FORECAST_TENTH = f"""
+    WITH banded AS (
+        SELECT year, predicted_count AS planned, incident_count AS happened,
+               row_number() OVER (PARTITION BY year ORDER BY predicted_count DESC, location_name) - 1 AS ahead,
+               count(*) OVER (PARTITION BY year) AS locations
+        FROM ({FORECASTS_BESIDE_ACTUALS})
+        WHERE status != 'not_forecast'
+    )
+    SELECT *, sum(incident_count) OVER (PARTITION BY year ORDER BY band)
+              / nullif(sum(incident_count) OVER (PARTITION BY year), 0) AS cumulative_share
+    FROM (
+        SELECT year, (10 * ahead // locations + 1)::INT AS band, count(*) AS location_count,
+               sum(planned)::BIGINT AS predicted_count, sum(happened)::BIGINT AS incident_count
+        FROM banded
+        GROUP BY ALL
+    )
+"""

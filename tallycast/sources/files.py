@@ -23,6 +23,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def claim_output(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``folder/name`` for an output that replaces its earlier version, and nothing else.
+
+    A hidden file beside it records the claim. Anything already there without one raises ``FileExistsError``.
+    """
+    path, claim = f"{folder}/{name}", f"{folder}/.{name}.tallycast"
+    if not exists(spark, claim):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} is not an earlier output of this kind, so it will not be replaced")
+        write_text(spark, claim, "")
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folder."""
     file_system, location = _resolve(spark, path)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import column_named
 from tallycast.functions.csv_text import split_fields
 from tallycast.operators.records import join_lines
 from tallycast.schemas import small_table
 
-# The largest CSV file that is left to a single task. Sharing one out costs a shuffle.
-ONE_TASK_BYTES = 512 << 20
+# The largest CSV file that is left to a single task. Sharing one out takes several times the work in all.
+ONE_TASK_BYTES = 1 << 30
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Compression formats that can be read only from their start.
@@ -28,17 +29,22 @@ def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 def read_csv_log(
     spark: SparkSession, path: str, multi_line: bool = True, one_task_bytes: int = ONE_TASK_BYTES
 ) -> DataFrame:
-    """A headed CSV file, or a folder of files with the same header, with every column as text.
+    """A headed CSV file, or a folder of files with the very same header line, with every column as text.
 
-    Large files are shared among many tasks. If no field holds a line break, turn ``multi_line`` off
-    and that needs no shuffle. A file with another header fails the read instead of being misaligned;
-    use ``read_uploads`` for those.
+    Lines may end in LF, CRLF or a mix of both. Large files are shared among many tasks; if no field
+    holds a line break, turn ``multi_line`` off and that needs no shuffle. A file with another header
+    fails the read instead of being misaligned; use ``read_uploads`` for those.
     """
     path = str(path)
-    reports = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    names = [name[1:].strip('"') if name.startswith(_BYTE_ORDER_MARK) else name for name in reports.columns]
+    several_files = len(_all_files(spark).text(path).inputFiles()) > 1
+    reader = _all_files(spark).options(header=True, escape='"', enforceSchema=not several_files)
+    # Left to detect the line end, Spark goes by the first line and runs records with the other kind together.
+    reports = reader.csv(path, multiLine=True, lineSep="\n") if multi_line else reader.csv(path)
+    names = [_header_name(cell) or f"_c{position}" for position, cell in enumerate(reports.columns)]
     if multi_line and _has_file_to_share(spark, path, one_task_bytes):
-        reports = _read_in_blocks(spark, path, len(names))
+        reports = _read_in_blocks(spark, path, len(names), check_headers=several_files)
+    elif multi_line:
+        reports = _without_carriage_returns(reports)
     return reports.toDF(*names)
 
 
@@ -54,23 +60,47 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return contents.unionByName(empty).select("file_id", file_name.alias("file_name"), "csv_text")
 
 
+def _all_files(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes in subfolders too, and does not make columns of their names."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def _header_name(cell: str) -> str:
+    name = cell.removesuffix("\r")
+    return name[1:].strip('"') if name.startswith(_BYTE_ORDER_MARK) else name
+
+
+def _without_carriage_returns(records: DataFrame) -> DataFrame:
+    """Take the CR of a CRLF off each record's last field, and drop the empty lines that consist of one."""
+    fields = [column_named(name) for name in records.columns]
+    if not fields:
+        return records
+    is_last = [*(following.isNull() for following in fields[1:]), F.lit(True)]
+    trimmed = [
+        F.when(last & field.endswith("\r"), F.nullif(F.left(field, F.length(field) - 1), F.lit(""))).otherwise(field)
+        for field, last in zip(fields, is_last, strict=True)
+    ]
+    return records.where(~(is_last[0] & fields[0].eqNullSafe("\r"))).select(*trimmed)
+
+
 def _has_file_to_share(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
-    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    listing = _all_files(spark).format("binaryFile").load(path).select("path", "length")
     return not listing.where((F.col("length") > one_task_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)).isEmpty()
 
 
-def _read_in_blocks(spark: SparkSession, path: str, width: int) -> DataFrame:
+def _read_in_blocks(spark: SparkSession, path: str, width: int, check_headers: bool) -> DataFrame:
     """The first ``width`` fields of the records after each file's header, with one task per block of a file."""
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = _all_files(spark).text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
     records = join_lines(lines)
-    headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
-    if len(headers) > 1:
-        raise ValueError(f"The files in {path} differ in their header: {headers[0][0]} and {headers[1][0]}")
+    if check_headers:
+        headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
+        if len(headers) > 1:
+            raise ValueError(f"The files in {path} differ in their header: {headers[0][0]} and {headers[1][0]}")
     schema = ", ".join(f"field_{position} string" for position in range(width))
     fields = F.from_csv("record", schema, {"escape": '"'})
     return records.where("record_number > 1").select(fields.alias("fields")).select("fields.*")

@@ -8,7 +8,7 @@ from tallycast.operators import audits
 from tallycast.operators.cleaning import clean_incidents, incident_facts, rejected_reports
 from tallycast.schemas import small_table
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
-from tallycast.sources.logs import read_log
+from tallycast.sources.logs import read_csv_log
 from tests.helpers import rows_of
 
 # Made up for the tests, with deliberate faults.
@@ -30,7 +30,7 @@ def csv_log(spark, tmp_path):
     def read(text, encoding="utf-8", **options):
         path = tmp_path / "log.csv"
         path.write_bytes(text.encode(encoding))
-        return read_log(spark, path, **options)
+        return read_csv_log(spark, path, **options)
 
     return read
 
@@ -58,6 +58,20 @@ def test_csv_quoting_line_breaks_and_byte_order_mark(csv_log):
     assert rows_of(incidents, "location_name", "note") == [(' A "x", y', "one\ntwo\\"), ("B", "Unknown")]
 
 
+@pytest.mark.parametrize("options", [{}, {"multi_line": False}, {"one_task_bytes": 0}])
+def test_line_ends_may_be_mixed_and_columns_unnamed(csv_log, options):
+    for first, second in (("\n", "\r\n"), ("\r\n", "\n")):
+        text = f',g_date,location_name,{first}0,2024/1/1,A,{second}{second}1,2024/1/2,B{second}2,,"C","x"{first}'
+        reports = csv_log(text, **options)
+        assert reports.columns == ["_c0", "g_date", "location_name", "_c3"]
+        assert rows_of(reports) == [("0", "2024/1/1", "A", None), ("1", "2024/1/2", "B", None), ("2", None, "C", "x")]
+
+
+def test_a_quoted_line_break_stays_as_it_was_written(csv_log):
+    reports = csv_log('g_date,location_name\r\n2024/1/1,"A\r\nB"\r\n2024/1/1,"A\nB"\r\n')
+    assert rows_of(clean_incidents(reports), "location_name") == [("A\nB",), ("A\r\nB",)]
+
+
 def test_absent_and_empty_optional_columns_give_zero_flags(csv_log):
     reports = csv_log("g_date,location_name,injury_type_name\n2024/1/1,A,\n")
     assert rows_of(clean_incidents(reports), *FLAGS) == [(0, 0, 0)]

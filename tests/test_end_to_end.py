@@ -39,7 +39,7 @@ def test_a_csv_log_becomes_a_forecast_with_all_its_outputs(spark, sample_dir, tm
     exported = rows_of(read_ranked_csv(spark, out))
     assert exported == rows_of(run.forecast, "year", "location_name", "predicted_count", "forecast_rank")
     assert list(CountModel.load(spark, out / "model").features) == report["features"]
-    sizes = {table.name: spark.read.parquet(str(table)).count() for table in (out / "evaluation").iterdir()}
+    sizes = {table.name: spark.read.parquet(str(table)).count() for table in out.glob("evaluation/*/")}
     assert sizes == {"metrics": 1, "residuals": len(forecast), "residual_histogram": 30, "importances": 15}
 
 
@@ -64,6 +64,7 @@ def test_any_log_of_dated_events_can_be_forecast(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize(
     ("text", "error"),
     [
+        ("", MissingColumnsError),
         ("date,location_name\n2024/1/1,A\n", MissingColumnsError),
         ("g_date,location_name\n2023/1/1,A\n2024/1/1,A\n", NotEnoughHistoryError),
         ("g_date,location_name\n", NotEnoughHistoryError),

@@ -1,12 +1,13 @@
 import csv
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tallycast.operators.forecasts import rank_forecasts
 from tallycast.plans.published import export_pseudonymised_forecast
 from tallycast.schemas import small_table
-from tallycast.sources.exports import read_ranked_csv, write_ranked_csv
+from tallycast.sources.exports import read_ranked_csv, write_ranked_csv, write_tables
 from tests.helpers import rows_of
 
 
@@ -42,6 +43,14 @@ def test_an_export_replaces_all_earlier_years_and_nothing_else(spark, tmp_path,
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_folder_that_something_else_wrote_is_not_replaced(spark, tmp_path):
+    (tmp_path / "incidents").mkdir()
+    (tmp_path / "incidents" / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        write_tables(tmp_path, incidents=spark.range(1))
+    assert (tmp_path / "incidents" / "notes.txt").read_text() == "kept"
+
+
 @given(names=st.sets(st.text(' \t,"\'\\\r\n#\0a\N{BUS}\N{ZERO WIDTH NO-BREAK SPACE}', max_size=5), min_size=25))
 def test_any_name_survives_the_export(spark, tmp_path_factory, names):
     folder = tmp_path_factory.mktemp("export")

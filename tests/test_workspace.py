@@ -1,10 +1,12 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tallycast.concurrency import map_concurrently
-from tallycast.workspace import output_folder, shared_folder
+from tallycast.workspace import materialize, output_folder, shared_folder
+from tests.helpers import rows_of
 
 
 def session_on(master, checkpoint_setting):
@@ -34,6 +36,18 @@ def test_a_single_machine_does():
     assert Path(shared_folder(session_on("local[*]", None))).is_dir()
 
 
+def test_materialised_rows_come_from_the_shared_folder_and_not_from_their_source(spark, tmp_path):
+    def checkpoints():
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("rdd-*"))
+
+    spark.range(3).write.parquet(f"{tmp_path}/source")
+    before = checkpoints()
+    stored = materialize(spark.read.parquet(f"{tmp_path}/source"))
+    spark.range(0).write.parquet(f"{tmp_path}/source", mode="overwrite")
+    assert len(checkpoints() - before) == 1
+    assert rows_of(stored) == [(0,), (1,), (2,)]
+
+
 def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "planning")
