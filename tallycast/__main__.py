@@ -20,6 +20,7 @@ CANDIDATE_SETS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The options of a forecast run."""
     parser = argparse.ArgumentParser("tallycast", description="Forecast next year's event count for every location.")
     add = parser.add_argument
     add("-d", "--data-path", help="the event log: headed CSV, or Parquet if the path ends in .parquet")
@@ -37,6 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run a forecast as ``arguments`` say, and print its report as JSON."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     settings = RunSettings(

@@ -65,18 +65,20 @@ def all_jobs() -> dict[str, Job]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("tallycast-job", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
-        command.add_argument("--result-dir", help=f"write the result to RESULT_DIR/{name} instead of showing its start")
+        command.add_argument("--result-dir", help=f"write the result here as {name}.parquet, instead of showing it")
         _add_job_options(command, job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that ``arguments`` name, and write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, result_dir = (options.pop(key) for key in ("job", "data_dir", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -84,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     result = all_jobs()[name](build_session(), data_dir, **options)
     if result_dir:
-        write_tables(result_dir, **{name: result})
+        write_tables(result_dir, **{f"{name}.parquet": result})
     else:
         result.show(SHOWN_ROWS)
 

@@ -47,6 +47,7 @@ class FeatureTable:
 
     @classmethod
     def of(cls, panel: Panel) -> FeatureTable:
+        """Compute the features of ``panel`` into the shared folder."""
         return cls(panel, materialize(feature_panel(panel)))
 
     @cached_property
@@ -110,6 +111,7 @@ class FeatureTable:
 
 
 def require_training_years(panel: Panel) -> None:
+    """Raise ``NotEnoughHistoryError`` unless a model can be both trained and tested on ``panel``."""
     panel.require_years(3, "a warm-up year, one to train on and one to hold out")
 
 

@@ -81,6 +81,7 @@ class CountModel:
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds both parts of a model."""
         return all(files.exists(spark, f"{folder}/{part}") for part in (_TREES_FOLDER, _DESCRIPTION_FILE))
 
 

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 from tallycast.operators import catalogue, feature_checks
 from tallycast.operators.cleaning import valid_reports, with_calendar_and_flags
 from tallycast.operators.features import feature_panel, future_panel, history_stats
-from tallycast.operators.panel import Panel, roll_up, roll_up_reports
+from tallycast.operators.panel import Panel, roll_up
 from tallycast.operators.point_in_time import prior_feature_panel
-from tallycast.plans.inputs import load_count_panel, load_features, load_panel, load_reports
+from tallycast.plans.inputs import load_count_panel, load_features, load_panel, load_yearly_measures
 from tallycast.settings import LOCATION, TARGET, LogLayout
 from tallycast.sources.tables import read_table
 
 
 def location_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, rates, quarters and the busiest month and weekday for each location-year with an incident."""
-    return roll_up_reports(load_reports(spark, data_dir))
+    return load_yearly_measures(spark, data_dir)
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,44 @@
-"""The steps from a data folder that many jobs begin with."""
+"""The steps from a data folder that many jobs begin with.
+
+Cleaning the log is by far the costliest of them. So in place of ``incidents`` a folder may hold the
+result of ``location_year_panel``, and all jobs that need only yearly figures then start from that.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.learning.forecasting import FeatureTable
-from tallycast.operators.panel import Panel, count_incidents
-from tallycast.settings import LOCATION
-from tallycast.sources.tables import read_table
+from tallycast.operators.panel import MEASURES, Panel, count_incidents, roll_up_reports
+from tallycast.settings import LOCATION, TARGET
+from tallycast.sources.tables import has_table, read_table
+
+_LOG = "incidents"
+_PANEL = "location_year_panel"
 
 
 def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incident log."""
-    return read_table(spark, data_dir, "incidents")
+    return read_table(spark, data_dir, _LOG)
+
+
+def load_yearly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, peaks, quarters and rates for each location and year that has an incident."""
+    if _has_panel_only(spark, data_dir):
+        return read_table(spark, data_dir, _PANEL).select(LOCATION, "year", *MEASURES)
+    return roll_up_reports(load_reports(spark, data_dir))
 
 
 def load_yearly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of incidents for each location and year that has any."""
+    """Just the number of incidents for each location and year that has any."""
+    if _has_panel_only(spark, data_dir):
+        return read_table(spark, data_dir, _PANEL).select(LOCATION, "year", TARGET)
     return count_incidents(load_reports(spark, data_dir), [LOCATION, "year"])
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> Panel:
     """The yearly panel with all its measures."""
-    return Panel.from_reports(load_reports(spark, data_dir))
+    return Panel.of(load_yearly_measures(spark, data_dir))
 
 
 def load_count_panel(spark: SparkSession, data_dir: str) -> Panel:
@@ -33,3 +49,8 @@ def load_count_panel(spark: SparkSession, data_dir: str) -> Panel:
 def load_features(spark: SparkSession, data_dir: str) -> FeatureTable:
     """The feature panel, ready for fitting."""
     return FeatureTable.of(load_panel(spark, data_dir))
+
+
+def _has_panel_only(spark: SparkSession, data_dir: str) -> bool:
+    """A panel beside a log may be out of date, so it is used only where there is no log."""
+    return not has_table(spark, data_dir, _LOG) and has_table(spark, data_dir, _PANEL)

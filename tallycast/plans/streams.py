@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.learning.forecasting import FeatureTable
 from tallycast.learning.model import CountModel
-from tallycast.plans.inputs import load_features, load_reports
+from tallycast.plans.inputs import load_reports
 from tallycast.plans.training import train_and_save
 from tallycast.plans.uploads import RETURNED_COLUMNS
 from tallycast.settings import STANDARD_BOOSTING, BoostingSettings
@@ -70,9 +71,11 @@ def stream_forecast_refresh(
     Without a ``model_dir``, the first run trains a model on the log alone, and later runs reuse it.
     """
     folder = output_folder(spark, "stream_forecast_refresh", output_dir)
+    history = load_reports(spark, data_dir)
     if model_dir is None:
         model_dir = f"{folder}/model"
         if not CountModel.is_saved(spark, model_dir):
-            train_and_save(load_features(spark, data_dir), model_dir, boosting=boosting)
-    job = ForecastStream(spark, folder, load_reports(spark, data_dir), CountModel.load(spark, model_dir))
+            table = FeatureTable.of(ForecastStream.starting_panel(spark, folder, history))
+            train_and_save(table, model_dir, boosting=boosting)
+    job = ForecastStream(spark, folder, history, CountModel.load(spark, model_dir))
     return job.run(stream_table(spark, data_dir, "incident_feed"))

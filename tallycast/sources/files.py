@@ -13,6 +13,7 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
 

@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.schemas import SCHEMAS
-from tallycast.sources.files import escape_glob
+from tallycast.sources.files import escape_glob, exists
+
+# Large, since every batch is compared with stored rows; but bounded, so that a backlog is saved in steps.
+BATCH_BYTES = 1 << 40
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds the table ``name``."""
+    return exists(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns its files have."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -20,10 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream with its declared schema, taking in each of its files once.
 
-    By default a batch has all files that are waiting, so a backlog is compared with stored rows only once.
+    A batch has ``files_per_batch`` of the waiting files, or else as many as fit in ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**bound)
     # The file source takes folders and patterns only; as a pattern, the table may also be a single file.
     return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallycast.incremental.alerts import OverrunAlerts
 from tallycast.incremental.live_forecast import LiveForecast
+from tallycast.incremental.log import FROM_LOG
 from tallycast.learning.forecasting import Scorer
 from tallycast.operators.forecasts import current_forecasts
+from tallycast.operators.panel import Panel, roll_up
 from tallycast.settings import LOCATION
 from tallycast.streaming.incidents import PanelStream
 from tallycast.workspace import materialize
@@ -39,6 +41,13 @@ class ForecastStream(PanelStream):
         self.log.seed(history)
         self.forecast = LiveForecast(spark, f"{folder}/forecast", self.panel, model)
 
+    @staticmethod
+    def starting_panel(spark: SparkSession, folder: str, history: DataFrame) -> Panel:
+        """Store ``history`` in ``folder`` ahead of the stream and give its panel, so training need not clean it too."""
+        log = PanelStream(spark, folder).log
+        log.seed(history)
+        return Panel.of(roll_up(log.read().where(F.col("origin") == FROM_LOG)))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         super().process(batch, batch_id)
         self.forecast.catch_up()

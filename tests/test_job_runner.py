@@ -1,7 +1,8 @@
 import pytest
 
 from tallycast import jobs
-from tests.helpers import rows_of
+from tallycast.plans import features, features_sql
+from tests.helpers import add_file, assert_matches_sql, report, rows_of
 
 
 def test_the_help_names_every_job_and_no_helper():
@@ -20,7 +21,16 @@ def test_options_have_the_types_and_defaults_of_the_jobs_arguments():
 
 def test_a_result_is_written_under_the_jobs_name(spark, tiny_dir, tmp_path):
     jobs.main(["rolling_mean_forecast", "--data-dir", tiny_dir, "--horizon", "2", "--result-dir", str(tmp_path)])
-    assert set(rows_of(spark.read.parquet(f"{tmp_path}/rolling_mean_forecast"), "horizon")) == {(1,), (2,)}
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/rolling_mean_forecast.parquet"), "horizon")) == {(1,), (2,)}
+
+
+def test_a_stored_panel_stands_in_for_the_log_but_never_overrules_it(spark, tiny_dir, tmp_path):
+    jobs.main(["location_year_panel", "--data-dir", tiny_dir, "--result-dir", str(tmp_path)])
+    assert_matches_sql(features.build_feature_panel(spark, tmp_path), features_sql.FEATURE_PANEL, tiny_dir)
+    assert_matches_sql(features.point_in_time_features(spark, tmp_path), features_sql.PRIOR_FEATURES, tiny_dir)
+
+    add_file(tmp_path, "incidents", [report("2024/1/1", "A")])
+    assert rows_of(features.dense_panel(spark, tmp_path), "location_name", "year") == [("A", 2024)]
 
 
 def test_without_a_folder_the_result_is_shown(spark, tiny_dir, capsys):
