@@ -8,14 +8,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from tallycast.operators.catalogue import ALL_FEATURES, PAST_ONLY_FEATURES, ZERO_FILLED_FEATURES
+from tallycast.operators.catalogue import ALL_FEATURES, NEXT_YEAR_FEATURES, PAST_ONLY_FEATURES
 from tallycast.plans.end_to_end import RunSettings, run_forecast
 from tallycast.session import build_session
 from tallycast.settings import INCIDENT_LOG, SELECTED_FEATURE_COUNT, LogLayout
 
+# All features; those that a forecast row has; and those of them that never see the year they describe.
 CANDIDATE_SETS = {
     "all": ALL_FEATURES,
-    "past-only": tuple(name for name in PAST_ONLY_FEATURES if name not in ZERO_FILLED_FEATURES),
+    "next-year": NEXT_YEAR_FEATURES,
+    "past-only": tuple(name for name in PAST_ONLY_FEATURES if name in NEXT_YEAR_FEATURES),
 }
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallycast.learning.examples import FEATURES, LABEL, Examples
 from tallycast.settings import BoostingSettings
+from tallycast.workspace import materialize
 
 _WEIGHT = "_weight"
 _OUTPUT = "_output"
@@ -79,7 +80,8 @@ def boost(examples: Examples, settings: BoostingSettings) -> BoostedTrees:
         seed=settings.seed,
     )
     rows = real.unionByName(_decoys(examples, medians, settings)).withMetadata(FEATURES, attributes)
-    return BoostedTrees(estimator.fit(rows))
+    # Every pass sends the lineage of the rows to every task, so it pays to cut it.
+    return BoostedTrees(estimator.fit(materialize(rows)))
 
 
 def _marked(values: Column, marker: Column | float = 0.0) -> Column:

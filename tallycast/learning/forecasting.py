@@ -120,7 +120,7 @@ def forecast_targets(
 ) -> DataFrame:
     """``forecast_with_holdout`` for several count columns, each with its own model and named in ``target``."""
     models = map_concurrently(
-        table.split.rows.sparkSession, lambda target: table.fit(None, settings, target=target), targets
+        table.split.rows.sparkSession, lambda target: table.fit(settings=settings, target=target), targets
     )
     return reduce(
         DataFrame.unionByName,

@@ -99,7 +99,7 @@ def _forest_importances(examples: Examples, width: int, settings: ForestSettings
             labelCol=LABEL,
             numTrees=trees,
             maxDepth=settings.max_depth,
-            maxBins=_KEEP_ALL_BINS,
+            maxBins=min(max(examples.count, 2), _KEEP_ALL_BINS),
             seed=seed,
             **kind,
         )

@@ -1,4 +1,4 @@
-"""What cleaning does to a raw log, and the faults that it leaves for a person to judge."""
+"""What cleaning does to a raw log, and the faults that it leaves for a person to look into."""
 
 from __future__ import annotations
 

@@ -71,6 +71,7 @@ def with_lags(dense: DataFrame, entity: str = LOCATION, max_lag: int = 3) -> Dat
     """Add the counts of up to ``max_lag`` rows back, the previous rates, and transforms of the lagged count.
 
     Other features build on three lags, so those beyond a smaller ``max_lag`` are present as 0.
+    Measures that ``dense`` lacks are left out.
     """
     if max_lag < 1:
         raise ValueError(f"max_lag must be at least 1, not {max_lag}")
@@ -78,6 +79,7 @@ def with_lags(dense: DataFrame, entity: str = LOCATION, max_lag: int = 3) -> Dat
     lags = {
         f"{measure}_lag{lag}": F.lag(measure, lag).over(history) if lag <= max_lag else F.lit(0).cast("long")
         for measure, lag in catalogue.lagged_measures(max_lag)
+        if measure in dense.columns
     }
     return _derive(dense.withColumns(lags), _LAG_TRANSFORMS)
 
@@ -129,6 +131,12 @@ def with_season(rows: DataFrame) -> DataFrame:
     return _derive(rows, _SEASON | _FLAGS)
 
 
+def trend_panel(panel: Panel) -> DataFrame:
+    """Just the lags and trends of ``feature_panel``, for which a panel of incident counts is enough."""
+    rows = panel.dense().transform(with_lags, panel.entity).transform(with_trends, panel.entity)
+    return _zero_filled(with_momentum(rows), panel)
+
+
 def feature_panel(panel: Panel, max_lag: int = 3) -> DataFrame:
     """Every entity in every year with its ``incident_count`` and all features, none of them null."""
     rows = (
@@ -139,9 +147,8 @@ def feature_panel(panel: Panel, max_lag: int = 3) -> DataFrame:
         .transform(with_history, panel.entity)
         .transform(with_interactions)
         .transform(with_season)
-        .drop("is_gap")
     )
-    return rows.fillna(0, [name for name in rows.columns if name not in panel.key])
+    return _zero_filled(rows, panel)
 
 
 def next_year_rows(latest: DataFrame, year: int, entity: str = LOCATION) -> DataFrame:
@@ -161,6 +168,11 @@ def future_panel(panel: Panel) -> DataFrame:
     return next_year_rows(latest, panel.next_year, panel.entity)
 
 
+def _zero_filled(rows: DataFrame, panel: Panel) -> DataFrame:
+    features = rows.drop("is_gap")
+    return features.fillna(0, [name for name in features.columns if name not in panel.key])
+
+
 def _derive(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 

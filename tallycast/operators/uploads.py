@@ -3,6 +3,8 @@
 An upload is a row with ``file_id``, ``file_name`` and the whole file in ``csv_text``. Files that are
 empty, repeat a column name or lack the date or location are skipped, as are records with more
 fields than their header. Fields that a record or a whole file lacks are missing.
+
+A large file may come as several rows, each with the header and the number of ``earlier_records``.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from tallycast.functions.text import UNKNOWN, normalized_name, or_unknown
 from tallycast.schemas import REPORT_COLUMNS
 from tallycast.settings import INCIDENT_LOG, LogLayout
 
+EARLIER_RECORDS = "earlier_records"
 EXTRA_FIELDS = "extra_fields"
 MAX_EXTRA_COLUMNS = 200
 
@@ -29,16 +32,23 @@ def check_uploads(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataF
     expected = F.lit(list(layout.expected_columns))
     files = _with_header(uploads, layout).withColumn("_widths", F.transform(_data_records(), count_fields))
     header_width = F.size("header")
-    return files.select(
+    widths = {
+        "records": F.col("_widths"),
+        "short_records": F.filter("_widths", lambda width: width < header_width),
+        "long_records": F.filter("_widths", lambda width: width > header_width),
+    }
+    checked = files.select(
         "file_id",
         "file_name",
         "status",
         F.array_join(F.array_except(expected, "header"), ",").alias("absent_columns"),
         F.size(F.filter("header", lambda name: ~F.array_contains(expected, name))).alias("extra_columns"),
-        F.size("_widths").cast("long").alias("records"),
-        F.size(F.filter("_widths", lambda width: width < header_width)).cast("long").alias("short_records"),
-        F.size(F.filter("_widths", lambda width: width > header_width)).cast("long").alias("long_records"),
+        *(F.size(counted).cast("long").alias(name) for name, counted in widths.items()),
     )
+    if EARLIER_RECORDS not in uploads.columns:
+        return checked
+    per_file = checked.groupBy(*(name for name in checked.columns if name not in widths))
+    return per_file.agg(*(F.sum(name).alias(name) for name in widths))
 
 
 def skipped_input(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -48,12 +58,13 @@ def skipped_input(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataF
     after the header and its text.
     """
     files = _with_header(uploads, layout)
-    accepted = F.col("status") == "ok"
+    accepted, earlier = F.col("status") == "ok", F.col(EARLIER_RECORDS)
+    is_reported = F.when(accepted, count_fields(F.col("record")) > F.size("header")).otherwise(earlier == 0)
     records = files.select("*", F.posexplode_outer(F.when(accepted, _data_records())).alias("_index", "record"))
-    return records.where(~accepted | (count_fields(F.col("record")) > F.size("header"))).select(
+    return records.where(is_reported).select(
         "file_id",
         "file_name",
-        (F.col("_index") + 1).alias("record_number"),
+        (earlier + F.col("_index") + 1).alias("record_number"),
         F.when(accepted, "too_many_fields").otherwise(F.col("status")).alias("reason"),
         "record",
     )
@@ -68,9 +79,11 @@ def uploaded_reports(
     exactly as the union of all headers would, yet the schema does not change when a later file
     brings a new column. Records are dealt out in chunks, so that many tasks share a large file.
     """
-    files = _accepted(uploads, layout).select("file_id", *_header_positions(columns), _data_records().alias("_records"))
+    files = _accepted(uploads, layout).select(
+        "file_id", EARLIER_RECORDS, *_header_positions(columns), _data_records().alias("_records")
+    )
     chunks = files.select("*", F.posexplode(_chunks(F.col("_records"))).alias("_number", "_chunk")).drop("_records")
-    records = chunks.repartition("file_id", "_number").withColumn("_record", F.explode("_chunk"))
+    records = chunks.repartition("file_id", EARLIER_RECORDS, "_number").withColumn("_record", F.explode("_chunk"))
     parsed = records.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
 
     def extra_field(extra: Column) -> Column:
@@ -108,6 +121,9 @@ def spread_extra_fields(incidents: DataFrame, names: DataFrame, max_columns: int
 
 
 def _with_header(uploads: DataFrame, layout: LogLayout) -> DataFrame:
+    """Add the normalised ``header``, the ``status`` that it gives the file, and 0 ``earlier_records`` if absent."""
+    if EARLIER_RECORDS not in uploads.columns:
+        uploads = uploads.withColumn(EARLIER_RECORDS, F.lit(0).cast("long"))
     names = F.transform(split_fields(first_record(F.col("csv_text"))), normalized_name)
     header = F.col("header")
     status = (

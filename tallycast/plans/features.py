@@ -1,6 +1,6 @@
 """Jobs that build the yearly panel and its features, and that check those features.
 
-The jobs for one feature family select from the full feature plan; Spark prunes the rest of it.
+Where a job selects one family from the full feature plan, Spark prunes the other formulas.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.operators import catalogue, feature_checks
-from tallycast.operators.cleaning import valid_reports, with_calendar_and_flags
-from tallycast.operators.features import feature_panel, future_panel, history_stats
-from tallycast.operators.panel import Panel, roll_up
+from tallycast.operators.cleaning import valid_reports
+from tallycast.operators.features import feature_panel, future_panel, history_stats, trend_panel
+from tallycast.operators.panel import Panel
 from tallycast.operators.point_in_time import prior_feature_panel
 from tallycast.plans.inputs import load_count_panel, load_features, load_panel, load_yearly_measures
 from tallycast.settings import LOCATION, TARGET, LogLayout
@@ -40,7 +40,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, yearly change, acceleration, capped growth and momentum."""
-    return build_feature_panel(spark, data_dir).select(LOCATION, "year", TARGET, *catalogue.TREND_FEATURES)
+    return trend_panel(load_count_panel(spark, data_dir)).select(LOCATION, "year", TARGET, *catalogue.TREND_FEATURES)
 
 
 def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,10 @@ def custom_log_trends(
 ) -> DataFrame:
     """Yearly counts and trends for any ``table`` of dated events. Every row is an event, so none are merged."""
     layout = LogLayout(entity=entity, date=date)
-    events = with_calendar_and_flags(valid_reports(read_table(spark, data_dir, table), layout), layout)
-    panel = Panel.of(roll_up(events, layout.entity), layout.entity)
-    return feature_panel(panel).select(
+    events = valid_reports(read_table(spark, data_dir, table), layout)
+    counts = events.groupBy(layout.entity, F.year(layout.date).alias("year")).agg(F.count("*").alias(TARGET))
+    panel = Panel.of(counts, layout.entity)
+    return trend_panel(panel).select(
         *panel.key,
         F.col(TARGET).alias("event_count"),
         F.col("incident_count_lag1").alias("event_count_lag1"),

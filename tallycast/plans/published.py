@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycast.operators import forecasts
@@ -11,6 +13,8 @@ from tallycast.sources import exports
 from tallycast.sources.tables import read_table
 from tallycast.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 YEAR = "prediction_year"
 
 # For trying the export out. Real exports need a secret salt of their own.
@@ -60,6 +64,8 @@ def export_pseudonymised_forecast(
     spark: SparkSession, data_dir: str, *, salt: str = EXAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:
     """Export the forecasts for outside readers, with a stable code in place of each name."""
+    if salt == EXAMPLE_SALT:
+        logger.warning("The example salt is no secret, so readers of this export can test guesses at the names")
     coded = forecasts.pseudonymise(_load_current(spark, data_dir), salt, YEAR)
     return exports.write_pseudonymised_csv(coded, output_folder(spark, "export_pseudonymised_forecast", output_dir))
 

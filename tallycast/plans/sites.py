@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycast.learning.model import CountModel, fit_count_model
 from tallycast.learning.selection import select_features
@@ -84,21 +85,21 @@ def train_site_model(
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, *, boosting: BoostingSettings = STANDARD_BOOSTING, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a model, restore it from its folder, and score all rows with both to show nothing was lost.
+    """Score every return with the model saved in ``model_dir``, which needs neither labels nor training.
 
-    A later run needs only ``score_sites``.
+    Without a ``model_dir``, a model is first trained and saved. Its own output is then in
+    ``score_before_save``, to show that saving and restoring lose nothing; otherwise that is null.
     """
     sites = _load_sites(spark, data_dir)
-    model_dir = output_folder(spark, "score_with_saved_model", model_dir)
-    model, _ = _fit(sites, None, TARGET, TEST_YEAR, boosting)
-    model.save(spark, model_dir)
-    before = model.transform(sites).withColumnRenamed("score", "score_before_save")
-    return score_sites(before, model_dir).select(*_KEYS, "score_before_save", "score", "predicted_count")
-
-
-def score_sites(sites: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``score`` and ``predicted_count`` to a feature table with the model saved in ``model_dir``."""
-    return CountModel.load(sites.sparkSession, model_dir).transform(sites)
+    if model_dir is None:
+        model_dir = output_folder(spark, "score_with_saved_model")
+        trained, _ = _fit(sites, None, TARGET, TEST_YEAR, boosting)
+        trained.save(spark, model_dir)
+        sites = trained.transform(sites).withColumnRenamed("score", "score_before_save")
+    else:
+        sites = sites.withColumn("score_before_save", F.lit(None).cast("double"))
+    scored = CountModel.load(spark, model_dir).transform(sites)
+    return scored.select(*_KEYS, "score_before_save", "score", "predicted_count")
 
 
 def _load_sites(spark: SparkSession, data_dir: str) -> DataFrame:

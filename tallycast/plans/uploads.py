@@ -11,8 +11,8 @@ from tallycast.operators import uploads
 from tallycast.operators.cleaning import clean_incidents
 from tallycast.settings import INCIDENT_LOG
 from tallycast.sources.exports import write_tables
-from tallycast.sources.logs import read_uploads
 from tallycast.sources.tables import read_table
+from tallycast.sources.upload_folders import read_uploads
 from tallycast.workspace import output_folder
 
 logger = logging.getLogger(__name__)

@@ -1,0 +1,32 @@
+"""What reading CSV logs and CSV uploads have in common: finding the files, and sharing out the large ones."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from tallycast.operators.records import join_lines
+
+
+def all_files(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes in subfolders too, and does not make columns of their names."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
+def file_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``bytes`` of every ``file`` at ``path`` that has any, from the listing alone."""
+    listing = all_files(spark).format("binaryFile").load(path)
+    return listing.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
+
+
+def read_records(spark: SparkSession, path: str, larger_than: int = 0) -> DataFrame:
+    """``join_lines`` for the files at ``path`` of more than ``larger_than`` bytes, with one task per block."""
+    lines = all_files(spark).text(path, lineSep="\n").where(F.col("_metadata.file_size") > larger_than)
+    return join_lines(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+        )
+    )

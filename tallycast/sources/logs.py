@@ -1,14 +1,13 @@
-"""Event logs on disk: one large CSV or Parquet log, or a folder of separate CSV uploads."""
+"""An event log on disk, as headed CSV or Parquet."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import column_named
 from tallycast.functions.csv_text import split_fields
-from tallycast.operators.records import join_lines
-from tallycast.schemas import small_table
+from tallycast.sources.csv_files import all_files, file_sizes, read_records
 
 # The largest CSV file that is left to a single task. Sharing one out takes several times the work in all.
 ONE_TASK_BYTES = 1 << 30
@@ -32,12 +31,12 @@ def read_csv_log(
     """A headed CSV file, or a folder of files with the very same header line, with every column as text.
 
     Lines may end in LF, CRLF or a mix of both. Large files are shared among many tasks; if no field
-    holds a line break, turn ``multi_line`` off and that needs no shuffle. A file with another header
-    fails the read instead of being misaligned; use ``read_uploads`` for those.
+    holds a line break, turn ``multi_line`` off and that needs no shuffle. In a folder, a header that
+    differs or leaves a column unnamed fails the read; use ``read_uploads`` for such files.
     """
     path = str(path)
-    several_files = len(_all_files(spark).text(path).inputFiles()) > 1
-    reader = _all_files(spark).options(header=True, escape='"', enforceSchema=not several_files)
+    several_files = len(all_files(spark).text(path).inputFiles()) > 1
+    reader = all_files(spark).options(header=True, escape='"', enforceSchema=not several_files)
     # Left to detect the line end, Spark goes by the first line and runs records with the other kind together.
     reports = reader.csv(path, multiLine=True, lineSep="\n") if multi_line else reader.csv(path)
     names = [_header_name(cell) or f"_c{position}" for position, cell in enumerate(reports.columns)]
@@ -48,23 +47,6 @@ def read_csv_log(
     return reports.toDF(*names)
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV files of up to 2 GB each, as rows of ``file_id`` (the path), ``file_name`` and ``csv_text``."""
-    texts = spark.read.text(str(folder), wholetext=True)
-    contents = texts.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("csv_text"))
-    # Spark lists files of zero bytes but gives them no row, and they should be reported as empty.
-    listed = small_table(spark, ((uri.replace(":///", ":/", 1),) for uri in texts.inputFiles()), "file_id string")
-    with_bytes = spark.read.format("binaryFile").load(str(folder)).select(F.col("_metadata.file_path").alias("file_id"))
-    empty = listed.join(with_bytes, "file_id", "left_anti").withColumn("csv_text", F.lit(""))
-    file_name = F.url_decode(F.replace(F.substring_index("file_id", "/", -1), F.lit("+"), F.lit("%2B")))
-    return contents.unionByName(empty).select("file_id", file_name.alias("file_name"), "csv_text")
-
-
-def _all_files(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes in subfolders too, and does not make columns of their names."""
-    return spark.read.option("recursiveFileLookup", True)
-
-
 def _header_name(cell: str) -> str:
     name = cell.removesuffix("\r")
     return name[1:].strip('"') if name.startswith(_BYTE_ORDER_MARK) else name
@@ -84,19 +66,13 @@ def _without_carriage_returns(records: DataFrame) -> DataFrame:
 
 
 def _has_file_to_share(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
-    listing = _all_files(spark).format("binaryFile").load(path).select("path", "length")
-    return not listing.where((F.col("length") > one_task_bytes) & ~F.col("path").rlike(_UNSPLITTABLE)).isEmpty()
+    large = file_sizes(spark, path).where(F.col("bytes") > one_task_bytes)
+    return not large.where(~F.col("file").rlike(_UNSPLITTABLE)).isEmpty()
 
 
 def _read_in_blocks(spark: SparkSession, path: str, width: int, check_headers: bool) -> DataFrame:
     """The first ``width`` fields of the records after each file's header, with one task per block of a file."""
-    lines = _all_files(spark).text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    records = join_lines(lines)
+    records = read_records(spark, path)
     if check_headers:
         headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
         if len(headers) > 1:

@@ -4,6 +4,8 @@ Their inputs and bookkeeping are checked exactly and their predictions on held-o
 are a tenth of the standard size and learn ten times as fast, which reaches the same accuracy.
 """
 
+import json
+
 import numpy as np
 import pytest
 
@@ -18,6 +20,7 @@ from tallycast.plans.features import future_features
 from tallycast.plans.inputs import load_count_panel
 from tallycast.settings import BoostingSettings, ForestSettings
 from tallycast.sources.exports import read_ranked_csv
+from tallycast.sources.tables import read_table
 from tests.helpers import add_file, assert_matches_sql, assert_same_rows, report, rows_of, sql_rows
 
 FEW_TREES = BoostingSettings(trees=15, learning_rate=0.3)
@@ -77,6 +80,8 @@ def test_a_model_is_trained_in_one_run_and_forecasts_in_the_next(spark, sample_d
     test = scored.where("split = 'test'").toPandas()
     assert ((test.label - test.score) ** 2).mean() < 0.05 * test.label.var()
     assert_counts_follow_scores(test)
+    fit = json.loads((tmp_path / "model" / "fit.json").read_text())
+    assert fit["test_r2"] == pytest.approx(1 - ((test.label - test.score) ** 2).mean() / test.label.var(ddof=0))
 
     ranked = forecasting.forecast_and_export(spark, sample_dir, model_dir=tmp_path / "model", output_dir=tmp_path)
     model, columns = CountModel.load(spark, tmp_path / "model"), ("year", "location_name", "predicted_count")
@@ -248,6 +253,18 @@ def test_a_restored_site_model_scores_every_return_alike(spark, request, tables)
     assert_counts_follow_scores(rows)
 
 
+def test_a_later_run_scores_other_returns_without_training(spark, tiny_dir, awkward_dir, tmp_path):
+    with pytest.raises(ModelNotFoundError):
+        sites.score_with_saved_model(spark, awkward_dir, model_dir=tmp_path)
+    sites.train_site_model(spark, tiny_dir, boosting=FEW_TREES, model_dir=tmp_path)
+    model = CountModel.load(spark, tmp_path)
+    expected = rows_of(model.transform(read_table(spark, awkward_dir, "site_features")), "return_id", "score")
+    scored = sites.score_with_saved_model(spark, awkward_dir, model_dir=tmp_path)
+    assert rows_of(scored, "return_id", "score") == expected
+    explained = training.model_feature_importance(spark, "unused", model_dir=tmp_path)
+    assert rows_of(explained, "feature", "importance", "feature_rank") == rows_of(model.importances(spark))
+
+
 @pytest.mark.parametrize(
     ("job", "needed"),
     [

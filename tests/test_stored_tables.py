@@ -69,6 +69,13 @@ def test_reports_with_other_columns_or_types_are_refused(spark, tmp_path, log_ty
             log.merge(changed)
 
 
+def test_a_ledger_tells_descriptions_apart_without_storing_them(spark, tmp_path):
+    ledger = IncidentLedger(spark, tmp_path)
+    ledger.seed(small_table(spark, [report("2020/1/5", "A", description=text) for text in "xyx"], REPORT_SCHEMA))
+    assert ledger.read().count() == 2
+    assert "description" not in ledger.read().columns
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_revisions_may_arrive_in_any_order_and_again(spark, awkward_dir, tmp_path, seed):
     figures = list(AWKWARD_TABLES["issued_forecasts"])
