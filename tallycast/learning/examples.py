@@ -22,7 +22,9 @@ PANEL_KEY = (LOCATION, "year")
 
 # Scheduling a task and merging its histograms costs about as much as scanning this many rows.
 _TASK_COST_IN_ROWS = 5_000
-_MAX_ROWS_PER_TASK = 1_000_000
+# About half a gigabyte in MLlib's cache.
+_MAX_VALUES_PER_TASK = 100_000_000
+_ROW_OVERHEAD_IN_VALUES = 20
 
 
 def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -63,7 +65,8 @@ def prepare_examples(rows: DataFrame, features: Sequence[str], label: Column, ro
     count, mean, variance = labelled.agg(F.count("*"), F.avg(label), F.var_pop(label)).first()
     if count == 0:
         raise NotEnoughHistoryError("There is no labelled row to fit on")
-    partitions = math.ceil(max(math.sqrt(count / _TASK_COST_IN_ROWS), count / _MAX_ROWS_PER_TASK, 2))
+    values = count * (len(features) + _ROW_OVERHEAD_IN_VALUES)
+    partitions = math.ceil(max(math.sqrt(count / _TASK_COST_IN_ROWS), values / _MAX_VALUES_PER_TASK, 2))
     arranged = labelled.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
     examples = arranged.select(feature_values(rows, features).alias(FEATURES), label.alias(LABEL))
     return Examples(materialize(examples), count, partitions, mean, variance)

@@ -1,8 +1,8 @@
 """Ranges around next year's forecast, calibrated on errors that the model really made (split conformal prediction).
 
-One model is fitted without the latest year and forecasts it. Its errors are divided by the spread that
-a count of the forecast size would have by chance alone, and their quantiles are taken for each volume
-tier, since busy locations vary by more than chance. Those quantiles then go around next year's forecast.
+One model is fitted without the latest year and forecasts it. Its errors are divided by the spread
+that is usual for a count of the forecast size, and their quantiles are taken for each volume tier.
+Scaled back, those quantiles then go around next year's forecast.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tallycast.settings import STANDARD_BOOSTING, BoostingSettings
 
 # A tier's own quantiles are trusted if this many of its errors lie beyond each. Otherwise all tiers' are used.
 MIN_TAIL_ERRORS = 2
+# By roughly this share a location's level moves in a year. It sets how ranges grow with the count, not their width.
+LEVEL_DRIFT = 0.25
 
 
 def forecast_with_ranges(panel: Panel, coverage: float, settings: BoostingSettings = STANDARD_BOOSTING) -> DataFrame:
@@ -40,11 +42,11 @@ def with_ranges(forecast: DataFrame, errors: DataFrame, coverage: float) -> Data
     The bounds are rounded outwards and always include the ``predicted_count``.
     """
     predicted, tail = F.col("predicted_count"), (1 - coverage) / 2
-    scaled = errors.select(tier_index(predicted).alias("tier"), (F.col("residual") / _chance(predicted)).alias("error"))
+    scaled = errors.select(tier_index(predicted).alias("tier"), (F.col("residual") / _spread(predicted)).alias("error"))
     by_tier = scaled.rollup("tier").agg(F.count("*"), F.percentile_approx("error", [tail, 1 - tail]))
     trusted = {tier: ends for tier, count, ends in by_tier.collect() if tier is None or count * tail >= MIN_TAIL_ERRORS}
     own_ends = F.lit([trusted.get(tier, trusted[None]) for tier in range(len(TIERS))])[tier_index(predicted)]
-    lower, upper = (predicted + own_ends[end] * _chance(predicted) for end in (0, 1))
+    lower, upper = (predicted + own_ends[end] * _spread(predicted) for end in (0, 1))
     return forecast.withColumns(
         {
             "lower_count": F.greatest(F.least(F.floor(lower), predicted), F.lit(0)),
@@ -53,6 +55,6 @@ def with_ranges(forecast: DataFrame, errors: DataFrame, coverage: float) -> Data
     )
 
 
-def _chance(count: Column) -> Column:
-    """The standard deviation of a Poisson count of about this size; never 0."""
-    return F.sqrt(count + 1)
+def _spread(count: Column) -> Column:
+    """The usual spread of a count: Poisson chance at quiet locations and drift at busy ones. Never 0."""
+    return F.sqrt(count + 1 + F.pow(LEVEL_DRIFT * count, 2))

@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 _MAX_HOT_GROUPS = 10_000
 _SALTS = 1024
+_MAX_SKETCHES = 8192
 
 
 def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -24,6 +25,14 @@ def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     return F.broadcast(table) if table.agg(_total_bytes()).first()[0] <= broadcast_bytes else table
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """All ``rows`` in a bounded number of partitions, without a shuffle.
+
+    One task merges a group's sketches from all partitions, and a very large table has nearly a million of them.
+    """
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def join_on_keys(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the result of a ``groupBy(*keys)`` to ``rows``. As there, null is a key and no keys make one group."""
     if not keys:
@@ -42,7 +51,7 @@ def with_group_figures(
     The figures are measured and broadcast if they are small. Otherwise they are joined by shuffle,
     with the rows of the largest groups salted across many tasks.
     """
-    figures = materialize(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
+    figures = materialize(for_sketching(rows).groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
     size, total_rows = figures.agg(_total_bytes(), F.sum("_rows")).first()
     if not keys or size <= broadcast_bytes:
         return join_on_keys(rows, F.broadcast(figures.drop("_rows")), keys)

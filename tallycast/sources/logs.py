@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import column_named
+from tallycast.functions.columns import column_named, computed_once
 from tallycast.functions.csv_text import split_fields
 from tallycast.sources.csv_files import all_files, file_sizes, read_records
 
-# The largest CSV file that is left to a single task. Sharing one out takes several times the work in all.
+# The largest CSV file that is left to a single task. Sharing one out takes about ten times the work in all.
 ONE_TASK_BYTES = 1 << 30
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -53,7 +53,10 @@ def _header_name(cell: str) -> str:
 
 
 def _without_carriage_returns(records: DataFrame) -> DataFrame:
-    """Take the CR of a CRLF off each record's last field, and drop the empty lines that consist of one."""
+    """Take the CR of a CRLF off each record's last field, and drop the empty lines that consist of one.
+
+    Spark does not tell which fields were quoted, so a last field that itself ends in a CR loses it too.
+    """
     fields = [column_named(name) for name in records.columns]
     if not fields:
         return records
@@ -77,6 +80,5 @@ def _read_in_blocks(spark: SparkSession, path: str, width: int, check_headers: b
         headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
         if len(headers) > 1:
             raise ValueError(f"The files in {path} differ in their header: {headers[0][0]} and {headers[1][0]}")
-    schema = ", ".join(f"field_{position} string" for position in range(width))
-    fields = F.from_csv("record", schema, {"escape": '"'})
-    return records.where("record_number > 1").select(fields.alias("fields")).select("fields.*")
+    parsed = records.where("record_number > 1").select(computed_once(split_fields(F.col("record"))).alias("fields"))
+    return parsed.select(*(F.nullif(F.get("fields", position), F.lit("")) for position in range(width)))

@@ -54,6 +54,13 @@ def test_a_rerun_replaces_the_outputs_and_another_year_is_only_a_label(spark, aw
     assert not (tmp_path / "model").exists()
 
 
+@pytest.mark.parametrize("candidates", ["next-year", "past-only"])
+def test_features_that_forecast_rows_have_keep_the_forecast_near_the_latest_year(spark, sample_dir, candidates):
+    settings = replace(QUICK, candidates=command_line.CANDIDATE_SETS[candidates], save_model=False)
+    forecast = forecast_end_to_end(spark, sample_dir, settings=settings).toPandas()
+    assert forecast.predicted_count.sum() == pytest.approx(forecast.holdout_actual.sum(), rel=0.3)
+
+
 def test_any_log_of_dated_events_can_be_forecast(spark, tiny_dir, tmp_path):
     settings = replace(QUICK, layout=LogLayout(entity="o_custkey", date="o_orderdate"), log_target=False)
     run = run_forecast(spark, f"{tiny_dir}/orders.parquet", tmp_path, settings)

@@ -37,7 +37,7 @@ def as_python_reads(text):
 def test_random_fields_are_read_back_exactly(read_in_blocks, tmp_path, line_end, quoting, block_bytes):
     chance, expected = random.Random(block_bytes), []
     for name in ("first.csv", "second.csv"):
-        fields = ["".join(chance.choices('ab ,""\\\r\n\n\N{BUS}', k=chance.randrange(7))) for _ in range(450)]
+        fields = ["".join(chance.choices('ab ,""\\\r\n\n\0￿\N{BUS}', k=chance.randrange(7))) for _ in range(450)]
         text = io.StringIO()
         csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(
             [["a", "b", "c"], *(fields[start : start + 3] for start in range(0, 450, 3))]

@@ -1,5 +1,7 @@
 """Streams fed in several shuffled batches, stopped at the worst moment and resumed, must equal their batch results."""
 
+from functools import partialmethod
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
 
 from tallycast.incremental.panel import StoredPanel
+from tallycast.incremental.tables import BatchTable, KeyedTable
 from tallycast.learning.forecasting import FeatureTable
 from tallycast.operators.cleaning import clean_incidents, rejected_reports
 from tallycast.operators.panel import Panel, roll_up
@@ -109,7 +112,8 @@ def test_each_overrun_is_raised_in_one_batch_and_then_updated(spark, data_dir, a
     history, issued = (read_table(spark, data_dir, name) for name in ("incidents", "issued_forecasts"))
     job = run_with_a_stop(lambda: OverrunStream(spark, tmp_path / "job", history, issued), arriving("incident_feed"))
     assert_matches_sql(job.result().drop("raised_in_batch"), streams_sql.OVERRUNS, data_dir)
-    raised = rows_of(job.alerts.versions().where("raised_in_batch = table_batch"), "location_name", "year")
+    all_versions = BatchTable(spark, tmp_path / "job" / "alerts").read()
+    raised = rows_of(all_versions.where("raised_in_batch = table_batch"), "location_name", "year")
     assert raised == rows_of(job.result(), "location_name", "year") != []
 
 
@@ -127,6 +131,20 @@ def test_the_live_forecast_equals_batch_scoring(spark, data_dir, arriving, tmp_p
     assert rows_of(job.result(), *expected.columns) == rows_of(expected)
 
 
+@pytest.mark.parametrize("data_dir", ["awkward_dir"], indirect=True)
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_daily_feed_figures,
+        test_each_overrun_is_raised_in_one_batch_and_then_updated,
+        test_the_live_forecast_equals_batch_scoring,
+    ],
+)
+def test_the_same_holds_across_snapshots(spark, data_dir, arriving, tmp_path, monkeypatch, check):
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, snapshot_every=2))
+    check(spark, data_dir, arriving, tmp_path)
+
+
 def test_only_changed_forecasts_are_rewritten_until_a_new_year_begins(spark, tmp_path):
     add_file(tmp_path, "incidents", [report(f"{year}/1/1", name) for year in (2023, 2024) for name in "ABC"])
     delivery = AWKWARD_TABLES["incident_feed"][0][:2]
