@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute, with the scheme of the file system that Spark would use for it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match the glob ``pattern``, in order."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
@@ -39,10 +45,15 @@ def claim_output(spark: SparkSession, folder: str, name: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folder."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, creating its folder."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -1,4 +1,4 @@
-"""The shared folder in which jobs cut lineage and, unless told otherwise, keep their outputs."""
+"""The shared folders in which jobs cut lineage and keep their outputs."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.tallycast.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new path inside the shared folder, for files that may be expired once the application has ended."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """Where ``job`` writes: the ``chosen`` folder, or else a new one inside the shared folder."""
-    folder = str(chosen) if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    """Where ``job`` writes: the ``chosen`` folder, or else a new one inside ``spark.tallycast.output.dir``.
+
+    With neither, the outputs count as scratch files, and a warning says so.
+    """
+    if chosen:
+        folder = str(chosen)
+    elif root := spark.conf.get(OUTPUT_SETTING, None):
+        folder = f"{root}/{job}-{uuid.uuid4().hex}"
+    else:
+        folder = scratch_folder(spark, job)
+        logger.warning("The outputs of %s expire with the checkpoints; set %s to keep them", job, OUTPUT_SETTING)
     logger.info("%s writes to %s", job, folder)
     return folder
 
@@ -44,6 +59,14 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that each reader fetches only the columns and rows that it needs."""
+    spark = table.sparkSession
+    folder = scratch_folder(spark, name)
+    table.write.parquet(folder, compression="zstd")
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` cached for the length of a block. Its lineage stays, so lost blocks are rebuilt."""
