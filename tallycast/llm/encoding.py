@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import batched
@@ -11,16 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallycast.llm.arrays import binary_array, bytes_of, offsets_of
+from tallycast.llm.words import hash_ranges
 
 _MAX_FILE_BYTES = 64 << 20
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED = 32
-_MISSES_BEFORE_FORGETTING = 20 * _REMEMBERED_WORDS
+_REMEMBERED_BYTES = 24 << 20
+_MISSES_BEFORE_FORGETTING = 10_000_000
 _WORDS_PER_CALL = 256
 # The word pattern of CLIP-style tokenizers.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,10 +86,9 @@ class Encoder:
         self.tokenizer.post_processor = None
         self._restartable = restartable
         self._id_type = id_type
-        specials = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        specials = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._cuts_before, self._cuts_between = _cutting_pairs(specials)
-        self._known: dict[str, bytes] = {}
-        self._misses = 0
+        self._memory = _WordMemory()
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -100,57 +101,95 @@ class Encoder:
 
     def _ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = bytes_of(texts)
+        pairs = _byte_pairs(data, offsets)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._restartable and len(data):
-            pairs = np.ndarray(len(data) - 1, "<u2", data, strides=(1,))
-            is_cut[:-2] = self._cuts_before[pairs]
-            is_cut[1:-1] |= self._cuts_between[pairs]
+        if self._restartable:
+            is_cut[:-1] = self._cuts_before.take(pairs)
+            is_cut[1:] |= self._cuts_between.take(pairs)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = bytes_of(pa.array(distinct, pa.large_binary()).take(words.indices))
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, word_offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return ids.view(self._id_type), word_offsets[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Common words come early, so a full memory is kept until it has failed very often."""
-        found = list(map(self._known.get, words))
-        new = self._encode_words([word for word, ids in zip(words, found) if ids is None])
-        self._misses += len(new)
-        if self._misses > _MISSES_BEFORE_FORGETTING:
-            self._known, self._misses = {}, 0
-        if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update((word, ids) for word, ids in new.items() if len(word) <= _LONGEST_REMEMBERED)
-        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Words that begin with a blank and a letter stay apart even when joined, which halves the tokenizer's work."""
-        joinable, others, encoded = [], [], {}
-        for word in words:
-            (joinable if self._restartable and word[0] in " \n" and word[1:2].isalnum() else others).append(word)
-
-        def keep(some: tuple[str, ...], ids: list[int], offsets: np.ndarray) -> None:
-            encoded.update(zip(some, binary_array(np.array(ids, self._id_type), offsets).to_numpy(False)))
-
-        for some in batched(joinable, _WORDS_PER_CALL):
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some different words, as one binary value."""
+        if self._memory.misses > _MISSES_BEFORE_FORGETTING:
+            self._memory = _WordMemory()
+        data, offsets = bytes_of(words)
+        hashes = hash_ranges(data, offsets[:-1], offsets[1:])
+        known, known_ids = self._memory.recall(words, hashes)
+        unknown = np.delete(np.arange(len(words)), known)
+        begins_with_cut = self._cuts_before[_byte_pairs(data, offsets)[offsets[unknown]]] & self._restartable
+        joined, apart = unknown[begins_with_cut], unknown[~begins_with_cut]
+        new = np.append(joined, apart)
+        parts = [*self._encode_joined(words.take(joined)), *self._encode_apart(words.take(apart))]
+        new_ids = pa.chunked_array(parts, pa.large_binary()).combine_chunks()
+        self._memory.learn(words.take(new), hashes[new], new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(pc.inverse_permutation(np.append(known, new)))
+
+    def _encode_joined(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Words that begin with a cut stay apart even within one text, which halves the tokenizer's work."""
+        for some in batched(words.view(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             tokens = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            starts = [start for start, _ in tokens.offsets]
-            keep(some, tokens.ids, np.searchsorted(starts, offsets_of(list(map(len, some)))))
-        for some in batched(others, _WORDS_PER_CALL):
+            offsets = np.searchsorted([start for start, _ in tokens.offsets], offsets_of(list(map(len, some))))
+            yield binary_array(np.array(tokens.ids, self._id_type), offsets)
+
+    def _encode_apart(self, words: pa.Array) -> Iterator[pa.Array]:
+        for some in batched(words.view(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
             tokens = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            keep(some, tokens.ids, np.searchsorted(tokens.word_ids, np.arange(len(some) + 1)))
-        return encoded
+            offsets = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
+            yield binary_array(np.array(tokens.ids, self._id_type), offsets)
+
+
+class _WordMemory:
+    """Words with their ids, found by hash. Common words come early, so a full memory simply stops learning."""
+
+    def __init__(self):
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._entries = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+        self.misses = 0
+
+    def recall(self, words: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The numbers of those ``words`` that are known, and their ids."""
+        order = np.argsort(hashes)
+        entries = self._entries[np.searchsorted(self._hashes, hashes[order])]
+        is_same = pc.equal(self._words.take(entries), words.take(order)).to_numpy(zero_copy_only=False)
+        self.misses += np.count_nonzero(~is_same)
+        return order[is_same], self._ids.take(entries[is_same])
+
+    def learn(self, words: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        """Remember new words, if there is room for them."""
+        if sum(array.nbytes for array in (self._words, self._ids, words, ids)) <= _REMEMBERED_BYTES:
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._hashes, hashes[order])
+            self._hashes = np.insert(self._hashes, places, hashes[order])
+            self._entries = np.insert(self._entries, places, len(self._words) + order)
+            self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
 
 
 _encoder = lru_cache(maxsize=1)(Encoder)
 
 
-def _cutting_pairs(specials: str) -> tuple[np.ndarray, np.ndarray]:
-    """For every two bytes, read as a little-endian number: whether to cut before them, and whether between them."""
+def _byte_pairs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte plus 256 times the next one of its text, which is taken as 0 at the text's end."""
+    following = np.append(data, np.uint8(0)).astype(np.uint16)
+    following[offsets] = 0
+    return following[1:] << 8 | data
+
+
+def _cutting_pairs(specials: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every pair of bytes: whether to cut before them, and whether between them.
+
+    No cut may lie within a special token, nor in the gap before one, which the tokenizer treats as a text's end.
+    """
     second, first = np.divmod(np.arange(1 << 16), 256)
-    before = np.isin(first, list(b" \n")) & ~np.isin(second, _MAY_BEGIN_SPACE)
-    marks = [ord(mark) for mark in string.punctuation if mark not in specials]
-    return before, np.isin(first, list(string.ascii_letters.encode())) & np.isin(second, marks)
+    may_not_follow = [*_MAY_BEGIN_SPACE, *(special.encode()[0] for special in specials)]
+    marks = [ord(mark) for mark in string.punctuation if mark not in "".join(specials)]
+    return (
+        np.isin(first, list(b" \n")) & ~np.isin(second, may_not_follow),
+        np.isin(first, list(string.ascii_letters.encode())) & np.isin(second, marks),
+    )
 
 
 def _is_restartable(settings: dict) -> bool:
@@ -166,7 +205,8 @@ def _is_restartable(settings: dict) -> bool:
 
     def is_plain(token: dict) -> bool:
         has_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not has_context and token["content"].split() == [token["content"]]
+        has_other_spellings = token["normalized"] and settings.get("normalizer")
+        return not has_context and not has_other_spellings and token["content"].split() == [token["content"]]
 
     drops_spaces = splits_like(_SPACELESS_WORDS)
     harmless = [*_LOCAL_NORMALIZERS, _SQUEEZED_SPACES] if drops_spaces else _LOCAL_NORMALIZERS
