@@ -19,6 +19,10 @@ class ModelNotFoundError(FileNotFoundError):
     """A folder does not hold a complete saved model."""
 
 
+class TableNotStartedError(FileNotFoundError):
+    """Nothing has been stored in a table yet, not even its columns."""
+
+
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise ``MissingColumnsError`` unless ``table``, described as ``what``, has all of ``names``."""
     present = table.columns

@@ -1,8 +1,10 @@
-"""Referring to columns, and keeping costly ones from being computed twice."""
+"""Referring to columns, adding them safely, and keeping costly ones from being computed twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +13,18 @@ def column_named(name: str) -> Column:
     return F.expr("`" + name.replace("`", "``") + "`")
 
 
+def with_added(table: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but a column of the table's own by such a name is kept, with the prefix ``extra_``."""
+    taken, own = {*table.columns, *added}, []
+    for name in table.columns:
+        kept_as = name
+        while name in added and kept_as in taken:
+            kept_as = f"extra_{kept_as}"
+        taken.add(kept_as)
+        own.append(column_named(name).alias(kept_as))
+    return table.select(*own, *(value.alias(name) for name, value in added.items()))
+
+
 def computed_once(value: Column) -> Column:
     """``value`` for a ``select`` or ``withColumn``, of which it must be the only such column.
 

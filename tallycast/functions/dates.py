@@ -29,6 +29,13 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_SLASH_DATE), F.replace(text, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
+def required_date(value: Column) -> Column:
+    """The day of a date, a timestamp, ISO text or year/month/day text. Anything else but null fails the job."""
+    text = value.cast("string")
+    problem = F.raise_error(F.concat(F.lit("Not a date: "), text))
+    return F.when(value.isNotNull(), F.coalesce(value.try_cast("date"), parse_date(text), problem))
+
+
 def covers(day: Column, first: date, last: date) -> Column:
     """A filter for skipping stored rows, which keeps at least the days from ``first`` to ``last``.
 

@@ -6,21 +6,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructField, StructType, TimestampType
 
 from tallycast.functions.columns import column_named
 
-FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
+# Stored tables are matched by column names, so a table whose fingerprints were made another way is refused.
+FINGERPRINT = "_sha256_prefix"
 
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
-    """64 bits from the full values of ``columns``, in any order. The hash skips nulls, so their places go in too."""
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A quick 64-bit hash of ``columns``, for estimates only. The hash skips nulls, so their places go in too."""
     values = [column_named(name) for name in sorted(columns)]
-    return F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+    return F.xxhash64(*values, *(value.isNull() for value in values))
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """128 bits, as the two ``FINGERPRINT`` columns.
+def fingerprint(schema: StructType) -> Column:
+    """128 bits of the SHA-256 of a row with these columns, whatever their order.
 
-    Among ten trillion different rows, the chance that any two share a fingerprint is below one in a trillion.
+    Every value goes in behind its length, so different rows never give the same input. Reports are free text from
+    outside, and unlike a quick hash this one does not let anyone write a report that passes for another.
     """
-    return {name: row_hash(columns, seed) for seed, name in enumerate(FINGERPRINT)}
+    values = [_as_text(field) for field in sorted(schema, key=lambda field: field.name)]
+    parts = (part for value in values for part in (F.nvl(F.octet_length(value), F.lit(-1)).cast("string"), value))
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *parts), 256), 1, 32))
+
+
+def _as_text(field: StructField) -> Column:
+    """Text that is equal exactly where the values are, in any session."""
+    value = column_named(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.to_json(value, _EXACT_TIMES | {"timeZone": "UTC", "ignoreNullFields": "false"})
+    if isinstance(field.dataType, TimestampType):
+        value = F.unix_micros(value)
+    elif isinstance(field.dataType, FloatType | DoubleType):
+        value = value + 0.0  # Negative zero becomes zero.
+    return value.cast("string")

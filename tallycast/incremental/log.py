@@ -8,14 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import column_named
+from tallycast.functions.columns import column_named, with_added
 from tallycast.functions.dates import covers
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
+from tallycast.incremental.fingerprints import FingerprintIndex
 from tallycast.incremental.tables import BATCH, BatchTable
 from tallycast.operators import cleaning
 from tallycast.operators.panel import ROLLED_UP_COLUMNS
 from tallycast.operators.profiling import date_span
 from tallycast.settings import INCIDENT_LOG, LogLayout
+from tallycast.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +52,7 @@ class IncidentLog:
     ):
         self.layout = layout
         self._table = BatchTable(spark, path, partition_by=["year"])
+        self._index = FingerprintIndex(spark, f"{path}/fingerprints", self._table, layout.date)
         self._broadcast_reports = broadcast_reports
 
     @property
@@ -58,7 +61,7 @@ class IncidentLog:
 
     def read(self, after: int = -1) -> DataFrame:
         """All incidents, or those stored after batch ``after``."""
-        return self._table.read(after).drop(BATCH, *FINGERPRINT)
+        return self._table.read(after).drop(BATCH, FINGERPRINT)
 
     def seed(self, reports: DataFrame) -> None:
         """Start the table from an existing raw log. Does nothing once the table has been started."""
@@ -73,11 +76,14 @@ class IncidentLog:
         valid = sum(span.reports for span in spans)
 
         previous = self.last_batch
+        self._index.catch_up()
         if previous >= 0 and spans:
             known = self._fingerprints_within(spans)
             if valid <= self._broadcast_reports:
-                known = F.broadcast(_matching(known, cleaning.valid_reports(reports, self.layout)))
-            offered = offered.join(known, list(FINGERPRINT), "left_anti")
+                # At most one stored fingerprint matches each offered one, so neither side is shuffled.
+                offered = materialize(offered)
+                known = F.broadcast(known.join(F.broadcast(offered.select(FINGERPRINT)), FINGERPRINT, "left_semi"))
+            offered = offered.join(known, FINGERPRINT, "left_anti")
         self._append(offered)
 
         inserted = self.read(after=previous).count()
@@ -88,10 +94,11 @@ class IncidentLog:
     def _incidents(self, reports: DataFrame) -> DataFrame:
         """The incidents among raw ``reports``, each with its fingerprint."""
         valid = cleaning.valid_reports(reports, self.layout)
-        return cleaning.with_calendar_and_flags(valid.distinct().withColumns(fingerprint(valid.columns)), self.layout)
+        incidents = valid.distinct().withColumn(FINGERPRINT, fingerprint(valid.schema))
+        return cleaning.with_calendar_and_flags(incidents, self.layout)
 
     def _as_stored(self, reports: DataFrame, origin: str) -> DataFrame:
-        return self._incidents(reports).withColumn("origin", F.lit(origin))
+        return with_added(self._incidents(reports), {"origin": F.lit(origin)})
 
     def _yearly_spans(self, reports: DataFrame) -> tuple[int, list[Row]]:
         """The number of unusable reports and, per year, the number and the first and last date of the others."""
@@ -104,8 +111,8 @@ class IncidentLog:
     def _fingerprints_within(self, spans: list[Row]) -> DataFrame:
         """The stored fingerprints, skipping the years and dates that an offer does not reach."""
         first, last = min(span.first_date for span in spans), max(span.last_date for span in spans)
-        stored = self._table.read().where(F.col("year").isin([span.year for span in spans]))
-        return stored.where(covers(column_named(self.layout.date), first, last)).select(*FINGERPRINT)
+        stored = self._index.read().where(F.col("year").isin([span.year for span in spans]))
+        return stored.where(covers(column_named(self.layout.date), first, last)).select(FINGERPRINT)
 
     def _append(self, incidents: DataFrame) -> None:
         self._table.append(incidents.sortWithinPartitions("year", column_named(self.layout.date)), self.last_batch + 1)
@@ -115,14 +122,8 @@ class IncidentLedger(IncidentLog):
     """An ``IncidentLog`` for jobs that only count: it keeps each incident's entity, date and flags, but no text."""
 
     def _incidents(self, reports: DataFrame) -> DataFrame:
-        kept = [*self.layout.required_columns, *ROLLED_UP_COLUMNS, *FINGERPRINT]
+        kept = [*self.layout.required_columns, *ROLLED_UP_COLUMNS, FINGERPRINT]
         # The comment makes the table refuse reports with other columns, whose fingerprints would never match.
         covered = sorted(field.simpleString() for field in cleaning.normalize_columns(reports, self.layout).schema)
         facts = cleaning.incident_facts(reports, kept, self.layout)
-        return facts.withMetadata(FINGERPRINT[0], {"comment": f"of ({' '.join(covered)})"})
-
-
-def _matching(fingerprints: DataFrame, valid: DataFrame) -> DataFrame:
-    """The stored ``fingerprints`` of a few ``valid`` reports: at most one each, and found without a shuffle."""
-    wanted = valid.withColumns(fingerprint(valid.columns)).select(*FINGERPRINT)
-    return fingerprints.join(F.broadcast(wanted), list(FINGERPRINT), "left_semi")
+        return facts.withMetadata(FINGERPRINT, {"comment": f"of ({' '.join(covered)})"})

@@ -19,7 +19,7 @@ class StoredPanel(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, log: IncidentLog):
         self.entity = log.layout.entity
         self._log = log
-        super().__init__(spark, path, [self.entity, "year"])
+        super().__init__(spark, path, [self.entity, "year"], year="year")
 
     def catch_up(self) -> None:
         """Add the log's new incidents to the rows they touch. Earlier incidents are not read again."""

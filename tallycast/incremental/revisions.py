@@ -13,7 +13,7 @@ class CurrentForecasts(KeyedTable):
     """The latest accepted figure per location and year, whatever the order in which figures arrive."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, FORECAST_KEY)
+        super().__init__(spark, path, FORECAST_KEY, year="prediction_year")
 
     def apply(self, issued: DataFrame) -> None:
         """Insert figures for new keys and replace older ones. Figures seen before, or outdated, change nothing."""

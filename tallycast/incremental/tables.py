@@ -15,61 +15,89 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycast.errors import TableNotStartedError
 from tallycast.functions.columns import column_named
 from tallycast.operators.grouping import broadcast_if_small, latest_per_key
 from tallycast.sources import files
+from tallycast.workspace import materialize
 
 BATCH = "table_batch"
 SNAPSHOT_EVERY = 32
 
 _WRITE = "write_id"
 _FINISHED = re.compile(rf"{BATCH}=(\d+)/{_WRITE}=\w+(?=/_SUCCESS$)")
+# Up to this many batches are looked up by name; for more, listing the whole table is quicker.
+_MAX_LOOKUPS = 2 * SNAPSHOT_EVERY
 
 
 class BatchTable:
-    """An append-only table. Appending the same batch number again changes nothing."""
+    """An append-only table. Appending the same batch number again changes nothing.
+
+    Each write first notes its number, so opening the table or reading its recent batches lists no older folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark, self._path, self._partition_by = spark, str(path), partition_by
-        self._schema_file = f"{path}/_schema.json"
-        finished = map(_FINISHED.search, files.find(spark, self._path, f"{BATCH}=*/{_WRITE}=*/_SUCCESS"))
-        self._folders = {int(match[1]): f"{path}/{match[0]}" for match in finished}
-
-    @property
-    def last_batch(self) -> int:
-        """The number of the latest finished batch, or -1."""
-        return max(self._folders, default=-1)
+        self._schema_file, self._attempt_file = f"{path}/_schema.json", f"{path}/_last_attempt"
+        self._folders: dict[int, str | None] = {}
+        self.last_batch = self._find_last_batch()
 
     def numbers(self, after: int = -1) -> list[int]:
-        """The numbers of the finished batches above ``after``."""
-        return [batch for batch in self._folders if batch > after]
+        """The numbers of the finished batches above ``after``. The last of them is ``last_batch``, or else that is -1."""
+        wanted = range(after + 1, self.last_batch + 1)
+        if sum(batch not in self._folders for batch in wanted) > _MAX_LOOKUPS:
+            self._folders = dict.fromkeys(wanted) | self._finished("*")
+        return [batch for batch in wanted if self._folder(batch)]
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as number ``batch``, unless the table has already got that far."""
+        """Store ``rows`` as number ``batch``, unless the table has already got that far.
+
+        Number -1 only gives a new table its columns, so that it can be read.
+        """
+        if self.last_batch < 0:
+            files.write_text(self._spark, self._schema_file, rows.schema.json())
         if batch <= self.last_batch:
             return
         self.require_same_columns(rows)
-        if not self._folders:
-            files.write_text(self._spark, self._schema_file, rows.schema.json())
+        files.write_text(self._spark, self._attempt_file, f"{batch}\n")
         folder = f"{self._path}/{BATCH}={batch}/{_WRITE}={uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.partitionBy(*self._partition_by).parquet(folder)
-        self._folders[batch] = folder
+        self._folders[batch], self.last_batch = folder, batch
 
     def require_same_columns(self, rows: DataFrame) -> None:
         """Raise ``ValueError`` if the columns of ``rows`` differ in name, type or comment from those stored."""
-        if self._folders and (differing := _typed_columns(rows.schema) ^ _typed_columns(self._schema())):
+        if self.last_batch >= 0 and (differing := _typed_columns(rows.schema) ^ _typed_columns(self._schema())):
             raise ValueError(f"The columns differ from those stored in {self._path}: {', '.join(sorted(differing))}")
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the batches numbered above ``after``, with that number in ``table_batch``."""
-        if not self._folders:
-            raise FileNotFoundError(f"No finished batch in {self._path}")
+        return self.read_batches(self.numbers(after))
+
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of the finished batches with these ``numbers``."""
+        if not files.exists(self._spark, self._schema_file):
+            raise TableNotStartedError(f"No finished batch in {self._path}")
         schema = self._schema()
         columns = [*map(column_named, schema.names), BATCH]
         reader = self._spark.read.schema(schema.add(BATCH, "long").add(_WRITE, "string"))
-        folders = [self._folders[batch] for batch in self.numbers(after)]
-        return reader.option("basePath", self._path).parquet(*folders).select(*columns)
+        return reader.option("basePath", self._path).parquet(*map(self._folder, numbers)).select(*columns)
+
+    def _find_last_batch(self) -> int:
+        noted = files.exists(self._spark, self._attempt_file) and files.read_text(self._spark, self._attempt_file)
+        # A note without its line end was cut short.
+        if noted and noted.endswith("\n"):
+            return next((batch for batch in range(int(noted), -1, -1) if self._folder(batch)), -1)
+        return max(self._finished("*"), default=-1)
+
+    def _folder(self, batch: int) -> str | None:
+        if batch not in self._folders:
+            self._folders[batch] = self._finished(str(batch)).get(batch)
+        return self._folders[batch]
+
+    def _finished(self, pattern: str) -> dict[int, str]:
+        markers = files.find(self._spark, self._path, f"{BATCH}={pattern}/{_WRITE}=*/_SUCCESS")
+        return {int(match[1]): f"{self._path}/{match[0]}" for match in map(_FINISHED.search, markers)}
 
     def _schema(self) -> StructType:
         return StructType.fromJson(json.loads(files.read_text(self._spark, self._schema_file)))
@@ -80,12 +108,20 @@ class KeyedTable:
 
     An upsert writes only the changed rows, and reading takes each key's latest version. The first
     upsert in every ``snapshot_every`` batch numbers also carries all other rows forward, so a read
-    never has more than that many versions to look through.
+    never has more than that many versions to look through. If one of the keys is a ``year``, the table
+    is partitioned by it, and a lookup reads only the years that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
-        self._batches = BatchTable(spark, path)
-        self.keys, self._snapshot_every = list(keys), snapshot_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = SNAPSHOT_EVERY,
+        year: str | None = None,
+    ):
+        self._batches = BatchTable(spark, path, partition_by=[year] if year else [])
+        self.keys, self._snapshot_every, self._year = list(keys), snapshot_every, year
 
     @property
     def last_batch(self) -> int:
@@ -113,8 +149,10 @@ class KeyedTable:
         Unless very many keys are wanted, the table is scanned but not shuffled.
         """
         on = [key for key in self.keys if key in wanted.columns]
-        versions, wanted_keys = self.versions(), broadcast_if_small(wanted.select(*on).distinct())
-        return self._latest(versions.join(wanted_keys, on, "left_semi").select(*versions.columns))
+        versions, wanted = self.versions(), materialize(wanted.select(*on).distinct())
+        if self._year in on:
+            versions = versions.where(F.col(self._year).isin(wanted.agg(F.collect_set(self._year)).first()[0]))
+        return self._latest(versions.join(broadcast_if_small(wanted), on, "left_semi").select(*versions.columns))
 
     def _latest(self, versions: DataFrame, after: int = -1) -> DataFrame:
         several_batches = len(self._batches.numbers(self._since_snapshot(after))) > 1

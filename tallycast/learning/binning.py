@@ -1,46 +1,61 @@
 """Feature bins that keep long tails apart.
 
-MLlib splits only between bins of equal row count. With raw counts as the target that hides what
-matters most: nearly all the squared error lies with a few very busy locations, and they share the
-top bin of every useful feature with hundreds of ordinary ones. A forest then tells them apart by
-accidents such as their peak month, and ranks those highest. The bins here are quantiles in the bulk
-and widen step by step beyond it, so every order of magnitude has bins of its own.
+MLlib splits only between bins of equal row count. With counts that hides what matters most: the few
+very busy locations share the top bin of every useful feature with ordinary ones, and with more of
+them the more locations there are. A model then forecasts them all alike, and a forest tells them
+apart by accidents such as their peak month. The bins here are quantiles in the bulk and widen step
+by step beyond it, so every order of magnitude has bins of its own.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.learning.examples import FEATURES, Examples
+_QUANTILE_ACCURACY = 2000
 
-_TAIL_GROWTH = 1.5
 
+@dataclass(frozen=True)
+class Bins:
+    """For each feature in order, the inclusive upper edges of all its bins but the last."""
 
-def bin_numbers(examples: Examples, bulk_bins: int) -> Column:
-    """The feature array of ``examples`` with each value replaced by the number of its bin."""
-    edges = [bin_edges(quantiles) for quantiles in examples.quantiles(np.linspace(0, 1, bulk_bins + 1).tolist())]
-    all_edges = F.from_json(F.lit(json.dumps(edges)), "array<array<double>>")
-    return F.zip_with(FEATURES, all_edges, lambda value, own: F.size(F.filter(own, lambda edge: edge < value)))
+    edges: list[list[float]]
 
+    @classmethod
+    def of(cls, rows: DataFrame, column: str, bulk_bins: int, tail_growth: float) -> Bins:
+        """Bins for the array ``column`` of finite values, from one pass over all ``rows``."""
+        values = rows.select(F.posexplode(column).alias("index", "value"))
+        shares = F.expr(f"array({', '.join(f'{step}D / {bulk_bins}' for step in range(bulk_bins + 1))})")
+        by_feature = values.groupBy("index").agg(F.percentile_approx("value", shares, _QUANTILE_ACCURACY))
+        return cls([bin_edges(quantiles, tail_growth) for _, quantiles in sorted(by_feature.collect())])
 
-def bin_edges(quantiles: Sequence[float]) -> list[float]:
+    def number(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace each value in the array ``column`` by the number of its bin."""
+        values, numbers = ([f"{column}_{role}_{index}" for index in range(len(self.edges))] for role in ("in", "out"))
+        splits = [[-np.inf, *np.unique(np.nextafter([*edges, np.inf], np.inf)).tolist()] for edges in self.edges]
+        spread = rows.selectExpr("*", *(f"{column}[{index}] AS {name}" for index, name in enumerate(values)))
+        numbered = Bucketizer(splitsArray=splits, inputCols=values, outputCols=numbers).transform(spread)
+        return numbered.withColumn(column, F.array(*numbers)).drop(*values, *numbers)
+
+
+def bin_edges(quantiles: Sequence[float], tail_growth: float = 1.5) -> list[float]:
     """Inclusive upper bin edges from evenly spaced quantiles, of which the outer two are the extremes."""
     lowest, *inner, highest = quantiles
     bulk = sorted(set(inner))
     gaps = np.diff(bulk).tolist() or [highest / len(quantiles) - lowest / len(quantiles)]
-    below = [-edge for edge in _widening_steps(-bulk[0], -lowest, gaps[0])]
-    return [*reversed(below), *bulk, *_widening_steps(bulk[-1], highest, gaps[-1])]
+    below = [-edge for edge in _widening_steps(-bulk[0], -lowest, gaps[0], tail_growth)]
+    return [*reversed(below), *bulk, *_widening_steps(bulk[-1], highest, gaps[-1], tail_growth)]
 
 
-def _widening_steps(start: float, stop: float, width: float) -> Iterator[float]:
+def _widening_steps(start: float, stop: float, width: float, growth: float) -> Iterator[float]:
     width = min(width, stop / 2 - start / 2)
     edge = start + width
     while start < edge <= stop:
         yield edge
-        width *= _TAIL_GROWTH
+        width *= growth
         edge += width

@@ -10,12 +10,13 @@ that tree's few large steps, which about triples the held-out squared error. So
 given something else to do: a few hundred weightless decoy rows whose labels are so far out that it
 spends each of its levels splitting one group of them off, by a marker feature that is 0 on real
 rows. For real rows it is then one leaf, their mean. It fits the decoys exactly, so later trees have
-nothing to learn from them.
+nothing to learn from them. Every fit checks that its first tree turned out so.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycast.learning.examples import FEATURES, LABEL, Examples
+from tallycast.learning.binning import Bins
+from tallycast.learning.examples import FEATURES, LABEL, Examples, prepared_examples
 from tallycast.settings import BoostingSettings
 from tallycast.workspace import materialize
 
@@ -39,32 +41,41 @@ _DECOY_WEIGHT_EXPONENT = -30
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble, seen without its marker feature and its constant first tree."""
+    """A fitted ensemble with the bins that it splits between, seen without its marker feature and its constant first tree."""
 
     ensemble: GBTRegressionModel
+    bins: Bins
 
     def with_output(self, rows: DataFrame, values: Column, name: str) -> DataFrame:
         """Add the ensemble's output for the feature array ``values`` as column ``name``."""
-        scored = self.ensemble.transform(rows.withColumn(FEATURES, _marked(values)))
+        scored = self.ensemble.transform(self._with_input(rows, values))
         return scored.withColumn(name, F.col(_OUTPUT)).drop(FEATURES, _OUTPUT)
 
     def staged_errors(self, rows: DataFrame, values: Column, label: Column) -> list[float]:
         """The mean squared error against ``label`` after each tree, from a single pass."""
-        examples = rows.select(_marked(values).alias(FEATURES), label.alias(LABEL), F.lit(1.0).alias(_WEIGHT))
+        examples = self._with_input(rows, values).select(FEATURES, label.alias(LABEL), F.lit(1.0).alias(_WEIGHT))
         return list(self.ensemble.evaluateEachIteration(examples, "squared"))[1:]
 
     def gains(self) -> np.ndarray:
         """Per feature, a number proportional to the squared error that its splits removed."""
         return self.ensemble.featureImportances.toArray()[1:]
 
+    def _with_input(self, rows: DataFrame, values: Column) -> DataFrame:
+        binned = self.bins.number(rows.withColumn(FEATURES, values), FEATURES)
+        return binned.withColumn(FEATURES, _marked(F.col(FEATURES)))
 
-def boost(examples: Examples, settings: BoostingSettings) -> BoostedTrees:
-    """Fit squared-error boosted trees on all ``examples``."""
-    real = examples.rows.select(_marked(F.col(FEATURES)).alias(FEATURES), LABEL, F.lit(1.0).alias(_WEIGHT))
-    medians = [median for (median,) in examples.quantiles([0.5])]
+
+def boost(
+    train: DataFrame, features: Sequence[str], label: Column, row_key: Sequence[str], settings: BoostingSettings
+) -> tuple[BoostedTrees, int]:
+    """Fit squared-error boosted trees on all labelled ``train`` rows. Also returns how many those are."""
     # As a category the marker needs no thresholds, which MLlib would look for in a sample without decoys.
     marker = {"idx": 0, "num_vals": settings.max_depth + 1}
-    attributes = {"ml_attr": {"num_attrs": len(medians) + 1, "attrs": {"nominal": [marker]}}}
+    attributes = {"ml_attr": {"num_attrs": len(features) + 1, "attrs": {"nominal": [marker]}}}
+    with prepared_examples(train, features, label, row_key, settings) as examples:
+        real = examples.rows.select(_marked(F.col(FEATURES)).alias(FEATURES), LABEL, F.lit(1.0).alias(_WEIGHT))
+        # Every pass sends the lineage of the rows to every task, so it pays to cut it.
+        rows = materialize(real.unionByName(_decoys(examples, settings)).withMetadata(FEATURES, attributes))
     estimator = GBTRegressor(
         featuresCol=FEATURES,
         labelCol=LABEL,
@@ -76,19 +87,26 @@ def boost(examples: Examples, settings: BoostingSettings) -> BoostedTrees:
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.subsample,
         minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
+        maxBins=max(examples.max_bins, marker["num_vals"]),
         seed=settings.seed,
     )
-    rows = real.unionByName(_decoys(examples, medians, settings)).withMetadata(FEATURES, attributes)
-    # Every pass sends the lineage of the rows to every task, so it pays to cut it.
-    return BoostedTrees(estimator.fit(materialize(rows)))
+    ensemble = estimator.fit(rows)
+    _require_constant_start(ensemble)
+    return BoostedTrees(ensemble, examples.bins), examples.count
+
+
+def _require_constant_start(ensemble: GBTRegressionModel) -> None:
+    # The public ``trees`` would wrap every tree of the ensemble, which takes seconds.
+    _, *shares = ensemble._java_obj.trees()[0].featureImportances().toArray()
+    if any(shares):
+        raise RuntimeError("The first tree split real rows, so the ensemble does not start from their mean")
 
 
 def _marked(values: Column, marker: Column | float = 0.0) -> Column:
     return array_to_vector(F.array_prepend(values, marker))
 
 
-def _decoys(examples: Examples, medians: list[float], settings: BoostingSettings) -> DataFrame:
+def _decoys(examples: Examples, settings: BoostingSettings) -> DataFrame:
     """A group for each level of the first tree, and group 0, which stays with however few real rows there are.
 
     Each group is large enough to fill a leaf after subsampling. Splitting off even the nearest
@@ -99,7 +117,7 @@ def _decoys(examples: Examples, medians: list[float], settings: BoostingSettings
     unit = math.sqrt(examples.count * (examples.label_variance + 1) / weight)
     group = F.floor(F.col("id") / copies).cast("double")
     return examples.rows.sparkSession.range(0, (settings.max_depth + 1) * copies, numPartitions=1).select(
-        _marked(F.lit(medians), group).alias(FEATURES),
+        _marked(F.array_repeat(F.lit(0.0), len(examples.bins.edges)), group).alias(FEATURES),
         (examples.label_mean + unit * (F.pow(_DECOY_SPACING, group) - 1)).alias(LABEL),
         F.lit(weight).alias(_WEIGHT),
     )

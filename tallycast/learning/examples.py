@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from tallycast.errors import NotEnoughHistoryError, require_columns
 from tallycast.functions.columns import column_named
 from tallycast.functions.numbers import finite_or_zero, is_finite
+from tallycast.learning.binning import Bins
 from tallycast.operators.matrix import absent_features
-from tallycast.settings import LOCATION
-from tallycast.workspace import materialize
+from tallycast.settings import LOCATION, BoostingSettings, ForestSettings
+from tallycast.workspace import cached
 
 FEATURES = "_features"
 LABEL = "_label"
@@ -25,6 +27,8 @@ _TASK_COST_IN_ROWS = 5_000
 # About half a gigabyte in MLlib's cache.
 _MAX_VALUES_PER_TASK = 100_000_000
 _ROW_OVERHEAD_IN_VALUES = 20
+# The largest number whose square fits MLlib's integers.
+_MOST_BINS = 46_340
 
 
 def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
@@ -36,23 +40,34 @@ def feature_values(rows: DataFrame, features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a ``FEATURES`` array and a ``LABEL``, stored in the shared folder."""
+    """Rows with a ``FEATURES`` array of numbers of ``bins``, and a ``LABEL``."""
 
     rows: DataFrame
+    bins: Bins
     count: int
     partitions: int
     label_mean: float
     label_variance: float
 
-    def quantiles(self, shares: Sequence[float]) -> list[list[float]]:
-        """For each feature in order, its approximate quantiles at ``shares``."""
-        values = self.rows.select(F.posexplode(FEATURES).alias("index", "value"))
-        by_feature = values.groupBy("index").agg(F.percentile_approx("value", list(shares), 1000))
-        return [quantiles for _, quantiles in sorted(by_feature.collect())]
+    @property
+    def max_bins(self) -> int:
+        """The ``maxBins`` with which MLlib keeps every bin.
 
+        It looks for a feature's values in a sample of that number squared, and might overlook a rare one in a
+        smaller sample. Unused bins cost nothing.
+        """
+        return min(max(self.count, 2), _MOST_BINS)
 
-def prepare_examples(rows: DataFrame, features: Sequence[str], label: Column, row_key: Sequence[str]) -> Examples:
-    """Store the labelled ``rows`` for fitting.
+
+@contextmanager
+def prepared_examples(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: Column,
+    row_key: Sequence[str],
+    settings: BoostingSettings | ForestSettings,
+) -> Iterator[Examples]:
+    """The labelled ``rows``, binned and cached for the block in which a learner stores them in its own form.
 
     MLlib draws its row samples by position, so partition and order are fixed by the unique
     ``row_key``: a seed then picks the same rows however the input was laid out, and after any retry.
@@ -68,5 +83,6 @@ def prepare_examples(rows: DataFrame, features: Sequence[str], label: Column, ro
     values = count * (len(features) + _ROW_OVERHEAD_IN_VALUES)
     partitions = math.ceil(max(math.sqrt(count / _TASK_COST_IN_ROWS), values / _MAX_VALUES_PER_TASK, 2))
     arranged = labelled.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
-    examples = arranged.select(feature_values(rows, features).alias(FEATURES), label.alias(LABEL))
-    return Examples(materialize(examples), count, partitions, mean, variance)
+    with cached(arranged.select(feature_values(rows, features).alias(FEATURES), label.alias(LABEL))) as unbinned:
+        bins = Bins.of(unbinned, FEATURES, settings.bulk_bins, settings.tail_growth)
+        yield Examples(bins.number(unbinned, FEATURES), bins, count, partitions, mean, variance)

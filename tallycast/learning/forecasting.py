@@ -27,7 +27,7 @@ from tallycast.settings import (
     BoostingSettings,
     ForestSettings,
 )
-from tallycast.workspace import materialize
+from tallycast.workspace import materialize, store
 
 logger = logging.getLogger(__name__)
 
@@ -47,8 +47,8 @@ class FeatureTable:
 
     @classmethod
     def of(cls, panel: Panel) -> FeatureTable:
-        """Compute the features of ``panel`` into the shared folder."""
-        return cls(panel, materialize(feature_panel(panel)))
+        """Compute the features of ``panel`` into the shared folder, where readers skip other columns and years."""
+        return cls(panel, store(feature_panel(panel), "features", partition_by=["year"]))
 
     @cached_property
     def split(self) -> YearSplit:
@@ -62,12 +62,17 @@ class FeatureTable:
         settings: ForestSettings = STANDARD_FOREST,
         *,
         candidates: Sequence[str] = ALL_FEATURES,
+        target: str = TARGET,
         train_only: bool = False,
     ) -> Selection:
-        """Choose among ``candidates`` on all years but the first or, if ``train_only``, without the latest too."""
+        """Choose the ``candidates`` that best explain ``target``, which is never one of them itself.
+
+        The first year is left out and, if ``train_only``, the latest too.
+        """
+        candidates = [name for name in candidates if name != target]
         self.panel.require_years(2, "a warm-up year and one to rank features on")
         rows = self.split.train if train_only else self.rows.where(F.col("year") > self.panel.first_year)
-        return select_features(rows, candidates, count, settings, row_key=self.panel.key)
+        return select_features(rows, candidates, count, settings, target=target, row_key=self.panel.key)
 
     def fit(
         self,
@@ -88,22 +93,29 @@ class FeatureTable:
 
         The forecast is always one step ahead; ``prediction_year`` changes only its label.
         """
-        year = self.panel.next_year if prediction_year is None else prediction_year
-        if year != self.panel.next_year:
-            logger.warning("The forecast is for %d and is only labelled %d", self.panel.next_year, year)
-        future = next_year_rows(self._latest, year, self.panel.entity)
+        future = next_year_rows(self._latest, self._label(prediction_year), self.panel.entity)
         last_count = F.col("incident_count_lag1").alias("last_count")
         return model.transform(future).select(*self.panel.key, last_count, "predicted_count")
 
     def forecast_with_holdout(self, model: CountModel, prediction_year: int | None = None) -> DataFrame:
         """``forecast``, beside what the model said for the held-out latest year and what happened then."""
-        holdout = model.transform(self._latest).select(
-            self.panel.entity,
-            F.col(model.target).alias("holdout_actual"),
-            F.col("predicted_count").alias("holdout_predicted"),
-        )
-        forecast = self.forecast(model, prediction_year).join(holdout, self.panel.entity)
-        return forecast.select(*self.panel.key, "holdout_actual", "holdout_predicted", "predicted_count")
+        holdout = {"holdout_actual": F.col(model.target), "holdout_predicted": F.col("predicted_count")}
+        scored = model.transform(self._latest).withColumns(holdout)
+        future = next_year_rows(scored, self._label(prediction_year), self.panel.entity, keep=list(holdout))
+        return model.transform(future).select(*self.panel.key, *holdout, "predicted_count")
+
+    def holdout_counts(self, **models: Scorer) -> DataFrame:
+        """Each entity's count in the latest year, and under each given name what that model predicts for it."""
+        rows = self._latest
+        for name, model in models.items():
+            rows = model.transform(rows).withColumnRenamed("predicted_count", name)
+        return rows.select(*self.panel.key, TARGET, *models)
+
+    def _label(self, prediction_year: int | None) -> int:
+        year = self.panel.next_year if prediction_year is None else prediction_year
+        if year != self.panel.next_year:
+            logger.warning("The forecast is for %d and is only labelled %d", self.panel.next_year, year)
+        return year
 
     @property
     def _latest(self) -> DataFrame:

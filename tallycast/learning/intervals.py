@@ -1,8 +1,9 @@
 """Ranges around next year's forecast, calibrated on errors that the model really made (split conformal prediction).
 
-One model is fitted without the latest year and forecasts it. Its errors are divided by the spread
-that is usual for a count of the forecast size, and their quantiles are taken for each volume tier.
-Scaled back, those quantiles then go around next year's forecast.
+Trees pull the few largest locations towards the rest, however steady their counts have been. So a range starts from
+the band between the forecast and the last count, which is wide just where the model is so biased. One model is fitted
+without the latest year and forecasts it. How far each count then lay from the ends of its band is divided by the
+spread that is usual at that size. One quantile per end, over all locations, then moves the ends of next year's bands.
 """
 
 from __future__ import annotations
@@ -11,16 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycast.concurrency import run_concurrently
-from tallycast.functions.tiers import TIERS, tier_index
 from tallycast.learning.forecasting import fit_on_past, forecast_ahead
 from tallycast.learning.studies import backtest
 from tallycast.operators.panel import Panel
-from tallycast.settings import STANDARD_BOOSTING, BoostingSettings
-
-# A tier's own quantiles are trusted if this many of its errors lie beyond each. Otherwise all tiers' are used.
-MIN_TAIL_ERRORS = 2
-# By roughly this share a location's level moves in a year. It sets how ranges grow with the count, not their width.
-LEVEL_DRIFT = 0.25
+from tallycast.settings import LEVEL_DRIFT, STANDARD_BOOSTING, BoostingSettings
 
 
 def forecast_with_ranges(panel: Panel, coverage: float, settings: BoostingSettings = STANDARD_BOOSTING) -> DataFrame:
@@ -33,20 +28,20 @@ def forecast_with_ranges(panel: Panel, coverage: float, settings: BoostingSettin
         lambda: backtest(panel, 1, settings),
         lambda: forecast_ahead(panel, fit_on_past(panel, settings)),
     )
-    return with_ranges(forecast.select(*panel.key, "predicted_count"), errors, coverage)
+    forecast = forecast.select(*panel.key, "predicted_count", F.col("incident_count_lag1").alias("last_count"))
+    return with_ranges(forecast, errors, coverage).drop("last_count")
 
 
 def with_ranges(forecast: DataFrame, errors: DataFrame, coverage: float) -> DataFrame:
     """Add ``lower_count`` and ``upper_count``, going by the ``residual`` of each earlier forecast in ``errors``.
 
-    The bounds are rounded outwards and always include the ``predicted_count``.
+    Both tables have a ``predicted_count`` and a ``last_count``. The bounds always include the former.
     """
     predicted, tail = F.col("predicted_count"), (1 - coverage) / 2
-    scaled = errors.select(tier_index(predicted).alias("tier"), (F.col("residual") / _spread(predicted)).alias("error"))
-    by_tier = scaled.rollup("tier").agg(F.count("*"), F.percentile_approx("error", [tail, 1 - tail]))
-    trusted = {tier: ends for tier, count, ends in by_tier.collect() if tier is None or count * tail >= MIN_TAIL_ERRORS}
-    own_ends = F.lit([trusted.get(tier, trusted[None]) for tier in range(len(TIERS))])[tier_index(predicted)]
-    lower, upper = (predicted + own_ends[end] * _spread(predicted) for end in (0, 1))
+    ends = F.least(predicted, "last_count"), F.greatest(predicted, "last_count")
+    misses = ((predicted + F.col("residual") - end) / _spread(end) for end in ends)
+    shifts = errors.agg(*map(F.percentile_approx, misses, (tail, 1 - tail))).first()
+    lower, upper = (end + shift * _spread(end) for end, shift in zip(ends, shifts, strict=True))
     return forecast.withColumns(
         {
             "lower_count": F.greatest(F.least(F.floor(lower), predicted), F.lit(0)),

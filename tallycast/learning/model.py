@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,13 +15,17 @@ from pyspark.sql import functions as F
 from tallycast.errors import ModelNotFoundError
 from tallycast.functions.columns import column_named
 from tallycast.functions.numbers import to_count, to_label
+from tallycast.learning.binning import Bins
 from tallycast.learning.boosting import BoostedTrees, boost
-from tallycast.learning.examples import PANEL_KEY, feature_values, prepare_examples
+from tallycast.learning.examples import PANEL_KEY, feature_values
 from tallycast.schemas import small_table
 from tallycast.settings import STANDARD_BOOSTING, TARGET, BoostingSettings
 from tallycast.sources import files
 
+logger = logging.getLogger(__name__)
+
 _TREES_FOLDER = "trees"
+_BINS_FILE = f"{_TREES_FOLDER}/bin_edges.json"
 _DESCRIPTION_FILE = "model.json"
 
 
@@ -34,6 +39,11 @@ class CountModel:
     log_target: bool
     train_rows: int
 
+    @property
+    def id(self) -> str:
+        """A name that is new with every fit, and stays the same when the model is saved and restored."""
+        return self.trees.ensemble.uid
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, on the scale that was fitted, and ``predicted_count``.
 
@@ -59,8 +69,9 @@ class CountModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one there."""
         self.trees.ensemble.write().overwrite().save(files.claim_output(spark, folder, _TREES_FOLDER))
+        files.write_text(spark, f"{folder}/{_BINS_FILE}", json.dumps(self.trees.bins.edges))
         description = {
-            "trees_id": self.trees.ensemble.uid,
+            "trees_id": self.id,
             "features": self.features,
             "target": self.target,
             "log_target": self.log_target,
@@ -74,11 +85,24 @@ class CountModel:
         if not cls.is_saved(spark, folder):
             raise ModelNotFoundError(f"{folder} holds no saved model")
         saved = json.loads(files.read_text(spark, f"{folder}/{_DESCRIPTION_FILE}"))
-        trees = BoostedTrees(GBTRegressionModel.load(f"{folder}/{_TREES_FOLDER}"))
-        if trees.ensemble.uid != saved["trees_id"]:
+        ensemble = GBTRegressionModel.load(f"{folder}/{_TREES_FOLDER}")
+        if ensemble.uid != saved["trees_id"]:
             raise ModelNotFoundError(f"{folder} holds parts of two models, as saving the second did not finish")
+        if not files.exists(spark, f"{folder}/{_BINS_FILE}"):
+            raise ModelNotFoundError(f"The model in {folder} was saved without feature bins; train it again")
+        if "stale" in saved:
+            logger.warning("The model in %s is stale: %s", folder, saved["stale"])
+        trees = BoostedTrees(ensemble, Bins(json.loads(files.read_text(spark, f"{folder}/{_BINS_FILE}"))))
         return cls(trees, tuple(saved["features"]), saved["target"], saved["log_target"], saved["train_rows"])
 
+    @classmethod
+    def mark_stale(cls, spark: SparkSession, folder: str, reason: str) -> None:
+        """Note on the model in ``folder``, if there is one, that it is out of date. Loading it then warns."""
+        if cls.is_saved(spark, folder):
+            path = f"{folder}/{_DESCRIPTION_FILE}"
+            description = json.loads(files.read_text(spark, path)) | {"stale": reason}
+            files.write_text(spark, path, json.dumps(description, indent=2))
+
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether ``folder`` holds both parts of a model."""
@@ -95,8 +119,8 @@ def fit_count_model(
     row_key: Sequence[str] = PANEL_KEY,
 ) -> CountModel:
     """Fit boosted trees to ``target``, or to ``ln(1 + target)``, on all ``train`` rows."""
-    examples = prepare_examples(train, features, to_label(column_named(target), log_target), row_key)
-    return CountModel(boost(examples, settings), tuple(features), target, log_target, examples.count)
+    trees, train_rows = boost(train, features, to_label(column_named(target), log_target), row_key, settings)
+    return CountModel(trees, tuple(features), target, log_target, train_rows)
 
 
 def as_shares(amounts: np.ndarray) -> list[float]:

@@ -2,7 +2,7 @@
 
 The bagged forest varies the rows: every tree gets a bootstrap sample and may split on any feature.
 The randomised forest varies the splits: every tree gets all rows, and each node chooses among a
-few features drawn at random. That gives a chance to features which a slightly better twin would
+third of the features, drawn at random. That gives a chance to features which a slightly better twin would
 always beat in the first forest.
 """
 
@@ -18,24 +18,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from tallycast.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
+from tallycast.concurrency import map_concurrently
 from tallycast.functions.columns import column_named
-from tallycast.learning.binning import bin_numbers
-from tallycast.learning.examples import FEATURES, LABEL, PANEL_KEY, Examples, prepare_examples
+from tallycast.learning.examples import FEATURES, LABEL, PANEL_KEY, Examples, prepared_examples
 from tallycast.learning.model import as_shares, best_first
 from tallycast.schemas import small_table
 from tallycast.settings import SELECTED_FEATURE_COUNT, STANDARD_FOREST, TARGET, ForestSettings
 from tallycast.workspace import materialize
 
 _BAGGED = {"bootstrap": True, "featureSubsetStrategy": "all"}
-_RANDOMISED = {"bootstrap": False, "featureSubsetStrategy": "sqrt"}
-_GROVES = 10
+_RANDOMISED = {"bootstrap": False, "featureSubsetStrategy": "onethird"}
+_GROVES = 4
 _SHUFFLED = "_shuffled"
 
-# The features come binned. MLlib looks for their values in a sample of maxBins squared rows, so the
-# largest setting that fits an integer keeps it from overlooking a rare bin. Unused bins cost nothing.
-_KEEP_ALL_BINS = 46_340
-
 _RANKING_SCHEMA = (
     "feature string, rf_importance double, et_importance double, avg_importance double, "
     "feature_rank int, selected boolean"
@@ -66,9 +61,8 @@ def select_features(
     if count < 1:
         raise ValueError(f"At least one feature must be selected, not {count}")
     spark = rows.sparkSession
-    examples = prepare_examples(rows, candidates, column_named(target).cast("double"), row_key)
-    vector = array_to_vector(bin_numbers(examples, settings.bulk_bins))
-    binned = replace(examples, rows=materialize(examples.rows.withColumn(FEATURES, vector)))
+    with prepared_examples(rows, candidates, column_named(target).cast("double"), row_key, settings) as examples:
+        binned = replace(examples, rows=materialize(examples.rows.withColumn(FEATURES, array_to_vector(FEATURES))))
     bagged, randomised = map_concurrently(
         spark, lambda kind: _forest_importances(binned, len(candidates), settings, kind), [_BAGGED, _RANDOMISED]
     )
@@ -86,7 +80,7 @@ def _forest_importances(examples: Examples, width: int, settings: ForestSettings
 
     The trees are grown in groves, each on all rows but with the features in another order: many
     features isolate a very busy location equally well, and MLlib would credit the first of them every
-    time. Groves run side by side while there are too few partitions to keep the cores busy.
+    time. As many groves run side by side as it takes to keep the cluster's cores busy.
     """
     groves = min(_GROVES, settings.trees)
 
@@ -99,11 +93,13 @@ def _forest_importances(examples: Examples, width: int, settings: ForestSettings
             labelCol=LABEL,
             numTrees=trees,
             maxDepth=settings.max_depth,
-            maxBins=min(max(examples.count, 2), _KEEP_ALL_BINS),
+            maxBins=examples.max_bins,
+            maxMemoryInMB=settings.histogram_mb,
             seed=seed,
             **kind,
         )
         return trees * forest.fit(shuffled).featureImportances.toArray()[np.argsort(order)]
 
-    at_once = math.ceil(MAX_CONCURRENT_ACTIONS / examples.partitions)
-    return as_shares(sum(map_concurrently(examples.rows.sparkSession, grow, range(groves), at_once)))
+    spark = examples.rows.sparkSession
+    at_once = math.ceil(spark.sparkContext.defaultParallelism / examples.partitions)
+    return as_shares(sum(map_concurrently(spark, grow, range(groves), at_once)))

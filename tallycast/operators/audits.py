@@ -26,7 +26,7 @@ from tallycast.workspace import materialize
 def row_accounting(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """One row that splits the loaded reports into rejected, duplicate and kept, from a single scan."""
     cleaned = cleaned_reports(reports, layout)
-    groups = cleaned.groupBy(has_keys(layout).alias("valid"), *fingerprint(cleaned.columns).values()).count()
+    groups = cleaned.groupBy(has_keys(layout).alias("valid"), fingerprint(cleaned.schema)).count()
     copies, valid = F.col("count"), F.col("valid")
     totals = groups.agg(
         F.sum(copies).alias("rows_loaded"),

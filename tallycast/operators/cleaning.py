@@ -2,7 +2,8 @@
 
 A report becomes an incident if it has a valid date and a location. Its other missing text then
 reads ``Unknown``, and reports that are equal in every column are one incident. Values are never
-trimmed or case-folded, and columns that the layout does not name pass through.
+trimmed or case-folded, and columns that the layout does not name pass through. One whose name a
+result needs, such as ``quarter``, gets the prefix ``extra_``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallycast.errors import require_columns
-from tallycast.functions.columns import column_named, computed_once
+from tallycast.functions.columns import column_named, computed_once, with_added
 from tallycast.functions.dates import calendar_parts, parse_date
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.functions.text import is_missing, normalize_name, or_unknown
@@ -72,12 +73,12 @@ def rejected_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Da
         .when(_event_date(reports, layout).isNull(), "invalid_date")
         .when(_is_blank(reports, layout.entity), "missing_location")
     )
-    return reports.where(reason.isNotNull()).withColumn("reason", reason)
+    return with_added(reports.where(reason.isNotNull()), {"reason": reason})
 
 
 def with_calendar_and_flags(incidents: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
     """Add the six calendar columns and the injury, damage and collision flags to cleaned rows."""
-    return incidents.withColumns(calendar_parts(column_named(layout.date)) | _flags(incidents, layout))
+    return with_added(incidents, calendar_parts(column_named(layout.date)) | _flags(incidents, layout))
 
 
 def clean_incidents(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -97,8 +98,8 @@ def incident_facts(reports: DataFrame, columns: Sequence[str], layout: LogLayout
     """
     valid = valid_reports(reports, layout)
     calendar = calendar_parts(column_named(layout.date))
-    carried = dict.fromkeys([*FINGERPRINT, layout.date, *(name for name in columns if name not in calendar)])
-    facts = valid.withColumns(fingerprint(valid.columns) | _flags(valid, layout))
+    carried = dict.fromkeys([FINGERPRINT, layout.date, *(name for name in columns if name not in calendar)])
+    facts = valid.withColumns({FINGERPRINT: fingerprint(valid.schema)} | _flags(valid, layout))
     incidents = facts.select(*map(column_named, carried)).distinct()
     return incidents.withColumns(calendar).select(*map(column_named, columns))
 

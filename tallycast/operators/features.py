@@ -10,7 +10,7 @@ panel rows and next-year rows use the same definitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -151,15 +151,16 @@ def feature_panel(panel: Panel, max_lag: int = 3) -> DataFrame:
     return _zero_filled(rows, panel)
 
 
-def next_year_rows(latest: DataFrame, year: int, entity: str = LOCATION) -> DataFrame:
+def next_year_rows(latest: DataFrame, year: int, entity: str = LOCATION, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each entity's ``latest`` row of the feature panel into the row to forecast from, labelled ``year``.
 
     Lags move up by one and what depends on them is recomputed. Trend, history and season are carried
-    forward as they are. The other 27 features are not built; a model that uses one sees 0.
+    forward as they are, like the columns in ``keep``. The other 27 features are not built; a model that
+    uses one sees 0.
     """
     shifted = _derive(latest, _SHIFTED_LAGS)
     rows = _derive(shifted, _LAG_TRANSFORMS | _FIXED_WIDTH_MEANS | _MOMENTUM | _INTERACTIONS | _FLAGS)
-    return rows.select(entity, F.lit(year).alias("year"), *catalogue.NEXT_YEAR_FEATURES)
+    return rows.select(entity, F.lit(year).alias("year"), *keep, *catalogue.NEXT_YEAR_FEATURES)
 
 
 def future_panel(panel: Panel) -> DataFrame:

@@ -14,7 +14,6 @@ BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 _MAX_HOT_GROUPS = 10_000
 _SALTS = 1024
-_MAX_SKETCHES = 8192
 
 
 def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -25,14 +24,6 @@ def broadcast_if_small(table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     return F.broadcast(table) if table.agg(_total_bytes()).first()[0] <= broadcast_bytes else table
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """All ``rows`` in a bounded number of partitions, without a shuffle.
-
-    One task merges a group's sketches from all partitions, and a very large table has nearly a million of them.
-    """
-    return rows.coalesce(_MAX_SKETCHES)
-
-
 def join_on_keys(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the result of a ``groupBy(*keys)`` to ``rows``. As there, null is a key and no keys make one group."""
     if not keys:
@@ -51,7 +42,7 @@ def with_group_figures(
     The figures are measured and broadcast if they are small. Otherwise they are joined by shuffle,
     with the rows of the largest groups salted across many tasks.
     """
-    figures = materialize(for_sketching(rows).groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
+    figures = materialize(rows.groupBy(*keys).agg(*aggregates, F.count("*").alias("_rows")))
     size, total_rows = figures.agg(_total_bytes(), F.sum("_rows")).first()
     if not keys or size <= broadcast_bytes:
         return join_on_keys(rows, F.broadcast(figures.drop("_rows")), keys)
@@ -69,10 +60,14 @@ def with_group_figures(
     return join_on_keys(salted, copied.drop("_salts", "_rows"), [*keys, "_salt"]).drop("_salt")
 
 
+def cell_counts(column: str, cells: int) -> Column:
+    """An aggregate for an array of how many rows have each number from 0 to ``cells - 1`` in ``column``."""
+    return F.expr(f"array({', '.join(f'count_if({column} = {index})' for index in range(cells))})")
+
+
 def count_per_cell(rows: DataFrame, keys: Sequence[str], cell: Column, cells: int, name: str) -> DataFrame:
     """Count each group's rows in a fixed number of cells, numbered from 0 in ``cell``. Empty cells count 0."""
-    counters = ", ".join(f"count_if(cell = {index})" for index in range(cells))
-    counted = rows.withColumn("cell", cell).groupBy(*keys).agg(F.expr(f"array({counters}) AS _counts"))
+    counted = rows.withColumn("cell", cell).groupBy(*keys).agg(cell_counts("cell", cells).alias("_counts"))
     return counted.select(*keys, F.posexplode("_counts").alias("cell", name))
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycast.operators.grouping import join_on_keys
+from tallycast.operators.grouping import broadcast_if_small, join_on_keys
 from tallycast.workspace import materialize
 
 # The sketch misplaces a quantile by at most a tenth of the distance from these shares to the middle.
@@ -23,7 +23,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str, within:
     """Number the rows of each ``within`` group from 1 by ``order``, which must leave no ties."""
     numbered = _sliced(rows, within, order).withColumn("_serial", F.monotonically_increasing_id())
     numbered = materialize(numbered)
-    slices = _slice_sizes(numbered, F.count("*"), F.min("_serial").alias("_first"))
+    slices = broadcast_if_small(materialize(_slice_sizes(numbered, F.count("*"), F.min("_serial").alias("_first"))))
     ranked = numbered.join(slices, ["_group", "_slice"]).withColumn(name, F.expr("_before + (_serial - _first) + 1"))
     return ranked.drop("_serial", *slices.columns)
 
@@ -37,10 +37,10 @@ def exact_median(rows: DataFrame, value: Column, name: str, within: Sequence[str
     counted = rows.where(value.isNotNull()).groupBy(*within, value.alias("_value")).agg(F.count("*").alias("_copies"))
     counted = materialize(_sliced(counted, within, ["_value"]))
     slices = _slice_sizes(counted, F.sum("_copies"))
-    middle_slices = slices.where(_holds_middle(F.expr("_before + _size"), F.col("_size")))
+    middle_slices = materialize(slices.where(_holds_middle(F.expr("_before + _size"), F.col("_size"))))
     so_far = Window.partitionBy("_group", "_slice").orderBy("_value")
     middle = (
-        counted.join(middle_slices, ["_group", "_slice"])
+        counted.join(broadcast_if_small(middle_slices), ["_group", "_slice"])
         .withColumn("_reached", F.col("_before") + F.sum("_copies").over(so_far))
         .where(_holds_middle(F.col("_reached"), F.col("_copies")))
     )

@@ -3,8 +3,6 @@
 An upload is a row with ``file_id``, ``file_name`` and the whole file in ``csv_text``. Files that are
 empty, repeat a column name or lack the date or location are skipped, as are records with more
 fields than their header. Fields that a record or a whole file lacks are missing.
-
-A large file may come as several rows, each with the header and the number of ``earlier_records``.
 """
 
 from __future__ import annotations
@@ -20,11 +18,7 @@ from tallycast.functions.text import UNKNOWN, normalized_name, or_unknown
 from tallycast.schemas import REPORT_COLUMNS
 from tallycast.settings import INCIDENT_LOG, LogLayout
 
-EARLIER_RECORDS = "earlier_records"
 EXTRA_FIELDS = "extra_fields"
-MAX_EXTRA_COLUMNS = 200
-
-_RECORDS_PER_CHUNK = 500
 
 
 def check_uploads(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -37,7 +31,7 @@ def check_uploads(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataF
         "short_records": F.filter("_widths", lambda width: width < header_width),
         "long_records": F.filter("_widths", lambda width: width > header_width),
     }
-    checked = files.select(
+    return files.select(
         "file_id",
         "file_name",
         "status",
@@ -45,72 +39,68 @@ def check_uploads(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataF
         F.size(F.filter("header", lambda name: ~F.array_contains(expected, name))).alias("extra_columns"),
         *(F.size(counted).cast("long").alias(name) for name, counted in widths.items()),
     )
-    if EARLIER_RECORDS not in uploads.columns:
-        return checked
-    per_file = checked.groupBy(*(name for name in checked.columns if name not in widths))
-    return per_file.agg(*(F.sum(name).alias(name) for name in widths))
-
-
-def skipped_input(uploads: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
-    """What ``uploaded_reports`` leaves out, and why.
-
-    A skipped file has one row, whose ``record_number`` is null. A skipped record has its number
-    after the header and its text.
-    """
-    files = _with_header(uploads, layout)
-    accepted, earlier = F.col("status") == "ok", F.col(EARLIER_RECORDS)
-    is_reported = F.when(accepted, count_fields(F.col("record")) > F.size("header")).otherwise(earlier == 0)
-    records = files.select("*", F.posexplode_outer(F.when(accepted, _data_records())).alias("_index", "record"))
-    return records.where(is_reported).select(
-        "file_id",
-        "file_name",
-        (earlier + F.col("_index") + 1).alias("record_number"),
-        F.when(accepted, "too_many_fields").otherwise(F.col("status")).alias("reason"),
-        "record",
-    )
 
 
-def uploaded_reports(
+def parse_uploads(
     uploads: DataFrame, columns: Sequence[str] = REPORT_COLUMNS, layout: LogLayout = INCIDENT_LOG
 ) -> DataFrame:
-    """The accepted records as raw reports: ``columns`` as text, and all other fields in ``extra_fields``.
+    """Split every file and record once, for ``uploaded_reports``, ``skipped_input`` and ``extra_column_names``.
 
-    ``extra_fields`` is sorted by name and leaves out unknown values. So it tells reports apart
-    exactly as the union of all headers would, yet the schema does not change when a later file
-    brings a new column. Records are dealt out in chunks, so that many tasks share a large file.
+    There is a row per record, and one for each file that is skipped or has no record. Needs no shuffle.
     """
-    files = _accepted(uploads, layout).select(
-        "file_id", EARLIER_RECORDS, *_header_positions(columns), _data_records().alias("_records")
+    accepted = F.col("status") == "ok"
+    files = _with_header(uploads, layout).select(
+        "file_id", "file_name", "status", *_header_positions(columns), F.when(accepted, _data_records()).alias("_all")
     )
-    chunks = files.select("*", F.posexplode(_chunks(F.col("_records"))).alias("_number", "_chunk")).drop("_records")
-    records = chunks.repartition("file_id", EARLIER_RECORDS, "_number").withColumn("_record", F.explode("_chunk"))
-    parsed = records.withColumn("_fields", computed_once(split_fields(F.col("_record"))))
+    records = files.select("*", F.posexplode_outer("_all").alias("_index", "record")).drop("_all")
+    parsed = records.withColumn("_fields", computed_once(split_fields(F.col("record"))))
 
     def extra_field(extra: Column) -> Column:
         return F.struct(extra["name"].alias("name"), or_unknown(F.get("_fields", extra["position"])).alias("value"))
 
     cells = [F.get("_fields", F.col("_positions")[index]).alias(name) for index, name in enumerate(columns)]
     extras = F.filter(F.transform("_extras", extra_field), lambda field: field["value"] != UNKNOWN)
-    return parsed.where(F.size("_fields") <= F.col("_width")).select(*cells, extras.alias(EXTRA_FIELDS))
+    too_long = F.array_size("_fields") > F.col("_width")
+    return parsed.select(
+        "file_id",
+        "file_name",
+        (F.col("_index") + 1).cast("long").alias("record_number"),
+        F.when(~accepted, F.col("status")).when(too_long, "too_many_fields").alias("reason"),
+        F.when(too_long, F.col("record")).alias("record"),
+        F.when(~too_long, F.struct(*cells, extras.alias(EXTRA_FIELDS))).alias("report"),
+        F.when(accepted & (F.zeroifnull("_index") == 0), F.col("_extras.name")).alias("extra_names"),
+    )
 
 
-def extra_column_names(
-    uploads: DataFrame, columns: Sequence[str] = REPORT_COLUMNS, layout: LogLayout = INCIDENT_LOG
-) -> DataFrame:
-    """The distinct header names of accepted files that are not among ``columns``."""
-    names = F.explode(F.array_except("header", F.lit(list(columns))))
-    return _accepted(uploads, layout).select(names.alias("name")).distinct()
+def uploaded_reports(parsed: DataFrame) -> DataFrame:
+    """The accepted records as raw reports: the known columns as text, and all other fields in ``extra_fields``.
+
+    ``extra_fields`` is sorted by name and leaves out unknown values. So it tells reports apart exactly as
+    the union of all headers would, yet the schema does not change when a later file brings a new column.
+    """
+    return parsed.where("record_number IS NOT NULL AND reason IS NULL").select("report.*")
+
+
+def skipped_input(parsed: DataFrame) -> DataFrame:
+    """What ``uploaded_reports`` leaves out, and why.
+
+    A skipped file has one row, whose ``record_number`` is null. A skipped record has its number
+    after the header and its text.
+    """
+    return parsed.where("reason IS NOT NULL").drop("report", "extra_names")
+
+
+def extra_column_names(parsed: DataFrame) -> DataFrame:
+    """The distinct header names of accepted files that are not among the known columns."""
+    return parsed.select(F.explode("extra_names").alias("name")).distinct()
 
 
-def spread_extra_fields(incidents: DataFrame, names: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS) -> DataFrame:
-    """Turn ``extra_fields`` into one column for each of ``names``.
+def spread_extra_fields(incidents: DataFrame, names: DataFrame) -> DataFrame:
+    """Turn ``extra_fields`` into one column for each of ``names``, however many there are.
 
-    A name that is empty or already taken gets the prefix ``extra_``. With more than ``max_columns``
-    names, too many for a table's schema, the fields all stay in ``extra_fields``.
+    A name that is empty or already taken gets the prefix ``extra_``.
     """
-    found = sorted(row.name for row in names.take(max_columns + 1))
-    if len(found) > max_columns:
-        return incidents
+    found = sorted(row.name for row in names.collect())
     values, spread = F.map_from_entries(EXTRA_FIELDS), {}
     for name in found:
         column = name
@@ -121,13 +111,12 @@ def spread_extra_fields(incidents: DataFrame, names: DataFrame, max_columns: int
 
 
 def _with_header(uploads: DataFrame, layout: LogLayout) -> DataFrame:
-    """Add the normalised ``header``, the ``status`` that it gives the file, and 0 ``earlier_records`` if absent."""
-    if EARLIER_RECORDS not in uploads.columns:
-        uploads = uploads.withColumn(EARLIER_RECORDS, F.lit(0).cast("long"))
+    """Add the normalised ``header`` and the ``status`` that it gives the file."""
     names = F.transform(split_fields(first_record(F.col("csv_text"))), normalized_name)
     header = F.col("header")
     status = (
-        F.when(F.size(header) == 0, "empty")
+        F.when(F.isnull("csv_text") & F.col("file_name").rlike("^[_.]"), "hidden_name")
+        .when(F.size(header) == 0, "empty")
         .when(F.size(F.array_distinct(header)) < F.size(header), "repeated_name")
         .when(F.size(F.array_except(F.lit(list(layout.required_columns)), header)) > 0, "missing_required")
         .otherwise("ok")
@@ -135,10 +124,6 @@ def _with_header(uploads: DataFrame, layout: LogLayout) -> DataFrame:
     return uploads.withColumn("header", computed_once(F.coalesce(names, F.array()))).withColumn("status", status)
 
 
-def _accepted(uploads: DataFrame, layout: LogLayout) -> DataFrame:
-    return _with_header(uploads, layout).where(F.col("status") == "ok")
-
-
 def _header_positions(columns: Sequence[str]) -> list[Column]:
     """A header's ``_width``, the ``_positions`` of ``columns`` in it or -1, and its other names as ``_extras``."""
     positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
@@ -149,8 +134,3 @@ def _header_positions(columns: Sequence[str]) -> list[Column]:
 
 def _data_records() -> Column:
     return F.filter(split_records(F.col("csv_text")), lambda _, index: index > 0)
-
-
-def _chunks(records: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(records), F.lit(1)), F.lit(_RECORDS_PER_CHUNK))
-    return F.transform(starts, lambda start: F.slice(records, start, _RECORDS_PER_CHUNK))

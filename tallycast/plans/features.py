@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycast.functions.columns import column_named
+from tallycast.functions.dates import required_date
 from tallycast.operators import catalogue, feature_checks
-from tallycast.operators.cleaning import valid_reports
+from tallycast.operators.cleaning import has_keys, normalize_columns
 from tallycast.operators.features import feature_panel, future_panel, history_stats, trend_panel
 from tallycast.operators.panel import Panel
 from tallycast.operators.point_in_time import prior_feature_panel
@@ -71,10 +73,15 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_log_trends(
     spark: SparkSession, data_dir: str, *, table: str = "orders", entity: str = "o_custkey", date: str = "o_orderdate"
 ) -> DataFrame:
-    """Yearly counts and trends for any ``table`` of dated events. Every row is an event, so none are merged."""
+    """Yearly counts and trends for any ``table`` of dated events.
+
+    Every row whose entity and date are not null is an event: none are merged, and no text counts as missing.
+    A date that is text but names no day fails the job.
+    """
     layout = LogLayout(entity=entity, date=date)
-    events = valid_reports(read_table(spark, data_dir, table), layout)
-    counts = events.groupBy(layout.entity, F.year(layout.date).alias("year")).agg(F.count("*").alias(TARGET))
+    events = normalize_columns(read_table(spark, data_dir, table), layout).where(has_keys(layout))
+    year = F.year(required_date(column_named(layout.date)))
+    counts = events.groupBy(layout.entity, year.alias("year")).agg(F.count("*").alias(TARGET))
     panel = Panel.of(counts, layout.entity)
     return trend_panel(panel).select(
         *panel.key,

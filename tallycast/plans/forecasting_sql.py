@@ -1,6 +1,9 @@
-"""What the model-free projection returns, stated in DuckDB SQL."""
+"""What the model-free projections return, stated in DuckDB SQL."""
 
+from tallycast.operators.projection import SEASON_EVIDENCE
+from tallycast.plans.cleaning_sql import CLEAN_INCIDENTS
 from tallycast.plans.features_sql import NEXT_YEAR_ROWS
+from tallycast.settings import LEVEL_DRIFT
 
 TWO_YEAR_MEAN_PROJECTION = f"""
     WITH RECURSIVE steps AS (
@@ -18,3 +21,31 @@ TWO_YEAR_MEAN_PROJECTION = f"""
     FROM steps
     WHERE horizon > 0
 """
+
+MID_YEAR_PROJECTION = f"""
+    WITH dated AS (
+        SELECT location_name, year, month > 6 AS late, max(year) OVER () AS latest FROM ({CLEAN_INCIDENTS})
+    ), common AS (
+        SELECT max(year) FILTER (year < latest) AS previous,
+               (count(*) FILTER (year < latest AND late)
+                + {SEASON_EVIDENCE} * (184 / dayofyear(make_date(max(latest), 12, 31))))
+               / (count(*) FILTER (year < latest) + {SEASON_EVIDENCE}) AS common_share
+        FROM dated
+    ), counts AS (
+        SELECT location_name, latest,
+               count(*) FILTER (year = latest AND NOT late) AS so_far,
+               count(*) FILTER (year = latest) AS whole_year,
+               count(*) FILTER (year = previous) AS last_year,
+               (count(*) FILTER (year < latest AND late) + {SEASON_EVIDENCE} * any_value(common_share))
+               / (count(*) FILTER (year < latest) + {SEASON_EVIDENCE}) AS to_come,
+               if(last_year > 0 AND so_far > 0, 1 / (1 + {LEVEL_DRIFT**2}::DOUBLE * last_year), 0) AS worth
+        FROM dated, common
+        GROUP BY location_name, latest
+        HAVING bool_or(year < latest OR NOT late)
+    )
+    SELECT location_name, latest AS year, so_far AS count_to_date,
+           so_far + floor(to_come * ((so_far + worth * last_year) / (1 - to_come + worth)) + 0.5)::BIGINT
+               AS projected_count,
+           whole_year AS incident_count
+    FROM counts
+"""

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallycast.concurrency import map_concurrently
 from tallycast.operators import forecasts
 from tallycast.plans.inputs import load_yearly_counts
 from tallycast.settings import LOCATION
 from tallycast.sources import exports
 from tallycast.sources.tables import read_table
-from tallycast.workspace import materialize, output_folder
+from tallycast.workspace import materialize, output_folder, store
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +62,37 @@ def export_ranked_forecasts(spark: SparkSession, data_dir: str, *, output_dir: s
     return exports.read_ranked_csv(spark, folder)
 
 
+def publish_forecast_file(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int | None = None,
+    path: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Deliver a ``year``'s ranked forecast as one CSV file at exactly ``path``, and return the records that it holds.
+
+    Without a ``year``, every year that has a forecast is delivered. Without a ``path``, each goes to
+    ``predictions_<year>.csv`` in ``output_dir``.
+    """
+    if path and year is None:
+        raise ValueError("A path names the file of one year, so give that year too")
+    current = _load_current(spark, data_dir)
+    current = store(current if year is None else current.where(F.col(YEAR) == year), "forecasts", partition_by=[YEAR])
+    years = current.agg(F.collect_set(YEAR)).first()[0] if year is None else [year]
+    if path:
+        paths = {year: path}
+    else:
+        folder = output_folder(spark, "publish_forecast_file", output_dir)
+        paths = {each: f"{folder}/predictions_{each}.csv" for each in years}
+
+    def deliver(each: int) -> None:
+        exports.write_forecast_file(current.where(F.col(YEAR) == each), each, paths[each])
+
+    map_concurrently(spark, deliver, years)
+    return exports.read_forecast_files(spark, list(paths.values()))
+
+
 def export_pseudonymised_forecast(
     spark: SparkSession, data_dir: str, *, salt: str = EXAMPLE_SALT, output_dir: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,15 @@ RANKED_FORECASTS = f"""
     FROM ({CURRENT_FORECASTS})
 """
 
+FORECAST_FILE_RECORDS = f"""
+    WITH ranked AS (SELECT *, 'predictions_' || prediction_year || '.csv' AS file_name FROM ({RANKED_FORECASTS}))
+    SELECT file_name, forecast_rank AS record_number, location_name AS location_field,
+           predicted_count::VARCHAR AS count_field
+    FROM ranked
+    UNION ALL
+    SELECT file_name, 0, 'Location', 'Predicted_Incidents_' || prediction_year FROM ranked WHERE forecast_rank = 1
+"""
+
 PSEUDONYMISED_FORECASTS = f"""
     SELECT prediction_year, sha256('example-salt:' || location_name) AS location_code, predicted_count
     FROM ({CURRENT_FORECASTS})

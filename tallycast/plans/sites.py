@@ -57,13 +57,14 @@ def select_site_features(
     data_dir: str,
     *,
     count: int = 4,
+    target: str = TARGET,
     test_year: int | None = TEST_YEAR,
     forest: ForestSettings = STANDARD_FOREST,
 ) -> DataFrame:
     """Rank the candidates on the training years alone, so that the test year cannot sway the choice."""
     sites = _load_sites(spark, data_dir)
-    train = matrix.split_by_year(sites, test_year=test_year).train
-    return select_features(train, _measures(sites), count, forest, row_key=[ROW_ID]).ranking
+    train = matrix.split_by_year(sites, target, test_year).train
+    return select_features(train, _measures(sites, target), count, forest, target=target, row_key=[ROW_ID]).ranking
 
 
 def train_site_model(

@@ -13,7 +13,7 @@ from tallycast.settings import INCIDENT_LOG
 from tallycast.sources.exports import write_tables
 from tallycast.sources.tables import read_table
 from tallycast.sources.upload_folders import read_uploads
-from tallycast.workspace import output_folder
+from tallycast.workspace import output_folder, store
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def validate_incident_files(spark: SparkSession, data_dir: str, *, csv_folder: s
 
 def skipped_upload_report(spark: SparkSession, data_dir: str, *, csv_folder: str | None = None) -> DataFrame:
     """The files and records that loading would leave out, each with its reason."""
-    return uploads.skipped_input(_load_uploads(spark, data_dir, csv_folder))
+    return uploads.skipped_input(uploads.parse_uploads(_load_uploads(spark, data_dir, csv_folder)))
 
 
 def ingest_incident_files(
@@ -39,12 +39,12 @@ def ingest_incident_files(
     The uploads are the files in ``csv_folder`` if that is given, else the ``incident_files`` table.
     Writes ``incidents``, with all columns that any file has, and ``skipped``.
     """
-    files = _load_uploads(spark, data_dir, csv_folder)
-    incidents = clean_incidents(uploads.uploaded_reports(files))
+    parsed = store(uploads.parse_uploads(_load_uploads(spark, data_dir, csv_folder)), "uploads")
+    incidents = clean_incidents(uploads.uploaded_reports(parsed))
     stored = write_tables(
         output_folder(spark, "ingest_incident_files", output_dir),
-        incidents=uploads.spread_extra_fields(incidents, uploads.extra_column_names(files)),
-        skipped=uploads.skipped_input(files),
+        incidents=uploads.spread_extra_fields(incidents, uploads.extra_column_names(parsed)),
+        skipped=uploads.skipped_input(parsed),
     )
     reasons = dict(stored["skipped"].groupBy("reason").count().collect())
     if reasons:

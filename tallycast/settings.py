@@ -9,6 +9,9 @@ from tallycast.functions.text import UNKNOWN, normalize_name
 LOCATION = "location_name"
 TARGET = "incident_count"
 
+# By roughly this share a location's level moves in a year, apart from chance.
+LEVEL_DRIFT = 0.25
+
 
 @dataclass(frozen=True)
 class FlagRule:
@@ -62,8 +65,8 @@ class LogLayout:
 class BoostingSettings:
     """Squared-error gradient boosting, kept shallow and slow to learn because yearly panels are short.
 
-    ``max_bins`` is the number of quantile bins per feature. Counts are long-tailed, so it is well
-    above MLlib's default of 32, which would treat the busiest 3% of locations as alike.
+    ``bulk_bins`` is the number of quantile bins per feature. A long tail gets further bins of its own,
+    each ``tail_growth`` times as wide as the one before.
     """
 
     trees: int = 150
@@ -72,20 +75,24 @@ class BoostingSettings:
     subsample: float = 0.8
     min_leaf_rows: int = 4
     seed: int = 42
-    max_bins: int = 256
+    bulk_bins: int = 256
+    tail_growth: float = 1.25
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The size of each of the two forests that rank features.
 
-    ``bulk_bins`` is the number of quantile bins per feature; a long tail gets further bins of its own.
+    The bins are as in ``BoostingSettings``. ``histogram_mb`` is what a task may spend on split statistics;
+    with more, a forest makes fewer passes over the rows.
     """
 
     trees: int = 200
     max_depth: int = 10
     seed: int = 42
-    bulk_bins: int = 16
+    bulk_bins: int = 32
+    tail_growth: float = 2.0
+    histogram_mb: int = 256
 
 
 INCIDENT_LOG = LogLayout()

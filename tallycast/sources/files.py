@@ -1,10 +1,17 @@
-"""Listing and small metadata files, through Hadoop so that paths mean what they mean to Spark."""
+"""Listings and single files, through Hadoop so that paths mean what they mean to Spark."""
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# What Hadoop's own writers leave beside their data.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)$")
+_COPY_BUFFER_BYTES = 1 << 20
 
 
 def escape_glob(path: str) -> str:
@@ -30,6 +37,29 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def input_paths(table: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for ``table``. The list stays in the JVM."""
+    spark = table.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(table._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    return DataFrame(uris.toDF(), spark).select(F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("path"))
+
+
+def hidden(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders under ``folder`` that Spark's readers pass over because of their name."""
+    file_system, _ = _resolve(spark, folder)
+
+    def matches(pattern: str):
+        return file_system.globStatus(_resolve(spark, pattern)[1]) or ()
+
+    found = []
+    while len(matches(f"{folder}/*")):
+        found += (status.getPath().toString() for status in matches(f"{folder}/[_.]*"))
+        folder += "/*"
+    return [path for path in found if not _BOOKKEEPING.search(path)]
+
+
 def claim_output(spark: SparkSession, folder: str, name: str) -> str:
     """The path ``folder/name`` for an output that replaces its earlier version, and nothing else.
 
@@ -58,6 +88,32 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def concatenate(spark: SparkSession, path: str, heading: str, parts: Iterable[str]) -> None:
+    """Stream ``heading`` and the files ``parts`` into one file, which replaces ``path`` only once it is complete."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    file_system, target = _resolve(spark, qualified(spark, path))
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(f"{path} is a folder")
+    if file_system.getScheme() == "file":
+        # The checksummed view of a local disk would put a second file beside this one.
+        file_system = file_system.getRawFileSystem()
+    draft = hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(heading.encode())
+        for part_system, part in (_resolve(spark, part) for part in parts):
+            source = part_system.open(part)
+            try:
+                hadoop.io.IOUtils.copyBytes(source, stream, _COPY_BUFFER_BYTES)
+            finally:
+                source.close()
+    finally:
+        stream.close()
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    overwrite[0] = hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.fs.FileContext.getFileContext(target.toUri(), settings).rename(draft, target, overwrite)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
     file_system, location = _resolve(spark, path)

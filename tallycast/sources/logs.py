@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.functions.columns import column_named, computed_once
-from tallycast.functions.csv_text import split_fields
-from tallycast.sources.csv_files import all_files, file_sizes, read_records
-
-# The largest CSV file that is left to a single task. Sharing one out takes about ten times the work in all.
-ONE_TASK_BYTES = 1 << 30
+from tallycast.functions.columns import column_named
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# Compression formats that can be read only from their start.
-_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -25,26 +18,22 @@ def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     return read_csv_log(spark, path, multi_line)
 
 
-def read_csv_log(
-    spark: SparkSession, path: str, multi_line: bool = True, one_task_bytes: int = ONE_TASK_BYTES
-) -> DataFrame:
+def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A headed CSV file, or a folder of files with the very same header line, with every column as text.
 
-    Lines may end in LF, CRLF or a mix of both. Large files are shared among many tasks; if no field
-    holds a line break, turn ``multi_line`` off and that needs no shuffle. In a folder, a header that
-    differs or leaves a column unnamed fails the read; use ``read_uploads`` for such files.
+    Lines may end in LF, CRLF or a mix of both, and fields beyond the header's are ignored. One task reads
+    each file, whatever its size; if no field holds a line break, turn ``multi_line`` off and Spark shares a
+    large file among many. In a folder, a header that differs or leaves a column unnamed fails the read.
+    Use ``read_uploads`` for such files, and to have overlong records reported.
     """
     path = str(path)
-    several_files = len(all_files(spark).text(path).inputFiles()) > 1
-    reader = all_files(spark).options(header=True, escape='"', enforceSchema=not several_files)
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    several_files = len(listing.select("path").take(2)) > 1
+    reader = spark.read.options(recursiveFileLookup=True, header=True, escape='"', enforceSchema=not several_files)
     # Left to detect the line end, Spark goes by the first line and runs records with the other kind together.
     reports = reader.csv(path, multiLine=True, lineSep="\n") if multi_line else reader.csv(path)
     names = [_header_name(cell) or f"_c{position}" for position, cell in enumerate(reports.columns)]
-    if multi_line and _has_file_to_share(spark, path, one_task_bytes):
-        reports = _read_in_blocks(spark, path, len(names), check_headers=several_files)
-    elif multi_line:
-        reports = _without_carriage_returns(reports)
-    return reports.toDF(*names)
+    return (_without_carriage_returns(reports) if multi_line else reports).toDF(*names)
 
 
 def _header_name(cell: str) -> str:
@@ -66,19 +55,3 @@ def _without_carriage_returns(records: DataFrame) -> DataFrame:
         for field, last in zip(fields, is_last, strict=True)
     ]
     return records.where(~(is_last[0] & fields[0].eqNullSafe("\r"))).select(*trimmed)
-
-
-def _has_file_to_share(spark: SparkSession, path: str, one_task_bytes: int) -> bool:
-    large = file_sizes(spark, path).where(F.col("bytes") > one_task_bytes)
-    return not large.where(~F.col("file").rlike(_UNSPLITTABLE)).isEmpty()
-
-
-def _read_in_blocks(spark: SparkSession, path: str, width: int, check_headers: bool) -> DataFrame:
-    """The first ``width`` fields of the records after each file's header, with one task per block of a file."""
-    records = read_records(spark, path)
-    if check_headers:
-        headers = records.where("record_number = 1").select(split_fields(F.lower("record"))).distinct().take(2)
-        if len(headers) > 1:
-            raise ValueError(f"The files in {path} differ in their header: {headers[0][0]} and {headers[1][0]}")
-    parsed = records.where("record_number > 1").select(computed_once(split_fields(F.col("record"))).alias("fields"))
-    return parsed.select(*(F.nullif(F.get("fields", position), F.lit("")) for position in range(width)))

@@ -5,41 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycast.operators.grouping import broadcast_if_small
-from tallycast.operators.uploads import EARLIER_RECORDS
 from tallycast.schemas import small_table
-from tallycast.sources.csv_files import all_files, file_sizes, read_records
+from tallycast.sources import files
 
-# The largest file that becomes a single row.
-WHOLE_FILE_BYTES = 64 << 20
+MAX_UPLOAD_BYTES = 256 << 20
 
-_RECORDS_PER_PIECE = 1000
+_COMPRESSED = r"(?i)\.(gz|bz2|deflate|lz4|snappy|zip|zst|zstd)$"
 
 
-def read_uploads(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Rows of ``file_id`` (the path), ``file_name`` and ``csv_text``. Large files come in many headed pieces."""
+def read_uploads(spark: SparkSession, folder: str, max_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """One row per file, those in subfolders included: its path as ``file_id``, its ``file_name`` and its ``csv_text``.
+
+    A task holds a file whole. So a file above ``max_bytes``, or a compressed one, whose size is unknown, raises
+    ``ValueError`` before anything is read. Spark does not read a file or subfolder whose name begins with ``_`` or
+    a dot; it gets a row without text, so that it is reported as skipped.
+    """
     folder = str(folder)
-    sizes, texts = file_sizes(spark, folder), all_files(spark).text(folder, wholetext=True)
-    uploads = texts.where(F.col("_metadata.file_size") <= whole_file_bytes).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("csv_text")
-    )
-    # Spark lists files of zero bytes but gives them no row, and they should be reported as empty.
-    listed = small_table(spark, ((uri.replace(":///", ":/", 1),) for uri in texts.inputFiles()), "file string")
-    uploads = uploads.unionByName(listed.join(sizes, "file", "left_anti").withColumn("csv_text", F.lit("")))
-    if not sizes.where(F.col("bytes") > whole_file_bytes).isEmpty():
-        pieces = _headed_pieces(read_records(spark, folder, whole_file_bytes))
-        uploads = uploads.withColumn(EARLIER_RECORDS, F.lit(0)).unionByName(pieces)
-    file_name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    return uploads.withColumn("file_name", file_name).withColumnRenamed("file", "file_id")
-
-
-def _headed_pieces(records: DataFrame) -> DataFrame:
-    """CSV texts of ``_RECORDS_PER_PIECE`` records under their file's header. A file without records gets one too."""
-    number = F.col("record_number")
-    headers = records.where(number == 1).select("file", F.col("record").alias("header"))
-    earlier = F.floor(F.greatest(number - 2, F.lit(0)) / _RECORDS_PER_PIECE) * _RECORDS_PER_PIECE
-    in_order = F.sort_array(F.collect_list(F.when(number > 1, F.struct(number, "record"))))["record"]
-    pieces = records.groupBy("file", earlier.alias(EARLIER_RECORDS)).agg(in_order.alias("records"))
-    return pieces.join(broadcast_if_small(headers), "file").select(
-        "file", EARLIER_RECORDS, F.concat_ws("\r\n", "header", "records").alias("csv_text")
-    )
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    if unfit := listing.where((F.col("length") > max_bytes) | F.col("path").rlike(_COMPRESSED)).select("path").first():
+        raise ValueError(f"{unfit.path} is compressed or above {max_bytes} bytes; split it, or use read_csv_log")
+
+    uploads = listing.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"))
+    # Spark lists files of zero bytes but gives them no row.
+    empty = files.input_paths(listing).join(listing.select("path"), "path", "anti").withColumn("csv_text", F.lit(""))
+    hidden = small_table(spark, ((path, None) for path in files.hidden(spark, folder)), "path string, csv_text string")
+    everything = uploads.union(empty).union(hidden)
+    return everything.selectExpr("path AS file_id", "substring_index(path, '/', -1) AS file_name", "csv_text")

@@ -12,7 +12,7 @@ from tallycast.incremental.panel import StoredPanel
 from tallycast.incremental.tables import BatchTable
 from tallycast.operators.cleaning import rejected_reports
 from tallycast.operators.panel import COUNTS, QUARTER_COUNTS
-from tallycast.operators.uploads import skipped_input, uploaded_reports
+from tallycast.operators.uploads import parse_uploads, skipped_input, uploaded_reports
 from tallycast.schemas import DELIVERY_COLUMNS
 from tallycast.settings import INCIDENT_LOG, LogLayout
 from tallycast.streaming.job import StreamJob
@@ -73,11 +73,11 @@ class UploadStream(StreamJob):
         self.skipped = BatchTable(spark, f"{folder}/skipped")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(uploaded_reports(batch)) as reports:
+        with cached(parse_uploads(batch)) as parsed:
             run_concurrently(
                 batch.sparkSession,
-                lambda: self.skipped.append(skipped_input(batch), batch_id),
-                lambda: self.log.merge(reports),
+                lambda: self.skipped.append(skipped_input(parsed), batch_id),
+                lambda: self.log.merge(uploaded_reports(parsed)),
             )
 
     def result(self) -> DataFrame:

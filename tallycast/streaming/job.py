@@ -7,6 +7,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycast.errors import TableNotStartedError
+from tallycast.schemas import small_table
+
 
 class StreamJob(ABC):
     """A stream that maintains stored tables under ``folder``.
@@ -46,10 +49,15 @@ class StreamJob(ABC):
         )
 
     def run(self, stream: DataFrame) -> DataFrame:
-        """Process all input so far and return the ``result``."""
+        """Process all input so far and return the ``result``, which before any input is empty or as seeded."""
         query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result()
+        try:
+            return self.result()
+        except TableNotStartedError:
+            # Spark numbers its batches from 0, so this one takes the place of none.
+            self.process(self.prepare(small_table(stream.sparkSession, [], stream.schema.toDDL())), -1)
+            return self.result()

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycast.functions.columns import column_named
+
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -59,12 +61,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def store(table: DataFrame, name: str) -> DataFrame:
+def store(table: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that each reader fetches only the columns and rows that it needs."""
     spark = table.sparkSession
     folder = scratch_folder(spark, name)
-    table.write.parquet(folder, compression="zstd")
-    return spark.read.schema(table.schema).parquet(folder)
+    table.write.partitionBy(*partition_by).parquet(folder, compression="zstd")
+    return spark.read.schema(table.schema).parquet(folder).select(*map(column_named, table.columns))
 
 
 @contextmanager

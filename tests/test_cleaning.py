@@ -58,7 +58,7 @@ def test_csv_quoting_line_breaks_and_byte_order_mark(csv_log):
     assert rows_of(incidents, "location_name", "note") == [(' A "x", y', "one\ntwo\\"), ("B", "Unknown")]
 
 
-@pytest.mark.parametrize("options", [{}, {"multi_line": False}, {"one_task_bytes": 0}])
+@pytest.mark.parametrize("options", [{}, {"multi_line": False}])
 def test_line_ends_may_be_mixed_and_columns_unnamed(csv_log, options):
     for first, second in (("\n", "\r\n"), ("\r\n", "\n")):
         text = f',g_date,location_name,{first}0,2024/1/1,A,{second}{second}1,2024/1/2,B{second}2,,"C","x"{first}'
@@ -83,6 +83,29 @@ def test_extra_columns_pass_through_and_tell_reports_apart(csv_log):
     assert sorted(row["ref._`no`"] for row in incidents.collect()) == ["1", "2"]
 
 
+def test_extra_columns_with_the_names_of_derived_ones_are_kept(csv_log):
+    reports = csv_log("g_date,location_name,quarter,extra_quarter,reason\n2024/5/1,A,Old Town,x,ice\n,A,,,fog\n")
+    columns = ("quarter", "extra_extra_quarter", "extra_quarter", "reason")
+    assert rows_of(clean_incidents(reports), *columns) == [(2, "Old Town", "x", "ice")]
+    assert rows_of(rejected_reports(reports), "reason", "extra_reason") == [("missing_date", "fog")]
+
+
+@pytest.mark.parametrize(
+    ("records", "locations"),
+    [
+        ('1,"A" \n', ["A"]),
+        ('1,"A\r"\n1,A\n', ["A", "A"]),
+        ("1,A,surplus\n", ["A"]),
+        ('1,"5 inch\n2,B\n3,C', ["5 inch\n2,B\n3,C"]),
+    ],
+)
+def test_faulty_records_read_alike_however_large_the_file_is(csv_log, session_settings, records, locations):
+    # The faults are made up for the test.
+    for split_bytes in (8, 1 << 20):
+        with session_settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert [row.location_name for row in csv_log(f"g_date,location_name\n{records}").collect()] == locations
+
+
 def test_counting_tells_apart_the_same_reports_as_cleaning(spark):
     cells = [("ab", "c", 1, None), ("a", "bc", 1, None), ("a", "bc", None, 1), ("a", "bc", None, 1), ("a", "bc", 1, 1)]
     schema = "g_date string, location_name string, first string, second string, month int, size int"

@@ -54,6 +54,16 @@ def test_a_rerun_replaces_the_outputs_and_another_year_is_only_a_label(spark, aw
     assert not (tmp_path / "model").exists()
 
 
+def test_a_run_that_saves_no_model_marks_the_earlier_one_as_stale(spark, awkward_dir, tmp_path, caplog):
+    settings = replace(QUICK, boosting=BoostingSettings(trees=1), forest=ForestSettings(trees=1, max_depth=2))
+    first, second = (
+        run_forecast(spark, f"{awkward_dir}/incidents.parquet", tmp_path, replace(settings, save_model=save)).report
+        for save in (True, False)
+    )
+    assert CountModel.load(spark, tmp_path / "model").id == first["model_id"] != second["model_id"]
+    assert f"is stale: the outputs beside it are those of {second['model_id']}" in caplog.text
+
+
 @pytest.mark.parametrize("candidates", ["next-year", "past-only"])
 def test_features_that_forecast_rows_have_keep_the_forecast_near_the_latest_year(spark, sample_dir, candidates):
     settings = replace(QUICK, candidates=command_line.CANDIDATE_SETS[candidates], save_model=False)

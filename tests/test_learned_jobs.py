@@ -5,11 +5,14 @@ are a tenth of the standard size and learn ten times as fast, which reaches the
 """
 
 import json
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from tallycast.errors import ModelNotFoundError, NotEnoughHistoryError
+from tallycast.incremental.models import Contestant, ModelService
+from tallycast.incremental.tables import BatchTable
 from tallycast.learning.intervals import forecast_with_ranges
 from tallycast.learning.model import CountModel
 from tallycast.operators.catalogue import ALL_FEATURES, DEFAULT_FEATURES
@@ -17,7 +20,7 @@ from tallycast.operators.evaluation import METRICS
 from tallycast.plans import features_sql, forecasting, sites, sites_sql, streams, training, updates_sql
 from tallycast.plans.evaluation_sql import BASELINE_METRICS
 from tallycast.plans.features import future_features
-from tallycast.plans.inputs import load_count_panel
+from tallycast.plans.inputs import load_count_panel, load_features
 from tallycast.settings import BoostingSettings, ForestSettings
 from tallycast.sources.exports import read_ranked_csv
 from tallycast.sources.tables import read_table
@@ -100,6 +103,47 @@ def test_forecasting_from_a_folder_without_a_model_fails(spark, tiny_dir, tmp_pa
         forecasting.forecast_and_export(spark, tiny_dir, model_dir=tmp_path)
 
 
+def test_selection_and_training_share_another_target(spark, sample_dir, tmp_path, years, latest):
+    options = {"count": 8, "forest": SMALL_FOREST, "boosting": FEW_TREES, "model_dir": tmp_path}
+    rows = training.select_and_train_for_target(spark, sample_dir, **options).orderBy("feature_rank").toPandas()
+    model = CountModel.load(spark, tmp_path)
+    assert set(rows.feature) == set(ALL_FEATURES) - {"collision_count"}
+    assert (model.target, list(model.features)) == ("collision_count", list(rows.feature[rows.selected]))
+    assert list(rows.model_importance.notna()) == list(rows.selected) == [True] * 8 + [False] * 57
+    assert rows.model_importance.sum() == pytest.approx(1)
+    held_out = f"SELECT collision_count FROM ({features_sql.DENSE_PANEL}) WHERE year = {years[-1]}"
+    actual, figures = np.array(sql_rows(held_out, sample_dir)), rows.iloc[0]
+    assert (figures.train_rows, figures.test_rows) == ((len(years) - 2) * len(latest), len(latest))
+    assert figures.test_mae < figures.baseline_mae == pytest.approx(np.abs(actual - actual.mean()).mean())
+    assert figures.test_r2 > 0.7
+
+
+def test_a_better_model_is_promoted_and_a_worse_one_is_not(spark, sample_dir, tmp_path, latest):
+    def contest(boosting):
+        rows = training.retrain_and_promote(spark, sample_dir, boosting=boosting, output_dir=tmp_path).toPandas()
+        old, new = ((rows[name] - rows.incident_count).abs().mean() for name in ("incumbent_count", "challenger_count"))
+        assert dict(zip(rows.location_name, rows.incident_count, strict=True)) == latest
+        assert set(rows.promoted) == {new < old}
+        assert list(rows.serving_count) == list(rows.challenger_count if new < old else rows.incumbent_count)
+        decision = ModelService(spark, tmp_path).decisions().orderBy("table_batch", ascending=False).first()
+        assert (decision.incumbent_mae, decision.challenger_mae) == pytest.approx((old, new))
+        return decision.promoted
+
+    stump = BoostingSettings(trees=1)
+    assert [contest(boosting) for boosting in (stump, FEW_TREES, stump)][1:] == [True, False]
+
+
+def test_a_tie_or_a_stop_leaves_the_incumbent_in_service(spark, tiny_dir, tmp_path, monkeypatch):
+    table = load_features(spark, tiny_dir)
+    old, new = (table.fit(["cv"], BoostingSettings(trees=1)) for _ in range(2))
+    ModelService(spark, tmp_path).install(old)
+    assert not ModelService(spark, tmp_path).settle(2025, Contestant(old, 2.0, 3.0), Contestant(new, 2.0, 2.5))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "append", Mock(side_effect=InterruptedError))
+        ModelService(spark, tmp_path).settle(2025, Contestant(old, 2.0, 3.0), Contestant(new, 1.0, 2.5))
+    assert ModelService(spark, tmp_path).serving().id == old.id
+
+
 def test_importances_cover_all_features(spark, sample_dir):
     rows = training.model_feature_importance(spark, sample_dir, boosting=FEW_TREES).orderBy("feature_rank").toPandas()
     assert set(rows.feature) == set(DEFAULT_FEATURES)
@@ -197,7 +241,13 @@ def test_forecasts_for_later_years_build_on_the_first(spark, sample_dir, counts,
 def test_ranges_made_a_year_ago_hold_as_often_as_they_promise(spark, sample_dir, years, latest):
     ranges = forecast_with_ranges(load_count_panel(spark, sample_dir).before(years[-1]), 0.8, FEW_TREES).toPandas()
     assert set(ranges.year) == {years[-1]}
-    assert 0.75 < ranges.location_name.map(latest).between(ranges.lower_count, ranges.upper_count).mean() < 0.93
+    ranges["actual"] = ranges.location_name.map(latest)
+    ranges["holds"] = ranges.actual.between(ranges.lower_count, ranges.upper_count)
+    ranges["width"] = (ranges.upper_count - ranges.lower_count) / ranges.predicted_count.clip(lower=1)
+    assert 0.75 < ranges.holds.mean() < 0.93
+    busy = ranges[ranges.predicted_count >= 20]
+    assert busy.holds.mean() > 0.7 and busy.width.median() < 1
+    assert ranges.nlargest(1, "actual").holds.all()
 
 
 def test_ranges_enclose_the_past_only_forecast(spark, awkward_dir):
@@ -228,6 +278,11 @@ def test_distance_and_fleet_size_matter_most_at_sites(spark, sample_dir):
     assert (ranking.count(), ranking.where("selected").count()) == (9, 4)
 
 
+def test_site_features_can_be_selected_for_another_target(spark, tiny_dir):
+    ranking = sites.select_site_features(spark, tiny_dir, target="fleet_size", count=1, forest=SMALL_FOREST)
+    assert (ranking.count(), rows_of(ranking.where("selected"), "feature")) == (8, [("vehicle_km",)])
+
+
 def test_the_site_model_predicts_its_test_year(spark, sample_dir, tmp_path):
     rows = sites.train_site_model(spark, sample_dir, boosting=FEW_TREES, model_dir=tmp_path).toPandas()
     ids = dict(sql_rows(f"SELECT split, list(return_id) FROM ({sites_sql.SPLIT_AT_2024}) GROUP BY 1", sample_dir))
@@ -271,6 +326,7 @@ def test_a_later_run_scores_other_returns_without_training(spark, tiny_dir, awkw
         (training.train_count_model, 3),
         (training.rolling_backtest, 3),
         (training.hyperparameter_search, 4),
+        (training.retrain_and_promote, 4),
         (training.build_and_select_features, 2),
         (forecasting.past_only_forecast, 2),
         (forecasting.forecast_intervals, 3),

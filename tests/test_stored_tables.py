@@ -3,11 +3,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallycast.functions.hashing import FINGERPRINT
+from tallycast.incremental.fingerprints import FingerprintIndex
 from tallycast.incremental.log import IncidentLedger, IncidentLog
 from tallycast.incremental.revisions import CurrentForecasts
 from tallycast.incremental.tables import BatchTable, KeyedTable
+from tallycast.operators.audits import row_accounting
+from tallycast.operators.panel import count_incidents
 from tallycast.plans import published_sql, updates, updates_sql
 from tallycast.schemas import REPORT_SCHEMA, SCHEMAS, small_table
+from tallycast.sources import files
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.helpers import assert_matches_sql, assert_same_rows, report, rows_of, sql_rows
 
@@ -69,6 +74,48 @@ def test_reports_with_other_columns_or_types_are_refused(spark, tmp_path, log_ty
             log.merge(changed)
 
 
+@pytest.mark.parametrize("log_type", [IncidentLog, IncidentLedger])
+def test_reports_written_to_share_a_quick_hash_are_two_incidents(spark, tmp_path, log_type):
+    # Made up for the test: these two texts are built to collide under XXH64.
+    texts = ["   ~~~~ " + "x" * 24 + "    ~ ~~" + "x" * 24, '4"i^"SK!' + "x" * 24 + "    80>g" + "x" * 24]
+    first, second = (small_table(spark, [report("2024/1/1", "A", description=text)], REPORT_SCHEMA) for text in texts)
+    assert row_accounting(first.union(second)).first().rows_kept == 2
+    assert rows_of(count_incidents(first.union(second), ["year"])) == [(2024, 2)]
+    log = log_type(spark, tmp_path)
+    log.seed(first)
+    assert log.merge(second).inserted == 1
+
+
+def test_a_log_with_fingerprints_of_another_kind_is_refused(spark, tmp_path):
+    reports = small_table(spark, [report("2020/1/5", "A")], REPORT_SCHEMA)
+    IncidentLog(spark, tmp_path).seed(reports)
+    schema_file = f"{tmp_path}/_schema.json"
+    files.write_text(spark, schema_file, files.read_text(spark, schema_file).replace(FINGERPRINT, "_fingerprint_low"))
+    with pytest.raises(ValueError, match="_fingerprint_low"):
+        IncidentLog(spark, tmp_path).merge(reports)
+
+
+def test_a_logs_own_origin_is_kept(spark, tmp_path):
+    log = IncidentLog(spark, tmp_path)
+    log.seed(small_table(spark, [("2020/1/5", "A", "Hamburg")], "g_date string, location_name string, origin string"))
+    assert rows_of(log.read(), "origin", "extra_origin") == [("log", "Hamburg")]
+
+
+def test_after_many_batches_all_fingerprints_are_found_in_few_folders(spark, tmp_path, monkeypatch):
+    def reopened():
+        log = BatchTable(spark, tmp_path / "log")
+        return log, FingerprintIndex(spark, tmp_path / "index", log, "day", fan_in=3)
+
+    for batch in range(22):
+        log, index = reopened()
+        log.append(spark.sql(f"SELECT 2024 AS year, DATE '2024-01-01' AS day, {batch} AS {FINGERPRINT}"), batch)
+        index.catch_up()
+    listed, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *arguments: listed.extend(found := find(*arguments)) or found)
+    assert rows_of(reopened()[1].read(), FINGERPRINT) == [(batch,) for batch in range(22)]
+    assert len(listed) == 5
+
+
 def test_a_ledger_tells_descriptions_apart_without_storing_them(spark, tmp_path):
     ledger = IncidentLedger(spark, tmp_path)
     ledger.seed(small_table(spark, [report("2020/1/5", "A", description=text) for text in "xyx"], REPORT_SCHEMA))

@@ -13,7 +13,7 @@ from tallycast.incremental.tables import BatchTable, KeyedTable
 from tallycast.learning.forecasting import FeatureTable
 from tallycast.operators.cleaning import clean_incidents, rejected_reports
 from tallycast.operators.panel import Panel, roll_up
-from tallycast.operators.uploads import skipped_input
+from tallycast.operators.uploads import parse_uploads, skipped_input
 from tallycast.plans import streams_sql
 from tallycast.plans.streams import stream_error_metrics
 from tallycast.plans.uploads import RETURNED_COLUMNS
@@ -80,7 +80,7 @@ def test_uploads_are_loaded_exactly_once(spark, data_dir, arriving, tmp_path):
     job = run_with_a_stop(lambda: UploadStream(spark, tmp_path / "job"), arriving("incident_files"))
     texts = [text for (text,) in sql_rows("SELECT csv_text FROM incident_files", data_dir)]
     assert_same_rows(rows_of(job.result(), *RETURNED_COLUMNS), brute_force.ingest(texts))
-    skipped = skipped_input(read_table(spark, data_dir, "incident_files"))
+    skipped = skipped_input(parse_uploads(read_table(spark, data_dir, "incident_files")))
     assert rows_of(job.skipped.read(), *skipped.columns) == rows_of(skipped)
 
 
@@ -168,3 +168,29 @@ def test_a_job_run_again_takes_in_only_new_files(spark, tmp_path):
         add_file(tmp_path, "holdout_scores", arrived)
         metrics = stream_error_metrics(spark, tmp_path, output_dir=tmp_path / "job")
         assert_matches_sql(metrics, streams_sql.RUNNING_ERRORS, tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "sql"),
+    [
+        pytest.param(ReportStream, "incident_feed", streams_sql.CLEAN_FEED, id="reports"),
+        pytest.param(PanelStream, "incidents", streams_sql.LOCATION_YEAR_COUNTS, id="panel"),
+        pytest.param(FeedMonitor, "incident_feed", streams_sql.DAILY_FEED_FIGURES, id="feed"),
+        pytest.param(ErrorMonitor, "holdout_scores", streams_sql.RUNNING_ERRORS, id="errors"),
+    ],
+)
+def test_a_stream_may_start_before_its_first_file(spark, tmp_path, job_type, table, sql):
+    def run():
+        return job_type(spark, tmp_path / "job").run(stream_table(spark, tmp_path, table))
+
+    (tmp_path / f"{table}.parquet").mkdir()
+    assert run().collect() == []
+    add_file(tmp_path, table, AWKWARD_TABLES[table])
+    assert_matches_sql(run(), sql, tmp_path)
+
+
+def test_before_the_first_file_the_live_forecast_is_that_of_the_log(spark, tmp_path):
+    add_file(tmp_path, "incidents", [report("2024/1/1", "A")])
+    (tmp_path / "incident_feed.parquet").mkdir()
+    job = ForecastStream(spark, tmp_path / "job", read_table(spark, tmp_path, "incidents"), rule_of_thumb())
+    assert rows_of(job.run(stream_table(spark, tmp_path, "incident_feed")), "location_name", "year") == [("A", 2025)]

@@ -5,14 +5,14 @@ from urllib.parse import urlparse
 import pytest
 
 from tallycast.concurrency import map_concurrently
-from tallycast.workspace import materialize, output_folder, shared_folder
+from tallycast.workspace import CHECKPOINT_SETTING, OUTPUT_SETTING, materialize, output_folder, shared_folder
 from tests.helpers import rows_of
 
 
-def session_on(master, checkpoint_setting):
+def session_on(master, checkpoint_setting, output_setting=None):
     """A made-up session that has not checkpointed yet."""
     session = Mock()
-    session.conf.get.return_value = checkpoint_setting
+    session.conf = {CHECKPOINT_SETTING: checkpoint_setting, OUTPUT_SETTING: output_setting}
     session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     return session
@@ -26,6 +26,13 @@ def test_the_configured_folder_holds_checkpoints_and_a_new_output_folder_per_run
     session.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared")
 
 
+def test_outputs_go_apart_from_checkpoints_or_else_a_warning_says_that_they_expire(caplog):
+    assert output_folder(session_on("yarn", "hdfs:///shared", "hdfs:///kept"), "job").startswith("hdfs:///kept/job-")
+    assert "expire" not in caplog.text
+    output_folder(session_on("yarn", "hdfs:///shared"), "job")
+    assert "expire" in caplog.text
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
