@@ -10,7 +10,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -51,11 +51,11 @@ JOB_MODULES = (
 SHOWN_ROWS = 20
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of ``JOB_MODULES`` that take a session and a data folder, by name."""
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """The public functions of ``modules`` that take a session and a data folder, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,11 +64,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser("tallycast-job", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data-dir", required=True, help="folder with one NAME.parquet per table")
@@ -77,14 +77,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that ``arguments`` name, and write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, data_dir, result_dir = (options.pop(key) for key in ("job", "data_dir", "result_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallycast").setLevel(logging.INFO)
 
-    result = all_jobs()[name](build_session(), data_dir, **options)
+    result = all_jobs(modules)[name](build_session(), data_dir, **options)
     if result_dir:
         write_tables(result_dir, **{f"{name}.parquet": result})
     else:

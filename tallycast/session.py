@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A job's plans hold several hundred generated classes, and Spark keeps only 100 for the next by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,5 +25,7 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", local_memory)
+            # With one session in one process, a class loader per session only slows the compiling of plans.
+            .config("spark.sql.artifact.isolation.enabled", False)
         )
     return builder.getOrCreate()
