@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.chat import rotate_perspectives
 from tallycast.llm.decontamination import find_leaks
-from tallycast.llm.encoding import Vocabulary
 from tallycast.llm.identifiers import KINDS
+from tallycast.llm.inputs import load_vocabulary, read_documents
 from tallycast.llm.language import LanguageFilters
 from tallycast.llm.packing import pack_documents
 from tallycast.llm.repeats import remove_repeats
@@ -129,14 +126,3 @@ def packing_report(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return pack_documents(documents, vocabulary, end_id=1).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
     )
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. One with fewer splits than there are cores is spread out, since text is slow work."""
-    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
-
-
-def load_vocabulary(spark: SparkSession, name: str, tokenizer_dir: str | None = None) -> Vocabulary:
-    """The tokenizer file ``name`` in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.load(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))

@@ -63,15 +63,16 @@ def pack_documents(
     A piece has its ``doc_id`` and ``source``, its ``start`` and ``length`` among the document's ``doc_tokens``, its
     ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit integers. Every sequence
     but the last is full. When a source runs out, the others go on in their relative proportions. Documents queue up
-    in the order of a hash of their id, ties by their tokens, so the result does not depend on the partitioning.
+    in the order of a hash of their id and text, so the result does not depend on the partitioning.
 
     A null or empty text is just the end id, and a long one runs through many sequences. Rows with a null or repeated
     id are each packed. Other columns are ignored, and an empty table gives no pieces.
     """
     require_columns(documents, ["doc_id", "text", "source"], "table of documents")
     texts = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text_of().alias("text"))
-    encode = partial(_encode, vocabulary, end_id)
-    encoded = store(map_batches(texts, encode, "doc_id long, source string, tokens long, ids binary"), "token-ids")
+    texts = texts.withColumn("place", F.xxhash64("doc_id", "text"))
+    schema = "doc_id long, source string, place long, tokens long, ids binary"
+    encoded = store(map_batches(texts, partial(_encode, vocabulary, end_id), schema), "token-ids")
 
     sources, totals = _queues(encoded, mixture)
     if not totals.any():
@@ -101,7 +102,7 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
 def _encode(vocabulary: Vocabulary, end_id: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text"):
         ids, offsets = vocabulary.encoder().encode(batch["text"], end_id)
-        yield batch["doc_id"], batch["source"], np.diff(offsets), binary_array(ids, offsets)
+        yield batch["doc_id"], batch["source"], batch["place"], np.diff(offsets), binary_array(ids, offsets)
 
 
 def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str], np.ndarray]:
@@ -116,8 +117,7 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str], np.ndarray
 def _with_tokens_ahead(documents: DataFrame, total_tokens: int) -> DataFrame:
     """Add the tokens ``ahead`` of each document in its queue, summing each stretch of hash values on its own."""
     stretches = max(shuffle_partitions(documents.sparkSession), total_tokens // _TOKENS_PER_STRETCH)
-    placed = documents.withColumn("place", F.xxhash64("doc_id"))
-    placed = placed.withColumn("stretch", F.shiftright("place", 64 - stretches.bit_length()))
+    placed = documents.withColumn("stretch", F.shiftright("place", 64 - stretches.bit_length()))
 
     def tokens_before(order: WindowSpec) -> Column:
         return F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")

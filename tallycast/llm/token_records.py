@@ -53,16 +53,18 @@ def write_records(
     Tasks write files of about ``file_bytes`` through PyArrow, which must be able to reach the folder.
 
     A null or empty text is just the end id, and a text of any length is one record. Null ids come last, and rows
-    with the same id are ordered by text. Other columns are ignored, and an empty table gives an empty manifest.
+    with the same id are ordered by a hash of their text. Other columns are ignored, and an empty table gives an
+    empty manifest.
     """
     spark = documents.sparkSession
     folder = qualified(spark, folder)
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} holds token records already")
-    by_id = F.asc_nulls_last("doc_id")
-    texts = id_and_text(documents).repartitionByRange(shuffle_partitions(spark), by_id)
+    # Equal rows are interchangeable, so even they can be spread over tasks by where they were read.
+    texts = id_and_text(documents).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = F.asc_nulls_last("doc_id"), "tie", "origin"
     files = map_batches(
-        texts.sortWithinPartitions(by_id, "text"),
+        texts.repartitionByRange(shuffle_partitions(spark), *order).sortWithinPartitions(*order),
         partial(_write_files, folder, vocabulary, end_id, file_bytes),
         "name string, records long, tokens long",
     )

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tallycast.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, load_vocabulary
+from tallycast.llm.inputs import load_vocabulary
+from tallycast.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 
 
 @pytest.fixture(scope="session")

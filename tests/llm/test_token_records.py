@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from xxhash import xxh64_intdigest
 
 from tallycast.llm import jobs
 from tallycast.llm.token_records import CorruptRecordError, frame, read_records, unframe, write_records
@@ -12,8 +13,11 @@ ROWS = [*((7 * number % 101 - 50, tricky_text(number, 3 * number)) for number in
 
 
 def expected_records(tokenizers, rows):
+    def order(row):
+        return row[0] is None, row[0], xxh64_intdigest((row[1] or "").encode(), 42) ^ 1 << 63
+
     start = 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=order):
         ids = [*tokenizers[jobs.BYTE_TOKENIZER].encode(text or "", add_special_tokens=False).ids, 2]
         yield doc_id, start, len(ids), np.array(ids, "<u4").tobytes()
         start += len(ids)
