@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.llm.decontamination import decontaminate
-from tallycast.llm.jobs import packing_report, read_documents
+from tallycast.llm.inputs import read_documents
+from tallycast.llm.jobs import packing_report
 from tallycast.llm.language import LanguageFilters, keep_recognised
 from tallycast.llm.sanitisation import sanitise
 from tallycast.llm.simhash import SimHashSettings, drop_near_duplicates
