@@ -35,7 +35,7 @@ def rotate_perspectives(
     ``turns`` has a ``conv_id``, a whole-number ``turn``, a speaker and a ``text``. A result row has
 
     - ``conv_id``, the ``part`` and ``piece`` of it, and the participant as ``perspective``;
-    - ``messages``, each with its ``role``, ``name`` and ``content``, and a ``mask`` that is true for the assistant's;
+    - ``messages``, each with its ``role``, ``name`` and ``content``, and the ``mask`` of the assistant's among them;
     - the rendered ``text``, and the ``loss_spans`` in it: each of the assistant's contents with its end marker, in
       code points from 0, the end exclusive.
 

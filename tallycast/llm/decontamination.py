@@ -98,9 +98,10 @@ def _leaks(documents: DataFrame, items: DataFrame, answer_column: str | None, se
     split = partial(_split_items, answer_column is not None)
     items = map_batches(items, split, "item_id long, words array<long>, question_words long").distinct()
     items = materialize(items.where("size(words) > 0").withColumn("item", F.monotonically_increasing_id()))
-    broadcast = documents.sparkSession.sparkContext.broadcast
-    passes = [map_batches(texts, partial(_search, broadcast(part), settings), _LEAKS) for part in _index(items, settings)]
-    return reduce(DataFrame.union, passes) if passes else documents.sparkSession.createDataFrame([], _LEAKS)
+    spark = documents.sparkSession
+    parts = map(spark.sparkContext.broadcast, _index(items, settings))
+    passes = [map_batches(texts, partial(_search, part, settings), _LEAKS) for part in parts]
+    return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], _LEAKS)
 
 
 def _words(texts: list[str]) -> Words:

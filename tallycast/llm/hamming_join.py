@@ -45,7 +45,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, shard_size: int)
     top = VantageTree.of(np.array(sample, np.int64).ravel().view(np.uint64), levels)
     deal = partial(_deal, top, -(-shards // (1 << levels)), max_distance)
     dealt = map_batches(points, deal, "shard long, visiting boolean, points array<long>")
-    dealt = dealt.repartition(shuffle_partitions(points.sparkSession), "shard").sortWithinPartitions("shard", "visiting")
+    # Which links a shard keeps depends on the order of its visitors, and a task that is run again must keep the same.
+    dealt = dealt.repartition(shuffle_partitions(points.sparkSession), "shard").sortWithinPartitions(*dealt.columns)
     return map_batches(dealt, partial(_link, max_distance), "one long, other long")
 
 

@@ -25,7 +25,7 @@ class Identifier(NamedTuple):
 
 
 class _Rule(NamedTuple):
-    """Only texts with the quickly found ``hint`` are searched for the ``pattern``. A match without a value is dropped."""
+    """Only texts with the cheap ``hint`` are searched for the ``pattern``. A match without a value is dropped."""
 
     hint: str
     pattern: regex.Pattern

@@ -24,6 +24,7 @@ from tallycast.llm.arrays import enumerate_items, portions
 from tallycast.llm.documents import text_of, unused_name
 from tallycast.llm.tasks import Batches, Columns, map_batches, ship_library, slices, summed
 from tallycast.llm.words import LETTERS, Words, hash_ranges
+from tallycast.schemas import small_table
 from tallycast.workspace import store
 
 UNDETERMINED = "und"
@@ -74,13 +75,12 @@ class LanguageFilters:
         counts = store(counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")), "language-grams")
 
         most = MAX_MODEL_BYTES // settings.slots * 8
-        totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "lang").take(most + 1)
+        totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+        totals = totals.orderBy(F.desc("total"), "lang").take(most + 1)
         if len(totals) > most:
             raise ValueError(f"Filters of {settings.slots} slots can be broadcast for at most {most} languages")
         numbered = [(number, *row) for number, row in enumerate(totals)]
-        languages = examples.sparkSession.createDataFrame(
-            pd.DataFrame(numbered, columns=["number", "lang", "total"]), "number int, lang string, total long"
-        )
+        languages = small_table(examples.sparkSession, numbered, "number int, lang string, total long")
         rates = counts.join(F.broadcast(languages), "lang").selectExpr("number", "gram", "count / total AS rate")
         masks = _masks(rates, len(totals), settings)
         fills = [np.count_nonzero(masks[number // 8] & (1 << number % 8)) / settings.slots for number, *_ in numbered]

@@ -16,7 +16,8 @@ def trained_on(view):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 0, "system", "Be brief"), (1, 1, "ana", "Hi 😀"), (1, 2, "bo", "Yo"), (1, 3, "cy", "?"), (1, 4, "bo", "!")]
+    said = [("system", "Be brief"), ("ana", "Hi 😀"), ("bo", "Yo"), ("cy", "?"), ("bo", "!")]
+    turns = [(1, number, *turn) for number, turn in enumerate(said)]
     views = {view.perspective: view for view in rotate_perspectives(table(spark, turns, TURNS)).collect()}
     assert {name: trained_on(view) for name, view in views.items()} == {"ana": ["Hi 😀"], "bo": ["Yo", "!"], "cy": ["?"]}
     assert views["bo"].mask == [False, False, True, False, True]

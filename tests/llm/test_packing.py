@@ -84,7 +84,8 @@ def test_odd_rows_lose_no_token(spark, vocabulary, ids_of, mixture):
         for token in enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
     ]
     encoded = [(doc_id, source, ids_of(text)) for doc_id, text, source in rows]
-    assert tally(packed) == tally((i, source, len(ids), *token) for i, source, ids in encoded for token in enumerate(ids))
+    expected = [(doc_id, source, len(ids), *token) for doc_id, source, ids in encoded for token in enumerate(ids)]
+    assert tally(packed) == tally(expected)
 
 
 @pytest.mark.parametrize(("words", "padding"), [(18, 13), (19, 0)])
