@@ -14,7 +14,7 @@ SEGMENTS_PER_LEVEL = 8
 
 
 class FingerprintIndex:
-    """Every ``fan_in`` log batches are compacted into a segment, every ``fan_in`` segments into a larger one, and so on.
+    """Every ``fan_in`` log batches are compacted into a segment, and every ``fan_in`` segments into a larger one.
 
     Segment ``n`` ends with batch ``n``, and covers as many batches as the largest power of ``fan_in`` that divides
     ``n``. So the folders to read, and the times that a fingerprint is rewritten, grow only with the logarithm of the

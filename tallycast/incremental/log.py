@@ -52,7 +52,7 @@ class IncidentLog:
     ):
         self.layout = layout
         self._table = BatchTable(spark, path, partition_by=["year"])
-        self._index = FingerprintIndex(spark, f"{path}/fingerprints", self._table, layout.date)
+        self._index = FingerprintIndex(spark, f"{path}/_fingerprints", self._table, layout.date)
         self._broadcast_reports = broadcast_reports
 
     @property

@@ -1,7 +1,7 @@
 """Parquet tables that grow in numbered batches and can be resumed after a stop.
 
 Every write goes to a new folder and counts only once Spark has marked it as finished. A write that
-was cut short is ignored, and nothing is ever changed or removed. A table has one writer at a time.
+was cut short is ignored, and no rows are ever changed or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -33,7 +33,8 @@ _MAX_LOOKUPS = 2 * SNAPSHOT_EVERY
 class BatchTable:
     """An append-only table. Appending the same batch number again changes nothing.
 
-    Each write first notes its number, so opening the table or reading its recent batches lists no older folder.
+    ``last_batch`` is the number of the latest finished batch, or -1. Each write first notes its number, so
+    opening the table or reading its recent batches lists no older folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -43,7 +44,7 @@ class BatchTable:
         self.last_batch = self._find_last_batch()
 
     def numbers(self, after: int = -1) -> list[int]:
-        """The numbers of the finished batches above ``after``. The last of them is ``last_batch``, or else that is -1."""
+        """The numbers of the finished batches above ``after``."""
         wanted = range(after + 1, self.last_batch + 1)
         if sum(batch not in self._folders for batch in wanted) > _MAX_LOOKUPS:
             self._folders = dict.fromkeys(wanted) | self._finished("*")

@@ -41,7 +41,7 @@ _DECOY_WEIGHT_EXPONENT = -30
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble with the bins that it splits between, seen without its marker feature and its constant first tree."""
+    """A fitted ensemble and its bins, seen without its marker feature and its constant first tree."""
 
     ensemble: GBTRegressionModel
     bins: Bins

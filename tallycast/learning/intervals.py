@@ -41,11 +41,11 @@ def with_ranges(forecast: DataFrame, errors: DataFrame, coverage: float) -> Data
     ends = F.least(predicted, "last_count"), F.greatest(predicted, "last_count")
     misses = ((predicted + F.col("residual") - end) / _spread(end) for end in ends)
     shifts = errors.agg(*map(F.percentile_approx, misses, (tail, 1 - tail))).first()
-    lower, upper = (end + shift * _spread(end) for end, shift in zip(ends, shifts, strict=True))
+    lower, upper = (F.rint(end + shift * _spread(end)).cast("long") for end, shift in zip(ends, shifts, strict=True))
     return forecast.withColumns(
         {
-            "lower_count": F.greatest(F.least(F.floor(lower), predicted), F.lit(0)),
-            "upper_count": F.greatest(F.ceil(upper), predicted),
+            "lower_count": F.greatest(F.least(lower, predicted), F.lit(0)),
+            "upper_count": F.greatest(upper, predicted),
         }
     )
 

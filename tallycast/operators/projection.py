@@ -18,7 +18,7 @@ _MID_YEAR = (6, 30)
 
 
 def project_to_year_end(reports: DataFrame, cutoff: date | None = None, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
-    """For each entity seen by ``cutoff``: that ``year``'s ``count_to_date``, ``projected_count`` and ``incident_count``.
+    """Per entity seen by ``cutoff``: that ``year``'s ``count_to_date``, ``projected_count`` and ``incident_count``.
 
     The cut-off is 30 June of the latest year unless given. The projection uses nothing after it. Earlier years tell
     what share of a year's incidents is still to come. That share is taken of a yearly level which blends this year's
@@ -28,8 +28,8 @@ def project_to_year_end(reports: DataFrame, cutoff: date | None = None, layout:
     month, day = (cutoff.month, cutoff.day) if cutoff else _MID_YEAR
     incidents = incident_facts(reports, [layout.entity, "year", "month", "day"], layout)
     is_early = 100 * F.col("month") + F.col("day") <= 100 * month + day
-    yearly = incidents.groupBy(layout.entity, "year").agg(F.count_if(is_early).alias("early"), F.count("*").alias("all"))
-    yearly = materialize(yearly)
+    counts = F.count_if(is_early).alias("early"), F.count("*").alias("all")
+    yearly = materialize(incidents.groupBy(layout.entity, "year").agg(*counts))
     totals = yearly.groupBy("year").agg(F.sum("early").alias("early"), F.sum("all").alias("all")).collect()
     cutoff = cutoff or date(max((row.year for row in totals), default=1), month, day)
     earlier = [row for row in totals if row.year < cutoff.year]

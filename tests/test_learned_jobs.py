@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from tallycast.errors import ModelNotFoundError, NotEnoughHistoryError
+from tallycast.functions.tiers import TIER_FLOORS
 from tallycast.incremental.models import Contestant, ModelService
 from tallycast.incremental.tables import BatchTable
 from tallycast.learning.intervals import forecast_with_ranges
@@ -238,16 +239,19 @@ def test_forecasts_for_later_years_build_on_the_first(spark, sample_dir, counts,
     assert [series[location][len(years)] for location in first.location_name] == list(first.predicted_count)
 
 
-def test_ranges_made_a_year_ago_hold_as_often_as_they_promise(spark, sample_dir, years, latest):
-    ranges = forecast_with_ranges(load_count_panel(spark, sample_dir).before(years[-1]), 0.8, FEW_TREES).toPandas()
-    assert set(ranges.year) == {years[-1]}
-    ranges["actual"] = ranges.location_name.map(latest)
-    ranges["holds"] = ranges.actual.between(ranges.lower_count, ranges.upper_count)
+def test_ranges_made_a_year_ago_hold_as_often_as_they_promise_in_every_tier(spark, large_dir):
+    """Only the large tables have enough locations in the upper tiers to tell."""
+    panel = load_count_panel(spark, large_dir)
+    ranges = forecast_with_ranges(panel.before(panel.latest_year), 0.8, FEW_TREES).toPandas()
+    ranges = ranges.merge(panel.observed.toPandas(), how="left").fillna(0)
+    ranges["holds"] = ranges.incident_count.between(ranges.lower_count, ranges.upper_count)
     ranges["width"] = (ranges.upper_count - ranges.lower_count) / ranges.predicted_count.clip(lower=1)
+    tiers = ranges.groupby(np.digitize(ranges.predicted_count, TIER_FLOORS)).agg({"holds": "mean", "width": "median"})
+    assert set(ranges.year) == {panel.latest_year}
     assert 0.75 < ranges.holds.mean() < 0.93
-    busy = ranges[ranges.predicted_count >= 20]
-    assert busy.holds.mean() > 0.7 and busy.width.median() < 1
-    assert ranges.nlargest(1, "actual").holds.all()
+    assert len(tiers) == 5 and (tiers.holds > 0.7).all(), tiers
+    assert ranges.width[ranges.predicted_count >= 20].median() < 1, tiers
+    assert ranges.nlargest(5, "incident_count").holds.all()
 
 
 def test_ranges_enclose_the_past_only_forecast(spark, awkward_dir):

@@ -1,4 +1,5 @@
 import random
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,14 @@ def test_after_many_batches_all_fingerprints_are_found_in_few_folders(spark, tmp
     assert len(listed) == 5
 
 
+def test_reports_are_still_known_after_their_fingerprints_were_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FingerprintIndex, "__init__", partialmethod(FingerprintIndex.__init__, fan_in=2))
+    reports = [report(f"{2016 + number}/1/1", "A") for number in range(6)]
+    for offered in range(1, 7):
+        counts = IncidentLedger(spark, tmp_path).merge(small_table(spark, reports[:offered], REPORT_SCHEMA))
+        assert counts == (0, offered - 1, 1)
+
+
 def test_a_ledger_tells_descriptions_apart_without_storing_them(spark, tmp_path):
     ledger = IncidentLedger(spark, tmp_path)
     ledger.seed(small_table(spark, [report("2020/1/5", "A", description=text) for text in "xyx"], REPORT_SCHEMA))
