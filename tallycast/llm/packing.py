@@ -28,6 +28,8 @@ _PIECES = (
     "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
 _TOKENS_PER_STRETCH = 1 << 26
+# Stretches are dealt to tasks by hash, so it takes many per task for a large source to be spread evenly.
+_STRETCHES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,8 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str], np.ndarray
 
 def _with_tokens_ahead(documents: DataFrame, total_tokens: int) -> DataFrame:
     """Add the tokens ``ahead`` of each document in its queue, summing each stretch of hash values on its own."""
-    stretches = max(shuffle_partitions(documents.sparkSession), total_tokens // _TOKENS_PER_STRETCH)
+    tasks = shuffle_partitions(documents.sparkSession)
+    stretches = max(tasks * _STRETCHES_PER_TASK, total_tokens // _TOKENS_PER_STRETCH)
     placed = documents.withColumn("stretch", F.shiftright("place", 64 - stretches.bit_length()))
 
     def tokens_before(order: WindowSpec) -> Column:
