@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallycast.functions.hashing import FINGERPRINT
-from tallycast.incremental.fingerprints import FingerprintIndex
+from tallycast.incremental.fingerprints import SEGMENTS_PER_LEVEL, FingerprintIndex
 from tallycast.incremental.log import IncidentLedger, IncidentLog
 from tallycast.incremental.revisions import CurrentForecasts
 from tallycast.incremental.tables import BatchTable, KeyedTable
@@ -102,19 +102,22 @@ def test_a_logs_own_origin_is_kept(spark, tmp_path):
     assert rows_of(log.read(), "origin", "extra_origin") == [("log", "Hamburg")]
 
 
-def test_after_many_batches_all_fingerprints_are_found_in_few_folders(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("fan_in", "batches", "paths"), [(3, 22, 5), (SEGMENTS_PER_LEVEL, 101, 10)])
+def test_after_many_batches_all_fingerprints_are_found_in_few_folders(
+    spark, tmp_path, monkeypatch, fan_in, batches, paths
+):
     def reopened():
         log = BatchTable(spark, tmp_path / "log")
-        return log, FingerprintIndex(spark, tmp_path / "index", log, "day", fan_in=3)
+        return log, FingerprintIndex(spark, tmp_path / "index", log, "day", fan_in=fan_in)
 
-    for batch in range(22):
+    for batch in range(batches):
         log, index = reopened()
         log.append(spark.sql(f"SELECT 2024 AS year, DATE '2024-01-01' AS day, {batch} AS {FINGERPRINT}"), batch)
         index.catch_up()
     listed, find = [], files.find
     monkeypatch.setattr(files, "find", lambda *arguments: listed.extend(found := find(*arguments)) or found)
-    assert rows_of(reopened()[1].read(), FINGERPRINT) == [(batch,) for batch in range(22)]
-    assert len(listed) == 5
+    assert rows_of(reopened()[1].read(), FINGERPRINT) == [(batch,) for batch in range(batches)]
+    assert len(listed) == paths
 
 
 def test_reports_are_still_known_after_their_fingerprints_were_compacted(spark, tmp_path, monkeypatch):
