@@ -22,7 +22,7 @@ from tallycast.errors import require_columns
 from tallycast.llm.arrays import enumerate_items, run_offsets
 from tallycast.llm.documents import id_and_text, row_key, text_of, unused_name
 from tallycast.llm.tasks import Batches, Columns, map_batches, slices
-from tallycast.llm.wand import BlockMaxIndex
+from tallycast.llm.wand import TieredIndex
 from tallycast.llm.words import Words
 from tallycast.operators.grouping import broadcast_if_small
 from tallycast.workspace import materialize
@@ -62,7 +62,7 @@ class _Benchmark:
     """Items, the index of their sections, and the item of each section."""
 
     items: pa.Table
-    index: BlockMaxIndex
+    index: TieredIndex
     section_items: np.ndarray
 
 
@@ -131,7 +131,7 @@ def _index(items: DataFrame, settings: LeakSettings) -> Iterator[_Benchmark]:
         own = postings.where(is_in_part).toArrow().sort_by([("item", "ascending"), ("section", "ascending")])
         item, section, term, weight = (own[name].to_numpy() for name in ("item", "section", "term", "weight"))
         offsets = run_offsets(item, section)
-        index = BlockMaxIndex(term, enumerate_items(np.diff(offsets))[0], weight)
+        index = TieredIndex(term, enumerate_items(np.diff(offsets))[0], weight, settings.min_score)
         yield _Benchmark(own_items, index, np.searchsorted(own_items["item"].to_numpy(), item[offsets[:-1]]))
 
 
@@ -174,7 +174,7 @@ def _search(shared: Broadcast, settings: LeakSettings, batches: Batches) -> Iter
 
 
 def _retrieve(
-    index: BlockMaxIndex, hashes: np.ndarray, offsets: np.ndarray, settings: LeakSettings
+    index: TieredIndex, hashes: np.ndarray, offsets: np.ndarray, settings: LeakSettings
 ) -> Iterator[tuple[int, int, int, float]]:
     """Query every passage. Each hit has the text, the passage's first word, the section and the score."""
     stride = settings.section_words
@@ -185,7 +185,7 @@ def _retrieve(
         some = slice(first, first + _PASSAGES_AT_ONCE)
         places = starts[some, None] + np.arange(2 * stride)
         queries = terms.take(np.where(places < text_ends[some, None], places, -1))
-        for query, section, score in index.search(queries, settings.min_score):
+        for query, section, score in index.search(queries):
             yield rows[first + query], starts[first + query], section, score
 
 

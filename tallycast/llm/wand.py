@@ -6,6 +6,7 @@ After Ding and Suel, "Faster top-k document retrieval using block-max indexes" (
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,53 @@ from tallycast.llm.arrays import enumerate_items, offsets_of, owners_of, run_off
 
 # Sums of the same weights in another order may differ by rounding; a bound must not lose a result by that.
 _ROUNDING = 1e-9
+_COMPLETED_AT_ONCE = 1 << 13
+
+
+class TieredIndex:
+    """An index for one threshold, in which each entry is found by its rarer terms only.
+
+    A passage holds most of the common words, and their lists would lead its cursors past nearly every entry. So each
+    entry defers its commonest terms, up to a weight of ``deferred_share`` of the threshold, to a forward index. WAND
+    runs over the other terms, granting an entry all its deferred weight, and so misses none. The scores of the
+    entries that it finds are then completed exactly.
+    """
+
+    def __init__(
+        self, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, threshold: float, deferred_share: float = 0.7
+    ):
+        """Index one posting per term hash and entry, for a positive ``threshold``. The share must be below 1."""
+        vocabulary, terms, holders = np.unique(terms, return_inverse=True, return_counts=True)
+        self._vocabulary, self.no_term, self._threshold = pd.Index(vocabulary), len(vocabulary), threshold
+        order = np.lexsort((terms, -holders[terms], entries))
+        terms, entries, weights = terms[order], entries[order], weights[order]
+        deferred = pd.Series(weights).groupby(entries).cumsum().to_numpy() <= deferred_share * threshold
+
+        self._needed = threshold - np.bincount(entries, weights * deferred)
+        shares = weights / self._needed[entries]
+        self._inverted = BlockMaxIndex(terms[~deferred], entries[~deferred], shares[~deferred])
+        self._lists = self._inverted.term_numbers(np.arange(self.no_term + 1))
+        self._forward_terms, self._forward_weights = terms[deferred], weights[deferred]
+        self._forward_offsets = offsets_of(np.bincount(entries[deferred], minlength=len(self._needed)))
+
+    def term_numbers(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term hash, or ``no_term`` if no entry has it."""
+        return _numbers_in(self._vocabulary, terms)
+
+    def search(self, queries: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every (query, entry, score) whose score reaches the threshold, as ``BlockMaxIndex.search`` defines them."""
+        terms_per_query = self.no_term + 1
+        asked = (np.sort(queries, axis=1) + np.arange(len(queries))[:, None] * terms_per_query).ravel()
+        for hits in batched(self._inverted.search(self._lists[queries], 1.0), _COMPLETED_AT_ONCE):
+            query, entry, share = map(np.array, zip(*hits))
+            hit, place = enumerate_items(self._forward_offsets[entry + 1] - self._forward_offsets[entry])
+            postings = self._forward_offsets[entry[hit]] + place
+            wanted = self._forward_terms[postings] + query[hit] * terms_per_query
+            is_asked = asked.take(np.searchsorted(asked, wanted), mode="clip") == wanted
+            rest = np.bincount(hit, self._forward_weights[postings] * is_asked, len(hits))
+            scores = share * self._needed[entry] + rest
+            found = scores >= self._threshold - _ROUNDING
+            yield from zip(query[found].tolist(), entry[found].tolist(), scores[found].tolist())
 
 
 class BlockMaxIndex:
@@ -50,8 +98,7 @@ class BlockMaxIndex:
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The list of each term hash, or ``no_term`` if it has none."""
-        numbers = self._vocabulary.get_indexer(terms)
-        return np.where(numbers < 0, self.no_term, numbers).astype(np.int32)
+        return _numbers_in(self._vocabulary, terms)
 
     def search(self, queries: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
         """Every (query, entry, score) whose score reaches ``threshold``, which must be positive.
@@ -97,6 +144,11 @@ class BlockMaxIndex:
         return self._first_cursors.take(terms[:, : (terms == self.no_term).argmax(axis=1).max(initial=0) + 1])
 
 
+def _numbers_in(vocabulary: pd.Index, terms: np.ndarray) -> np.ndarray:
+    numbers = vocabulary.get_indexer(terms)
+    return np.where(numbers < 0, len(vocabulary), numbers).astype(np.int32)
+
+
 def _advanced(places: np.ndarray, entries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Move each of ``places`` forward until the entry there has reached its target."""
     behind = np.flatnonzero(entries[places] < targets)

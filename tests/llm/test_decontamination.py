@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallycast.llm import jobs
+from tallycast.llm import jobs, wand
 from tallycast.llm.decontamination import LeakSettings, decontaminate, find_leaks
-from tallycast.llm.wand import BlockMaxIndex
+from tallycast.llm.wand import BlockMaxIndex, TieredIndex
 from tests.llm.corpora import odd_rows, prose, table, tally
 
 ITEMS = "item_id long, text string, answer string"
@@ -35,6 +35,38 @@ def test_block_max_wand_finds_exactly_what_scoring_everything_finds(block_size,
     assert all(score == pytest.approx(scores[query, entry]) for query, entry, score in hits)
 
 
+@pytest.mark.parametrize("deferred_share", [0, 0.7, 0.99])
+@pytest.mark.parametrize("threshold", [0.2, 1.0, 2.0])
+def test_deferring_common_terms_changes_no_hit_and_no_score(deferred_share, threshold):
+    chance = np.random.default_rng(1)
+    # Weights in eighths put many scores exactly on the threshold.
+    weights = chance.integers(1, 6, (60, 300)) / 8 * (chance.random((60, 300)) < 1 / np.arange(1, 61)[:, None])
+    terms, entries = np.nonzero(weights)
+    index = TieredIndex(terms, entries, weights[terms, entries], threshold, deferred_share)
+    queries = chance.integers(0, 70, (80, 40))
+    scores = np.array([weights[np.unique(query[query < 60])].sum(axis=0) for query in queries])
+    hits = list(index.search(index.term_numbers(queries.ravel()).reshape(queries.shape)))
+    assert hits and sorted([query, entry] for query, entry, _ in hits) == np.argwhere(scores >= threshold).tolist()
+    assert all(score == pytest.approx(scores[query, entry]) for query, entry, score in hits)
+
+
+def test_deferring_common_terms_spares_most_cursor_moves(monkeypatch):
+    moves, advanced = [], wand._advanced
+    monkeypatch.setattr(wand, "_advanced", lambda places, *rest: moves.append(len(places)) or advanced(places, *rest))
+    words = np.random.default_rng(0).zipf(1.2, (2020, 45))
+    entries, terms = np.array([(entry, term) for entry in range(2000) for term in set(words[entry])]).T
+    _, numbers, holders = np.unique(terms, return_inverse=True, return_counts=True)
+    rarities = np.log1p(2000 / holders[numbers])
+    postings = terms, entries, rarities / np.bincount(entries, rarities)[entries]
+
+    def cost(index, *threshold):
+        moves.clear()
+        assert list(index.search(index.term_numbers(words[2000:].ravel()).reshape(5, -1), *threshold)) == []
+        return sum(moves)
+
+    assert cost(TieredIndex(*postings, 0.5)) < cost(BlockMaxIndex(*postings), 0.5) / 10
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     words = f"{QUESTION} {ANSWER}".split()
