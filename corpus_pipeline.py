@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
     Null texts and those without a letter go. A document is judged by its whole text alone, so one with a null or
-    wrong label, or a null or repeated id, can stay. If no document has a label, none is recognised.
+    wrong label, or a null or repeated id, can stay. If no document has a label, every text with a letter stays.
     """
     return keep_recognised(docs, LanguageFilters.fit(docs))
 

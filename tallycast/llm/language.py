@@ -7,6 +7,7 @@ goes to the language whose bit is set most often, after allowing for the false p
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -27,6 +28,8 @@ from tallycast.llm.words import LETTERS, Words, hash_ranges
 from tallycast.schemas import small_table
 from tallycast.workspace import store
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 << 20
 
@@ -130,7 +133,13 @@ class LanguageFilters:
 
 
 def keep_recognised(documents: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The rows, with all their columns unchanged, whose text has a learned language with at least ``min_score``."""
+    """The rows, with all their columns unchanged, whose text has a learned language with at least ``min_score``.
+
+    If no language was learned there is nothing to judge a text by, and only those without a letter go.
+    """
+    if not filters.languages:
+        logger.warning("No language was learned, so every text with a letter is kept")
+        return documents.where(text_of().rlike(_LETTER.pattern))
     name = unused_name(documents, "guess")
     guessed = documents.withColumn(name, filters.guess(documents.sparkSession))
     return guessed.where((F.col(name)["lang"] != UNDETERMINED) & (F.col(name)["score"] >= min_score)).drop(name)

@@ -57,6 +57,11 @@ def test_empty_tables(spark, filters):
     assert keep_recognised(table(spark, []), filters).collect() == []
 
 
+def test_without_any_label_only_texts_without_a_letter_go(spark):
+    documents = table(spark, [(1, FOREIGN, None), (2, "12 + 3", None), (3, None, None), (4, "", None)], LABELLED)
+    assert [row.doc_id for row in keep_recognised(documents, LanguageFilters.fit(documents)).collect()] == [1]
+
+
 def test_job_is_accurate_on_held_out_documents(spark, sample_dir):
     truth = {row["doc_id"]: row["lang"] for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
     rows = jobs.language_predictions(spark, sample_dir).collect()

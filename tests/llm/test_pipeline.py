@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tallycast.llm import jobs
 from tallycast.workspace import store
-from tests.llm.corpora import odd_rows, prose, table
+from tests.llm.corpora import odd_rows, prose, table, tally
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEMS = "item_id long, text string"
@@ -36,6 +39,14 @@ def test_every_stages_decisions_take_effect(spark, tokenizers, tmp_path):
     assert packed == expected
 
 
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
+def test_clean_texts_stay_when_every_other_column_is_null(spark, tmp_path, name):
+    docs = table(spark, [(None, prose(number, 80), None, None, None) for number in range(5)], DOCUMENTS)
+    table(spark, [(None, prose("item", 40))], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = docs.withColumn("n_chars", F.length("text")) if name == "pii" else docs
+    assert tally(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))) == tally(expected)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [(1, "an item")], ITEMS).write.parquet(f"{tmp_path}/benchmark.parquet")
