@@ -22,8 +22,10 @@ FEATURES = "_features"
 LABEL = "_label"
 PANEL_KEY = (LOCATION, "year")
 
-# Scheduling a task and merging its histograms costs about as much as scanning this many rows.
+# Scheduling a task costs about as much as scanning this many rows.
 _TASK_COST_IN_ROWS = 5_000
+# So does sending on one tree node's histogram, which every task does for every node.
+_NODE_COST_IN_ROWS = 20
 # About half a gigabyte in MLlib's cache.
 _MAX_VALUES_PER_TASK = 100_000_000
 _ROW_OVERHEAD_IN_VALUES = 20
@@ -66,12 +68,14 @@ def prepared_examples(
     label: Column,
     row_key: Sequence[str],
     settings: BoostingSettings | ForestSettings,
+    min_partitions: int = 2,
 ) -> Iterator[Examples]:
     """The labelled ``rows``, binned and cached for the block in which a learner stores them in its own form.
 
     MLlib draws its row samples by position, so partition and order are fixed by the unique
     ``row_key``: a seed then picks the same rows however the input was laid out, and after any retry.
     A pass costs rows / tasks plus an overhead per task, so tasks grow with the root of the rows.
+    Deep trees have many nodes and so a high overhead, and get fewer tasks.
     """
     if not features:
         raise ValueError("At least one feature is needed")
@@ -81,7 +85,8 @@ def prepared_examples(
     if count == 0:
         raise NotEnoughHistoryError("There is no labelled row to fit on")
     values = count * (len(features) + _ROW_OVERHEAD_IN_VALUES)
-    partitions = math.ceil(max(math.sqrt(count / _TASK_COST_IN_ROWS), values / _MAX_VALUES_PER_TASK, 2))
+    task_cost = max(_TASK_COST_IN_ROWS, _NODE_COST_IN_ROWS << settings.max_depth)
+    partitions = math.ceil(max(math.sqrt(count / task_cost), values / _MAX_VALUES_PER_TASK, min_partitions))
     arranged = labelled.repartition(partitions, *row_key).sortWithinPartitions(*row_key)
     with cached(arranged.select(feature_values(rows, features).alias(FEATURES), label.alias(LABEL))) as unbinned:
         bins = Bins.of(unbinned, FEATURES, settings.bulk_bins, settings.tail_growth)

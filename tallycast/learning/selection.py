@@ -60,8 +60,9 @@ def select_features(
     """Fit both forests to the untransformed ``target`` on all ``rows`` and keep the best ``count`` candidates."""
     if count < 1:
         raise ValueError(f"At least one feature must be selected, not {count}")
-    spark = rows.sparkSession
-    with prepared_examples(rows, candidates, column_named(target).cast("double"), row_key, settings) as examples:
+    spark, label = rows.sparkSession, column_named(target).cast("double")
+    # The groves run side by side, so they keep the cores busy even if few rows give each of them only one task.
+    with prepared_examples(rows, candidates, label, row_key, settings, min_partitions=1) as examples:
         binned = replace(examples, rows=materialize(examples.rows.withColumn(FEATURES, array_to_vector(FEATURES))))
     bagged, randomised = map_concurrently(
         spark, lambda kind: _forest_importances(binned, len(candidates), settings, kind), [_BAGGED, _RANDOMISED]
