@@ -1,9 +1,10 @@
 """Removing personal data, together with the words around it that would give it away.
 
 After Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization" (2016). The protected
-entities are the direct identifiers in the corpus. An entity e carries -log p(e) of information, and a term t near it
-discloses their pointwise mutual information, log p(e, t) / (p(e) p(t)). All three are shares of the corpus's
-documents. A term that discloses too much is generalised to its first letters, or removed if those still do.
+entities are the direct identifiers in the corpus. An entity e carries -log p(e) of information, and a term t anywhere
+in the same document discloses their pointwise mutual information, log p(e, t) / (p(e) p(t)). All three are shares of
+the corpus's documents. A term that discloses too much is generalised to its first letters, or removed if those still
+do, wherever it stands in a document that holds the entity.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_digest, xxh128_digest
 
 from tallycast.llm.documents import id_and_text, row_key, text_of, unused_name
 from tallycast.llm.identifiers import KINDS, Identifier, find_identifiers
@@ -33,10 +34,12 @@ SPAN_KINDS = (*KINDS, GENERALISED, REMOVED)
 _EVIDENCE = """
     frequency struct<term: long, documents: long>,
     mention struct<key: binary, kind: string, start: long, end: long>,
-    neighbour struct<
-        key: binary, start: long, end: long, entity: long, context: long, term: long, is_stem: boolean, is_new: boolean
-    >
+    holder struct<key: binary, wording: binary, entities: array<long>, text: string>
 """
+_CONTEXT_TERMS = """
+    wording binary, copies long, entities array<struct<entity: long, with_entity: long>>, terms array<long>
+"""
+_WORD_SPANS = "wording binary, spans array<struct<kind: string, start: long, end: long>>"
 _ROWS_PER_BATCH = 50_000
 
 
@@ -44,13 +47,12 @@ _ROWS_PER_BATCH = 50_000
 class DisclosureSettings:
     """When a word gives an entity away.
 
-    It must stand within ``context_words`` words of the entity, and disclose at least the share ``max_disclosure``
-    of its information. The two must meet in ``min_contexts`` different wordings, since a single passage, however
-    often it is copied, is no evidence of a connection. A generalised word keeps ``stem_chars`` characters.
+    It must disclose at least the share ``max_disclosure`` of the entity's information, however far apart they stand.
+    The two must meet in ``min_contexts`` different texts, since a single text, however often it is copied, is no
+    evidence of a connection. A generalised word keeps ``stem_chars`` characters.
     """
 
     max_disclosure: float = 0.8
-    context_words: int = 10
     min_contexts: int = 2
     stem_chars: int = 3
 
@@ -90,16 +92,26 @@ def _spans(documents: DataFrame, settings: DisclosureSettings) -> DataFrame:
     """The ordered ``spans`` of each ``key`` that has any, marked for broadcast if they are few."""
     texts = id_and_text(documents).select(row_key().alias("key"), "text")
     evidence = store(map_batches(texts, partial(_gather_evidence, settings), _EVIDENCE), "disclosure-evidence")
-    frequencies, mentions, neighbours = (
+    frequencies, mentions, holders = (
         evidence.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in evidence.columns
     )
-    revealing = materialize(_revealing_pairs(neighbours, frequencies, documents.count(), settings))
+    contexts = store(_contexts(holders, settings), "disclosure-contexts")
+    meetings = (
+        map_batches(contexts, partial(_list_terms, settings), _CONTEXT_TERMS)
+        .select("wording", "copies", "terms", F.inline("entities"))
+        .select("wording", "copies", "entity", "with_entity", F.explode("terms").alias("term"))
+    )
+    revealing = materialize(_revealing_pairs(meetings, frequencies, documents.count(), settings))
+    exposed = (
+        meetings.join(broadcast_if_small(revealing), ["entity", "term"], "semi")
+        .groupBy("wording")
+        .agg(F.collect_set("term").alias("terms"))
+        .join(contexts.select("wording", "text"), "wording")
+    )
     words = (
-        neighbours.join(revealing, ["entity", "term"], "semi")
-        .groupBy("key", "start", "end")
-        .agg(F.bool_or(~F.col("is_stem")).alias("word_reveals"), F.bool_or("is_stem").alias("stem_reveals"))
-        .where("word_reveals")
-        .select("key", F.when(F.col("stem_reveals"), REMOVED).otherwise(GENERALISED), "start", "end")
+        map_batches(exposed, partial(_find_words, settings), _WORD_SPANS)
+        .join(holders.select("key", "wording"), "wording")
+        .select("key", F.inline("spans"))
     )
     spans = mentions.union(words).groupBy("key").agg(_ordered_spans().alias("spans"))
     return broadcast_if_small(materialize(spans))
@@ -111,18 +123,39 @@ def _ordered_spans() -> Column:
     return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
 
 
+def _contexts(holders: DataFrame, settings: DisclosureSettings) -> DataFrame:
+    """Each distinct ``text`` that has ``entities`` to test, with its digest as ``wording`` and its ``copies``.
+
+    An entity in too few texts can have no revealing term. Entities that stand in exactly the same texts have the
+    same ones, so one of them is tested for all, and a long list of addresses costs no more than a single address.
+    """
+    held = holders.select("wording", F.explode("entities").alias("entity"))
+    held = held.groupBy("wording", "entity").agg(F.count("*").alias("copies"))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("contexts"),
+        F.bit_xor(F.xxhash64("wording")).alias("wordings"),
+    )
+    recurring = entities.where(F.col("contexts") >= settings.min_contexts)
+    tested = recurring.groupBy("wordings", "with_entity").agg(F.min("entity").alias("entity")).drop("wordings")
+    listed = (
+        held.join(broadcast_if_small(materialize(tested)), "entity")
+        .groupBy("wording", "copies")
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    )
+    texts = holders.select("wording", "text").join(broadcast_if_small(materialize(listed)), "wording")
+    return texts.dropDuplicates(["wording"])
+
+
 def _revealing_pairs(
-    neighbours: DataFrame, frequencies: DataFrame, corpus_size: int, settings: DisclosureSettings
+    meetings: DataFrame, frequencies: DataFrame, corpus_size: int, settings: DisclosureSettings
 ) -> DataFrame:
     """Each ``entity`` with each ``term`` that discloses too much of it."""
-    pairs = neighbours.groupBy("entity", "term").agg(
-        F.count_if("is_new").alias("together"), F.count_distinct("context").alias("contexts")
+    pairs = meetings.groupBy("entity", "with_entity", "term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("contexts")
     )
-    pairs = materialize(pairs.where(F.col("contexts") >= settings.min_contexts))
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("entity", "term")).alias("term")))
-    totals = frequencies.join(wanted, "term", "semi").groupBy("term").agg(F.sum("documents").alias("with_term"))
-    totals = materialize(totals)
-    counted = pairs.join(totals, "term").join(totals.toDF("entity", "with_entity"), "entity")
+    totals = frequencies.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    counted = pairs.where(F.col("contexts") >= settings.min_contexts).join(totals, "term")
     information = F.log(corpus_size / F.col("with_entity"))
     disclosed = information + F.log(F.col("together") / F.col("with_term"))
     return counted.where(F.try_divide(disclosed, information) >= settings.max_disclosure).select("entity", "term")
@@ -132,61 +165,67 @@ def _gather_evidence(settings: DisclosureSettings, batches: Batches) -> Iterator
     for whole in batches:
         frequencies = []
         for batch in slices([whole], "text"):
-            keys, found = batch["key"].to_pylist(), find_identifiers(batch["text"])
-            terms = _Terms(batch["text"].to_pylist(), settings)
-            frequencies.append(terms.frequencies(found))
+            keys, texts, found = batch["key"].to_pylist(), batch["text"].to_pylist(), find_identifiers(batch["text"])
+            frequencies.append(_Terms(texts, settings).frequencies())
             mentions = ((key, kind, start, end) for key, own in zip(keys, found) for kind, start, end, _ in own)
             for rows in batched(mentions, _ROWS_PER_BATCH):
                 yield pa.nulls(len(rows)), rows, pa.nulls(len(rows))
-            near = ((keys[row], *word) for row, own in enumerate(found) if own for word in terms.neighbours(row, own))
-            for rows in batched(near, _ROWS_PER_BATCH):
+            holders = (
+                (key, xxh128_digest(text.encode()), sorted(set(map(_entity, own))), text)
+                for key, text, own in zip(keys, texts, found)
+                if own
+            )
+            for rows in batched(holders, _ROWS_PER_BATCH):
                 yield pa.nulls(len(rows)), pa.nulls(len(rows)), rows
         for totals in summed(frequencies, ["term"]):
             rows = totals.rename_columns({"count": "documents"}).to_struct_array()
             yield rows, pa.nulls(len(rows)), pa.nulls(len(rows))
 
 
+def _list_terms(settings: DisclosureSettings, batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "text"):
+        terms = _Terms(batch["text"].to_pylist(), settings)
+        distinct = [terms.distinct(row) for row in range(len(batch))]
+        yield batch["wording"], batch["copies"], batch["entities"], distinct
+
+
+def _find_words(settings: DisclosureSettings, batches: Batches) -> Iterator[Columns]:
+    for batch in slices(batches, "text"):
+        terms, found = _Terms(batch["text"].to_pylist(), settings), find_identifiers(batch["text"])
+        spans = [terms.spans(row, batch["terms"][row].values.to_numpy(), own) for row, own in enumerate(found)]
+        yield batch["wording"], spans
+
+
 class _Terms:
     """The words of some texts and their stems, as hashes. A word too short to generalise is its own stem."""
 
     def __init__(self, texts: list[str], settings: DisclosureSettings):
         self._words = words = Words.of(texts)
-        self._reach = settings.context_words
         self._hashes = words.hashes()
         stem_ends = np.minimum(words.starts + settings.stem_chars, words.ends)
         self._stems = np.where(stem_ends < words.ends, ~hash_ranges(words.codes, words.starts, stem_ends), self._hashes)
 
-    def frequencies(self, identifiers: list[list[Identifier]]) -> pa.Table:
-        """The ``count`` of texts that hold each word, stem or entity."""
-        owners = self._words.owners()
-        entities = [(row, _entity(identifier)) for row, own in enumerate(identifiers) for identifier in own]
-        entity_owners, entity_hashes = np.array(entities, np.int64).reshape(-1, 2).T
-        held = pa.table(
-            {
-                "text": np.concatenate([owners, owners, entity_owners]),
-                "term": np.concatenate([self._hashes, self._stems, entity_hashes]),
-            }
-        )
+    def frequencies(self) -> pa.Table:
+        """The ``count`` of texts that hold each word or stem."""
+        held = pa.table({"text": np.tile(self._words.owners(), 2), "term": np.concatenate([self._hashes, self._stems])})
         counted = held.group_by("term", use_threads=False).aggregate([("text", "count_distinct")])
         return counted.rename_columns({"text_count_distinct": "count"})
 
-    def neighbours(self, row: int, identifiers: list[Identifier]) -> Iterator[tuple]:
-        """The words and stems around each identifier of one text, leaving out those that are part of an identifier."""
+    def distinct(self, row: int) -> np.ndarray:
+        """The words and stems of one text, each once."""
+        own = slice(*self._words.offsets[row : row + 2])
+        return np.union1d(self._hashes[own], self._stems[own])
+
+    def spans(self, row: int, revealing: np.ndarray, identifiers: list[Identifier]) -> list[tuple[str, int, int]]:
+        """The kind, start and end of every ``revealing`` word of one text that is not part of an identifier."""
         own = slice(*self._words.offsets[row : row + 2])
         starts, ends = (edges[own] - self._words.text_starts[row] for edges in (self._words.starts, self._words.ends))
         is_free = np.ones(len(starts), bool)
         for identifier in identifiers:
             is_free[np.searchsorted(ends, identifier.start, "right") : np.searchsorted(starts, identifier.end)] = False
-        words = np.column_stack([starts, ends, self._hashes[own], self._stems[own]])[is_free]
-        starts, met = starts[is_free], set()
-        for identifier in identifiers:
-            entity, after = _entity(identifier), np.searchsorted(starts, identifier.start)
-            around = words[max(after - self._reach, 0) : after + self._reach]
-            context = _hash(around[:, 2].tobytes())
-            for start, end, word, stem in around.tolist():
-                for term, is_stem in (word, False), (stem, True):
-                    yield start, end, entity, context, term, is_stem, (entity, term) not in met
-                    met.add((entity, term))
+        masked = is_free & np.isin(self._hashes[own], revealing)
+        kinds = np.where(np.isin(self._stems[own][masked], revealing), REMOVED, GENERALISED)
+        return list(zip(kinds.tolist(), starts[masked].tolist(), ends[masked].tolist()))
 
 
 def _entity(identifier: Identifier) -> int:

@@ -84,6 +84,29 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark, threshold, a
     assert [found[number] for number in range(2, 32)] == [[]] * 30
 
 
+def masked_among_plain_texts(spark, texts):
+    rows = enumerate([*texts, *["so one two"] * 60])
+    return [row.text for row in sanitise(table(spark, rows)).orderBy("doc_id").take(len(texts))]
+
+
+def test_a_name_is_masked_however_far_it_stands_from_the_address(spark):
+    gap = " so" * 40
+    letters = [f"a@b.cd{gap} one Zyxwel", f"a@b.cd{gap} two Zyxwel", "Quibble e@f.gh", f"Quibble e@f.gh{gap} Quibble"]
+    assert masked_among_plain_texts(spark, letters) == [
+        f"[email]{gap} one [removed]",
+        f"[email]{gap} two [removed]",
+        "[removed] [email]",
+        f"[removed] [email]{gap} [removed]",
+    ]
+
+
+def test_the_same_contact_block_counts_in_every_different_text(spark):
+    gap, openings = " so" * 15, ["one", "two", "two"]
+    letters = [f"{opening}{gap} Zyxwel a@b.cd 10.0.0.1{gap}" for opening in openings]
+    expected = [f"{opening}{gap} [removed] [email] [ip]{gap}" for opening in openings]
+    assert masked_among_plain_texts(spark, letters) == expected
+
+
 def test_an_entity_in_every_document_holds_no_information(spark):
     rows = [(1, "one a@b.cd"), (2, "one two a@b.cd")]
     assert {row.text for row in sanitise(table(spark, rows)).collect()} == {"one [email]", "one two [email]"}
