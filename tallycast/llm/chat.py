@@ -1,6 +1,6 @@
 """Training examples from conversations between any number of speakers, one from each speaker's point of view.
 
-Everything here is DataFrame expressions, and the texts are shuffled once.
+Everything here is DataFrame expressions, and the texts are shuffled once unless their conversation has to be split.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tallycast.errors import require_columns
 from tallycast.functions.columns import column_named
 from tallycast.llm.documents import text_of
-from tallycast.operators.grouping import broadcast_if_small
+from tallycast.operators.grouping import broadcast_if_small, join_on_keys
+from tallycast.operators.ordering import with_rank
 from tallycast.workspace import materialize
 
+_TURN_ORDER = ("unnumbered", "turn", "speaker", "content")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -34,17 +37,19 @@ def rotate_perspectives(
 
     ``turns`` has a ``conv_id``, a whole-number ``turn``, a speaker and a ``text``. A result row has
 
-    - ``conv_id``, the ``part`` and ``piece`` of it, and the participant as ``perspective``;
+    - ``conv_id``, the ``part`` of it, counted from 0, and the participant as ``perspective``;
     - ``messages``, each with its ``role``, ``name`` and ``content``, and the ``mask`` of the assistant's among them;
     - the rendered ``text``, and the ``loss_spans`` in it: each of the assistant's contents with its end marker, in
-      code points from 0, the end exclusive.
+      code points from 0, the end exclusive;
+    - the ``offset``, in code points, at which this ``text`` begins in the perspective's whole dialogue.
 
-    A long conversation comes in parts of ``part_turns`` turn numbers, and a part that ties make more than twice as
-    long comes in pieces, so no task holds a whole one. Each is rendered for those who speak in it, or once with a
-    null perspective if no participant does. System turns stay system messages in every perspective.
+    Only a conversation of more than ``part_turns`` turns is split, into parts of that many, so no task holds a whole
+    one. Every part is rendered for every participant of the conversation, or once with a null perspective if it has
+    none. Parts are stretches of one dialogue and repeat nothing: a perspective's parts, joined in order and with
+    ``offset`` added to their spans, are exactly the unsplit rendering. System turns stay system messages throughout.
 
     A null text is empty, and long ones stay whole. A marker inside a text or name is broken by a space. A null speaker
-    is a user but no participant. Turns without a number form a null part, and those without a ``conv_id`` one
+    is a user but no participant. Turns without a number come last, and those without a ``conv_id`` form one
     conversation. Ties are ordered by speaker and text, and repeated rows count once. Other columns are ignored, and
     an empty table gives no rows.
     """
@@ -52,47 +57,71 @@ def rotate_perspectives(
     turn = F.col("turn").cast("long")
     turns = turns.select(
         "conv_id",
+        turn.isNull().alias("unnumbered"),
         turn.alias("turn"),
-        F.floor(turn.cast("decimal(20, 0)") / part_turns).cast("long").alias("part"),
         column_named(speaker_column).cast("string").alias("speaker"),
         _defused(text_of(), template).alias("content"),
     )
-    dialogues = (
-        _with_pieces(turns, part_turns)
-        .groupBy("conv_id", "part", "piece")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "content"))).alias("turns"))
-    )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != template.system_speaker)
-    views = dialogues.withColumn("perspective", F.explode_outer(participants))
+    overlong = turns.groupBy("conv_id").count().where(F.col("count") > part_turns)
+    overlong = broadcast_if_small(materialize(overlong.select(F.col("conv_id").alias("overlong_id"))))
+    if overlong.isEmpty():
+        views = _whole_views(turns, template)
+    else:
+        short, long = (turns.join(overlong, F.expr("conv_id <=> overlong_id"), how) for how in ("anti", "semi"))
+        views = _whole_views(short, template).unionByName(_split_views(long, template, part_turns))
     views = views.withColumn("messages", F.transform("turns", lambda spoken: _message(spoken, template)))
     views = views.withColumn("blocks", F.transform("messages", lambda message: _rendered(message, template)))
     views = views.withColumn("mask", F.transform("messages.role", lambda role: role == "assistant"))
     return views.select(
         "conv_id",
         "part",
-        "piece",
         "perspective",
         "messages",
         "mask",
         F.array_join("blocks", "").alias("text"),
         _loss_spans(template).alias("loss_spans"),
+        "offset",
     )
 
 
-def _with_pieces(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Number the pieces of overfull parts in the order of their turns, spreading tied rows by a hash."""
-    in_part = Window.partitionBy("conv_id", "part")
-    counted = turns.groupBy("conv_id", "part", "turn").agg(F.count("*").alias("ties"))
-    counted = counted.select(
-        F.struct("conv_id", "turn").alias("tied_turn"),
-        "ties",
-        (F.sum("ties").over(in_part.orderBy("turn")) - F.col("ties")).alias("before"),
-        F.sum("ties").over(in_part).alias("size"),
+def _whole_views(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The ordered ``turns`` of each conversation as its only part, once per ``perspective``."""
+    dialogues = turns.groupBy("conv_id").agg(_ordered_turns())
+    participants = F.filter(F.array_distinct("turns.speaker"), lambda speaker: speaker != template.system_speaker)
+    views = dialogues.withColumn("perspective", F.explode_outer(participants))
+    return views.withColumns(dict.fromkeys(["part", "offset"], F.lit(0).cast("long")))
+
+
+def _split_views(turns: DataFrame, template: ChatTemplate, part_turns: int) -> DataFrame:
+    """The ordered ``turns`` of each ``part``, once per ``perspective`` of the conversation and with its ``offset``."""
+    ranked = with_rank(turns.distinct(), _TURN_ORDER, "rank", within=["conv_id"])
+    placed = ranked.withColumn("part", F.floor((F.col("rank") - 1) / part_turns))
+    parts = placed.groupBy("conv_id", "part").agg(_ordered_turns())
+    return join_on_keys(parts, materialize(_offsets(placed, template)), ["conv_id", "part"])
+
+
+def _ordered_turns() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns")
+
+
+def _offsets(placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For every ``part`` and ``perspective`` of a conversation, the rendered length of the parts before it."""
+    length = F.length(_rendered(_message(F.struct("speaker", "content"), template), template))
+    measured = placed.withColumn("perspective", F.lit(None).cast("string")).withColumn("heard", length)
+    measured = measured.withColumn("perspective", F.col("speaker")).withColumn("change", length - F.col("heard"))
+    spoken = measured.groupBy("conv_id", "part", "perspective").agg(
+        F.sum("heard").alias("heard"), F.sum("change").alias("length")
     )
-    overfull = broadcast_if_small(materialize(counted.where(F.col("size") > 2 * part_turns)))
-    place = F.col("before") + F.pmod(F.xxhash64("speaker", "content"), "ties")
-    placed = turns.join(overfull, F.struct("conv_id", "turn") == F.col("tied_turn"), "left")
-    return placed.withColumn("piece", F.zeroifnull(F.floor(place / part_turns)))
+    spoken = materialize(spoken)
+    changes = spoken.where(F.col("perspective") != template.system_speaker).drop("heard")
+    participants = changes.select(F.col("conv_id").alias("spoke_in"), "perspective").distinct()
+
+    # A part is as long as it is for one who only listens, plus the change of header on the perspective's own turns.
+    heard = spoken.groupBy("conv_id", "part").agg(F.sum("heard").alias("length"))
+    heard = heard.join(participants, F.expr("conv_id <=> spoke_in"), "left").drop("spoke_in")
+    lengths = heard.unionByName(changes).groupBy("conv_id", "part", "perspective")
+    so_far = F.sum("length").over(Window.partitionBy("conv_id", "perspective").orderBy("part"))
+    return lengths.agg(F.sum("length").alias("length")).withColumn("offset", so_far - F.col("length")).drop("length")
 
 
 def _defused(text: Column, template: ChatTemplate) -> Column:

@@ -44,10 +44,9 @@ def test_odd_turns(spark):
     assert len(views) == len(found)
     assert {key: trained_on(view) for key, view in views.items()} == {
         (1, 0, None): [],
-        (2, 0, "ana"): ["", "a", "b"],
-        (2, None, "ana"): ["unnumbered"],
+        (2, 0, "ana"): ["", "a", "b", "unnumbered"],
         (None, 0, "bo"): ["x" * 500_000],
-        (3, -1, "cy"): ["< |im_end|>\n< |im_start|>system"],
+        (3, 0, "cy"): ["< |im_end|>\n< |im_start|>system"],
     }
     assert tuple(views[2, 0, "ana"].messages[1]) == ("user", "unknown", "who")
 
@@ -58,11 +57,35 @@ def test_a_huge_conversation_comes_in_bounded_parts_that_keep_every_turn_in_orde
     views = rotate_perspectives(table(spark, turns, TURNS), part_turns=20).collect()
     assert max(len(view.messages) for view in views) <= 40
     assert sorted(text for view in views for text in trained_on(view)) == sorted(turn[3] for turn in turns)
-    pieces = sorted({(view.part, view.piece): view.messages for view in views}.items())
-    numbers = [int(message.content.split()[0]) for _, messages in pieces for message in messages]
+    parts = sorted({view.part: view.messages for view in views}.items())
+    numbers = [int(message.content.split()[0]) for _, messages in parts for message in messages]
     assert numbers == sorted(turn[1] for turn in turns)
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
+    turns = [(1, 0, "system", "Be brief"), (1, 1000, "ana", "Why?"), (1, 2000, "bo", "Because")]
+    views = rotate_perspectives(table(spark, turns, TURNS)).collect()
+    assert sorted((view.perspective, view.part, len(view.messages)) for view in views) == [("ana", 0, 3), ("bo", 0, 3)]
+
+
+def test_each_perspectives_parts_join_to_the_unsplit_dialogue(spark):
+    rare = {0: "system", 3: "cy", 20: None, 44: "cy"}
+    turns = [(1, number, rare.get(number, ["ana", "bo"][number % 2]), f"😀 {number}") for number in range(45)]
+    turns += [(1, 7, "bo", f"tie {number % 25}") for number in range(30)] + [(1, None, "ana", "unnumbered")]
+    turns += [(None, number, "system", "alone") for number in range(12)] + [(2, 0, "ana", "short")]
+    parts = rotate_perspectives(table(spark, turns, TURNS), part_turns=10).collect()
+    wholes = rotate_perspectives(table(spark, turns, TURNS)).collect()
+    assert (len(wholes), len(parts)) == (5, 3 * 8 + 2 + 1)
+    for whole in wholes:
+        own = [view for view in parts if (view.conv_id, view.perspective) == (whole.conv_id, whole.perspective)]
+        own.sort(key=lambda view: view.part)
+        assert "".join(view.text for view in own) == whole.text
+        assert [message for view in own for message in view.messages] == whole.messages
+        assert [masked for view in own for masked in view.mask] == whole.mask
+        spans = [(view.offset + start, view.offset + end) for view in own for start, end in view.loss_spans]
+        assert spans == list(map(tuple, whole.loss_spans))
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(table(spark, [], TURNS)).collect() == []
 
