@@ -4,6 +4,9 @@ The items form a BM25 index, long ones in sections. Every passage of every docum
 WAND where the document is read, so the corpus is never shuffled. Passages overlap by a section, so a section that
 stands in a document lies whole in one of them. BM25 ignores word order; each retrieved item is therefore verified by
 the runs of words that its question and its answer share with the text around the passage.
+
+A partial copy can have any BM25 score, however low. But it shares a run of words with its item, so the items' runs are
+indexed too, and an item is also retrieved wherever a text has enough of them to pass verification.
 """
 
 from __future__ import annotations
@@ -11,15 +14,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.errors import require_columns
-from tallycast.llm.arrays import enumerate_items, run_offsets
+from tallycast.llm.arrays import enumerate_items, offsets_of, owners_of, run_offsets, scramble
 from tallycast.llm.documents import id_and_text, row_key, text_of, unused_name
 from tallycast.llm.tasks import Batches, Columns, map_batches, slices
 from tallycast.llm.wand import TieredIndex
@@ -38,7 +43,8 @@ class LeakSettings:
     A passage retrieves each section for which it has ``min_score`` of the BM25 score that the section's own text
     would have. A word of the item overlaps if it lies in a run of ``run_words`` words that the document has too;
     a shorter item must occur whole. An item has leaked if ``min_overlap`` of the words of both its question and its
-    answer overlap, or those of just one do and at least ``min_lone_words`` words overlap in all.
+    answer overlap, or those of just one do and at least ``min_lone_words`` words overlap in all. So many words in
+    one unbroken run are a leak whatever their share of the item. No leak is missed for scoring below ``min_score``.
 
     A benchmark of more than ``index_words`` words is indexed in parts, each broadcast for its own pass.
     """
@@ -57,13 +63,48 @@ class LeakSettings:
             raise ValueError("min_score and min_overlap must be above 0 and at most 1")
 
 
+class _Runs:
+    """Where each run of ``length`` words stands in the items."""
+
+    def __init__(self, items: pa.Table, length: int):
+        words = items["words"].combine_chunks()
+        self.item_sizes = words.value_lengths().to_numpy()
+        offsets = offsets_of(self.item_sizes)
+        starts, hashes = _run_hashes(words.flatten().to_numpy(), offsets, length)
+        order = np.argsort(hashes)
+        self._items = owners_of(offsets, starts[order])
+        self._places = starts[order] - offsets[self._items]
+        self._offsets = run_offsets(hashes[order])
+        self._hashes = pd.Index(hashes[order][self._offsets[:-1]])
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each run, or -1 if no item has it."""
+        return self._hashes.get_indexer(hashes)
+
+    def occurrences(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Wherever one of ``numbers`` stands: which of them it is, the item and the place, ordered by the last two."""
+        which, nth = enumerate_items(self._offsets[numbers + 1] - self._offsets[numbers])
+        entries = self._offsets[numbers[which]] + nth
+        order = np.lexsort((self._places[entries], self._items[entries]))
+        return which[order], self._items[entries[order]], self._places[entries[order]]
+
+
 @dataclass(frozen=True)
 class _Benchmark:
-    """Items, the index of their sections, and the item of each section."""
+    """Items, the indexes of their sections and runs, and each section's item and stretch of weighted terms."""
 
     items: pa.Table
     index: TieredIndex
+    runs: _Runs
     section_items: np.ndarray
+    section_offsets: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def score(self, section: int, passage: np.ndarray) -> float:
+        """The share of a section's BM25 score that the words of ``passage`` have."""
+        own = slice(*self.section_offsets[section : section + 2])
+        return float(self.weights[own][np.isin(self.terms[own], passage)].sum())
 
 
 def find_leaks(
@@ -132,7 +173,8 @@ def _index(items: DataFrame, settings: LeakSettings) -> Iterator[_Benchmark]:
         item, section, term, weight = (own[name].to_numpy() for name in ("item", "section", "term", "weight"))
         offsets = run_offsets(item, section)
         index = TieredIndex(term, enumerate_items(np.diff(offsets))[0], weight, settings.min_score)
-        yield _Benchmark(own_items, index, np.searchsorted(own_items["item"].to_numpy(), item[offsets[:-1]]))
+        section_items = np.searchsorted(own_items["item"].to_numpy(), item[offsets[:-1]])
+        yield _Benchmark(own_items, index, _Runs(own_items, settings.run_words), section_items, offsets, term, weight)
 
 
 def _postings(items: DataFrame, sections: int, mean_length: float, settings: LeakSettings) -> DataFrame:
@@ -155,15 +197,18 @@ def _search(shared: Broadcast, settings: LeakSettings, batches: Batches) -> Iter
     for batch in slices(batches, "text"):
         words = _words(batch["text"].to_pylist())
         hashes, best = words.hashes(), {}
-        for row, start, section, score in _retrieve(benchmark.index, hashes, words.offsets, settings):
+        by_score = _retrieve(benchmark.index, hashes, words.offsets, settings)
+        for row, start, section, score in chain(by_score, _retrieve_runs(benchmark, hashes, words.offsets, settings)):
             item = int(benchmark.section_items[section])
             item_words = benchmark.items["words"][item].values.to_numpy()
             first = max(start - len(item_words), words.offsets[row])
             last = min(start + 2 * settings.section_words + len(item_words), words.offsets[row + 1])
-            overlaps = _overlapping(item_words.tolist(), hashes[first:last].tolist(), settings.run_words)
+            overlapping = partial(_overlapping, item_words.tolist(), hashes[first:last].tolist())
+            overlaps = overlapping(settings.run_words)
             parts = np.split(overlaps, [benchmark.items["question_words"][item].as_py()])
             found = [part.mean() >= settings.min_overlap for part in parts if len(part)]
-            if all(found) or any(found) and overlaps.sum() >= settings.min_lone_words:
+            is_long = overlaps.sum() >= settings.min_lone_words
+            if all(found) or is_long and (any(found) or overlapping(max(settings.min_lone_words, 1)).any()):
                 evidence = overlaps.sum(), round(score, 6), *(part.mean() if len(part) else None for part in parts)
                 best[row, item] = max(best.get((row, item), evidence), evidence)
         if best:
@@ -189,6 +234,40 @@ def _retrieve(
             yield rows[first + query], starts[first + query], section, score
 
 
+def _retrieve_runs(
+    benchmark: _Benchmark, hashes: np.ndarray, offsets: np.ndarray, settings: LeakSettings
+) -> Iterator[tuple[int, int, int, float]]:
+    """Hits like those of ``_retrieve``, for the items of which a text has enough words in runs to be a leak."""
+    stride, runs = settings.section_words, benchmark.runs
+    starts, run_hashes = _run_hashes(hashes, offsets, settings.run_words)
+    numbers = runs.numbers(run_hashes)
+    starts, numbers = starts[numbers >= 0], numbers[numbers >= 0]
+    bounds = np.searchsorted(starts, offsets)
+    for row in np.flatnonzero(np.diff(bounds)):
+        own, text = slice(*bounds[row : row + 2]), hashes[offsets[row] : offsets[row + 1]]
+        which, item, place = runs.occurrences(numbers[own])
+        size, groups = runs.item_sizes[item], run_offsets(item)
+        added = np.minimum(np.diff(place, prepend=0), settings.run_words)
+        added[groups[:-1]] = settings.run_words
+        covered = np.repeat(np.add.reduceat(added, groups[:-1]), np.diff(groups))
+        enough = (covered >= settings.min_lone_words) | (covered / size >= settings.min_overlap)
+        sections = np.searchsorted(benchmark.section_items, item) + place * -(-size // stride) // size
+        strides = (starts[own][which] - offsets[row]) // stride
+        # Passages overlap, so a run begins in two of them.
+        met = set(zip(strides[enough].tolist(), sections[enough].tolist()))
+        for start, section in {(max(at - back, 0) * stride, section) for at, section in met for back in (0, 1)}:
+            yield row, offsets[row] + start, section, benchmark.score(section, text[start : start + 2 * stride])
+
+
+def _run_hashes(words: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and a hash of every run of ``length`` words that lies within one text."""
+    starts = np.flatnonzero(np.arange(len(words)) + length <= np.repeat(offsets[1:], np.diff(offsets)))
+    hashes = np.zeros(len(starts), np.uint64)
+    for shift in range(length):
+        hashes = scramble(hashes) + words[starts + shift].view(np.uint64)
+    return starts, hashes
+
+
 def _overlapping(item: list[int], text: list[int], run_words: int) -> np.ndarray:
     """Which words of ``item`` lie in a run that ``text`` has too."""
     length = min(run_words, len(item))

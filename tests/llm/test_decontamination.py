@@ -118,6 +118,16 @@ def test_an_item_is_found_at_every_offset_with_its_bm25_score(spark):
     assert tally(find_leaks(table(spark, rows), benchmark)) == tally((i, 4, score, 1.0, 0.5) for i in range(200))
 
 
+def test_partial_copies_are_leaks_whatever_their_score_and_share(spark):
+    short, essay = prose("short", 59).split(), ESSAY.split()
+    copies = [short[45:], short[:25], essay[:130], essay[55:68], short[:5] + short[50:], essay[55:67]]
+    rows = [(number, " ".join(["x"] * 60 + words + ["y"] * 200)) for number, words in enumerate(copies)]
+    benchmark = table(spark, [(1, " ".join(short)), (2, ESSAY)], "item_id long, text string")
+    assert tally(find_leaks(table(spark, rows), benchmark).drop("score")) == tally(
+        [(0, 1, 0.0, 1.0), (1, 1, 25 / 45, 0.0), (2, 2, 130 / 225, 0.0), (3, 2, 13 / 225, 0.0), (4, 1, 5 / 45, 9 / 14)]
+    )
+
+
 def test_clean_rows_stay_as_they_are(spark, documents):
     kept = decontaminate(documents, table(spark, BENCHMARK, ITEMS), "answer").collect()
     assert tally(kept) <= tally(documents)
