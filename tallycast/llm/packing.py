@@ -40,7 +40,8 @@ class Mixture:
     its tokens to the power ``exponent``: 1 keeps the corpus's own mixture and 0 makes all sources equal.
 
     Up to ``max_queues`` sources have a queue of their own, the named ones first and then the largest. The rest,
-    and documents without a source, wait together in one more queue.
+    and documents without a source, wait together in one more queue. A source that ``weights`` names never does: if
+    the documents have more of them than ``max_queues``, packing raises ``ValueError``.
     """
 
     weights: Mapping[str, float] | None = None
@@ -111,6 +112,12 @@ def _queues(encoded: DataFrame, mixture: Mixture) -> tuple[list[str], np.ndarray
     """The sources of the queues numbered from 1, and the tokens in each queue. Queue 0 is the shared one."""
     sizes = encoded.where("source IS NOT NULL").groupBy("source").agg(F.sum("tokens").alias("tokens"))
     is_named = F.col("source").isin(list(mixture.weights or ()))
+    if len(mixture.weights or ()) > mixture.max_queues:
+        named = sizes.where(is_named).count()
+        if named > mixture.max_queues:
+            raise ValueError(
+                f"{named} sources have a weight, but only {mixture.max_queues} can have a queue; raise max_queues"
+            )
     own = dict(sorted(sizes.orderBy(is_named.desc(), F.desc("tokens"), "source").take(mixture.max_queues)))
     total = encoded.agg(F.zeroifnull(F.sum("tokens"))).first()[0]
     return list(own), np.array([total - sum(own.values()), *own.values()], np.int64)

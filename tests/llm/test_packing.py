@@ -73,6 +73,15 @@ def test_every_sequence_has_the_target_mixture_on_any_partitioning(spark, vocabu
         assert tally(pack_documents(table(spark, rows, SOURCED, 1), vocabulary, 1, 100, mixture)) == tally(pieces)
 
 
+def test_a_weighted_source_without_a_queue_is_refused(spark, vocabulary):
+    rows = [(number, prose(number, 5), source) for number, source in enumerate("abc")]
+    mixture = Mixture({"a": 1, "b": 2, "c": 3}, max_queues=2)
+    with pytest.raises(ValueError, match="3 sources have a weight.*max_queues"):
+        pack_documents(table(spark, rows, SOURCED), vocabulary, 1, 64, mixture)
+    pieces = pack_documents(table(spark, rows[:2], SOURCED), vocabulary, 1, 64, mixture).collect()
+    assert {piece.source for piece in pieces} == {"a", "b"}
+
+
 @pytest.mark.parametrize("mixture", [Mixture(), Mixture(exponent=0, max_queues=1)])
 def test_odd_rows_lose_no_token(spark, vocabulary, ids_of, mixture):
     rows = [(*row, [None, "a", "", "b"][number % 4]) for number, row in enumerate(odd_rows())]
