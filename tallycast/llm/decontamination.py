@@ -11,6 +11,8 @@ indexed too, and an item is also retrieved wherever a text has enough of them to
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,18 +21,19 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycast.errors import require_columns
 from tallycast.llm.arrays import enumerate_items, offsets_of, owners_of, run_offsets, scramble
 from tallycast.llm.documents import id_and_text, row_key, text_of, unused_name
-from tallycast.llm.tasks import Batches, Columns, map_batches, slices
+from tallycast.llm.tasks import Batches, Columns, map_batches, map_cogroups, slices
 from tallycast.llm.wand import TieredIndex
 from tallycast.llm.words import Words
 from tallycast.operators.grouping import broadcast_if_small
-from tallycast.workspace import materialize
+from tallycast.sources.files import qualified
+from tallycast.workspace import materialize, scratch_folder
 
 _LEAKS = "key binary, doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 _PASSAGES_AT_ONCE = 1024
@@ -46,7 +49,8 @@ class LeakSettings:
     answer overlap, or those of just one do and at least ``min_lone_words`` words overlap in all. So many words in
     one unbroken run are a leak whatever their share of the item. No leak is missed for scoring below ``min_score``.
 
-    A benchmark of more than ``index_words`` words is indexed in parts, each broadcast for its own pass.
+    A benchmark of more than ``index_words`` words is indexed in parts, each searched in its own pass. Tasks build
+    the parts and exchange them through the shared folder, which PyArrow must be able to reach.
     """
 
     min_score: float = 0.5
@@ -140,8 +144,9 @@ def _leaks(documents: DataFrame, items: DataFrame, answer_column: str | None, se
     items = map_batches(items, split, "item_id long, words array<long>, question_words long").distinct()
     items = materialize(items.where("size(words) > 0").withColumn("item", F.monotonically_increasing_id()))
     spark = documents.sparkSession
-    parts = map(spark.sparkContext.broadcast, _index(items, settings))
-    passes = [map_batches(texts, partial(_search, part, settings), _LEAKS) for part in parts]
+    folder = qualified(spark, scratch_folder(spark, "benchmark-index"))
+    names = _index(items, folder, settings)
+    passes = [map_batches(texts, partial(_search, folder, name, settings), _LEAKS) for name in names]
     return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], _LEAKS)
 
 
@@ -158,23 +163,44 @@ def _split_items(has_answers: bool, batches: Batches) -> Iterator[Columns]:
         yield batch["item_id"], pa.ListArray.from_arrays(offsets, words.hashes()), question_words
 
 
-def _index(items: DataFrame, settings: LeakSettings) -> Iterator[_Benchmark]:
-    """The benchmark in parts of bounded size, all weighted by the statistics of the whole."""
+def _index(items: DataFrame, folder: str, settings: LeakSettings) -> list[str]:
+    """Store the benchmark in parts of bounded size, all weighted by the statistics of the whole, and name the files."""
     items = items.withColumn("sections", F.ceil(F.size("words") / settings.section_words))
     words, sections = items.agg(F.sum(F.size("words")), F.sum("sections")).first()
     if not words:
-        return
+        return []
     postings = materialize(_postings(items, sections, words / sections, settings))
-    parts = -(-words // settings.index_words)
-    for part in range(parts):
-        is_in_part = F.pmod(F.xxhash64("item"), F.lit(parts)) == part
-        own_items = items.where(is_in_part).toArrow().sort_by("item")
-        own = postings.where(is_in_part).toArrow().sort_by([("item", "ascending"), ("section", "ascending")])
-        item, section, term, weight = (own[name].to_numpy() for name in ("item", "section", "term", "weight"))
-        offsets = run_offsets(item, section)
-        index = TieredIndex(term, enumerate_items(np.diff(offsets))[0], weight, settings.min_score)
-        section_items = np.searchsorted(own_items["item"].to_numpy(), item[offsets[:-1]])
-        yield _Benchmark(own_items, index, _Runs(own_items, settings.run_words), section_items, offsets, term, weight)
+    part = F.pmod(F.xxhash64("item"), F.lit(-(-words // settings.index_words)))
+    items, postings = items.withColumn("part", part), postings.withColumn("part", part)
+    stored = map_cogroups(items, postings, ["part"], partial(_store_part, folder, settings), "name string")
+    return [name for (name,) in stored.collect()]
+
+
+def _store_part(folder: str, settings: LeakSettings, items: pa.Table, postings: pa.Table) -> Columns:
+    """Index one part. Every attempt writes a file of its own, so that of a failed task is never read."""
+    items, postings = items.sort_by("item"), postings.sort_by([("item", "ascending"), ("section", "ascending")])
+    item, section, term, weight = (postings[name].to_numpy() for name in ("item", "section", "term", "weight"))
+    offsets = run_offsets(item, section)
+    index = TieredIndex(term, enumerate_items(np.diff(offsets))[0], weight, settings.min_score)
+    section_items = np.searchsorted(items["item"].to_numpy(), item[offsets[:-1]])
+    benchmark = _Benchmark(items, index, _Runs(items, settings.run_words), section_items, offsets, term, weight)
+    (file_system, root), name = _open(folder), uuid.uuid4().hex
+    file_system.create_dir(root)
+    with file_system.open_output_stream(f"{root}/{name}") as file:
+        file.write(pickle.dumps(benchmark))
+    return [[name]]
+
+
+def _load_part(folder: str, name: str) -> _Benchmark:
+    file_system, root = _open(folder)
+    with file_system.open_input_file(f"{root}/{name}") as file:
+        return pickle.loads(file.read())
+
+
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(), folder.removeprefix("file:")
+    return fs.FileSystem.from_uri(folder)
 
 
 def _postings(items: DataFrame, sections: int, mean_length: float, settings: LeakSettings) -> DataFrame:
@@ -192,8 +218,8 @@ def _postings(items: DataFrame, sections: int, mean_length: float, settings: Lea
     return weighted.withColumn("weight", F.col("weight") / F.sum("weight").over(in_section))
 
 
-def _search(shared: Broadcast, settings: LeakSettings, batches: Batches) -> Iterator[Columns]:
-    benchmark: _Benchmark = shared.value
+def _search(folder: str, name: str, settings: LeakSettings, batches: Batches) -> Iterator[Columns]:
+    benchmark = _load_part(folder, name)
     for batch in slices(batches, "text"):
         words = _words(batch["text"].to_pylist())
         hashes, best = words.hashes(), {}

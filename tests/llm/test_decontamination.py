@@ -128,6 +128,14 @@ def test_partial_copies_are_leaks_whatever_their_score_and_share(spark):
     )
 
 
+def test_the_benchmark_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    documents, items = table(spark, [(1, ESSAY), (2, QUESTION)]), table(spark, BENCHMARK, ITEMS)
+    monkeypatch.setattr(type(items), "toArrow", lambda _: pytest.fail("The benchmark was collected"))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda _: pytest.fail("The index was broadcast"))
+    leaks = find_leaks(documents, items, "answer", LeakSettings(index_words=150))
+    assert tally(leaks.select("doc_id", "item_id")) == tally([(1, 2), (2, 1)])
+
+
 def test_clean_rows_stay_as_they_are(spark, documents):
     kept = decontaminate(documents, table(spark, BENCHMARK, ITEMS), "answer").collect()
     assert tally(kept) <= tally(documents)
