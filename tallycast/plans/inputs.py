@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycast.learning.forecasting import FeatureTable
 from tallycast.operators.panel import MEASURES, Panel, count_incidents, roll_up_reports
 from tallycast.settings import LOCATION, TARGET
-from tallycast.sources.tables import has_table, read_table
+from tallycast.sources.logs import read_log
+from tallycast.sources.tables import has_table, read_table, table_path
 
 _LOG = "incidents"
 _PANEL = "location_year_panel"
@@ -19,7 +20,7 @@ _PANEL = "location_year_panel"
 
 def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incident log."""
-    return read_table(spark, data_dir, _LOG)
+    return read_log(spark, table_path(data_dir, _LOG))
 
 
 def load_yearly_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 
 def build_session(local_cores: int | None = None, local_memory: str = "8g") -> SparkSession:
     """Start a session on ``local_cores`` threads, or wherever ``spark-submit`` points if that is None."""
@@ -29,3 +32,20 @@ def build_session(local_cores: int | None = None, local_memory: str = "8g") -> S
             .config("spark.sql.artifact.isolation.enabled", False)
         )
     return builder.getOrCreate()
+
+
+def sized_session(spark: SparkSession, tasks: int) -> SparkSession:
+    """A session like ``spark`` whose scans and shuffles have at least ``tasks`` partitions; for one, ``spark`` itself.
+
+    Spark takes both numbers from the session at the time a plan runs, which may be long after a job has returned it.
+    So they are set on a sibling, which shares the cluster and the cache but not the temporary views, and the
+    caller's own settings stay as they are.
+    """
+    if tasks <= 1:
+        return spark
+    sized = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(key, value)
+    for key in (_SCAN_TASKS, _SHUFFLE_TASKS):
+        sized.conf.set(key, max(tasks, int(spark.conf.get(key) or spark.sparkContext.defaultParallelism)))
+    return sized

@@ -37,6 +37,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files that match the glob ``pattern`` or lie under a folder that does."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def input_paths(table: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for ``table``. The list stays in the JVM."""
     spark = table.sparkSession

@@ -1,11 +1,22 @@
-"""An event log on disk, as headed CSV or Parquet."""
+"""An event log on disk, as headed CSV or Parquet.
+
+De-duplication holds all of a task's different reports in memory, before the shuffle and after it. So a large log
+is read in a ``sized_session``, in which a longer log makes more tasks instead of larger ones.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycast.functions.columns import column_named
+from tallycast.session import sized_session
+from tallycast.sources.files import total_bytes
+
+# About a million reports, as logs repeat themselves and shrink some fifteenfold.
+PARQUET_BYTES_PER_TASK = 16 << 20
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -14,7 +25,7 @@ def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     """A raw log: Parquet if ``path`` ends in ``.parquet``, otherwise ``read_csv_log``."""
     path = str(path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
+        return _session_for(spark, path, PARQUET_BYTES_PER_TASK).read.parquet(path)
     return read_csv_log(spark, path, multi_line)
 
 
@@ -36,6 +47,10 @@ def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return (_without_carriage_returns(reports) if multi_line else reports).toDF(*names)
 
 
+def _session_for(spark: SparkSession, path: str, bytes_per_task: int) -> SparkSession:
+    return sized_session(spark, math.ceil(total_bytes(spark, path) / bytes_per_task))
+
+
 def _header_name(cell: str) -> str:
     name = cell.removesuffix("\r")
     return name[1:].strip('"') if name.startswith(_BYTE_ORDER_MARK) else name
