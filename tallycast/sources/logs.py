@@ -17,6 +17,7 @@ from tallycast.sources.files import total_bytes
 
 # About a million reports, as logs repeat themselves and shrink some fifteenfold.
 PARQUET_BYTES_PER_TASK = 16 << 20
+CSV_BYTES_PER_TASK = 64 << 20
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -38,6 +39,7 @@ def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     Use ``read_uploads`` for such files, and to have overlong records reported.
     """
     path = str(path)
+    spark = _session_for(spark, path, CSV_BYTES_PER_TASK)
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     several_files = len(listing.select("path").take(2)) > 1
     reader = spark.read.options(recursiveFileLookup=True, header=True, escape='"', enforceSchema=not several_files)
