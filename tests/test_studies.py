@@ -10,7 +10,7 @@ from tallycast.learning.binning import Bins
 from tallycast.learning.boosting import Recipe
 from tallycast.learning.model import fit_count_model, fit_count_models
 from tallycast.plans.inputs import load_features
-from tallycast.settings import BoostingSettings
+from tallycast.settings import BoostingSettings, ForestSettings
 from tests.helpers import add_file, assert_same_rows, report, rows_of
 
 TWO_TREES = BoostingSettings(trees=2, learning_rate=0.5)
@@ -61,3 +61,9 @@ def test_leaving_out_the_only_group_is_refused(table):
 def test_an_ablation_bins_its_rows_once(table, binnings):
     assert studies.ablate_groups(table, settings=TWO_TREES).count() == 5
     assert binnings.call_count == 1
+
+
+def test_a_sweep_bins_its_rows_once_for_the_ranking_and_once_for_all_models(table, binnings):
+    sweep = studies.sweep_feature_counts(table, [1, 2, 4], TWO_TREES, ForestSettings(trees=1, max_depth=2))
+    assert rows_of(sweep, "feature_count") == [(1,), (2,), (4,)]
+    assert binnings.call_count == 2
