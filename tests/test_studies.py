@@ -67,3 +67,8 @@ def test_a_sweep_bins_its_rows_once_for_the_ranking_and_once_for_all_models(tabl
     sweep = studies.sweep_feature_counts(table, [1, 2, 4], TWO_TREES, ForestSettings(trees=1, max_depth=2))
     assert rows_of(sweep, "feature_count") == [(1,), (2,), (4,)]
     assert binnings.call_count == 2
+
+
+def test_a_search_bins_its_rows_once(table, binnings):
+    assert studies.search_settings(table.panel, [3, 5], [0.03, 0.1], TWO_TREES).count() == 4
+    assert binnings.call_count == 1
