@@ -5,7 +5,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
+from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.learning import selection, studies
+from tallycast.operators import cleaning
 from tallycast.plans import training
 from tallycast.settings import BoostingSettings, ForestSettings
 from tests.helpers import add_file, report, rows_of
@@ -62,3 +64,20 @@ def test_the_model_of_a_chosen_target_is_tested_once(spark, depots_dir, tmp_path
     assert training.select_and_train_for_target(spark, depots_dir, **options).count() == 65
     assert studies.fit_quality.call_count == 1
     assert (tmp_path / "fit.json").exists()
+
+
+@pytest.mark.parametrize(
+    ("others", "columns", "hashed"),
+    [
+        (["id % 5 AS bus"], ["location_name", "year"], ["bus"]),
+        (["id % 5 AS bus"], ["year"], ["location_name", "bus"]),
+        (["id % 5 AS bus"], ["location_name", FINGERPRINT], ["g_date", "location_name", "bus"]),
+        ([], ["location_name", "year"], []),
+    ],
+)
+def test_counting_hashes_only_what_it_does_not_compare(spark, monkeypatch, others, columns, hashed):
+    keys = ["concat('2020/3/', 1 + id % 2) AS g_date", "concat('Depot ', id % 3) AS location_name"]
+    reports = spark.range(90).selectExpr(*keys, *others)
+    monkeypatch.setattr(cleaning, "fingerprint", Mock(wraps=fingerprint))
+    assert cleaning.incident_facts(reports, columns).count() == reports.distinct().count()
+    assert cleaning.fingerprint.call_args.args[0].names == hashed
