@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from tallycast.concurrency import map_concurrently
 from tallycast.functions.columns import column_named
@@ -68,7 +69,10 @@ def select_features(
     # The groves run side by side, so they keep the cores busy even if few rows give each of them only one task.
     with prepared_examples(rows, candidates, label, row_key, settings, min_partitions=1) as examples:
         binned = replace(examples, rows=materialize(examples.rows.withColumn(FEATURES, array_to_vector(FEATURES))))
-    bagged, randomised = _forest_importances([(binned, _BAGGED), (binned, _RANDOMISED)], settings)
+    # Bootstrap samples are drawn by position, and only sums of whole numbers are the same in any order.
+    is_count = isinstance(rows.select(column_named(target)).schema[0].dataType, IntegralType)
+    forests = [(binned, _BAGGED), (_by_label(binned) if is_count else binned, _RANDOMISED)]
+    bagged, randomised = _forest_importances(forests, settings)
     average = [(first + second) / 2 for first, second in zip(bagged, randomised, strict=True)]
     order = best_first(candidates, average)
     ranking = [
@@ -78,6 +82,11 @@ def select_features(
     return Selection(tuple(candidates[index] for index in order[:count]), small_table(spark, ranking, _RANKING_SCHEMA))
 
 
+def _by_label(examples: Examples) -> Examples:
+    """The same rows, sorted within each task. Neighbours then reach the same nodes, which stay in the CPU's cache."""
+    return replace(examples, rows=examples.rows.sortWithinPartitions(LABEL))
+
+
 def _forest_importances(forests: Sequence[tuple[Examples, dict]], settings: ForestSettings) -> list[list[float]]:
     """The importances of each of the ``forests``, given by its rows and its kind. They are the mean of its trees'.
 

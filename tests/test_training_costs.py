@@ -7,6 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.learning import selection, studies
+from tallycast.learning.examples import LABEL
 from tallycast.operators import cleaning
 from tallycast.plans import training
 from tallycast.settings import BoostingSettings, ForestSettings
@@ -81,3 +82,13 @@ def test_counting_hashes_only_what_it_does_not_compare(spark, monkeypatch, other
     monkeypatch.setattr(cleaning, "fingerprint", Mock(wraps=fingerprint))
     assert cleaning.incident_facts(reports, columns).count() == reports.distinct().count()
     assert cleaning.fingerprint.call_args.args[0].names == hashed
+
+
+@pytest.mark.parametrize(("target", "is_count"), [("a * b + c", True), ("a * b + c / 7", False)])
+def test_rows_are_sorted_by_label_only_where_that_changes_no_importance(spark, groves, monkeypatch, target, is_count):
+    ranked = ranking(spark, target)
+    for forest, rows in groves:
+        labels = [label for (label,) in rows.select(LABEL).collect()]
+        assert (labels == sorted(labels)) == (is_count and not forest.getBootstrap())
+    monkeypatch.setattr(selection, "_by_label", lambda examples: examples)
+    assert ranking(spark, target) == ranked
