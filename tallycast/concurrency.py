@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,3 +31,14 @@ def map_concurrently(
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of several unrelated ``actions``, in order."""
     return map_concurrently(spark, lambda action: action(), actions)
+
+
+@contextmanager
+def alongside(spark: SparkSession, action: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``action`` beside a block, whose end waits for it. If both fail, the error of ``action`` is raised."""
+    with ThreadPoolExecutor(1) as pool:
+        pending = pool.submit(inheritable_thread_target(spark)(action))
+        try:
+            yield pending
+        finally:
+            pending.result()

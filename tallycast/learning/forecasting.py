@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Protocol
@@ -38,6 +39,16 @@ class Scorer(Protocol):
     def transform(self, rows: DataFrame, /) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class PendingScorer:
+    """Stands in for a ``model`` that is still being trained, and waits for it only when there are rows to score."""
+
+    model: Future[Scorer]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.result().transform(rows)
+
+
 @dataclass(frozen=True)
 class FeatureTable:
     """A panel with its 66 features computed once, for the several fits and scorings that read them."""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycast.learning.forecasting import FeatureTable
+from tallycast.concurrency import alongside
+from tallycast.learning.forecasting import FeatureTable, PendingScorer, Scorer, require_training_years
 from tallycast.learning.model import CountModel
 from tallycast.plans.inputs import load_reports
 from tallycast.plans.training import train_and_save
@@ -69,13 +70,23 @@ def stream_forecast_refresh(
     """Keep next year's forecast current as the feed arrives, with the model saved in ``model_dir``.
 
     Without a ``model_dir``, the first run trains a model on the log alone, and later runs reuse it.
+    Meanwhile the feed's first batch is merged and counted; only its scoring waits for the model.
     """
     folder = output_folder(spark, "stream_forecast_refresh", output_dir)
     history = load_reports(spark, data_dir)
-    if model_dir is None:
-        model_dir = f"{folder}/model"
-        if not CountModel.is_saved(spark, model_dir):
-            table = FeatureTable.of(ForecastStream.starting_panel(spark, folder, history))
-            train_and_save(table, model_dir, boosting=boosting)
-    job = ForecastStream(spark, folder, history, CountModel.load(spark, model_dir))
-    return job.run(stream_table(spark, data_dir, "incident_feed"))
+    saved_in = f"{folder}/model" if model_dir is None else model_dir
+
+    def refresh(model: Scorer) -> DataFrame:
+        return ForecastStream(spark, folder, history, model).run(stream_table(spark, data_dir, "incident_feed"))
+
+    if model_dir is not None or CountModel.is_saved(spark, saved_in):
+        return refresh(CountModel.load(spark, saved_in))
+    panel = ForecastStream.starting_panel(spark, folder, history)
+    require_training_years(panel)
+
+    def train() -> CountModel:
+        train_and_save(FeatureTable.of(panel), saved_in, boosting=boosting)
+        return CountModel.load(spark, saved_in)
+
+    with alongside(spark, train) as model:
+        return refresh(PendingScorer(model))

@@ -1,20 +1,23 @@
 """Selection and training do no work twice and none in vain, and their results do not depend on that."""
 
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
 from tallycast.functions.hashing import FINGERPRINT, fingerprint
+from tallycast.incremental.panel import StoredPanel
 from tallycast.learning import selection, studies
 from tallycast.learning.examples import LABEL
 from tallycast.operators import cleaning
-from tallycast.plans import training
+from tallycast.plans import streams, training
 from tallycast.settings import BoostingSettings, ForestSettings
 from tests.helpers import add_file, report, rows_of
 
 TWO_TREES = BoostingSettings(trees=2, learning_rate=0.5)
 SMALL_FOREST = ForestSettings(trees=2, max_depth=4)
+PATIENCE_SECONDS = 240
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +95,25 @@ def test_rows_are_sorted_by_label_only_where_that_changes_no_importance(spark, g
         assert (labels == sorted(labels)) == (is_count and not forest.getBootstrap())
     monkeypatch.setattr(selection, "_by_label", lambda examples: examples)
     assert ranking(spark, target) == ranked
+
+
+def test_the_feed_is_counted_during_training_and_not_again_if_training_fails(spark, depots_dir, tmp_path, monkeypatch):
+    counted, catch_up = Event(), StoredPanel.catch_up
+
+    def counting(panel):
+        catch_up(panel)
+        counted.set()
+
+    def failing(*arguments, **options):
+        assert counted.wait(PATIENCE_SECONDS), "The feed waited for the model"
+        raise OSError("No room for the model")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="No room for the model"):
+        patch.setattr(StoredPanel, "catch_up", counting)
+        patch.setattr(streams, "train_and_save", failing)
+        streams.stream_forecast_refresh(spark, depots_dir, output_dir=tmp_path)
+
+    live = streams.stream_forecast_refresh(spark, depots_dir, boosting=TWO_TREES, output_dir=tmp_path)
+    logged = dict(spark.read.parquet(f"{depots_dir}/incidents.parquet").groupBy("location_name").count().collect())
+    totals = logged | {"Depot 1": logged["Depot 1"] + 1}
+    assert rows_of(live, "location_name", "total_count") == sorted(totals.items())
