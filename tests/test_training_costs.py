@@ -1,6 +1,6 @@
 """Selection and training do no work twice and none in vain, and their results do not depend on that."""
 
-from threading import Event
+from threading import Barrier, Event
 from unittest.mock import Mock
 
 import pytest
@@ -10,6 +10,7 @@ from tallycast.functions.hashing import FINGERPRINT, fingerprint
 from tallycast.incremental.panel import StoredPanel
 from tallycast.learning import selection, studies
 from tallycast.learning.examples import LABEL
+from tallycast.learning.forecasting import FeatureTable
 from tallycast.operators import cleaning
 from tallycast.plans import streams, training
 from tallycast.settings import BoostingSettings, ForestSettings
@@ -117,3 +118,16 @@ def test_the_feed_is_counted_during_training_and_not_again_if_training_fails(spa
     logged = dict(spark.read.parquet(f"{depots_dir}/incidents.parquet").groupBy("location_name").count().collect())
     totals = logged | {"Depot 1": logged["Depot 1"] + 1}
     assert rows_of(live, "location_name", "total_count") == sorted(totals.items())
+
+
+def test_retraining_builds_the_features_of_both_models_side_by_side(spark, depots_dir, monkeypatch):
+    both_begun, build, latest_years = Barrier(2), FeatureTable.of, []
+
+    def meeting(panel):
+        both_begun.wait(PATIENCE_SECONDS)
+        latest_years.append(panel.latest_year)
+        return build(panel)
+
+    monkeypatch.setattr(FeatureTable, "of", meeting)
+    assert rows_of(training.retrain_and_promote(spark, depots_dir, boosting=TWO_TREES), "year") == [(2024,)] * 20
+    assert sorted(latest_years) == [2023, 2024]
