@@ -18,6 +18,8 @@ from tallycast.sources.files import total_bytes
 # About a million reports, as logs repeat themselves and shrink some fifteenfold.
 PARQUET_BYTES_PER_TASK = 16 << 20
 CSV_BYTES_PER_TASK = 64 << 20
+# A report is cleaned faster by a task that holds fewer, and short tasks leave fewer cores idle at the end of the scan.
+_SCANS_PER_SHUFFLE_TASK = 4
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -26,7 +28,7 @@ def read_log(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
     """A raw log: Parquet if ``path`` ends in ``.parquet``, otherwise ``read_csv_log``."""
     path = str(path)
     if path.rstrip("/").endswith(".parquet"):
-        return _session_for(spark, path, PARQUET_BYTES_PER_TASK).read.parquet(path)
+        return _read_parquet_log(spark, path)
     return read_csv_log(spark, path, multi_line)
 
 
@@ -39,7 +41,7 @@ def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     Use ``read_uploads`` for such files, and to have overlong records reported.
     """
     path = str(path)
-    spark = _session_for(spark, path, CSV_BYTES_PER_TASK)
+    spark = sized_session(spark, _tasks_for(spark, path, CSV_BYTES_PER_TASK))
     listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     several_files = len(listing.select("path").take(2)) > 1
     reader = spark.read.options(recursiveFileLookup=True, header=True, escape='"', enforceSchema=not several_files)
@@ -49,8 +51,20 @@ def read_csv_log(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return (_without_carriage_returns(reports) if multi_line else reports).toDF(*names)
 
 
-def _session_for(spark: SparkSession, path: str, bytes_per_task: int) -> SparkSession:
-    return sized_session(spark, math.ceil(total_bytes(spark, path) / bytes_per_task))
+def _read_parquet_log(spark: SparkSession, path: str) -> DataFrame:
+    """Only the log itself gets the shorter scan tasks, not the far smaller tables that are made from it.
+
+    Files are shared out by the session that opened them, while a union belongs to the session of its first table.
+    """
+    tasks = _tasks_for(spark, path, PARQUET_BYTES_PER_TASK)
+    if tasks <= 1:
+        return spark.read.parquet(path)
+    reports = sized_session(spark, _SCANS_PER_SHUFFLE_TASK * tasks).read.parquet(path)
+    return sized_session(spark, tasks).createDataFrame([], reports.schema).limit(0).union(reports)
+
+
+def _tasks_for(spark: SparkSession, path: str, bytes_per_task: int) -> int:
+    return math.ceil(total_bytes(spark, path) / bytes_per_task)
 
 
 def _header_name(cell: str) -> str:
