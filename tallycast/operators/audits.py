duplicate_incident_report: shuffle the reports once

Symptom: Listing merged incidents shuffled 640 MB for a 62 MB log.
Evidence: Grouping by raw row wrote 322 MB and merged almost nothing, so grouping by clean incident sent 3.94 million whole rows again, 319 MB.
Fix: Clean and filter first, then group once by incident, counting copies and collecting just their spellings. Copies still combine before the shuffle, the aggregate sorts so that no key is held twice, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 570 -> 639 s, shuffle 6.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 185 MB; at 6 GB of input CPU 2627 -> 2433 s, shuffle 39.55 -> 21.26 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 872 -> 302 MB; with hot keys, at 1 GB of input CPU 560 -> 534 s, shuffle 6.42 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 436 -> 185 MB.

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallycast.errors import require_columns
 from tallycast.functions.columns import column_named
 from tallycast.functions.hashing import fingerprint
-from tallycast.functions.text import UNKNOWN
+from tallycast.functions.text import UNKNOWN, or_unknown
 from tallycast.operators.cleaning import (
     cleaned_reports,
     cleaned_values,
@@ -19,6 +22,7 @@ from tallycast.operators.cleaning import (
 )
 from tallycast.operators.grouping import with_group_figures
 from tallycast.operators.panel import count_incidents
+from tallycast.session import with_sorted_aggregates
 from tallycast.settings import INCIDENT_LOG, LogLayout
 from tallycast.workspace import materialize
 
@@ -38,13 +42,28 @@ def row_accounting(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> Data
 
 
 def merged_reports(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
-    """The incidents that stand for several reports, with their ``copies`` and distinct ``raw_forms``."""
+    """The incidents that stand for several reports, with their ``copies`` and distinct ``raw_forms``.
+
+    The one shuffle is keyed on the whole incident. Copies collapse before it, into their number and their spellings.
+    """
     reports = normalize_columns(reports, layout)
-    forms = reports.groupBy(*map(column_named, reports.columns)).agg(F.count("*").alias("_copies"))
-    incidents = forms.groupBy(*cleaned_values(reports, layout)).agg(
-        F.sum("_copies").alias("copies"), F.count("*").alias("raw_forms")
+    optional = (field for field in reports.schema if field.name not in layout.required_columns)
+    texts = {field.name: column_named(field.name) for field in optional if isinstance(field.dataType, StringType)}
+    valid = valid_reports(reports.select("*", _raw_form(reports, texts.values(), layout).alias("_raw_form")), layout)
+    # Missing text is shuffled as null, which is smaller, and filled in again afterwards.
+    unfilled = valid.withColumns({name: F.nullif(text, F.lit(UNKNOWN)) for name, text in texts.items()})
+    # The sort is quickest if its first keys tell most rows apart.
+    keys = dict.fromkeys([layout.entity, layout.date, *reports.columns])
+    incidents = (
+        with_sorted_aggregates(unfilled)
+        .groupBy(*map(column_named, keys))
+        .agg(F.count("*").alias("_copies"), F.collect_set("_raw_form").alias("_raw_forms"))
+    )
+    return incidents.where(F.col("_copies") > 1).select(
+        *cleaned_values(valid.drop("_raw_form"), layout),
+        F.col("_copies").alias("copies"),
+        F.size("_raw_forms").cast("long").alias("raw_forms"),
     )
-    return incidents.where(has_keys(layout) & (F.col("copies") > 1))
 
 
 def near_duplicates(reports: DataFrame, varying: str, layout: LogLayout = INCIDENT_LOG) -> DataFrame:
@@ -95,3 +114,17 @@ def year_coverage(reports: DataFrame, layout: LogLayout = INCIDENT_LOG) -> DataF
     calendar = years.select(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
     status = F.when(F.col("month_count") == 12, "complete").when(F.col("month_count") > 0, "partial")
     return calendar.join(years, "year", "left").fillna(0).withColumn("status", status.otherwise("missing"))
+
+
+def _raw_form(reports: DataFrame, texts: Iterable[Column], layout: LogLayout) -> Column:
+    """Just what tells one incident's reports apart: how the date and the missing ``texts`` were written.
+
+    Nulls and a fully padded date are left out, so it is short or empty.
+    """
+    date = column_named(layout.date)
+    markers = [
+        F.when(or_unknown(text) == UNKNOWN, F.concat(F.lit(f"{place}="), text)) for place, text in enumerate(texts)
+    ]
+    if isinstance(reports.schema[layout.date].dataType, StringType):
+        return F.concat_ws("|", F.when(F.octet_length(date) != len("yyyy/mm/dd"), date), *markers)
+    return F.struct(date, F.concat_ws("|", *markers))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
 
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_HASHED_SETS = "spark.sql.execution.useObjectHashAggregateExec"
 _METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
 # The JVM only interprets a longer method, and Spark generates such for rows as wide as the feature panel's.
 _LONGEST_COMPILED_METHOD = 8000
@@ -54,3 +55,15 @@ def sized_session(spark: SparkSession, tasks: int) -> SparkSession:
         sized.conf.set(key, max(tasks, int(spark.conf.get(key) or spark.sparkContext.defaultParallelism)))
     sized.conf.set(_METHOD_BYTES, min(_LONGEST_COMPILED_METHOD, int(spark.conf.get(_METHOD_BYTES))))
     return sized
+
+
+def with_sorted_aggregates(table: DataFrame) -> DataFrame:
+    """``table`` in a sibling session, in which aggregates such as ``collect_set`` sort their rows from the start.
+
+    By default Spark hashes 128 groups and then sorts anyway, but with a second copy of each key. Where the key is
+    the whole row, that doubles a task's memory.
+    """
+    # More than one task always gives a sibling, and a union belongs to the session of its first table.
+    sorting = sized_session(table.sparkSession, tasks=2)
+    sorting.conf.set(_HASHED_SETS, False)
+    return sorting.createDataFrame([], table.schema).limit(0).union(table)

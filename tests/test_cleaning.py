@@ -1,15 +1,15 @@
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from tallycast.errors import MissingColumnsError
 from tallycast.operators import audits
 from tallycast.operators.cleaning import clean_incidents, incident_facts, rejected_reports
-from tallycast.schemas import small_table
+from tallycast.schemas import REPORT_SCHEMA, small_table
 from tallycast.settings import INCIDENT_LOG, FlagRule, LogLayout
 from tallycast.sources.logs import read_csv_log
-from tests.helpers import rows_of
+from tests.helpers import report, rows_of
 
 # Made up for the tests, with deliberate faults.
 DIRTY_CSV = """\
@@ -52,6 +52,31 @@ def test_every_report_is_accounted_for(csv_log):
     assert rows_of(audits.merged_reports(reports), "g_date", "copies", "raw_forms") == [(date(2024, 1, 5), 2, 2)]
 
 
+def test_every_spelling_of_a_date_or_a_missing_text_is_a_raw_form(spark):
+    # Made up for the test, with deliberate faults.
+    dates = [report(day, "Dates") for day in ("2024/1/5", "2024/01/5", "2024/1/05", "2024/01/05", "2024/01/05")]
+    blanks = (None, "", "N/A", "null", "Unknown")
+    markers = [report("2024/01/05", "Unknown", injury, description=text) for injury in blanks for text in blanks]
+    single = [report("2024/01/05", "A", vehicle=0), report("2024/01/05", "A"), report("2024/01/05", "A", "unknown")]
+    rejected = [report(None, "A"), report("2023/02/29", "A"), report("2024/01/05", None), report("2024/01/05", "")]
+    reports = small_table(spark, dates + 2 * markers + single + 2 * rejected, REPORT_SCHEMA).repartition(3)
+    unknown = (*["Unknown"] * 4, None, "Unknown")
+    assert rows_of(audits.merged_reports(reports)) == [
+        (date(2024, 1, 5), "Dates", *unknown, 5, 4),
+        (date(2024, 1, 5), "Unknown", *unknown, 50, 25),
+    ]
+    assert rows_of(audits.merged_reports(reports.limit(0))) == []
+
+
+def test_reports_merge_in_a_log_with_its_own_names_and_types(spark):
+    sales = [(7, datetime(2024, 5, 1, hour, tzinfo=UTC), {"till": 1}) for hour in (9, 9, 10)]
+    events = spark.createDataFrame(sales, "`Shop No.` int, Sold timestamp, Tags map<string, int>")
+    settings = spark.conf.getAll
+    merged = audits.merged_reports(events, LogLayout(entity="Shop No.", date="Sold"))
+    assert rows_of(merged) == [(7, date(2024, 5, 1), {"till": 1}, 3, 2)]
+    assert spark.conf.getAll == settings
+
+
 def test_csv_quoting_line_breaks_and_byte_order_mark(csv_log):
     text = '"G Date","Location Name",Note\r\n2024/1/1," A ""x"", y","one\ntwo\\"\r\n\r\n2024/1/2,B\r\n'
     incidents = clean_incidents(csv_log(text, encoding="utf-8-sig"))
