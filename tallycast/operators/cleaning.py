@@ -98,13 +98,17 @@ def incident_facts(reports: DataFrame, columns: Sequence[str], layout: LogLayout
     """
     valid = valid_reports(reports, layout)
     calendar = calendar_parts(column_named(layout.date))
-    carried = dict.fromkeys([FINGERPRINT, layout.date, *(name for name in columns if name not in calendar)])
+    # A raised flag is shuffled as null. Spark marks all of a row's nulls in one place, which compresses better.
+    flags = {name: F.when(flag == 0, 0) for name, flag in _flags(valid, layout).items() if name in columns}
+    carried = dict.fromkeys([*flags, FINGERPRINT, layout.date, *(name for name in columns if name not in calendar)])
     # A date or an entity that is compared as it is need not be hashed too, unless the caller keeps the fingerprint.
     compared = () if FINGERPRINT in columns else carried.keys() & set(layout.required_columns)
     hashed = StructType([field for field in valid.schema if field.name not in compared])
-    facts = valid.withColumns({FINGERPRINT: fingerprint(hashed)} | _flags(valid, layout))
-    incidents = facts.select(*map(column_named, carried)).distinct()
-    return incidents.withColumns(calendar).select(*map(column_named, columns))
+    facts = valid.withColumns({FINGERPRINT: fingerprint(hashed)} | flags)
+    # Unlike distinct, a grouping keeps the columns in this order, with the most uniform ones side by side.
+    incidents = facts.groupBy(*map(column_named, carried)).agg({})
+    restored = {name: F.coalesce(name, F.lit(1)) for name in flags}
+    return incidents.withColumns(calendar | restored).select(*map(column_named, columns))
 
 
 def _flags(cleaned: DataFrame, layout: LogLayout) -> dict[str, Column]:

@@ -138,6 +138,23 @@ def test_counting_tells_apart_the_same_reports_as_cleaning(spark):
     assert rows_of(incident_facts(reports, ["month"])) == rows_of(clean_incidents(reports), "month") == [(1,)] * 4
 
 
+@pytest.mark.parametrize("flags", [FLAGS, FLAGS[1:2], ()])
+def test_counting_gives_the_flags_and_nulls_that_cleaning_does(spark, flags):
+    # Made up for the test, with deliberate faults.
+    rows = [
+        report(day, location, injury, damage, collision, vehicle=vehicle)
+        for day, location in [("2024/1/5", "A"), ("2024/01/05", "A"), (None, "A"), ("2024/1/5", None)]
+        for injury in (None, "N/A", "Minor injury")
+        for damage in ("No", "Yes")
+        for collision in (None, "Contact with moving vehicle")
+        for vehicle in (None, 1)
+    ]
+    reports, columns = small_table(spark, rows, REPORT_SCHEMA), ["location_name", "year", "vehicle_id", *flags]
+    facts, incidents = incident_facts(reports, columns), clean_incidents(reports).select(*columns)
+    assert (facts.schema, rows_of(facts)) == (incidents.schema, rows_of(incidents))
+    assert (facts.count(), incident_facts(reports.limit(0), columns).count()) == (16, 0)
+
+
 def test_a_missing_required_column_is_named(csv_log):
     with pytest.raises(MissingColumnsError, match="lacks location_name"):
         clean_incidents(csv_log("g_date,site\n2024/1/1,A\n"))
